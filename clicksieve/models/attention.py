@@ -1,0 +1,256 @@
+"""The arithmetic of the teacher-student network on one mini-batch. :mod:`.network` distributes it.
+
+Both networks embed the category codes, project them with the features, and apply two layers of dynamic graph
+attention (Brody, Alon and Yahav, 2022). Every layer returns its output and a function that takes the gradient of
+that output, records the gradients of the layer's weights and returns the gradient of its input.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+
+from clicksieve.columns import BEHAVIOR_FEATURES, VOCABULARY_SIZES
+from clicksieve.functions.losses import DEFAULT_OBJECTIVE, Objective
+from clicksieve.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+ship_with_tasks(Objective.__module__)
+
+EMBEDDING_WIDTHS = {"app": 16, "channel": 16, "device": 16, "os": 16, "hour": 8}
+
+_LEAKY_SLOPE = 0.2
+_NORM_EPSILON = 1e-5
+_CONSTANT_STARTS = {"bias": 0.0, "gain": 1.0, "shift": 0.0, "slope": 0.25}
+
+Backward = Callable[[np.ndarray], np.ndarray]
+Layer = tuple[np.ndarray, Backward]
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """The size of the two networks, their regularization while training, and their objective."""
+
+    hidden: int = 64
+    heads: int = 4
+    input_dropout: float = 0.15
+    attention_dropout: float = 0.1
+    embedding_noise: float = 0.01
+    objective: Objective = DEFAULT_OBJECTIVE
+
+    def shapes(self) -> dict[str, tuple[int, ...]]:
+        """The name and shape of every weight array."""
+        size = self.hidden
+        shapes = {"head0/weight": (size, size // 2), "head1/weight": (size // 2, size // 4), "head2/weight": (size // 4, 1)}
+        for net in ("teacher", "student"):
+            for name, width in EMBEDDING_WIDTHS.items():
+                shapes[f"{net}/{name}/table"] = (VOCABULARY_SIZES[name], width)
+            shapes[f"{net}/0/weight"] = (len(BEHAVIOR_FEATURES) + sum(EMBEDDING_WIDTHS.values()), size)
+            for layer in range(3):
+                shapes.update({f"{net}/{layer}/{kind}": (size,) for kind in ("bias", "gain", "shift")})
+                shapes[f"{net}/{layer}/slope"] = (1,)
+            for layer in (1, 2):
+                shapes[f"{net}/{layer}/attention"] = (self.heads, size // self.heads)
+                for role in ("send", "receive"):
+                    shapes.update({f"{net}/{layer}/{role}/weight": (size, size), f"{net}/{layer}/{role}/bias": (size,)})
+        return shapes
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """All weights as one flat vector, with Glorot-scaled random matrices."""
+        random, arrays = np.random.default_rng(seed), []
+        for name, shape in self.shapes().items():
+            start = _CONSTANT_STARTS.get(name.rpartition("/")[2])
+            arrays.append(random.normal(0, np.sqrt(2 / sum(shape)), shape) if start is None else np.full(shape, start))
+        return np.concatenate([array.ravel() for array in arrays]).astype(np.float32)
+
+    def named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of a flat vector by weight name."""
+        shapes = self.shapes()
+        pieces = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes.values()]))
+        return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces)}
+
+
+@dataclass(frozen=True)
+class MiniBatch:
+    """Root clicks, then their neighbors, then those clicks' neighbors.
+
+    ``neighbors`` has a row for each click of the first two kinds, with the places of its neighbors; -1 pads it.
+    ``labels`` has an entry per root, which is -1 where the label may not be used.
+    """
+
+    features: np.ndarray
+    codes: np.ndarray
+    neighbors: np.ndarray
+    labels: np.ndarray
+
+
+def _sigmoid(logit: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logit / 2)) / 2
+
+
+def _add_rows(target: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``target[places] += rows``, also where a place occurs more than once."""
+    width = target.shape[1]
+    np.add.at(target.reshape(-1), (places[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+
+
+class Pass:
+    """One pass of a mini-batch through the networks. With a random generator it trains, with dropout and noise."""
+
+    def __init__(
+        self, architecture: Architecture, weights: np.ndarray, batch: MiniBatch, random: np.random.Generator | None = None
+    ) -> None:
+        self._architecture, self._batch, self._random = architecture, batch, random
+        self.gradient = np.zeros_like(weights)
+        self._weights: Mapping[str, np.ndarray] = architecture.named(weights)
+        self._gradients = architecture.named(self.gradient)
+
+    def _dropout_mask(self, like: np.ndarray, rate: float) -> np.ndarray | float:
+        if self._random is None:
+            return 1.0
+        return (self._random.random(like.shape, np.float32) >= rate).astype(like.dtype) / (1 - rate)
+
+    def _linear(self, name: str, inputs: np.ndarray) -> Layer:
+        weight, bias = f"{name}/weight", f"{name}/bias"
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            self._gradients[weight] += inputs.T @ gradient
+            if bias in self._gradients:
+                self._gradients[bias] += gradient.sum(0)
+            return gradient @ self._weights[weight].T
+
+        return inputs @ self._weights[weight] + self._weights.get(bias, 0), backward
+
+    def _activate(self, name: str, inputs: np.ndarray) -> Layer:
+        """Layer normalization, then a rectifier with a learned negative slope."""
+        gain, shift, slope = (self._weights[f"{name}/{kind}"] for kind in ("gain", "shift", "slope"))
+        deviation = np.sqrt(inputs.var(1, keepdims=True) + _NORM_EPSILON)
+        standard = (inputs - inputs.mean(1, keepdims=True)) / deviation
+        scaled = standard * gain + shift
+        negative = np.minimum(scaled, 0)
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            self._gradients[f"{name}/slope"] += np.vdot(gradient, negative)
+            gradient = gradient * (1 + (slope - 1) * (scaled < 0))
+            self._gradients[f"{name}/gain"] += (gradient * standard).sum(0)
+            self._gradients[f"{name}/shift"] += gradient.sum(0)
+            gradient = gradient * gain
+            along_standard = (gradient * standard).mean(1, keepdims=True)
+            return (gradient - gradient.mean(1, keepdims=True) - standard * along_standard) / deviation
+
+        return scaled + (slope - 1) * negative, backward
+
+    def _attend(self, name: str, inputs: np.ndarray, receivers: int) -> Layer:
+        """Multi-head attention of the first ``receivers`` clicks over their neighbors, added to their own state."""
+        attention, neighbors = self._weights[f"{name}/attention"], self._batch.neighbors[:receivers]
+        is_edge, by_head = neighbors >= 0, (-1, *attention.shape)
+        sender, receiver = neighbors[is_edge], np.nonzero(is_edge)[0]
+        starts = np.flatnonzero(np.diff(receiver, prepend=-1))
+        sent, send_backward = self._linear(f"{name}/send", inputs)
+        query, query_backward = self._linear(f"{name}/receive", inputs[:receivers])
+        message = sent[sender].reshape(by_head)
+        mixed = message + query[receiver].reshape(by_head)
+        mixed = np.maximum(mixed, _LEAKY_SLOPE * mixed)
+        affinity = np.einsum("ehc,hc->eh", mixed, attention)
+        share = np.exp(affinity - np.maximum.reduceat(affinity, starts)[receiver])
+        share /= np.add.reduceat(share, starts)[receiver]
+        kept = share * self._dropout_mask(share, self._architecture.attention_dropout)
+        outputs = inputs[:receivers] + self._weights[f"{name}/bias"]
+        _add_rows(outputs, receiver, kept[:, :, None] * message)
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            self._gradients[f"{name}/bias"] += gradient.sum(0)
+            arriving = gradient[receiver].reshape(by_head)
+            of_affinity = kept * np.einsum("ehc,ehc->eh", arriving, message)
+            of_affinity -= share * np.add.reduceat(of_affinity, starts)[receiver]
+            self._gradients[f"{name}/attention"] += np.einsum("eh,ehc->hc", of_affinity, mixed)
+            of_mixed = of_affinity[:, :, None] * attention
+            of_mixed -= (1 - _LEAKY_SLOPE) * of_mixed * (mixed < 0)
+            of_sent, of_query = np.zeros_like(sent), np.zeros_like(query)
+            _add_rows(of_sent, sender, of_mixed + kept[:, :, None] * arriving)
+            _add_rows(of_query, receiver, of_mixed)
+            of_inputs = send_backward(of_sent)
+            of_inputs[:receivers] += gradient + query_backward(of_query)
+            return of_inputs
+
+        return outputs, backward
+
+    def embed(self, net: str) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
+        """The roots' embeddings by the ``teacher`` or the ``student``."""
+        batch, steps = self._batch, []
+        tables = [f"{net}/{name}/table" for name in EMBEDDING_WIDTHS]
+        state = np.hstack([*[self._weights[table][codes] for table, codes in zip(tables, batch.codes.T)], batch.features])
+        for layer, receivers in enumerate((None, len(batch.neighbors), len(batch.labels))):
+            name = f"{net}/{layer}"
+            state, mix_backward = self._attend(name, state, receivers) if layer else self._linear(name, state)
+            state, activate_backward = self._activate(name, state)
+            mask = 1.0 if layer else self._dropout_mask(state, self._architecture.input_dropout)
+            state = state * mask
+            steps.append((mix_backward, activate_backward, mask))
+
+        def backward(gradient: np.ndarray) -> None:
+            for undo_mix, undo_activation, kept in reversed(steps):
+                gradient = undo_mix(undo_activation(gradient * kept))
+            pieces = np.split(gradient, np.cumsum(list(EMBEDDING_WIDTHS.values())), axis=1)
+            for table, codes, piece in zip(tables, batch.codes.T, pieces):
+                _add_rows(self._gradients[table], codes, piece)
+
+        return state, backward
+
+    def logits(self, embedding: np.ndarray) -> Layer:
+        """The teacher's log-odds for its embeddings."""
+        if self._random is not None:
+            noise = self._random.standard_normal(embedding.shape, np.float32)
+            embedding = embedding + self._architecture.embedding_noise * noise
+        first, first_backward = self._linear("head0", embedding)
+        second, second_backward = self._linear("head1", np.maximum(first, 0))
+        logit, third_backward = self._linear("head2", np.maximum(second, 0))
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            return first_backward(second_backward(third_backward(gradient[:, None]) * (second > 0)) * (first > 0))
+
+        return logit[:, 0], backward
+
+    def backpropagate(self, center: np.ndarray, radius: float) -> tuple[float, np.ndarray]:
+        """Fill ``gradient`` for the combined objective; return the loss and the student's embeddings."""
+        objective = self._architecture.objective
+        (teacher, teacher_backward), (student, student_backward) = self.embed("teacher"), self.embed("student")
+        logit, logit_backward = self.logits(teacher)
+        anomaly = ((student - center) ** 2).sum(1) - radius**2
+        focal, of_logit = _focal(logit, self._batch.labels, objective)
+        alignment, of_anomaly, of_aligned_logit = _alignment(anomaly, logit, objective)
+        sphere = radius**2 + np.maximum(anomaly, 0).mean() / objective.outside_share
+        distill = ((student - teacher) ** 2).mean()
+
+        of_anomaly *= objective.alignment_weight
+        of_anomaly[anomaly > 0] += objective.sphere_weight / (objective.outside_share * len(anomaly))
+        pull = objective.distill_weight * 2 * (student - teacher) / student.size
+        student_backward(pull + 2 * of_anomaly[:, None] * (student - center))
+        teacher_backward(logit_backward(of_logit + objective.alignment_weight * of_aligned_logit) - pull)
+        calibration = objective.sphere_weight * sphere + objective.distill_weight * distill
+        return float(focal + calibration + objective.alignment_weight * alignment), student
+
+
+def _focal(logit: np.ndarray, labels: np.ndarray, objective: Objective) -> tuple[float, np.ndarray]:
+    """The mean focal loss over the usable labels, and its gradient."""
+    sign = np.where(labels == 1, 1, -1)
+    weight = np.select([labels == 1, labels == 0], [objective.focal_alpha, 1 - objective.focal_alpha])
+    right, entropy = _sigmoid(sign * logit), np.logaddexp(0, -sign * logit)
+    focus = weight * (1 - right) ** objective.focal_gamma / max(np.count_nonzero(labels >= 0), 1)
+    gradient = -sign * focus * (objective.focal_gamma * right * entropy + 1 - right)
+    return focus @ entropy, gradient.astype(logit.dtype)
+
+
+def _alignment(anomaly: np.ndarray, logit: np.ndarray, objective: Objective) -> tuple[float, np.ndarray, np.ndarray]:
+    """The disagreement of the student's and the teacher's scores, and its gradients for both."""
+    margin = objective.alignment_margin
+    student, teacher = (np.clip(_sigmoid(value), margin, 1 - margin) for value in (anomaly, logit))
+    lengths = np.linalg.norm(student) * np.linalg.norm(teacher)
+    cosine = student @ teacher / lengths
+
+    def gradient(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        of_cosine = other / lengths - cosine * own / (own @ own)
+        return (2 * (own - other) / len(own) - objective.cosine_weight * of_cosine) * own * (1 - own)
+
+    loss = ((student - teacher) ** 2).mean() + objective.cosine_weight * (1 - cosine)
+    return loss, gradient(student, teacher), gradient(teacher, student)

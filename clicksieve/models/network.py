@@ -1,0 +1,240 @@
+"""Data-parallel training of the teacher-student graph attention network.
+
+Spark cuts the graph into self-contained mini-batches: a few hundred root clicks with everything within two hops.
+Tasks then run Adam on their own mini-batches from a common start, and their results are averaged after a bounded
+number of steps (local SGD; Stich, 2019). Only weights are ever exchanged, and no task sees more than its batches.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicksieve.columns import BEHAVIOR_FEATURES, CATEGORY_CODES, LABEL, SPLITS
+from clicksieve.functions.numeric import sigmoid
+from clicksieve.functions.random import DEFAULT_SEED
+from clicksieve.models.attention import Architecture, MiniBatch, Pass
+from clicksieve.operators.graph import NEIGHBORS
+from clicksieve.operators.metrics import ranking_quality
+from clicksieve.operators.runs import PATIENCE_EPOCHS, PRECISION_METRIC, ROC_METRIC
+from clicksieve.shipping import ship_with_tasks
+from clicksieve.sources import files
+from clicksieve.sources.scratch import materialize, scratch_folder
+
+ship_with_tasks(__name__)
+
+_TRAIN = SPLITS.index("train")
+_ADAM_DECAYS = (0.9, 0.999)
+_ADAM_EPSILON = 1e-8
+_STATE_CHUNKS = 32
+_BATCH_COLUMNS = """batch bigint, click_id array<bigint>, split array<int>, label array<int>, features array<float>,
+    codes array<int>, neighbors array<int>, width int"""
+
+
+@dataclass(frozen=True)
+class Training:
+    """How the network is trained. The learning rate falls along half a cosine wave."""
+
+    architecture: Architecture = field(default_factory=Architecture)
+    epochs: int = 5
+    patience: int = PATIENCE_EPOCHS
+    learning_rate: float = 0.01
+    final_learning_rate: float = 1e-5
+    weight_decay: float = 5e-5
+    max_gradient_norm: float = 2.0
+    sphere_warmup_steps: int = 5
+    batch_roots: int = 512
+    steps_between_averaging: int = 64
+    seed: int = DEFAULT_SEED
+
+    def rate_in(self, epoch: int) -> float:
+        """The learning rate of an epoch, counted from 0."""
+        remaining = (1 + math.cos(math.pi * epoch / self.epochs)) / 2
+        return self.final_learning_rate + remaining * (self.learning_rate - self.final_learning_rate)
+
+
+def _split_state(state: np.ndarray, hidden: int) -> list[np.ndarray]:
+    """Views of the training state: weights, Adam's two moments, and the normality sphere's center and radius."""
+    return [*np.split(state[: -hidden - 1], 3), state[-hidden - 1 : -1], state[-1:]]
+
+
+def _pack(members: pa.Table) -> pa.Table:
+    """A mini-batch's clicks as one row of arrays, with neighbors named by their place in it."""
+    members = members.sort_by([("depth", "ascending"), ("click_id", "ascending")]).combine_chunks().to_batches()[0]
+    ids, depths = members["click_id"].to_numpy(), members["depth"].to_numpy()
+    roots, lists = members[: np.count_nonzero(depths == 0)], members[NEIGHBORS][: np.count_nonzero(depths < 2)]
+    degrees, by_id = lists.value_lengths().to_numpy(), np.argsort(ids)
+    neighbors = np.full((len(degrees), degrees.max()), -1, np.int32)
+    places = by_id[np.searchsorted(ids, lists.flatten().to_numpy(), sorter=by_id)]
+    neighbors[np.arange(degrees.max()) < degrees[:, None]] = places
+    arrays = {name: roots[name] for name in ("click_id", "split", "label")}
+    arrays.update({name: members[name].flatten() for name in ("features", "codes")}, neighbors=neighbors.ravel())
+    row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+    return pa.table({"batch": roots["batch"][:1], **row, "width": pa.array([degrees.max()], pa.int32())})
+
+
+def _unpack(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, MiniBatch]]:
+    for chunk in rows:
+        for row in (chunk.slice(place, 1) for place in range(len(chunk))):
+            features, codes, neighbors, splits, labels = (
+                row[name].flatten().to_numpy() for name in ("features", "codes", "neighbors", "split", "label")
+            )
+            yield row, MiniBatch(
+                features.reshape(-1, len(BEHAVIOR_FEATURES)),
+                codes.reshape(-1, len(CATEGORY_CODES)),
+                neighbors.reshape(-1, row["width"][0].as_py()),
+                np.where(splits == _TRAIN, labels, -1),
+            )
+
+
+def _descend(
+    training: Training, start: np.ndarray, epoch: int, steps_done: int, rows: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Take one Adam step per mini-batch, and emit the resulting state in chunks."""
+    state, objective, losses = start.copy(), training.architecture.objective, []
+    weights, mean, square, center, radius = _split_state(state, training.architecture.hidden)
+    for step, (row, batch) in enumerate(_unpack(rows), start=steps_done + 1):
+        random = np.random.default_rng([training.seed, epoch, row["batch"][0].as_py()])
+        attempt = Pass(training.architecture, weights, batch, random)
+        loss, student = attempt.backpropagate(center, radius[0])
+        losses.append(loss)
+        if step <= training.sphere_warmup_steps:
+            middle = student.mean(0)
+            center[:] = np.sign(middle) * np.maximum(np.abs(middle), objective.min_center_coordinate)
+            radius[:] = np.quantile(np.linalg.norm(student - center, axis=1), 1 - objective.outside_share)
+        gradient = attempt.gradient / max(1.0, np.linalg.norm(attempt.gradient) / training.max_gradient_norm)
+        gradient += training.weight_decay * weights
+        mean += (1 - _ADAM_DECAYS[0]) * (gradient - mean)
+        square += (1 - _ADAM_DECAYS[1]) * (gradient * gradient - square)
+        scale = np.sqrt(square / (1 - _ADAM_DECAYS[1] ** step)) + _ADAM_EPSILON
+        weights -= training.rate_in(epoch) / (1 - _ADAM_DECAYS[0] ** step) * mean / scale
+    if losses:
+        for number, chunk in enumerate(np.array_split(state, _STATE_CHUNKS)):
+            yield pa.record_batch(
+                {"chunk": [number], "steps": [len(losses)], "loss": [sum(losses)], "state": [chunk.tobytes()]}
+            )
+
+
+def _average(results: pa.Table) -> pa.Table:
+    """One chunk of all tasks' states, weighted by the steps behind each."""
+    steps = results["steps"].to_numpy()
+    states = np.stack([np.frombuffer(state.as_py(), np.float32) for state in results["state"]])
+    state = np.average(states, axis=0, weights=steps).astype(np.float32).tobytes()
+    loss = results["loss"].to_numpy().sum()
+    return pa.table({"chunk": results["chunk"][:1], "steps": [steps.max()], "loss": [loss], "state": [state]})
+
+
+def _infer(
+    architecture: Architecture, state: np.ndarray, with_embeddings: bool, rows: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    weights, _, _, center, radius = _split_state(state, architecture.hidden)
+    for row, batch in _unpack(rows):
+        inference = Pass(architecture, weights, batch)
+        teacher, _ = inference.embed("teacher")
+        columns = {"click_id": row["click_id"].flatten(), "split": row["split"].flatten(), LABEL: row["label"].flatten()}
+        columns["teacher_logit"] = inference.logits(teacher)[0]
+        if with_embeddings:
+            student, _ = inference.embed("student")
+            columns["anomaly_score"] = ((student - center) ** 2).sum(1) - radius**2
+            offsets = np.arange(0, teacher.size + 1, architecture.hidden)
+            columns["teacher_emb"] = pa.ListArray.from_arrays(offsets, teacher.ravel())
+            columns["student_emb"] = pa.ListArray.from_arrays(offsets, student.ravel())
+        yield pa.record_batch(columns)
+
+
+class MiniBatches:
+    """A stored table of mini-batches in which every node is a root exactly once.
+
+    Nodes with the same ``locality`` go to the same mini-batch, so it must name small groups. The more edges stay
+    within those groups, the fewer clicks have to be copied into other mini-batches as neighbors.
+    """
+
+    def __init__(self, nodes: DataFrame, locality: Column, training: Training) -> None:
+        spark = nodes.sparkSession
+        workers = spark.sparkContext.defaultParallelism
+        self.count = max(1, math.ceil(nodes.count() / training.batch_roots))
+        self.waves = math.ceil(self.count / (workers * training.steps_between_averaging))
+
+        roots = nodes.select(F.pmod(F.xxhash64(locality), F.lit(self.count)).alias("batch"), "click_id", NEIGHBORS)
+        near = roots.selectExpr("batch", "click_id AS root", f"explode({NEIGHBORS}) AS click_id")
+        near = near.groupBy("batch", "click_id").agg(F.expr("min(int(click_id != root)) AS depth"))
+        far = near.join(nodes.select("click_id", NEIGHBORS), "click_id")
+        far = far.selectExpr("batch", "depth", "click_id AS via", f"explode({NEIGHBORS}) AS click_id")
+        members = far.groupBy("batch", "click_id").agg(F.expr("min(if(click_id = via, depth, 2)) AS depth"))
+        inputs = nodes.select(
+            "click_id",
+            NEIGHBORS,
+            (F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1).cast("int").alias("split"),
+            F.col(LABEL).alias("label"),
+            F.array(*BEHAVIOR_FEATURES).cast("array<float>").alias("features"),
+            F.array(*CATEGORY_CODES).alias("codes"),
+        )
+        # A partition is one task's share of one wave, and becomes one file.
+        shares = workers * self.waves
+        placed = members.join(inputs, "click_id").withColumn("share", (F.col("batch") % shares).cast("int"))
+        packed = placed.repartitionById(shares, "share").groupBy("share", "batch").applyInArrow(_pack, _BATCH_COLUMNS)
+        waved = packed.withColumn("wave", (F.col("batch") % self.waves).cast("int"))
+        self.table = files.write_table(waved, files.join(scratch_folder(spark, "network"), "batches"), "wave")
+
+
+@dataclass(frozen=True)
+class Network:
+    """A teacher and a student, with the optimizer's state and the normality sphere."""
+
+    architecture: Architecture
+    state: np.ndarray
+
+    def apply(self, batches: MiniBatches, with_embeddings: bool = True) -> DataFrame:
+        """Every click's teacher ``score`` and logit and, if wanted, its anomaly score and both embeddings."""
+        columns = f"click_id bigint, split int, {LABEL} int, teacher_logit float"
+        if with_embeddings:
+            columns += ", anomaly_score float, teacher_emb array<float>, student_emb array<float>"
+        inferred = batches.table.mapInArrow(partial(_infer, self.architecture, self.state, with_embeddings), columns)
+        score = sigmoid(F.col("teacher_logit").cast("double"))
+        return inferred.withColumns({"split": F.get(F.lit(list(SPLITS)), "split"), "score": score})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the state as one JSON document."""
+        size = {"hidden": self.architecture.hidden, "heads": self.architecture.heads}
+        files.write_json(spark, path, {"size": size, "state": self.state.astype("<f4").tobytes().hex()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Network":
+        """Read a saved network."""
+        document = files.read_json(spark, files.require(spark, path, "the saved network"))
+        return cls(Architecture(**document["size"]), np.frombuffer(bytes.fromhex(document["state"]), "<f4"))
+
+
+def train_network(batches: MiniBatches, training: Training) -> tuple[Network, list[dict[str, float | None]]]:
+    """Train on the train labels; return the epoch with the best validation score, and each epoch's metrics.
+
+    States are averaged chunk by chunk on the executors, so a single state comes back however many tasks there are.
+    """
+    weights = training.architecture.initial_weights(training.seed)
+    state = np.concatenate([weights, np.zeros(2 * len(weights) + training.architecture.hidden + 1, np.float32)])
+    columns = "chunk bigint, steps bigint, loss double, state binary"
+    best, best_epoch, best_score = Network(training.architecture, state), 0, 0.0
+    steps, history = 0, []
+    for epoch in range(training.epochs):
+        loss = 0.0
+        for wave in np.random.default_rng([training.seed, epoch]).permutation(batches.waves).tolist():
+            shares = batches.table.where(F.col("wave") == wave)
+            results = shares.mapInArrow(partial(_descend, training, state, epoch, steps), columns)
+            if chunks := sorted(results.groupBy("chunk").applyInArrow(_average, columns).collect()):
+                state = np.concatenate([np.frombuffer(chunk.state, np.float32) for chunk in chunks])
+                steps, loss = steps + chunks[0].steps, loss + chunks[0].loss / batches.count
+        network = Network(training.architecture, state)
+        measured = ranking_quality(network.apply(batches, with_embeddings=False).where("split = 'val'"), ["split"]).first()
+        roc_auc, precision, score = (measured and measured[name] for name in ("roc_auc", "average_precision", "composite"))
+        history.append({"epoch_loss": loss, ROC_METRIC: roc_auc, PRECISION_METRIC: precision})
+        # Without both classes among the validation clicks nothing tells epochs apart, and the last one is kept.
+        if score is None or score > best_score:
+            best, best_epoch, best_score = network, epoch, score or 0.0
+        if epoch - best_epoch >= training.patience:
+            break
+    return best, history

@@ -1,0 +1,61 @@
+"""Training the teacher-student graph attention network, and exporting what it makes of every click."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicksieve.models.network import MiniBatches, Training, train_network
+from clicksieve.operators.features import behavior_features
+from clicksieve.operators.graph import CAPPED_GRAPH, model_inputs
+from clicksieve.operators.group_stats import running_count
+from clicksieve.operators.metrics import ranking_quality
+from clicksieve.operators.reports import report_table
+from clicksieve.operators.runs import TEST_METRIC
+from clicksieve.plans.inputs import store_clicks
+from clicksieve.sources import files
+from clicksieve.sources.scratch import materialize, scratch_folder
+from clicksieve.sources.tables import read_as, table_path
+
+NETWORK = "network.json"
+
+# Most links join clicks of one address that follow each other closely, so such runs share a mini-batch.
+_PLACE_IN_ADDRESS = running_count("place_in_address", ["ip"])
+_CLICKS_PER_RUN = 64
+
+
+def cut_mini_batches(raw: DataFrame, training: Training) -> MiniBatches:
+    """The four-relation graph of a raw log, cut into mini-batches."""
+    features = materialize(behavior_features(store_clicks(raw), extra=[_PLACE_IN_ADDRESS, *CAPPED_GRAPH.stats()]))
+    run = F.struct("ip", F.floor(F.col(_PLACE_IN_ADDRESS.name) / _CLICKS_PER_RUN))
+    return MiniBatches(model_inputs(features).select("*", CAPPED_GRAPH.neighbors()), run, training)
+
+
+def run_network_training(
+    spark: SparkSession, input_path: str, output_folder: str, training: Training = Training()
+) -> DataFrame:
+    """Train on a raw log; write the network, its tracking log, and the exported clicks, which are returned.
+
+    The two tables are laid out as ``node_embeddings`` and ``run_metrics``, so the output folder can be given to
+    the queries that analyze those.
+    """
+    batches = cut_mini_batches(read_as(spark, input_path, "ad_clicks"), training)
+    network, history = train_network(batches, training)
+    network.save(spark, files.join(output_folder, NETWORK))
+    exported = files.write_table(network.apply(batches), table_path(output_folder, "node_embeddings"))
+    tested = ranking_quality(exported.where("split = 'test'"), ["split"]).first()
+    run_id = uuid.uuid4().hex
+    records = [
+        {"run_id": run_id, "metric": metric, "step": step, "metric_value": value}
+        for step, values in enumerate([{TEST_METRIC: tested and tested.roc_auc}, *history])
+        for metric, value in values.items()
+        if value is not None
+    ]
+    log = report_table(spark, records, "run_id string, metric string, step int, metric_value double")
+    files.write_table(log.withColumn("logged_at", F.current_timestamp()), table_path(output_folder, "run_metrics"))
+    return exported
+
+
+def train_teacher_student_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click's teacher score, anomaly score and two embeddings, from a freshly trained network."""
+    return run_network_training(spark, table_path(data_dir, "ad_clicks"), scratch_folder(spark, "network"))

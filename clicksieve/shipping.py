@@ -1,0 +1,10 @@
+"""Making the few functions that run in Python workers available there."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need not install this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,0 +1,102 @@
+"""Upserts on plain Parquet, for running totals, stream state and the lookup store."""
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clicksieve.sources import files
+
+COMMIT = "commit"
+
+
+class MergingTable:
+    """A table whose content is ``merge`` applied to everything that was added to it.
+
+    ``merge`` is a DataFrame function that reduces rows to one result per key, such as a sum or "latest wins". It
+    must be associative, and it sees in the column ``commit`` when each row was added. Changes are written as a new
+    folder and become visible with a small manifest, so a stop at any point leaves the table either before or after
+    them. Up to ``max_parts`` folders are merged while reading before they are rewritten as one, so the usual cost
+    of a change is its own size. Nothing is ever deleted, and one writer at a time is assumed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 8
+    ) -> None:
+        self._spark = spark
+        self._folder = str(folder)
+        self._merge = merge
+        self._max_parts = max_parts
+        self._manifests = files.Journal(spark, files.join(folder, "_manifests"))
+
+    def _manifest(self) -> dict[str, Any]:
+        return self._manifests.last() or {"parts": [], "sources": {}}
+
+    def _part_path(self, commit: int) -> str:
+        return files.join(self._folder, f"{COMMIT}={commit}")
+
+    def _parts(self, manifest: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"]).add(COMMIT, "long")
+        reader = self._spark.read.schema(schema).option("basePath", self._folder)
+        return reader.parquet(*map(self._part_path, manifest["parts"]))
+
+    def exists(self) -> bool:
+        """Whether anything has been added yet."""
+        return bool(self._manifest()["parts"])
+
+    def holds(self, source: str, version: int = 0) -> bool:
+        """Whether the changes of that source, up to that version, are already in the table."""
+        return self._manifest()["sources"].get(source, -1) >= version
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's content. ``narrow`` selects whole keys before they are merged."""
+        manifest = self._manifest()
+        if not manifest["parts"]:
+            raise FileNotFoundError(f"nothing has been written to {self._folder}")
+        parts = self._parts(manifest) if narrow is None else narrow(self._parts(manifest))
+        return self._merge(parts) if len(manifest["parts"]) > 1 else parts.drop(COMMIT)
+
+    def add(self, changes: DataFrame, source: str | None = None, version: int = 0) -> None:
+        """Merge changes in. With a ``source``, a version that the table already holds is ignored."""
+        manifest = self._manifest()
+        parts, sources = manifest["parts"], manifest["sources"]
+        if sources.get(source, -1) >= version:
+            return
+        commit = max(parts, default=0) + 1
+        rows = changes.withColumn(COMMIT, F.lit(commit).cast("long"))
+        if len(parts) >= self._max_parts:
+            rows, parts = self._parts(manifest).unionByName(rows), []
+        self._commit(commit, rows, parts, sources if source is None else {**sources, source: version})
+
+    def start_over(self, rows: DataFrame) -> None:
+        """Make these rows the table's only content."""
+        commit = self._manifests.size() + 1
+        self._commit(commit, rows.withColumn(COMMIT, F.lit(commit).cast("long")), [], {})
+
+    def _commit(self, commit: int, rows: DataFrame, earlier_parts: list[int], sources: dict[str, int]) -> None:
+        merged = self._merge(rows)
+        files.write_table(merged, self._part_path(commit))
+        manifest = {"parts": [*earlier_parts, commit], "sources": sources, "schema": merged.schema.jsonValue()}
+        self._manifests.append(manifest, commit)
+
+
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge that adds up all other columns per key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        amounts = [name for name in rows.columns if name not in (*keys, COMMIT)]
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
+
+    return merge
+
+
+def replaced_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge in which a key's latest row replaces its earlier ones."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in (*keys, COMMIT)]
+        return rows.groupBy(*keys).agg(*[F.max_by(name, COMMIT).alias(name) for name in values])
+
+    return merge
