@@ -27,7 +27,9 @@ BEHAVIOR_FEATURES = (
     "app_channel_count",
     "ip_unique_channels",
 )
-# Those among them that are logarithms; the others are whole numbers.
+# The calendar and the plain frequencies, which the lighter analyses use.
+FREQUENCY_FEATURES = BEHAVIOR_FEATURES[:7]
+# Those that are logarithms; the others are whole numbers.
 LOG_FEATURES = ("next_click_delta", "prev_click_delta", "ip_device_os_cumcount", "ip_app_cumcount")
 
 # The categorical inputs of the click models and the size of each vocabulary.

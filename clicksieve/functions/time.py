@@ -17,8 +17,11 @@ def _epoch() -> Column:
 
 
 def as_utc(wall_clock: Column) -> Column:
-    """The instant at which UTC clocks show a timestamp without zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
+    """The instant at which UTC clocks show a timestamp without zone.
+
+    A cast would go through the session's zone, and shift the times that its clocks skip in spring.
+    """
+    return F.timestamp_seconds((wall_clock - _epoch()).cast("decimal(18, 6)"))
 
 
 def utc_text(instant: Column) -> Column:
@@ -32,8 +35,8 @@ def is_exact_time(text: Column) -> Column:
 
 
 def parse_utc(text: Column) -> Column:
-    """Read a time whose form has already been checked; null if it names no real moment."""
-    return as_utc(text.try_cast("timestamp_ntz"))
+    """Read a time in whole seconds whose form has already been checked; null if it names no real moment."""
+    return F.timestamp_seconds((text.try_cast("timestamp_ntz") - _epoch()).cast("bigint"))
 
 
 def parse_exact_time(text: Column) -> Column:
@@ -43,7 +46,7 @@ def parse_exact_time(text: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """Read an ISO time with optional fraction and zone. The clock reading counts as UTC, whatever the zone."""
-    return parse_utc(F.regexp_extract(text, _ISO_TIME, 1))
+    return as_utc(F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz"))
 
 
 def floor_time(instant: Column | str, seconds: int) -> Column:

@@ -82,6 +82,12 @@ def count_stats(counting: Counting, prefix: str = "") -> list[GroupStat]:
     ]
 
 
+def with_whole_log_counts(clicks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the calendar features and just the named counts to a stored table of valid clicks."""
+    wanted = [stat for stat in count_stats(Counting.GLOBAL) if stat.name in names]
+    return with_group_stats(with_calendar(clicks), wanted, CLICK_ORDER, BY_IP)
+
+
 def lookback_stats() -> list[GroupStat]:
     """The statistics behind the features that only look back; :func:`lookback_features` finishes them."""
     places = [stats.running_count(name, keys) for name, keys in EARLIER_CLICK_COUNTS.items()]

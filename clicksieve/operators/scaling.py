@@ -15,6 +15,13 @@ MIN_DEVIATION = 1e-6
 _TABLE = "scaler"
 
 
+def moments(rows: DataFrame, features: Sequence[str], sample_deviation: bool = False) -> dict[str, Sequence[float]]:
+    """The mean and the standard deviation of each feature, from one pass."""
+    deviation = "stddev_samp" if sample_deviation else "stddev_pop"
+    pairs = [f"array(avg(`{name}`), coalesce({deviation}(`{name}`), 0)) AS `{name}`" for name in features]
+    return rows.selectExpr(*pairs).first().asDict()
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Turns each feature into ``(value - center) / scale``. A feature that had no values to fit becomes null."""
@@ -24,14 +31,13 @@ class Scaler:
     @classmethod
     def fit_standard(cls, rows: DataFrame, features: Sequence[str], sample_deviation: bool = False) -> "Scaler":
         """Center on the mean and scale by the standard deviation; a nearly constant feature is not scaled."""
-        deviation = "stddev_samp" if sample_deviation else "stddev_pop"
-        moments = rows.selectExpr(*[f"array(avg(`{name}`), {deviation}(`{name}`))" for name in features]).first()
-        return cls(
-            {
-                name: (mean, spread if spread is not None and spread >= MIN_DEVIATION else 1.0)
-                for name, (mean, spread) in zip(features, moments)
-            }
-        )
+        fitted = moments(rows, features, sample_deviation).items()
+        return cls({name: (mean, spread if spread >= MIN_DEVIATION else 1.0) for name, (mean, spread) in fitted})
+
+    @classmethod
+    def from_moments(cls, known: Mapping[str, Sequence[float]]) -> "Scaler":
+        """Standardize with known means and deviations, the latter padded so that none is 0."""
+        return cls({name: (mean, spread + MIN_DEVIATION) for name, (mean, spread) in known.items()})
 
     @classmethod
     def fit_robust(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":

@@ -20,15 +20,16 @@ class ValidationError(ValueError):
 
 @dataclass(frozen=True)
 class Rule:
-    """A named check of one column, which must be true or false for every value."""
+    """A named check of one column's values. Without a check, the rule is that there must be a value."""
 
     column: str
-    name: str
-    check: Callable[[Column], Column]
+    name: str = "not_null"
+    check: Callable[[Column], Column] | None = None
 
     def broken(self) -> Column:
-        """Whether a row breaks the rule."""
-        return ~self.check(F.col(self.column))
+        """Whether a row breaks the rule. A null breaks no rule but ``not_null``."""
+        value = F.col(self.column)
+        return value.isNull() if self.check is None else value.isNotNull() & ~self.check(value)
 
 
 @dataclass(frozen=True)
@@ -42,17 +43,23 @@ class RuleSet:
         require_columns(rows, (rule.column for rule in self.rules), self.subject)
         return rows
 
-    def _any_broken(self) -> Column:
-        return reduce(operator.or_, (rule.broken() for rule in self.rules))
+    def _is_valid(self) -> Column:
+        """Plain comparisons on the required columns, so that they reach the Parquet scan."""
+        required = {rule.column for rule in self.rules if rule.check is None}
+        holds = [
+            rule.check(F.col(rule.column)) if rule.check and rule.column in required else ~rule.broken()
+            for rule in self.rules
+        ]
+        return reduce(operator.and_, holds)
 
     def accepted(self, rows: DataFrame) -> DataFrame:
         """The rows that break no rule."""
-        return self._checked(rows).where(~self._any_broken())
+        return self._checked(rows).where(self._is_valid())
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The other rows, with ``reasons``: every broken rule as ``column:rule``, joined by commas."""
         reasons = [F.when(rule.broken(), f"{rule.column}:{rule.name}") for rule in self.rules]
-        return self._checked(rows).where(self._any_broken()).withColumn("reasons", F.concat_ws(",", *reasons))
+        return self._checked(rows).where(~self._is_valid()).withColumn("reasons", F.concat_ws(",", *reasons))
 
     def report(self, rows: DataFrame) -> DataFrame:
         """One row per rule with its number of violations, all counted in one pass."""
@@ -76,11 +83,7 @@ class RuleSet:
 
 
 def _required(column: str, name: str, check: Callable[[Column], Column]) -> tuple[Rule, Rule]:
-    """The rules of a required column. A null breaks only the first."""
-    return (
-        Rule(column, "not_null", lambda value: value.isNotNull()),
-        Rule(column, name, lambda value: value.isNull() | check(value)),
-    )
+    return Rule(column), Rule(column, name, check)
 
 
 def _feature_rules(feature: str) -> tuple[Rule, Rule]:

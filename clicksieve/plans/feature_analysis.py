@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from clicksieve.columns import BEHAVIOR_FEATURES, LABEL
 from clicksieve.operators import distributions
+from clicksieve.operators.features import with_whole_log_counts
 from clicksieve.operators.group_features import BOOSTING_FEATURE_NAMES
 from clicksieve.operators.training_sets import LABELED
-from clicksieve.plans.inputs import load_features
+from clicksieve.plans.inputs import load_features, load_stored_clicks
 from clicksieve.plans.tree_features import boosting_feature_set
 
+REPETITION_COUNTS = ("ip_click_count", "ip_unique_apps", "app_channel_count")
+
 # Beyond this many earlier clicks the running count would squeeze the boxes of a plot into a line.
 MAX_BOXED_CUMCOUNT = 18
 
@@ -32,6 +35,12 @@ def approx_feature_quantiles(
     return distributions.approximate_quantiles(load_features(spark, data_dir), BEHAVIOR_FEATURES, percents)
 
 
+def behavior_box_stats(spark: SparkSession, data_dir: str, counts: Sequence[str] = REPETITION_COUNTS) -> DataFrame:
+    """Whether repetition tells real users from click farms: box statistics of some behavior counts per class."""
+    counted = with_whole_log_counts(load_stored_clicks(spark, data_dir), counts)
+    return distributions.box_statistics(counted, counts, [LABEL])
+
+
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of every tree feature, for converting and for other clicks."""
     capped = {name: F.least(name, F.lit(MAX_BOXED_CUMCOUNT)) for name in BOOSTING_FEATURE_NAMES if "cumcount" in name}

@@ -20,22 +20,30 @@ labeled_values AS (
     ON {", ".join(BOOSTING_FEATURE_NAMES)} INTO NAME feature VALUE x
 )"""
 
-BOX_STATISTICS = f"""
-WITH {_LABELED_VALUES},
-capped AS (SELECT feature, is_attributed, if(feature LIKE 'cumcount%', least(x, 18), x) AS x FROM labeled_values),
+_BOXES_OF_PLOTTED = """
 boxes AS (
     SELECT feature, is_attributed, count(*) AS row_count,
         quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
-    FROM capped GROUP BY ALL
+    FROM plotted GROUP BY ALL
 )
 SELECT boxes.*,
     least(q1, min(x) FILTER (x >= q1 - 1.5 * (q3 - q1))) AS low_whisker,
     greatest(q3, max(x) FILTER (x <= q3 + 1.5 * (q3 - q1))) AS high_whisker,
     count(*) FILTER (x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
-FROM boxes JOIN capped USING (feature, is_attributed)
+FROM boxes JOIN plotted USING (feature, is_attributed)
 GROUP BY boxes.feature, boxes.is_attributed, row_count, q1, median, q3
 """
 
+BOX_STATISTICS = f"""
+WITH {_LABELED_VALUES},
+plotted AS (SELECT feature, is_attributed, if(feature LIKE 'cumcount%', least(x, 18), x) AS x FROM labeled_values),
+{_BOXES_OF_PLOTTED}"""
+
+BEHAVIOR_BOX_STATISTICS = f"""
+WITH {FEATURES},
+plotted AS (UNPIVOT features ON ip_click_count, ip_unique_apps, app_channel_count INTO NAME feature VALUE x),
+{_BOXES_OF_PLOTTED}"""
+
 CORRELATIONS = f"""
 WITH {_LABELED_VALUES},
 cells AS (

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.columns import BEHAVIOR_FEATURES, CATEGORY_CODES, CLICK_ORDER, LABEL
+from clicksieve.columns import BEHAVIOR_FEATURES, CATEGORY_CODES, CLICK_ORDER, FREQUENCY_FEATURES, LABEL
 from clicksieve.functions.random import DEFAULT_SEED
 from clicksieve.operators import graph, propagation
 from clicksieve.operators.attacks import drop_edges, jitter_features
 from clicksieve.operators.communities import Communities, label_components
+from clicksieve.operators.features import with_whole_log_counts
 from clicksieve.operators.graph import CAPPED_GRAPH, CHAIN_GRAPH, STUDY_GRAPH, ClickGraph
+from clicksieve.operators.scaling import Scaler, moments
 from clicksieve.operators.splits import positional_split
 from clicksieve.plans.inputs import load_clicks, load_features, load_stored_clicks
 from clicksieve.sources.scratch import materialize
@@ -45,6 +47,14 @@ def chain_click_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_edges(spark, data_dir, CHAIN_GRAPH))
 
 
+def study_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study graph's nodes: seven standardized calendar and frequency features, the label and the split."""
+    clicks = load_stored_clicks(spark, data_dir)
+    counted = with_whole_log_counts(clicks, FREQUENCY_FEATURES)
+    nodes = materialize(counted.select("click_id", *FREQUENCY_FEATURES, LABEL, positional_split(clicks).alias("split")))
+    return Scaler.from_moments(moments(nodes, FREQUENCY_FEATURES)).apply(nodes)
+
+
 def study_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that chain each address's clicks, and those of each small ad placement."""
     return _edges(spark, data_dir, STUDY_GRAPH)

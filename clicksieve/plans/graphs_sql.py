@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of :mod:`clicksieve.plans.graphs`."""
 
-from clicksieve.columns import BEHAVIOR_FEATURES
+from clicksieve.columns import BEHAVIOR_FEATURES, FREQUENCY_FEATURES
 from clicksieve.plans.inputs_sql import FEATURES
 
 
@@ -66,6 +66,12 @@ CAPPED_EDGES = f"WITH {_GRAPHS} SELECT * FROM capped"
 CHAIN_EDGES = f"WITH {_GRAPHS} SELECT * FROM chained"
 STUDY_EDGES = f"WITH {_GRAPHS} SELECT * FROM study"
 
+_PADDED_SCORES = ", ".join(
+    f"({name} - avg({name}) OVER ()) / (stddev_pop({name}) OVER () + 1e-6) AS {name}" for name in FREQUENCY_FEATURES
+)
+
+STUDY_NODES = f"WITH {FEATURES} SELECT click_id, {_PADDED_SCORES}, is_attributed, split FROM features"
+
 BIPARTITE_EDGES = f"""
 WITH {_GRAPHS}
 SELECT *, count(*) OVER (PARTITION BY src_id) AS src_degree, count(*) OVER (PARTITION BY dst_id) AS dst_degree

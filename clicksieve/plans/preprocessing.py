@@ -21,7 +21,7 @@ from clicksieve.operators.group_windows import with_group_stats
 from clicksieve.operators.ranking import first_rows
 from clicksieve.operators.splits import positional_split, split_ends, with_calendar_split
 from clicksieve.operators.validation import PROCESSED_CLICK_RULES, RAW_CLICK_RULES
-from clicksieve.plans.inputs import load_clicks, load_stored_clicks, store_clicks
+from clicksieve.plans.inputs import load_clicks, load_features, load_stored_clicks, store_clicks
 from clicksieve.sources import files
 from clicksieve.sources.scratch import materialize, scratch_folder
 from clicksieve.sources.tables import read_as, table_path
@@ -111,6 +111,11 @@ def preprocess_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _preprocess(spark, data_dir, Counting.POINT_IN_TIME)
 
 
+def processed_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the feature table break each of the rules that preprocessing enforces on it."""
+    return PROCESSED_CLICK_RULES.report(load_features(spark, data_dir))
+
+
 def calendar_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click's split by whole dates, so that no date lies in two sets."""
     return with_calendar_split(load_clicks(spark, data_dir)).select("click_id", "click_date", "date_no", "split")

@@ -1,5 +1,6 @@
 """DuckDB SQL that states the results of :mod:`clicksieve.plans.preprocessing`."""
 
+from clicksieve.columns import ID_COLUMNS, LOG_FEATURES
 from clicksieve.operators.features import CLICK_COUNTS, DISTINCT_COUNTS
 from clicksieve.plans.inputs_sql import CLICKS, FEATURES
 
@@ -7,6 +8,22 @@ GLOBAL_FEATURES = f"WITH {FEATURES} SELECT * FROM features"
 
 POINT_IN_TIME_FEATURES = f"WITH {FEATURES} SELECT * FROM running_features"
 
+# Column -> its second rule, after not_null, and the condition under which a value breaks it.
+_VALUE_RULES = {
+    **{name: ("non_negative", f"{name} < 0") for name in (*ID_COLUMNS, *LOG_FEATURES)},
+    **{name: ("at_least_one", f"{name} < 1") for name in (*CLICK_COUNTS, *DISTINCT_COUNTS)},
+    "is_attributed": ("zero_or_one", "is_attributed NOT IN (0, 1)"),
+    "hour": ("in_range", "hour NOT BETWEEN 0 AND 23"),
+    "day": ("in_range", "day NOT BETWEEN 1 AND 31"),
+}
+
+FEATURE_RULE_VIOLATIONS = f"WITH {FEATURES} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, '{rule}' AS rule, count(*) FILTER ({broken}) AS violations,
+        count(*) AS rows_checked, violations = 0 AS passed FROM features"""
+    for name, value_rule in _VALUE_RULES.items()
+    for rule, broken in (("not_null", f"{name} IS NULL"), value_rule)
+)
+
 CALENDAR_SPLIT = f"""
 WITH {CLICKS}
 SELECT click_id, event_timestamp::DATE AS click_date,

@@ -96,6 +96,17 @@ class Workflow:
         return reduce(DataFrame.union, sizes)
 
 
+def run_workflow(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    row_limit: int | None = None,
+    stop_after: str = STAGE_NAMES[-1],
+) -> list[str]:
+    """Preprocess, train, publish features and evaluate drift, skipping the stages that are up to date."""
+    return Workflow(spark, input_path, output_folder, row_limit).run(stop_after)
+
+
 def reproduce_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop the workflow after its first stage, start it again, and list what it has written."""
     input_path, folder = table_path(data_dir, "ad_clicks"), scratch_folder(spark, "workflow")

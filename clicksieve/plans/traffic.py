@@ -14,7 +14,7 @@ from clicksieve.plans.inputs import load_clicks
 from clicksieve.sources.csv_clicks import accepted_clicks
 from clicksieve.sources.merging_table import MergingTable, summed_by
 from clicksieve.sources.scratch import materialize
-from clicksieve.sources.tables import read_table
+from clicksieve.sources.tables import read_as, read_table
 
 _ENTITY_PLURALS = {"ip": "ips", "app": "apps", "device": "devices", "os": "systems", "channel": "channels"}
 
@@ -117,3 +117,8 @@ class AppTotals:
         """The totals, with each app's percentage of all clicks."""
         totals = self._table.read()
         return totals.withColumn("share_pct", percentage(F.col("clicks"), totals.agg(F.sum("clicks")).scalar()))
+
+
+def run_app_totals_update(spark: SparkSession, delivery_path: str, totals_folder: str) -> None:
+    """Merge one delivery of the raw log into the stored app totals; its path identifies it."""
+    AppTotals(spark, totals_folder).merge(read_as(spark, delivery_path, "ad_clicks"), delivery_path)

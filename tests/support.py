@@ -7,8 +7,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from clicksieve.columns import ID_COLUMNS, LABEL
+
 
 def _without_zones(table: pa.Table) -> pa.Table:
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
@@ -59,3 +62,30 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not found.equals(wanted):
             place = next(place for place, (a, b) in enumerate(zip(found, wanted)) if a != b)
             raise AssertionError(f"{name}: {actual.slice(place, 1).to_pylist()} != {expected.slice(place, 1).to_pylist()}")
+
+
+def read_records(data_dir: str, table: str) -> list[dict]:
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
+
+
+def write_clicks(folder: Path, rows: Sequence[tuple]) -> str:
+    """Make a data folder whose log has the rows (click_id, ip, app, device, os, channel, click_time, label)."""
+    schema = pa.schema(
+        [*[(name, pa.int64()) for name in ("click_id", *ID_COLUMNS)], ("click_time", pa.string()), (LABEL, pa.int32())]
+    )
+    folder.mkdir(exist_ok=True)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / "ad_clicks.parquet")
+    return str(folder)
+
+
+def assert_plausible_count(found: int, expected: float) -> None:
+    """A random count lies within five standard deviations of its expectation."""
+    assert abs(found - expected) <= 5 * expected**0.5 + 5
+
+
+def roc_auc(scored: pd.DataFrame) -> float:
+    """The share of positive-negative pairs in which the positive has the higher ``score``; ties count half."""
+    positives, negatives = (scored.loc[scored[LABEL] == label, "score"].to_numpy() for label in (1, 0))
+    return float(np.mean(np.sign(positives[:, None] - negatives[None, :])) + 1) / 2

@@ -1,0 +1,68 @@
+"""The teacher-student network: its gradients, its mini-batches, and what training achieves."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from clicksieve.columns import BEHAVIOR_FEATURES, CATEGORY_CODES
+from clicksieve.models.attention import Architecture, MiniBatch, Pass
+from clicksieve.models.network import Network, Training, train_network
+from clicksieve.plans import evaluation, graphs_sql
+from clicksieve.plans.network_model import NETWORK, cut_mini_batches, run_network_training
+from clicksieve.sources.tables import read_table, table_path
+from tests.support import roc_auc, run_sql, to_frame
+
+SMALL = Architecture(hidden=16, heads=2)
+
+
+def test_gradients_match_finite_differences():
+    draw = np.random.default_rng(0)
+    neighbors = np.array([[0, 1, 4], [1, 0, -1], [2, -1, -1], [3, 4, -1], [4, 0, 5]])
+    batch = MiniBatch(draw.normal(size=(6, 15)), draw.integers(0, 3, (6, 5)), neighbors, np.array([1, 0, -1, 0]))
+    weights, center = SMALL.initial_weights(1).astype(np.float64), draw.normal(0, 0.1, SMALL.hidden)
+
+    def evaluate(at):
+        attempt = Pass(SMALL, at, batch, np.random.default_rng(7))
+        return attempt.backpropagate(center, 2.9)[0], attempt.gradient
+
+    gradient = evaluate(weights)[1]
+    for name, shape in SMALL.shapes().items():
+        step = np.zeros_like(weights)
+        SMALL.named(step)[name][...] = 1e-6 * draw.normal(size=shape)
+        change = (evaluate(weights + step)[0] - evaluate(weights - step)[0]) / 2
+        assert change != 0, name
+        assert gradient @ step == pytest.approx(change, rel=1e-3, abs=1e-14), name
+
+
+def test_mini_batches_give_the_same_outputs_as_the_whole_graph(spark, awkward_dir):
+    training = Training(SMALL, epochs=1, batch_roots=64, steps_between_averaging=4)
+    batches = cut_mini_batches(read_table(spark, awkward_dir, "ad_clicks"), training)
+    network, _ = train_network(batches, training)
+    exported = to_frame(network.apply(batches)).sort_values("click_id")
+
+    nodes = run_sql(graphs_sql.NODES, awkward_dir).to_pandas().sort_values("click_id")
+    lists = run_sql(graphs_sql.CAPPED_EDGES, awkward_dir).to_pandas().groupby("src")["dst"].agg(list)
+    neighbors = np.array([[*np.searchsorted(nodes["click_id"], ids), *[-1] * (9 - len(ids))] for ids in lists])
+    inputs = [nodes[list(columns)].to_numpy() for columns in (BEHAVIOR_FEATURES, CATEGORY_CODES)]
+    whole = Pass(SMALL, network.state.astype(np.float64), MiniBatch(*inputs, neighbors, np.zeros(len(nodes))))
+    assert exported["click_id"].tolist() == nodes["click_id"].tolist()
+    for net in ("teacher", "student"):
+        np.testing.assert_allclose(np.stack(exported[f"{net}_emb"]), whole.embed(net)[0], atol=1e-3)
+
+
+def test_training_stops_when_validation_stalls(spark, small_dir):
+    training = Training(SMALL, epochs=9, patience=1)
+    batches = cut_mini_batches(read_table(spark, small_dir, "ad_clicks"), training)
+    _, history = train_network(batches, replace(training, learning_rate=0.0, final_learning_rate=0.0))
+    assert len(history) == 2
+
+
+def test_trained_network_ranks_held_out_clicks_well(spark, medium_dir, tmp_path):
+    exported = to_frame(run_network_training(spark, table_path(medium_dir, "ad_clicks"), str(tmp_path)))
+    test_auc = roc_auc(exported.query("split == 'test'"))
+    assert test_auc > 0.8
+    assert Network.load(spark, str(tmp_path / NETWORK)).architecture == Architecture()
+    (run,) = evaluation.champion_selection(spark, str(tmp_path)).collect()
+    assert run.champion and run.test_auc == pytest.approx(test_auc)
+    assert evaluation.normality_sphere_scores(spark, str(tmp_path)).count() == len(exported)
