@@ -20,8 +20,7 @@ from clicksieve.functions.numeric import clip
 from clicksieve.functions.time import DAY_SECONDS, HOUR_SECONDS, seconds_between, utc_day, utc_hour
 from clicksieve.operators import group_stats as stats
 from clicksieve.operators.group_stats import GroupStat
-from clicksieve.operators.group_windows import with_group_stats
-from clicksieve.operators.slicing import Slicing
+from clicksieve.operators.group_windows import sample_slicing, with_group_stats
 from clicksieve.operators.splits import positional_split
 
 FEATURE_TABLE_COLUMNS = ("click_id", *ID_COLUMNS, LABEL, EVENT_TIME, *BEHAVIOR_FEATURES, "split")
@@ -115,7 +114,7 @@ def behavior_features(
     clicks = with_calendar(clicks)
     next_click = stats.following("next_click_time", ["ip", "app", "device", "os"], EVENT_TIME)
     wanted = [*count_stats(counting), *lookback_stats(), next_click, *extra]
-    slicing = Slicing.sample(clicks, CLICK_ORDER, BY_IP)
+    slicing = sample_slicing(clicks, wanted, CLICK_ORDER, BY_IP)
     counted, split = run_together(
         clicks.sparkSession,
         lambda: with_group_stats(clicks, wanted, CLICK_ORDER, BY_IP, slicing),

@@ -13,6 +13,7 @@ All statistics whose keys contain the same *anchor* share one shuffle. With the
 addresses are cut; the anchor ``()`` cuts the whole table and so serves any keys.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -158,33 +159,57 @@ class SharedShuffle:
         A piece is one slice of the hot keys plus an equal share of the other keys.
         """
         share = F.pmod(F.hash(*self.anchor), F.lit(slicing.slices)) if self.anchor else None
-        inputs = {stat.name: "bigint(NULL)" if stat in self._sightings else stat.value for stat in self.stats}
-        rows = _assign(sliced, {**inputs, _CARRIED: "false"})
-        rows = rows.withColumn(_PIECE, F.when(slicing.is_hot(self.anchor), F.col(SLICE)).otherwise(share))
-        if carried_cells is not None:
-            names = [*self.key_columns, *inputs]
-            rows = _union([rows, carried_cells.selectExpr(*names, f"{SLICE} AS {_PIECE}", f"true AS {_CARRIED}")])
+        if carried_cells is None:
+            rows = sliced.withColumn(_PIECE, share)
+        else:
+            values = f"struct({', '.join(stat.name for stat in self.stats)}) AS {_CARRIED}"
+            rows = sliced.withColumn(_PIECE, F.when(slicing.is_hot(self.anchor), F.col(SLICE)).otherwise(share))
+            rows = _union([rows, carried_cells.selectExpr(*self.key_columns, f"{SLICE} AS {_PIECE}", values)])
         rows = rows.repartitionById(slicing.slices, _PIECE)
         for keys in self.groupings:
             stats = [stat for stat in self.stats if stat.keys == keys]
             partition = [*self.anchor, _PIECE, *[key for key in keys if key not in self.anchor]]
             window = _window(partition, () if all(stat.span is Span.WHOLE for stat in stats) else self.order)
-            rows = _assign(rows, {stat.name: self._value(stat, window) for stat in stats})
-        return rows.where(f"NOT {_CARRIED}").drop(_PIECE, _CARRIED, *[stat.name for stat in self._sightings.values()])
+            rows = _assign(rows, {stat.name: self._value(stat, window, carried_cells is not None) for stat in stats})
+        if carried_cells is not None:
+            rows = rows.where(f"{_CARRIED} IS NULL")
+        return rows.drop(_PIECE, _CARRIED, *[stat.name for stat in self._sightings.values()])
 
-    def _value(self, stat: GroupStat, window: str) -> str:
+    def _value(self, stat: GroupStat, window: str, has_carried_rows: bool) -> str:
         """The statistic within a piece. Carried rows have a null order, so they come first in their cell."""
-        value = stat.name
+        value, carried = stat.value, f"{_CARRIED}.{stat.name}"
         if stat.fold is Fold.DISTINCT:
-            value = f"if({_CARRIED}, {value}, bigint({self._sightings[stat].name} = 1 AND {stat.value} IS NOT NULL))"
-        result = _over(stat.fold, stat.span, value, window)
+            value = f"bigint({self._sightings[stat].name} = 1 AND {stat.value} IS NOT NULL)"
+        if not has_carried_rows:
+            return _over(stat.fold, stat.span, value, window)
         if stat.span is Span.LATER:
-            return f"coalesce({result}, {_over(Fold.LAST, Span.SO_FAR, f'if({_CARRIED}, {value}, NULL)', window)})"
-        return result
+            beyond_piece = _over(Fold.LAST, Span.SO_FAR, carried, window)
+            return f"coalesce({_over(stat.fold, stat.span, value, window)}, {beyond_piece})"
+        return _over(stat.fold, stat.span, f"if({_CARRIED} IS NULL, {value}, {carried})", window)
+
+
+def _assign_anchors(stats: Iterable[GroupStat], anchors: Sequence[Keys]) -> tuple[dict[Keys, list], list[GroupStat]]:
+    """The statistics of each anchor, and those that have none and whose groups need nothing but totals."""
+    by_anchor: dict[Keys, list[GroupStat]] = defaultdict(list)
+    for stat in dict.fromkeys(stats):
+        by_anchor[next((anchor for anchor in anchors if set(anchor) <= set(stat.keys)), WHOLE_TABLE)].append(stat)
+    rest = by_anchor.pop(WHOLE_TABLE, [])
+    ordered = {stat.keys for stat in rest if stat.span is not Span.WHOLE or not stat.keys}
+    if ordered:
+        common_keys = tuple(sorted(set.intersection(*map(set, ordered))))
+        by_anchor[common_keys] = [stat for stat in rest if stat.keys in ordered]
+    return by_anchor, [stat for stat in rest if stat.keys not in ordered]
+
+
+def sample_slicing(
+    rows: DataFrame, stats: Iterable[GroupStat], order: Sequence[str], anchors: Sequence[Keys] = ()
+) -> Slicing:
+    """The slicing that :func:`with_group_stats` needs, for callers that share it or take it from similar rows."""
+    return Slicing.sample(rows, order, list(_assign_anchors(stats, anchors)[0]))
 
 
 def _small_totals(rows: DataFrame, stats: Sequence[GroupStat]) -> dict[Keys, DataFrame]:
-    """Aggregate the groupings that need nothing but totals, and keep those that prove small enough to broadcast."""
+    """Aggregate the totals of each grouping, and keep the tables that prove small enough to broadcast."""
 
     def totals_if_small(keys: Keys) -> DataFrame | None:
         totals = [
@@ -195,8 +220,7 @@ def _small_totals(rows: DataFrame, stats: Sequence[GroupStat]) -> dict[Keys, Dat
         table = materialize(rows.groupBy(*[F.col(key).alias(f"_by_{key}") for key in keys]).agg(*map(F.expr, totals)))
         return table if fits_broadcast(table.count(), len(table.columns)) else None
 
-    ordered = {stat.keys for stat in stats if stat.span is not Span.WHOLE}
-    groupings = sorted({stat.keys for stat in stats} - ordered - {WHOLE_TABLE})
+    groupings = sorted({stat.keys for stat in stats})
     tables = map_together(rows.sparkSession, totals_if_small, groupings)
     return {keys: table for keys, table in zip(groupings, tables) if table is not None}
 
@@ -211,25 +235,24 @@ def with_group_stats(
     """Add one column per statistic, with at most one shuffle of the rows per anchor.
 
     ``order`` names non-null numeric or timestamp columns that order each group totally. Each statistic goes to the
-    first anchor among its keys, else to the whole table; good anchors are keys with many small groups. Totals over
-    few groups need no shuffle at all: they are aggregated, counted and broadcast. ``rows`` is scanned more than
-    once, so materialize it first if it is expensive. Passing a ``slicing`` saves sampling it again.
+    first anchor among its keys; good anchors are keys with many small groups. The rest share one more shuffle, by
+    the keys they have in common, except totals over few groups, which are aggregated, counted and broadcast.
+    ``rows`` is scanned more than once, so materialize it first if it is expensive.
     """
-    by_anchor: dict[Keys, list[GroupStat]] = {anchor: [] for anchor in (*anchors, WHOLE_TABLE)}
-    for stat in dict.fromkeys(stats):
-        next(share for anchor, share in by_anchor.items() if set(anchor) <= set(stat.keys)).append(stat)
-    small_totals = _small_totals(rows, by_anchor[WHOLE_TABLE])
-    by_anchor[WHOLE_TABLE] = [stat for stat in by_anchor[WHOLE_TABLE] if stat.keys not in small_totals]
+    by_anchor, totals = _assign_anchors(stats, anchors)
+    small_totals = _small_totals(rows, totals)
+    by_anchor[WHOLE_TABLE] += [stat for stat in totals if stat.keys not in small_totals]
     shuffles = [SharedShuffle(share, order, anchor) for anchor, share in by_anchor.items() if share]
 
     result = rows
     if shuffles:
-        slicing = slicing or Slicing.sample(rows, order, anchors)
-        result = sliced = slicing.number(rows)
-        for shuffle in shuffles:
+        slicing = slicing or Slicing.sample(rows, order, list(by_anchor))
+        split = [shuffle for shuffle in shuffles if slicing.has_hot(shuffle.anchor)]
+        result = sliced = slicing.number(rows) if split else rows
+        # Each shuffle has to move the columns that the earlier ones added, so the one that adds most goes last.
+        for shuffle in sorted(shuffles, key=lambda shuffle: len(shuffle.stats)):
             hot_rows = sliced.where(slicing.is_hot(shuffle.anchor))
-            carried = shuffle.carry(shuffle.cells(hot_rows)) if slicing.has_hot(shuffle.anchor) else None
-            result = shuffle.finish(result, slicing, carried)
+            result = shuffle.finish(result, slicing, shuffle.carry(shuffle.cells(hot_rows)) if shuffle in split else None)
     for keys, table in small_totals.items():
         same_group = [F.col(key).eqNullSafe(F.col(f"_by_{key}")) for key in keys]
         result = result.join(F.broadcast(table), same_group, "left").drop(*[f"_by_{key}" for key in keys])

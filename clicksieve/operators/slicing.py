@@ -17,9 +17,11 @@ from clicksieve.functions.numeric import constant
 SLICE = "_slice"
 
 TARGET_SLICE_ROWS = 2_000_000
-MIN_SLICE_ROWS = 2_048
+MIN_SLICE_ROWS = 512
 MAX_SLICES = 65_536
 SLICES_PER_CORE = 2
+# A smaller key is at most one core's share of the work, and cheaper to process whole than to split.
+HOT_KEY_SLICES = 2
 SAMPLED_ROWS_PER_SLICE = 100
 MAX_SAMPLED_ROWS = 1_500_000
 
@@ -79,7 +81,7 @@ class Slicing:
 
     @classmethod
     def sample(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[Keys] = ()) -> "Slicing":
-        """Slice ``rows`` along ``order``. A value of ``keys`` is hot if it fills more than half a slice."""
+        """Slice ``rows`` along ``order``. A value of ``keys`` is hot if it fills several slices."""
         row_count = rows.count()
         slices = slice_count(rows, row_count)
         sort_key = SortKey.of(rows, order)
@@ -92,7 +94,7 @@ class Slicing:
         hot_hashes = {}
         for place, columns in enumerate(keys, start=1):
             seen = Counter(row[place] for row in drawn)
-            hot_hashes[columns] = [value for value, times in seen.items() if 2 * slices * times > len(drawn)]
+            hot_hashes[columns] = [value for value, times in seen.items() if times > HOT_KEY_SLICES * len(drawn) / slices]
         return cls(sort_key, bounds, hot_hashes)
 
     @property

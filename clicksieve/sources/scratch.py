@@ -54,15 +54,16 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and return a scan of it.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table and return a scan of it, in ``spark`` or their own session.
 
     This cuts the lineage and survives the loss of executors. Compared with ``checkpoint()``, later passes read
     only the columns they need, and the optimizer knows the table's true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
+    # Building dictionaries costs more than it saves in a table that is read only a few times.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.sources import files
-from clicksieve.sources.scratch import scratch_folder, scratch_scope
+from clicksieve.sources.scratch import materialize, scratch_scope
 
 BATCH = "batch"
 STREAM_SOURCE = "stream"
@@ -69,6 +69,4 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch first: stateful operators must run exactly once, and jobs read a batch several times."""
         with scratch_scope():
-            folder = scratch_folder(self.spark, BATCH)
-            batch.write.mode("append").parquet(folder)
-            self.process(self.spark.read.schema(batch.schema).parquet(folder), batch_id)
+            self.process(materialize(batch, self.spark), batch_id)
