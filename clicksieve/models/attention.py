@@ -7,6 +7,7 @@ that output, records the gradients of the layer's weights and returns the gradie
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -41,7 +42,8 @@ class Architecture:
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """The name and shape of every weight array."""
         size = self.hidden
-        shapes = {"head0/weight": (size, size // 2), "head1/weight": (size // 2, size // 4), "head2/weight": (size // 4, 1)}
+        head_sizes = pairwise((size, size // 2, size // 4, 1))
+        shapes = {f"head{number}/weight": shape for number, shape in enumerate(head_sizes)}
         for net in ("teacher", "student"):
             for name, width in EMBEDDING_WIDTHS.items():
                 shapes[f"{net}/{name}/table"] = (VOCABULARY_SIZES[name], width)
@@ -98,7 +100,11 @@ class Pass:
     """One pass of a mini-batch through the networks. With a random generator it trains, with dropout and noise."""
 
     def __init__(
-        self, architecture: Architecture, weights: np.ndarray, batch: MiniBatch, random: np.random.Generator | None = None
+        self,
+        architecture: Architecture,
+        weights: np.ndarray,
+        batch: MiniBatch,
+        random: np.random.Generator | None = None,
     ) -> None:
         self._architecture, self._batch, self._random = architecture, batch, random
         self.gradient = np.zeros_like(weights)
@@ -179,7 +185,8 @@ class Pass:
         """The roots' embeddings by the ``teacher`` or the ``student``."""
         batch, steps = self._batch, []
         tables = [f"{net}/{name}/table" for name in EMBEDDING_WIDTHS]
-        state = np.hstack([*[self._weights[table][codes] for table, codes in zip(tables, batch.codes.T)], batch.features])
+        embedded = [self._weights[table][codes] for table, codes in zip(tables, batch.codes.T)]
+        state = np.hstack([*embedded, batch.features])
         for layer, receivers in enumerate((None, len(batch.neighbors), len(batch.labels))):
             name = f"{net}/{layer}"
             state, mix_backward = self._attend(name, state, receivers) if layer else self._linear(name, state)

@@ -98,13 +98,14 @@ def fit_classifiers(nodes: DataFrame, regularizations: Sequence[float], hops: in
     inputs = inputs.where(is_train).select(*numeric, *codes, LABEL, weight_by_class(sizes).alias("weight"), "click_id")
     indicators = [f"{name}_indicators" for name in CATEGORY_CODES]
     encoder = OneHotEncoder(inputCols=list(CATEGORY_CODES), outputCols=indicators, dropLast=False).fit(inputs)
-    vectors = VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features").transform(encoder.transform(inputs))
+    assembler = VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features")
+    vectors = assembler.transform(encoder.transform(inputs))
     # The names of thousands of indicators would otherwise be sent along with every task of every iteration.
     examples = store_for_fitting(vectors.withMetadata("features", {}), ["features", LABEL, "weight"], sum(sizes))
 
     def fit(regularization: float) -> ClickClassifier:
-        learner = LogisticRegression(labelCol=LABEL, weightCol="weight", regParam=regularization, maxIter=MAX_ITERATIONS)
-        fitted = learner.setStandardization(False).fit(examples)
+        learner = LogisticRegression(labelCol=LABEL, weightCol="weight", maxIter=MAX_ITERATIONS, standardization=False)
+        fitted = learner.setRegParam(regularization).fit(examples)
         return _from_coefficients(fitted.intercept, fitted.coefficients.toArray().tolist(), hops)
 
     return map_together(nodes.sparkSession, fit, regularizations)

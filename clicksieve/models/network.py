@@ -24,7 +24,7 @@ from clicksieve.operators.metrics import ranking_quality
 from clicksieve.operators.runs import PATIENCE_EPOCHS, PRECISION_METRIC, ROC_METRIC
 from clicksieve.shipping import ship_with_tasks
 from clicksieve.sources import files
-from clicksieve.sources.scratch import materialize, scratch_folder
+from clicksieve.sources.scratch import scratch_folder
 
 ship_with_tasks(__name__)
 
@@ -32,8 +32,9 @@ _TRAIN = SPLITS.index("train")
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 _STATE_CHUNKS = 32
-_BATCH_COLUMNS = """batch bigint, click_id array<bigint>, split array<int>, label array<int>, features array<float>,
-    codes array<int>, neighbors array<int>, width int"""
+_ROOT_COLUMNS = ("click_id", "split", LABEL)
+_BATCH_COLUMNS = f"""batch bigint, click_id array<bigint>, split array<int>, {LABEL} array<int>,
+    features array<float>, codes array<int>, neighbors array<int>, width int"""
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def _pack(members: pa.Table) -> pa.Table:
     neighbors = np.full((len(degrees), degrees.max()), -1, np.int32)
     places = by_id[np.searchsorted(ids, lists.flatten().to_numpy(), sorter=by_id)]
     neighbors[np.arange(degrees.max()) < degrees[:, None]] = places
-    arrays = {name: roots[name] for name in ("click_id", "split", "label")}
+    arrays = {name: roots[name] for name in _ROOT_COLUMNS}
     arrays.update({name: members[name].flatten() for name in ("features", "codes")}, neighbors=neighbors.ravel())
     row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
     return pa.table({"batch": roots["batch"][:1], **row, "width": pa.array([degrees.max()], pa.int32())})
@@ -82,7 +83,7 @@ def _unpack(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Mi
     for chunk in rows:
         for row in (chunk.slice(place, 1) for place in range(len(chunk))):
             features, codes, neighbors, splits, labels = (
-                row[name].flatten().to_numpy() for name in ("features", "codes", "neighbors", "split", "label")
+                row[name].flatten().to_numpy() for name in ("features", "codes", "neighbors", "split", LABEL)
             )
             yield row, MiniBatch(
                 features.reshape(-1, len(BEHAVIOR_FEATURES)),
@@ -136,7 +137,7 @@ def _infer(
     for row, batch in _unpack(rows):
         inference = Pass(architecture, weights, batch)
         teacher, _ = inference.embed("teacher")
-        columns = {"click_id": row["click_id"].flatten(), "split": row["split"].flatten(), LABEL: row["label"].flatten()}
+        columns = {name: row[name].flatten() for name in _ROOT_COLUMNS}
         columns["teacher_logit"] = inference.logits(teacher)[0]
         if with_embeddings:
             student, _ = inference.embed("student")
@@ -170,7 +171,7 @@ class MiniBatches:
             "click_id",
             NEIGHBORS,
             (F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1).cast("int").alias("split"),
-            F.col(LABEL).alias("label"),
+            LABEL,
             F.array(*BEHAVIOR_FEATURES).cast("array<float>").alias("features"),
             F.array(*CATEGORY_CODES).alias("codes"),
         )
@@ -229,8 +230,9 @@ def train_network(batches: MiniBatches, training: Training) -> tuple[Network, li
                 state = np.concatenate([np.frombuffer(chunk.state, np.float32) for chunk in chunks])
                 steps, loss = steps + chunks[0].steps, loss + chunks[0].loss / batches.count
         network = Network(training.architecture, state)
-        measured = ranking_quality(network.apply(batches, with_embeddings=False).where("split = 'val'"), ["split"]).first()
-        roc_auc, precision, score = (measured and measured[name] for name in ("roc_auc", "average_precision", "composite"))
+        validation = network.apply(batches, with_embeddings=False).where("split = 'val'")
+        measured = ranking_quality(validation, ["split"]).select("roc_auc", "average_precision", "composite")
+        roc_auc, precision, score = measured.first() or (None, None, None)
         history.append({"epoch_loss": loss, ROC_METRIC: roc_auc, PRECISION_METRIC: precision})
         # Without both classes among the validation clicks nothing tells epochs apart, and the last one is kept.
         if score is None or score > best_score:

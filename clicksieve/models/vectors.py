@@ -13,7 +13,7 @@ MIN_ROWS_PER_TASK = 50_000
 
 def as_category(code: Column, name: str, size: int) -> Column:
     """Mark a column of codes below ``size`` as categorical, so Spark ML neither orders nor has to count them."""
-    return code.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+    return code.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": max(size, 2)}})
 
 
 def store_for_fitting(clicks: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:

@@ -73,7 +73,8 @@ class Communities:
         leaders = self._totals().orderBy(F.desc("clicks"), "community").limit(max(size_ranks)).collect()
         roots = F.lit([row.root for row in leaders]).cast("array<bigint>")
         ranked = self._addresses.select("ip", F.array_position(roots, F.col("root")).alias("size_rank"))
-        return lookup_join(self._clicks, ranked.where(F.col("size_rank").isin(*size_ranks)), ["ip"], ["click_id"], "inner")
+        wanted = ranked.where(F.col("size_rank").isin(*size_ranks))
+        return lookup_join(self._clicks, wanted, ["ip"], ["click_id"], "inner")
 
     @staticmethod
     def links(members: DataFrame) -> DataFrame:

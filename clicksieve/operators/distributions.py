@@ -4,15 +4,17 @@ Spark's exact ``percentile`` gathers all distinct values of a group in one task.
 counts, which are then accumulated slice by slice, so no task ever holds a whole column.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from clicksieve.functions.numeric import clip, constant
+from clicksieve.functions.numeric import constant
 from clicksieve.operators.group_stats import group_sum, running_sum
 from clicksieve.operators.group_windows import with_group_stats
 from clicksieve.operators.joins import lookup_join
+from clicksieve.operators.reports import report_table
 from clicksieve.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -21,9 +23,9 @@ FENCE_WIDTH = 1.5
 _PLACE = "_place"
 
 
-def _as_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def _as_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), kind: str = "double") -> DataFrame:
     """One row per feature and non-null value. Features go by their place, which is cheaper to group than a name."""
-    values = ", ".join(f"double(`{feature}`)" for feature in features)
+    values = ", ".join(f"{kind}(`{feature}`)" for feature in features)
     return rows.selectExpr(*keep, f"posexplode(array({values})) AS ({_PLACE}, value)").where("value IS NOT NULL")
 
 
@@ -32,9 +34,11 @@ def _named(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select(F.get(constant(list(features), "array<string>"), _PLACE).alias("feature"), *others)
 
 
-def value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def value_counts(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), value_type: str = "double"
+) -> DataFrame:
     """How often (``n``) each ``feature`` takes each non-null ``value``, per ``by`` group, in one pass."""
-    counted = _as_values(rows, features, by).groupBy(_PLACE, *by, "value").agg(F.count("*").alias("n"))
+    counted = _as_values(rows, features, by, value_type).groupBy(_PLACE, *by, "value").agg(F.count("*").alias("n"))
     return _named(counted, features)
 
 
@@ -130,16 +134,46 @@ def histograms(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame
     return _named(table, features)
 
 
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient of every ordered pair of columns over the rows that have both; null if undefined."""
-    coefficients = ", ".join(
-        f"try_divide(regr_sxy(value, `{c}`), sqrt(regr_sxx(value, `{c}`) * regr_syy(value, `{c}`)))" for c in columns
+def _pair_moments(rows: DataFrame, columns: Sequence[str]) -> dict[tuple[int, int], Row]:
+    """For two columns' places, moments of the first over the rows that have both, and the sum of their products.
+
+    Rows are grouped by which of their values are null, so each row adds only plain products to the aggregates.
+    """
+    means = rows.selectExpr(*[f"coalesce(avg(`{name}`), 0)" for name in columns]).first()
+    centered = rows.select(*[(F.col(name) - mean).alias(name) for name, mean in zip(columns, means)])
+    pattern = F.xxhash64(*map(F.isnull, columns))
+    products = ", ".join(f"sum(value * `{name}`)" for name in columns)
+    own = ["count(*) AS n", "sum(value) AS total", "min(value) AS low", "max(value) AS high"]
+    patterns = (
+        _as_values(centered.withColumn("_nulls", pattern), columns, [*columns, "_nulls"])
+        .groupBy(_PLACE, "_nulls")
+        .agg(*map(F.expr, [*own, f"array({products}) AS products"]))
     )
-    matrix = _as_values(rows, columns, columns).groupBy(_PLACE).agg(F.expr(f"array({coefficients})").alias("row"))
-    places = rows.sparkSession.range(len(columns), numPartitions=1).select(F.col("id").cast("int").alias(_PLACE))
-    cells = _named(places.join(matrix, _PLACE, "left"), columns).select(
-        F.col("feature").alias("column_a"), "row", F.posexplode(F.lit(list(columns))).alias("other", "column_b")
+    pairs = patterns.select("*", F.posexplode("products").alias("other", "product")).where("product IS NOT NULL")
+    merged = pairs.groupBy(_PLACE, "other").agg(
+        *[F.sum(name).alias(name) for name in ("n", "total", "product")],
+        F.sum(F.get("products", _PLACE)).alias("squares"),
+        (F.min("low") < F.max("high")).alias("varies"),
     )
-    coefficient = F.get("row", "other")
-    limited = F.when(coefficient.isNotNull(), clip(coefficient, -1.0, 1.0))
-    return cells.select("column_a", "column_b", limited.alias("correlation"))
+    return {(row[_PLACE], row.other): row for row in merged.collect()}
+
+
+def _pearson(x: Row | None, y: Row | None) -> float | None:
+    if x is None or not (x.varies and y.varies):
+        return None
+    spreads = (x.squares - x.total**2 / x.n) * (y.squares - y.total**2 / y.n)
+    return max(-1.0, min(1.0, (x.product - x.total * y.total / x.n) / math.sqrt(spreads)))
+
+
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's coefficient of every ordered pair of a stored table's columns, over the rows that have both.
+
+    It is null where a column is constant on those rows.
+    """
+    moments = _pair_moments(rows, columns)
+    records = [
+        {"column_a": first, "column_b": second, "correlation": _pearson(moments.get((a, b)), moments.get((b, a)))}
+        for a, first in enumerate(columns)
+        for b, second in enumerate(columns)
+    ]
+    return report_table(rows.sparkSession, records, "column_a string, column_b string, correlation double")

@@ -215,11 +215,15 @@ def sample_neighborhoods(
 
     ``nodes`` is a stored table with adjacency lists. Draws are uniform, without replacement and separate per root.
     """
+
+    def with_draw(dst: Column) -> Column:
+        return F.struct(random_bits(seed, "root_id", "src", dst), dst.alias("id"))
+
     lists = nodes.select(F.col("click_id").alias("src"), NEIGHBORS)
     frontier = nodes.where(is_root).selectExpr("click_id AS root_id", "click_id AS src", NEIGHBORS)
     hops: list[DataFrame] = []
     for hop, fan_out in enumerate(fan_outs, start=1):
-        shuffled = F.transform(NEIGHBORS, lambda dst: F.struct(random_bits(seed, "root_id", "src", dst), dst.alias("id")))
+        shuffled = F.transform(NEIGHBORS, with_draw)
         drawn = F.explode(F.slice(F.sort_array(shuffled)["id"], 1, fan_out)).alias("dst")
         hops.append(frontier.select("root_id", F.lit(hop).alias("hop"), "src", drawn))
         reached = hops[-1].where("dst != src").selectExpr("root_id", "dst AS src")

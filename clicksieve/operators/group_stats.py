@@ -25,6 +25,19 @@ class Fold(Enum):
     FIRST = auto()
     LAST = auto()
 
+    def aggregate(self, value: str, position: str) -> str:
+        """SQL that folds a group's values, ordered by ``position``. Counts of distinct new values add up."""
+        if self in (Fold.FIRST, Fold.LAST):
+            return f"{'min_by' if self is Fold.FIRST else 'max_by'}({value}, if({value} IS NULL, NULL, {position}))"
+        return f"max({value})" if self is Fold.MAX else f"sum({value})"
+
+    def over(self, span: Span, value: str, window: str) -> str:
+        """SQL that folds the values of a span of the given window."""
+        if self is Fold.FIRST:
+            return f"lead({value}) OVER ({window})"
+        call = {Fold.LAST: f"last({value}, true)", Fold.MAX: f"max({value})"}.get(self, f"sum({value})")
+        return f"{call} OVER ({window} {span.value})"
+
 
 @dataclass(frozen=True)
 class GroupStat:
@@ -36,6 +49,10 @@ class GroupStat:
     span: Span
     value: str
 
+    def sighting(self) -> "GroupStat":
+        """For a distinct count, a row's place among those of its group and value; the rows in first place count."""
+        return running_count(f"_sighting_{self.name}", (*self.keys, self.value))
+
 
 def _stat(name: str, keys: Sequence[str], fold: Fold, span: Span, value: str) -> GroupStat:
     return GroupStat(name, tuple(sorted(set(keys))), fold, span, value)

@@ -21,22 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.concurrency import map_together
-from clicksieve.operators.group_stats import Fold, GroupStat, Span, running_count
+from clicksieve.operators.group_stats import Fold, GroupStat, Span
 from clicksieve.operators.joins import fits_broadcast
 from clicksieve.operators.slicing import SLICE, Keys, Slicing
 from clicksieve.sources.scratch import materialize
 
 WHOLE_TABLE: Keys = ()
+GROUPING = "_grouping"
 
-_GROUPING = "_grouping"
 _PIECE = "_piece"
 _CARRIED = "_carried"
-_HISTORY_SLICE = -1
-
-
-def _own(stat: GroupStat) -> str:
-    """The cell column that holds the statistic over the cell's own rows."""
-    return f"_own_{stat.name}"
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,145 +41,130 @@ def _assign(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
-def _aggregate(fold: Fold, value: str, position: str) -> str:
-    if fold in (Fold.FIRST, Fold.LAST):
-        return f"{'min_by' if fold is Fold.FIRST else 'max_by'}({value}, if({value} IS NULL, NULL, {position}))"
-    return f"max({value})" if fold is Fold.MAX else f"sum({value})"
-
-
-def _over(fold: Fold, span: Span, value: str, window: str) -> str:
-    if fold is Fold.FIRST:
-        return f"lead({value}) OVER ({window})"
-    call = {Fold.LAST: f"last({value}, true)", Fold.MAX: f"max({value})"}.get(fold, f"sum({value})")
-    return f"{call} OVER ({window} {span.value})"
-
-
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(partition)}" + (f" ORDER BY {', '.join(order)}" if order else "")
 
 
-class SharedShuffle:
-    """The statistics of one anchor, computed after a single shuffle of the rows."""
+class Groupings:
+    """The key sets of some statistics, whose groups are aggregated together into one table."""
 
-    def __init__(self, stats: Iterable[GroupStat], order: Sequence[str], anchor: Keys = WHOLE_TABLE) -> None:
-        self.order = tuple(order)
-        self.anchor = anchor
-        self.stats = list(dict.fromkeys(stats))
-        # Distinct values are counted as first sightings: rows that come first in the group narrowed to their value.
-        self._sightings = {
-            stat: running_count(f"_sighting_{stat.name}", (*stat.keys, stat.value))
-            for stat in self.stats
-            if stat.fold is Fold.DISTINCT
-        }
-        self.stats += self._sightings.values()
-        self._direct = [stat for stat in self.stats if stat not in self._sightings]
-        self.groupings = sorted({stat.keys for stat in self.stats}, key=lambda keys: (-len(keys), keys))
-        self.key_columns = sorted({column for keys in self.groupings for column in keys})
-        self.group_columns = [_GROUPING, *self.key_columns]
-
-    def _grouping_id(self, keys: Keys) -> int:
-        """The number that Spark's ``grouping_id()`` gives to this set of key columns."""
-        return sum(1 << bit for bit, column in enumerate(reversed(self.key_columns)) if column not in keys)
+    def __init__(self, stats: Sequence[GroupStat], order: Sequence[str]) -> None:
+        self._stats = stats
+        self._order = order
+        self.key_sets = sorted({stat.keys for stat in stats}, key=lambda keys: (-len(keys), keys))
+        self.key_columns = sorted({column for keys in self.key_sets for column in keys})
+        #: The columns that identify a group: its key set's number and all keys, of which the others are null.
+        self.columns = [GROUPING, *self.key_columns]
 
-    def _needs_sort(self, stat: GroupStat) -> bool:
-        return stat.fold in (Fold.FIRST, Fold.LAST) and len(self.order) > 1 and stat.value != self.order[0]
+    def number(self, keys: Keys) -> int:
+        """The number that Spark's ``grouping_id()`` gives to a key set."""
+        return sum(1 << bit for bit, column in enumerate(reversed(self.key_columns)) if column not in keys)
 
-    def cells(self, sliced: DataFrame) -> DataFrame:
-        """Pre-aggregate rows into one cell per group and slice.
+    def fold(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """One row per group, with each of its statistics folded over all its rows; distinct counts are left null.
 
-        Picking a row by a multi-column order forces a sort-based aggregation, so the groupings that need it are
+        Picking a row by a multi-column order forces a sort-based aggregation, so the key sets that need it are
         kept apart from those that can be hashed.
         """
-        inputs = _assign(sliced, {stat.name: stat.value for stat in self._direct})
-        sorting = sorted({stat.keys for stat in self._direct if self._needs_sort(stat)})
-        hashing = [keys for keys in self.groupings if keys not in sorting]
-        return _union(self._cells_of(inputs, groupings) for groupings in (hashing, sorting) if groupings)
-
-    def _cells_of(self, inputs: DataFrame, groupings: Sequence[Keys]) -> DataFrame:
-        aggregates = [f"grouping_id() AS {_GROUPING}", *[f"bigint(NULL) AS {_own(stat)}" for stat in self._sightings]]
-        for stat in self._direct:
-            if stat.keys in groupings:
-                position = f"struct({', '.join(self.order)})" if self._needs_sort(stat) else self.order[0]
-                own = _aggregate(stat.fold, stat.name, position)
-                aggregates.append(f"if(grouping_id() = {self._grouping_id(stat.keys)}, {own}, NULL) AS {_own(stat)}")
-        grouped = inputs.groupingSets([[SLICE, *keys] for keys in groupings], SLICE, *self.key_columns)
+        inputs = _assign(rows, {stat.name: stat.value for stat in self._stats})
+        sorted_sets = sorted({stat.keys for stat in self._stats if self._needs_sort(stat)})
+        hashed_sets = [keys for keys in self.key_sets if keys not in sorted_sets]
+        return _union(self._fold_sets(inputs, sets, also_by) for sets in (hashed_sets, sorted_sets) if sets)
+
+    def _needs_sort(self, stat: GroupStat) -> bool:
+        return stat.fold in (Fold.FIRST, Fold.LAST) and len(self._order) > 1 and stat.value != self._order[0]
+
+    def _fold_sets(self, inputs: DataFrame, key_sets: Sequence[Keys], also_by: Sequence[str]) -> DataFrame:
+        number = "grouping_id()" if self.key_columns else "0L"
+        aggregates = [f"{number} AS {GROUPING}"]
+        for stat in self._stats:
+            if stat.fold is Fold.DISTINCT:
+                aggregates.append(f"bigint(NULL) AS {stat.name}")
+            elif stat.keys in key_sets:
+                position = f"struct({', '.join(self._order)})" if self._needs_sort(stat) else self._order[0]
+                folded = stat.fold.aggregate(stat.name, position)
+                aggregates.append(f"if({number} = {self.number(stat.keys)}, {folded}, NULL) AS {stat.name}")
+        if not self.key_columns:
+            return inputs.groupBy(*also_by).agg(*map(F.expr, aggregates))
+        grouped = inputs.groupingSets([[*also_by, *keys] for keys in key_sets], *also_by, *self.key_columns)
         return grouped.agg(*map(F.expr, aggregates))
 
-    def carry(self, cells: DataFrame, history: DataFrame | None = None) -> DataFrame:
-        """Add to each cell, under each statistic's name, what the group's other slices contribute to it.
 
-        ``history`` holds the condensed cells of rows that came before all of these, as in a stream.
-        """
-        if history is not None:
-            cells = cells.unionByName(history.withColumn(SLICE, F.lit(_HISTORY_SLICE)))
-        cells = self._from_other_slices(cells, self._direct)
-        if self._sightings:
-            cells = self._from_other_slices(self._count_first_sightings(cells), self._sightings)
-        return cells if history is None else cells.where(F.col(SLICE) != _HISTORY_SLICE)
-
-    def condense(self, cells: DataFrame, position: str = SLICE) -> DataFrame:
-        """Fold cells, ordered by ``position``, into one row per group: all that later rows need to know of them."""
-        folded = [f"{_aggregate(stat.fold, _own(stat), position)} AS {_own(stat)}" for stat in self.stats]
-        return cells.groupBy(*self.group_columns).agg(*map(F.expr, folded))
+class _SharedShuffle:
+    """The statistics of one anchor, computed after a single shuffle of the rows."""
+
+    def __init__(self, stats: Sequence[GroupStat], order: Sequence[str], anchor: Keys) -> None:
+        self.anchor = anchor
+        self._order = order
+        self._distinct = [stat for stat in stats if stat.fold is Fold.DISTINCT]
+        self.stats = [*stats, *[stat.sighting() for stat in self._distinct]]
+        self._groupings = Groupings(self.stats, order)
+
+    def carried_rows(self, hot_rows: DataFrame) -> DataFrame:
+        """Per group and slice of the hot rows, what the group's other slices contribute to each statistic."""
+        cells = self._groupings.fold(hot_rows, SLICE)
+        cells = self._from_other_slices(cells, [stat for stat in self.stats if stat not in self._distinct])
+        if self._distinct:
+            cells = self._from_other_slices(self._count_first_sightings(cells), self._distinct)
+        values = f"struct({', '.join(stat.name for stat in self.stats)}) AS {_CARRIED}"
+        return cells.selectExpr(*self._groupings.key_columns, f"{SLICE} AS {_PIECE}", values)
 
     def _from_other_slices(self, cells: DataFrame, stats: Iterable[GroupStat]) -> DataFrame:
-        window = _window(self.group_columns, [SLICE])
+        window = _window(self._groupings.columns, [SLICE])
         carried = {}
         for stat in stats:
-            others = _over(stat.fold, Span.EARLIER if stat.span is Span.SO_FAR else stat.span, _own(stat), window)
-            carried[stat.name] = f"{others} - coalesce({_own(stat)}, 0)" if stat.span is Span.WHOLE else others
+            others = stat.fold.over(Span.EARLIER if stat.span is Span.SO_FAR else stat.span, stat.name, window)
+            carried[stat.name] = f"{others} - coalesce({stat.name}, 0)" if stat.span is Span.WHOLE else others
         return _assign(cells, carried)
 
     def _count_first_sightings(self, cells: DataFrame) -> DataFrame:
         """Let each cell in which a value appears for the first time report that to the cell that counts values."""
-        values = [name for name in cells.columns if name not in (*self.group_columns, SLICE)]
+        groupings = self._groupings
         reports = ["0"]
-        cases = {name: f"WHEN 0 THEN {name}" for name in (*self.group_columns, *values)}
-        for number, (stat, sighting) in enumerate(self._sightings.items(), start=1):
-            is_new = f"{_own(sighting)} > 0 AND {sighting.name} IS NULL AND {stat.value} IS NOT NULL"
-            reports.append(f"if({is_new} AND {SLICE} != {_HISTORY_SLICE}, {number}, NULL)")
-            content = {_GROUPING: self._grouping_id(stat.keys), _own(stat): 1, **dict(zip(stat.keys, stat.keys))}
+        cases = {name: f"WHEN 0 THEN {name}" for name in (*groupings.columns, *[stat.name for stat in self.stats])}
+        for report, stat in enumerate(self._distinct, start=1):
+            sighting = stat.sighting()
+            is_first = f"{GROUPING} = {groupings.number(sighting.keys)} AND {sighting.name} IS NULL"
+            reports.append(f"if({is_first} AND {stat.value} IS NOT NULL, {report}, NULL)")
+            content = {GROUPING: groupings.number(stat.keys), stat.name: 1, **{key: key for key in stat.keys}}
             for name, value in content.items():
-                cases[name] += f" WHEN {number} THEN {value}"
+                cases[name] += f" WHEN {report} THEN {value}"
         exploded = cells.selectExpr("*", f"explode(array({', '.join(reports)})) AS _report").where("_report >= 0")
         reported = exploded.selectExpr(SLICE, *[f"CASE _report {case} END AS {name}" for name, case in cases.items()])
-        counted = {_own(stat) for stat in self._sightings}
-        merged = [f"{'sum' if name in counted else 'max'}({name}) AS {name}" for name in values]
-        return reported.groupBy(*self.group_columns, SLICE).agg(*map(F.expr, merged))
+        merged = [f"{'sum' if stat in self._distinct else 'max'}({stat.name}) AS {stat.name}" for stat in self.stats]
+        return reported.groupBy(*groupings.columns, SLICE).agg(*map(F.expr, merged))
 
-    def finish(self, sliced: DataFrame, slicing: Slicing, carried_cells: DataFrame | None) -> DataFrame:
-        """Shuffle the rows together with the carried cells and run the windows inside each piece.
+    def apply(self, rows: DataFrame, slicing: Slicing, carried_rows: DataFrame | None) -> DataFrame:
+        """Shuffle the rows together with the carried ones, and run the windows inside each piece.
 
         A piece is one slice of the hot keys plus an equal share of the other keys.
         """
-        share = F.pmod(F.hash(*self.anchor), F.lit(slicing.slices)) if self.anchor else None
-        if carried_cells is None:
-            rows = sliced.withColumn(_PIECE, share)
-        else:
-            values = f"struct({', '.join(stat.name for stat in self.stats)}) AS {_CARRIED}"
-            rows = sliced.withColumn(_PIECE, F.when(slicing.is_hot(self.anchor), F.col(SLICE)).otherwise(share))
-            rows = _union([rows, carried_cells.selectExpr(*self.key_columns, f"{SLICE} AS {_PIECE}", values)])
-        rows = rows.repartitionById(slicing.slices, _PIECE)
-        for keys in self.groupings:
+        is_split = carried_rows is not None
+        piece = F.pmod(F.hash(*self.anchor), F.lit(slicing.slices)) if self.anchor else None
+        if is_split:
+            piece = F.when(slicing.is_hot(self.anchor), F.col(SLICE)).otherwise(piece)
+        rows = rows.withColumn(_PIECE, piece)
+        rows = (_union([rows, carried_rows]) if is_split else rows).repartitionById(slicing.slices, _PIECE)
+        for keys in self._groupings.key_sets:
             stats = [stat for stat in self.stats if stat.keys == keys]
             partition = [*self.anchor, _PIECE, *[key for key in keys if key not in self.anchor]]
-            window = _window(partition, () if all(stat.span is Span.WHOLE for stat in stats) else self.order)
-            rows = _assign(rows, {stat.name: self._value(stat, window, carried_cells is not None) for stat in stats})
-        if carried_cells is not None:
-            rows = rows.where(f"{_CARRIED} IS NULL")
-        return rows.drop(_PIECE, _CARRIED, *[stat.name for stat in self._sightings.values()])
-
-    def _value(self, stat: GroupStat, window: str, has_carried_rows: bool) -> str:
-        """The statistic within a piece. Carried rows have a null order, so they come first in their cell."""
+            window = _window(partition, () if all(stat.span is Span.WHOLE for stat in stats) else self._order)
+            rows = _assign(rows, {stat.name: self._within_piece(stat, window, is_split) for stat in stats})
+        rows = rows.where(f"{_CARRIED} IS NULL") if is_split else rows
+        return rows.drop(_PIECE, _CARRIED, *[stat.sighting().name for stat in self._distinct])
+
+    @staticmethod
+    def _within_piece(stat: GroupStat, window: str, is_split: bool) -> str:
+        """The statistic as a window function. Carried rows have a null order, so they come first in their cell."""
         value, carried = stat.value, f"{_CARRIED}.{stat.name}"
         if stat.fold is Fold.DISTINCT:
-            value = f"bigint({self._sightings[stat].name} = 1 AND {stat.value} IS NOT NULL)"
-        if not has_carried_rows:
-            return _over(stat.fold, stat.span, value, window)
+            value = f"bigint({stat.sighting().name} = 1 AND {stat.value} IS NOT NULL)"
+        if not is_split:
+            return stat.fold.over(stat.span, value, window)
         if stat.span is Span.LATER:
-            beyond_piece = _over(Fold.LAST, Span.SO_FAR, carried, window)
-            return f"coalesce({_over(stat.fold, stat.span, value, window)}, {beyond_piece})"
-        return _over(stat.fold, stat.span, f"if({_CARRIED} IS NULL, {value}, {carried})", window)
+            beyond_piece = Fold.LAST.over(Span.SO_FAR, carried, window)
+            return f"coalesce({stat.fold.over(stat.span, value, window)}, {beyond_piece})"
+        return stat.fold.over(stat.span, f"if({_CARRIED} IS NULL, {value}, {carried})", window)
 
 
 def _assign_anchors(stats: Iterable[GroupStat], anchors: Sequence[Keys]) -> tuple[dict[Keys, list], list[GroupStat]]:
@@ -201,28 +180,28 @@ def _assign_anchors(stats: Iterable[GroupStat], anchors: Sequence[Keys]) -> tupl
     return by_anchor, [stat for stat in rest if stat.keys not in ordered]
 
 
-def sample_slicing(
-    rows: DataFrame, stats: Iterable[GroupStat], order: Sequence[str], anchors: Sequence[Keys] = ()
-) -> Slicing:
-    """The slicing that :func:`with_group_stats` needs, for callers that share it or take it from similar rows."""
-    return Slicing.sample(rows, order, list(_assign_anchors(stats, anchors)[0]))
-
-
 def _small_totals(rows: DataFrame, stats: Sequence[GroupStat]) -> dict[Keys, DataFrame]:
-    """Aggregate the totals of each grouping, and keep the tables that prove small enough to broadcast."""
+    """Aggregate the totals of each key set, and keep the tables that prove small enough to broadcast."""
 
     def totals_if_small(keys: Keys) -> DataFrame | None:
         totals = [
-            f"{'count(DISTINCT ' if stat.fold is Fold.DISTINCT else 'sum('}{stat.value}) AS {stat.name}"
+            (F.count_distinct if stat.fold is Fold.DISTINCT else F.sum)(F.expr(stat.value)).alias(stat.name)
             for stat in stats
             if stat.keys == keys
         ]
-        table = materialize(rows.groupBy(*[F.col(key).alias(f"_by_{key}") for key in keys]).agg(*map(F.expr, totals)))
+        table = materialize(rows.groupBy(*[F.col(key).alias(f"_by_{key}") for key in keys]).agg(*totals))
         return table if fits_broadcast(table.count(), len(table.columns)) else None
 
-    groupings = sorted({stat.keys for stat in stats})
-    tables = map_together(rows.sparkSession, totals_if_small, groupings)
-    return {keys: table for keys, table in zip(groupings, tables) if table is not None}
+    key_sets = sorted({stat.keys for stat in stats})
+    tables = map_together(rows.sparkSession, totals_if_small, key_sets)
+    return {keys: table for keys, table in zip(key_sets, tables) if table is not None}
+
+
+def sample_slicing(
+    rows: DataFrame, stats: Iterable[GroupStat], order: Sequence[str], anchors: Sequence[Keys] = ()
+) -> Slicing:
+    """The slicing that :func:`with_group_stats` needs, for callers that have another use for it."""
+    return Slicing.sample(rows, order, list(_assign_anchors(stats, anchors)[0]))
 
 
 def with_group_stats(
@@ -242,17 +221,17 @@ def with_group_stats(
     by_anchor, totals = _assign_anchors(stats, anchors)
     small_totals = _small_totals(rows, totals)
     by_anchor[WHOLE_TABLE] += [stat for stat in totals if stat.keys not in small_totals]
-    shuffles = [SharedShuffle(share, order, anchor) for anchor, share in by_anchor.items() if share]
+    shuffles = [_SharedShuffle(share, order, anchor) for anchor, share in by_anchor.items() if share]
 
     result = rows
     if shuffles:
         slicing = slicing or Slicing.sample(rows, order, list(by_anchor))
         split = [shuffle for shuffle in shuffles if slicing.has_hot(shuffle.anchor)]
-        result = sliced = slicing.number(rows) if split else rows
+        result = slicing.number(rows) if split else rows
+        carried = {shuffle: shuffle.carried_rows(result.where(slicing.is_hot(shuffle.anchor))) for shuffle in split}
         # Each shuffle has to move the columns that the earlier ones added, so the one that adds most goes last.
         for shuffle in sorted(shuffles, key=lambda shuffle: len(shuffle.stats)):
-            hot_rows = sliced.where(slicing.is_hot(shuffle.anchor))
-            result = shuffle.finish(result, slicing, shuffle.carry(shuffle.cells(hot_rows)) if shuffle in split else None)
+            result = shuffle.apply(result, slicing, carried.get(shuffle))
     for keys, table in small_totals.items():
         same_group = [F.col(key).eqNullSafe(F.col(f"_by_{key}")) for key in keys]
         result = result.join(F.broadcast(table), same_group, "left").drop(*[f"_by_{key}" for key in keys])

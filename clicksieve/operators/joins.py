@@ -19,14 +19,20 @@ def fits_broadcast(row_count: int, column_count: int) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "left",
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join each row to the one row of ``table`` that has its keys.
 
-    ``table`` is counted first, so it should be a stored table. A small one is broadcast. Otherwise the rows of
-    hot keys are salted by their numeric ``row_id``, and only the matching table rows are repeated for each salt.
+    ``table`` is counted first, unless ``table_rows`` is known, so it should be a stored table. A small one is
+    broadcast. Otherwise the rows of hot keys are salted by their numeric ``row_id``, and only the matching table
+    rows are repeated for each salt.
     """
-    if fits_broadcast(table.count(), len(table.columns)):
+    if fits_broadcast(table.count() if table_rows is None else table_rows, len(table.columns)):
         return rows.join(F.broadcast(table), list(keys), how)
     slicing = Slicing.sample(rows, row_id, [tuple(keys)])
     salts = F.when(slicing.is_hot(tuple(keys)), slicing.slices).otherwise(1)

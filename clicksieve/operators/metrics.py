@@ -129,7 +129,7 @@ def class_report(scored: DataFrame, by: Sequence[str], predicted: Column) -> Dat
     negatives, positives, total = tn + fp, tp + fn, tp + fp + fn + tn
     of_negatives, of_positives = _rates(tn, fn, fp), _rates(tp, fp, fn)
     macro = {name: (of_negatives[name] + rate) / 2 for name, rate in of_positives.items()}
-    weighted = {name: (of_negatives[name] * negatives + rate * positives) / total for name, rate in of_positives.items()}
+    weighted = {name: (of_negatives[name] * negatives + of_positives[name] * positives) / total for name in macro}
     lines = [
         F.struct(F.lit(name).alias("report_row"), *[v.alias(k) for k, v in rates.items()], support.alias("support"))
         for name, rates, support in (

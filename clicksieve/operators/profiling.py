@@ -68,7 +68,8 @@ def estimate_cardinalities(clicks: DataFrame, entities: Sequence[str]) -> DataFr
     )
     periods = daily.withColumn("period", F.explode(F.array(F.col("date").cast("string"), F.lit("all"))))
     merged = periods.groupBy("period").agg(
-        F.sum("clicks").alias("clicks"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in entities]
+        F.sum("clicks").alias("clicks"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in entities],
     )
     listed = merged.unpivot(["period", "clicks"], list(entities), "entity", "distinct_estimate")
     return listed.select("period", "entity", "clicks", "distinct_estimate")

@@ -61,7 +61,8 @@ def attention_sum(nodes: DataFrame, features: Sequence[str], attention: Sequence
     totals = [F.col(name) + F.col(f"own_{name}") for name in features]
     affinity = dot([F.greatest(total, total * LEAKY_SLOPE) for total in totals], attention).alias("affinity")
     scored = messages(nodes, *features).join(receivers, "click_id").select("click_id", SENDER, affinity, *features)
-    weighted = scored.withColumn("weight", F.exp(F.col("affinity") - F.max("affinity").over(Window.partitionBy("click_id"))))
+    greatest = F.max("affinity").over(Window.partitionBy("click_id"))
+    weighted = scored.withColumn("weight", F.exp(F.col("affinity") - greatest))
     return weighted.groupBy("click_id").agg(
         F.expr(f"sum(if({SENDER} = click_id, weight, 0)) / sum(weight)").alias("self_weight"),
         *[F.expr(f"sum(weight * `{name}`) / sum(weight)").alias(name) for name in features],

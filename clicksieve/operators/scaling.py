@@ -55,7 +55,8 @@ class Scaler:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted numbers as a table in a folder."""
         records = [{"feature": name, "center": pair[0], "scale": pair[1]} for name, pair in self.parameters.items()]
-        files.write_table(report_table(spark, records, "feature string, center double, scale double"), files.join(folder, _TABLE))
+        table = report_table(spark, records, "feature string, center double, scale double")
+        files.write_table(table, files.join(folder, _TABLE))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scaler":

@@ -94,7 +94,7 @@ class Slicing:
         hot_hashes = {}
         for place, columns in enumerate(keys, start=1):
             seen = Counter(row[place] for row in drawn)
-            hot_hashes[columns] = [value for value, times in seen.items() if times > HOT_KEY_SLICES * len(drawn) / slices]
+            hot_hashes[columns] = [value for value, n in seen.items() if n > HOT_KEY_SLICES * len(drawn) / slices]
         return cls(sort_key, bounds, hot_hashes)
 
     @property

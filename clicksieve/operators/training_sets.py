@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from clicksieve.columns import CLICK_ORDER, EVENT_TIME
 from clicksieve.concurrency import run_together
 from clicksieve.functions.random import DEFAULT_SEED
-from clicksieve.operators.group_features import BOOSTING_FEATURES, GroupFeature, with_day_and_hour, with_group_features
+from clicksieve.operators.group_features import (
+    BOOSTING_FEATURE_NAMES,
+    BOOSTING_FEATURES,
+    with_day_and_hour,
+    with_group_features,
+)
 from clicksieve.operators.ranking import RankIndex
 from clicksieve.operators.sampling import balanced_selection
 from clicksieve.operators.validation import valid_clicks
@@ -45,9 +50,9 @@ def pool_clicks(labeled_log: DataFrame, unlabeled_log: DataFrame) -> DataFrame:
     return with_day_and_hour(pool).withColumn("origin_no", (F.col("origin") == UNLABELED).cast("int"))
 
 
-def pooled_features(pool: DataFrame, features: Sequence[GroupFeature] = BOOSTING_FEATURES) -> DataFrame:
-    """The tree model's features over the whole pool."""
-    return with_group_features(pool, features, POOL_ORDER)
+def pooled_features(pool: DataFrame, names: Sequence[str] = BOOSTING_FEATURE_NAMES) -> DataFrame:
+    """The tree model's features, or some of them, over the whole pool."""
+    return with_group_features(pool, [feature for feature in BOOSTING_FEATURES if feature.name in names], POOL_ORDER)
 
 
 def _subset_and_kept(bucketed: DataFrame, buckets: int, seed: int | str) -> dict[str, Column]:

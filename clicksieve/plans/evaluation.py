@@ -53,7 +53,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_threshold_tuning(spark: SparkSession, scores_path: str, output_folder: str) -> DataFrame:
     """Tune each model's threshold on validation scores, measure it on test scores, and report both as JSON."""
     scores = metrics.clean_scores(read_as(spark, scores_path, "holdout_scores"))
-    report = metrics.evaluate_tuned_threshold(scores.where("eval_set = 'val'"), scores.where("eval_set = 'test'"), _MODEL)
+    validation, test = (scores.where(F.col("eval_set") == name) for name in ("val", "test"))
+    report = metrics.evaluate_tuned_threshold(validation, test, _MODEL)
     path = files.join(output_folder, "threshold_report")
     report.write.json(path, mode="overwrite", ignoreNullFields=False)
     return spark.read.schema(report.schema).json(path)

@@ -16,7 +16,9 @@ from clicksieve.operators.graph import CAPPED_GRAPH, CHAIN_GRAPH, STUDY_GRAPH, C
 from clicksieve.operators.scaling import Scaler, moments
 from clicksieve.operators.splits import positional_split
 from clicksieve.plans.inputs import load_clicks, load_features, load_stored_clicks
-from clicksieve.sources.scratch import materialize
+from clicksieve.plans.preprocessing import EDGES, NODES
+from clicksieve.sources import files
+from clicksieve.sources.scratch import materialize, scratch_folder
 
 _SMALL_COMMUNITY_RANK = 11
 _SLICE_CLICKS = 30
@@ -32,19 +34,24 @@ def _edges(spark: SparkSession, data_dir: str, click_graph: ClickGraph) -> DataF
     return click_graph.edges(click_graph.link(load_stored_clicks(spark, data_dir)))
 
 
-def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _written(table: DataFrame, output_folder: str | None, name: str) -> DataFrame:
+    return files.write_table(table, files.join(output_folder or scratch_folder(table.sparkSession, "graph"), name))
+
+
+def graph_nodes(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The written node table: chronological index, standardized features, category codes, label and split."""
-    return materialize(graph.node_table(materialize(load_features(spark, data_dir, extra=[graph.CLICK_NO]))))
+    features = materialize(load_features(spark, data_dir, extra=[graph.CLICK_NO]))
+    return _written(graph.node_table(features), output_folder, NODES)
 
 
-def capped_click_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_click_edges(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The written edge table of the four-relation graph, in which only each group's first clicks are linked."""
-    return materialize(_edges(spark, data_dir, CAPPED_GRAPH))
+    return _written(_edges(spark, data_dir, CAPPED_GRAPH), output_folder, EDGES)
 
 
-def chain_click_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_click_edges(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The written edge table of the multigraph that links every click to its predecessor in four relations."""
-    return materialize(_edges(spark, data_dir, CHAIN_GRAPH))
+    return _written(_edges(spark, data_dir, CHAIN_GRAPH), output_folder, EDGES)
 
 
 def study_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,4 +150,5 @@ def edge_drop_attack(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 def feature_jitter_attack(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Evasive copies of the test nodes, with normal noise of five strengths on their standardized features."""
     test_nodes = graph.model_inputs(materialize(load_features(spark, data_dir))).where("split = 'test'")
-    return jitter_features(test_nodes, BEHAVIOR_FEATURES, seed=seed).select("click_id", "sigma", LABEL, *BEHAVIOR_FEATURES)
+    copies = jitter_features(test_nodes, BEHAVIOR_FEATURES, seed=seed)
+    return copies.select("click_id", "sigma", LABEL, *BEHAVIOR_FEATURES)

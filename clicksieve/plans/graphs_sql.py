@@ -42,7 +42,9 @@ _CHAINED = _graph(
     _links("ip_channel", "ip, channel"),
     _links("fingerprint", "ip, app, device, os"),
 )
-_STUDY = _graph("study", "src, dst", _links("ip", "ip"), _links("app_channel", "app, channel", "count(*) OVER whole <= 25"))
+_STUDY = _graph(
+    "study", "src, dst", _links("ip", "ip"), _links("app_channel", "app, channel", "count(*) OVER whole <= 25")
+)
 
 _STANDARDIZED = "({0} - avg({0}) OVER ()) / if(stddev_pop({0}) OVER () < 1e-6, 1, stddev_pop({0}) OVER ())"
 

@@ -107,7 +107,7 @@ class AppTotals:
     """Stored clicks and conversions per app, kept up to date without reading earlier deliveries again."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = MergingTable(spark, folder, summed_by("app"), max_parts=1)
+        self._table = MergingTable(spark, folder, summed_by("app"), fan_in=1)
 
     def merge(self, raw_clicks: DataFrame, delivery: str) -> None:
         """Add a delivery of the raw log. One whose name was merged before, also in an earlier run, is ignored."""

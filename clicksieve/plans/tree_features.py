@@ -12,7 +12,6 @@ from clicksieve.operators.boxcox import BoxCox
 from clicksieve.operators.group_features import (
     BOOSTING_CATEGORIES,
     BOOSTING_FEATURE_NAMES,
-    BOOSTING_FEATURES,
     GroupFeature,
     with_day_and_hour,
     with_group_features,
@@ -43,7 +42,8 @@ DEFAULT_POWERS = MappingProxyType({"cnt_grp_by_app_channel": 0.25, "cumcount_on_
 
 def boosting_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree model's 15 count, distinct and next-click features over labeled and unlabeled clicks together."""
-    return pooled_features(load_pool(spark, data_dir)).select("origin", "click_id", LABEL, "hh", *BOOSTING_FEATURE_NAMES)
+    features = pooled_features(load_pool(spark, data_dir))
+    return features.select("origin", "click_id", LABEL, "hh", *BOOSTING_FEATURE_NAMES)
 
 
 def group_stat_features(
@@ -63,13 +63,16 @@ def previous_click_intervals(
 
 def boxcox_fit(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The Box-Cox power that makes each skewed count most nearly normal; the powers are saved for reuse."""
-    features = boosting_feature_set(spark, data_dir)
-    fitted = BoxCox.fit(features, SKEWED_COUNTS)
+    pool = load_pool(spark, data_dir)
+    fitted = BoxCox.fit(pooled_features(pool, SKEWED_COUNTS), SKEWED_COUNTS)
     fitted.save(spark, output_folder or scratch_folder(spark, "boxcox"))
-    return fitted.table(spark).select("feature", F.lit(features.count()).cast("bigint").alias("row_count"), "boxcox_lambda")
+    row_count = F.lit(pool.count()).cast("bigint").alias("row_count")
+    return fitted.table(spark).select("feature", row_count, "boxcox_lambda")
 
 
-def boxcox_transform(spark: SparkSession, data_dir: str, powers: Mapping[str, float] | str = DEFAULT_POWERS) -> DataFrame:
+def boxcox_transform(
+    spark: SparkSession, data_dir: str, powers: Mapping[str, float] | str = DEFAULT_POWERS
+) -> DataFrame:
     """Features transformed with saved powers, and restored. ``powers`` is a saved table, or powers to save first."""
     if not isinstance(powers, str):
         chosen, powers = BoxCox(powers), scratch_folder(spark, "boxcox")
@@ -83,8 +86,8 @@ def boxcox_transform(spark: SparkSession, data_dir: str, powers: Mapping[str, fl
         )
         for name in saved.powers
     ]
-    wanted = [feature for feature in BOOSTING_FEATURES if feature.name in saved.powers]
-    return pooled_features(load_pool(spark, data_dir), wanted).select("origin", "click_id", F.inline(F.array(*lines)))
+    features = pooled_features(load_pool(spark, data_dir), list(saved.powers))
+    return features.select("origin", "click_id", F.inline(F.array(*lines)))
 
 
 def robust_scale_features(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:

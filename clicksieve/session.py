@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Window counts per address outgrow the default store, which lives on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A feature plan alone compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression dominates the planning time of wide tables.

@@ -18,17 +18,19 @@ class MergingTable:
     ``merge`` is a DataFrame function that reduces rows to one result per key, such as a sum or "latest wins". It
     must be associative, and it sees in the column ``commit`` when each row was added. Changes are written as a new
     folder and become visible with a small manifest, so a stop at any point leaves the table either before or after
-    them. Up to ``max_parts`` folders are merged while reading before they are rewritten as one, so the usual cost
-    of a change is its own size. Nothing is ever deleted, and one writer at a time is assumed.
+    them. Folders are merged while reading. Every ``fan_in``-th change also absorbs the folders since the last such
+    change, every ``fan_in**2``-th those since the last of its kind, and so on: a row is rewritten, and a read opens
+    folders, only logarithmically often. With a ``fan_in`` of 1 the table is always a single folder. Nothing is ever
+    deleted, and one writer at a time is assumed.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 8
+        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], fan_in: int = 8
     ) -> None:
         self._spark = spark
         self._folder = str(folder)
         self._merge = merge
-        self._max_parts = max_parts
+        self._fan_in = fan_in
         self._manifests = files.Journal(spark, files.join(folder, "_manifests"))
 
     def _manifest(self) -> dict[str, Any]:
@@ -66,9 +68,13 @@ class MergingTable:
             return
         commit = max(parts, default=0) + 1
         rows = changes.withColumn(COMMIT, F.lit(commit).cast("long"))
-        if len(parts) >= self._max_parts:
-            rows, parts = self._parts(manifest).unionByName(rows), []
-        self._commit(commit, rows, parts, sources if source is None else {**sources, source: version})
+        reach = commit if self._fan_in == 1 else 1
+        while reach < commit and commit % (reach * self._fan_in) == 0:
+            reach *= self._fan_in
+        kept = [part for part in parts if part <= commit - reach]
+        if absorbed := parts[len(kept) :]:
+            rows = self._parts({**manifest, "parts": absorbed}).unionByName(rows)
+        self._commit(commit, rows, kept, sources if source is None else {**sources, source: version})
 
     def start_over(self, rows: DataFrame) -> None:
         """Make these rows the table's only content."""

@@ -45,8 +45,9 @@ class DriftMonitor(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("click_date", utc_date(EVENT_TIME))
         self._counts.add(column_counts(dated, by=["click_date"]), STREAM_SOURCE, batch_id)
-        dates = [row.click_date for row in dated.select("click_date").distinct().collect()]
-        so_far = self._counts.read(lambda counts: counts.where(F.col("click_date").isin(dates)))
+        day = F.unix_date("click_date")
+        days = [row[0] for row in dated.select(day).distinct().collect()]
+        so_far = self._counts.read(lambda counts: counts.where(day.isin(days)))
         report = score_drift(self._reference, so_far, ["click_date"]).withColumnRenamed("current_rows", "clicks")
         self.append("history", report, batch_id)
 

@@ -45,7 +45,8 @@ def _clicks() -> list[dict]:
     rows += [{**base, "click_time": text} for text in BAD_TIMES]
     rows += [{**base, name: value} for name in ("ip", "os", "is_attributed") for value in (None, -1)]
     rows += [dict.fromkeys(base), {**base, "is_attributed": 2}, {**base, "ip": 2**40, "app": 5_000, "device": 9_000}]
-    rows += [{**base, "ip": 5, "click_time": str(MOMENT + timedelta(seconds=gap))} for gap in (0, 21_600, 43_201, 200_000)]
+    gaps = (0, 21_600, 43_201, 200_000)
+    rows += [{**base, "ip": 5, "click_time": str(MOMENT + timedelta(seconds=gap))} for gap in gaps]
     return [{**row, "click_id": 10**10 + 4_000_003 * number} for number, row in enumerate(rows)]
 
 
@@ -78,7 +79,8 @@ def _requests() -> list[dict]:
     singles += [None, "", "null", "3", f"[{text}]", f"{text} x", f"{text}{text}", f"{text},{text}", f"{text}]", "{}"]
     singles += [f" \n{text}\t", text[:-1], text.replace('"', "'"), text.replace("ip", "IP"), '{"ip": -1, ' + text[1:]]
     lists = [[], [click] * 70, [click, 1], [click, None], [text], [[click]], None, click, json.dumps([click])]
-    requests = [("/predict", body) for body in singles] + [("/Predict", text), ("/predict ", None), ("/batch-predict", text)]
+    requests = [("/predict", body) for body in singles]
+    requests += [("/Predict", text), ("/predict ", None), ("/batch-predict", text)]
     requests += [("/batch-predict", json.dumps({"clicks": clicks})) for clicks in lists]
     rows = [
         {"request_id": 10**12 + n, "received_at": MOMENT + timedelta(days=7), "endpoint": endpoint, "body": body}

@@ -92,5 +92,6 @@ def complete(data_dir):
                 misses[entity, click[entity]] += 1
                 click[name] = 1 + misses[entity, click[entity]]
         click.update(hour=click["event_timestamp"].hour, day=click["event_timestamp"].day)
-        click.update(ip_hh_app_count=min(click["ip_click_count"], 10), ip_hh_device_count=min(click["ip_click_count"], 20))
+        count = click["ip_click_count"]
+        click.update(ip_hh_app_count=min(count, 10), ip_hh_device_count=min(count, 20))
     return clicks

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -42,16 +43,17 @@ def _sorted(table: pa.Table) -> pa.Table:
     keys = table.drop_columns(inexact)
     for name in inexact:
         keys = keys.append_column(name, table[name].cast(pa.float32(), safe=False))
-    order = keys.append_column("_row", pa.array(np.arange(len(table)))).sort_by([(n, "ascending") for n in keys.column_names])
-    return table.take(order["_row"])
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+    return table.take(order)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Sequence[dict]) -> None:
     """Both have the same columns, types and rows, in any row order; doubles may differ by rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     actual = _without_zones(actual)
-    expected = _without_zones(expected) if isinstance(expected, pa.Table) else pa.Table.from_pylist(expected, actual.schema)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    is_table = isinstance(expected, pa.Table)
+    expected = _without_zones(expected) if is_table else pa.Table.from_pylist(expected, actual.schema)
+    assert actual.schema == expected.schema
     assert len(actual) == len(expected)
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:
@@ -61,7 +63,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         elif not found.equals(wanted):
             place = next(place for place, (a, b) in enumerate(zip(found, wanted)) if a != b)
-            raise AssertionError(f"{name}: {actual.slice(place, 1).to_pylist()} != {expected.slice(place, 1).to_pylist()}")
+            raise AssertionError(f"{name}: {actual.take([place]).to_pylist()} != {expected.take([place]).to_pylist()}")
 
 
 def read_records(data_dir: str, table: str) -> list[dict]:

@@ -12,7 +12,7 @@ from clicksieve.operators.joins import lookup_join
 from clicksieve.operators.ranking import RankIndex, first_rows
 from clicksieve.operators.slicing import bisect
 from clicksieve.sources.scratch import materialize
-from tests.support import assert_same_rows, to_records
+from tests.support import assert_same_rows
 
 ORDER = ("time", "id")
 
@@ -98,7 +98,8 @@ def test_totals_are_the_same_with_and_without_broadcast(table, many_slices, requ
 def test_a_hot_key_within_one_second_is_spread_over_tasks(spark, many_slices, anchors):
     rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS a", "if(id % 2 = 0, 7, id) AS time")
     placed = with_group_stats(rows, [stats.running_count("place", ["a"])], ORDER, anchors)
-    tasks = placed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("place").alias("last")).collect()
+    by_task = placed.groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.count("*").alias("rows"), F.max("place").alias("last")).collect()
     assert max(task.last for task in tasks) == 30_000
     assert max(task.rows for task in tasks) < 12_000
 
@@ -127,4 +128,4 @@ def test_salted_lookup_keeps_every_row_once(spark, table, records, many_slices,
     lookup = spark.range(30).selectExpr("id AS a", "id * 10 AS found")
     expected = [{**row, "found": row["a"] * 10 if row["a"] in range(30) else None} for row in records]
     assert_same_rows(lookup_join(table, lookup, ["a"], ["id"]), expected)
-    assert len(to_records(lookup_join(table, lookup, ["a"], ["id"], "inner"))) == sum(r["a"] in range(30) for r in records)
+    assert lookup_join(table, lookup, ["a"], ["id"], "inner").count() == sum(row["a"] in range(30) for row in records)

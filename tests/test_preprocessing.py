@@ -61,11 +61,12 @@ def test_point_in_time_rows_do_not_depend_on_later_clicks(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("counting, shuffles", [(Counting.GLOBAL, 1), (Counting.POINT_IN_TIME, 2)])
-def test_feature_plan_stays_in_the_jvm_and_shuffles_the_clicks_sparingly(spark, awkward_dir, capsys, counting, shuffles):
+def test_feature_plan_stays_in_the_jvm_and_shuffles_sparingly(spark, awkward_dir, capsys, counting, shuffles):
     load_features(spark, awkward_dir, counting).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange shufflepartitionidpassthrough") == shuffles
-    assert not any(word in plan for word in ("Python", "Arrow", "SinglePartition", "Cartesian", "NestedLoop", "MergeJoin"))
+    for costly in ("Python", "Arrow", "SinglePartition", "Cartesian", "NestedLoop", "MergeJoin"):
+        assert costly not in plan
 
 
 @pytest.mark.parametrize(
@@ -76,7 +77,8 @@ def test_feature_plan_stays_in_the_jvm_and_shuffles_the_clicks_sparingly(spark,
 def test_job_writes_all_outputs(spark, tmp_path, counting, edges, edge_count, degrees_of_freedom):
     data_dir, output = write_clicks(tmp_path / "data", CLICKS), tmp_path / "out"
     run_preprocessing(spark, table_path(data_dir, "ad_clicks"), str(output), counting)
-    sizes = {name: spark.read.parquet(str(output / name)).count() for name in ("train", "val", "test", "rejected", "edges")}
+    tables = ("train", "val", "test", "rejected", "edges")
+    sizes = {name: spark.read.parquet(str(output / name)).count() for name in tables}
     assert sizes == {"train": 4, "val": 1, "test": 1, "rejected": 1, "edges": edge_count}
     assert_same_rows(spark.read.parquet(str(output / "edges")), run_sql(edges, data_dir))
     nodes = to_frame(spark.read.parquet(str(output / "nodes"))).sort_values("click_id")

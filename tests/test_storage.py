@@ -47,10 +47,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
 @pytest.mark.parametrize(
     "merge, expected", [(summed_by("id"), [15, 14, 12, 9, 5]), (replaced_by("id"), [5] * 5)], ids=["sum", "replace"]
 )
-def test_table_merges_each_version_once_across_rewrites(spark, tmp_path, merge, expected):
+@pytest.mark.parametrize("fan_in", [1, 2, 8])
+def test_table_merges_each_version_once_across_rewrites(spark, tmp_path, merge, expected, fan_in):
     for version in (1, 2, 2, 3, 1, 4, 5):
         changes = spark.range(version).selectExpr("id", f"bigint({version}) AS n")
-        MergingTable(spark, str(tmp_path), merge, max_parts=3).add(changes, "feed", version)
+        MergingTable(spark, str(tmp_path), merge, fan_in).add(changes, "feed", version)
     assert sorted(MergingTable(spark, str(tmp_path), merge).read().collect()) == list(enumerate(expected))
 
 

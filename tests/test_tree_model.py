@@ -75,7 +75,8 @@ def test_boxcox_powers_maximize_the_likelihood(spark, awkward_dir, tmp_path):
 
 def test_transforms_of_left_skewed_constant_and_empty_features(spark):
     values = np.array([100.0] * 30 + [99.0] * 10 + [97.0] * 4 + [90.0])
-    rows = spark.createDataFrame([(value, 3.0, None) for value in values.tolist()], "left double, flat double, none double")
+    records = [(value, 3.0, None) for value in values.tolist()]
+    rows = spark.createDataFrame(records, "left double, flat double, none double")
     powers = BoxCox.fit(rows, rows.columns).powers
     assert powers["left"] == pytest.approx(_best_power(values, np.arange(0, 200, 0.002)), abs=0.003)
     assert powers["flat"] is None and powers["none"] is None
