@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -90,6 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command."""
+    """Run one command, and print its summary if it has one."""
     options = vars(build_parser().parse_args(arguments))
-    COMMANDS[options.pop("command")](spark or build_session(), **options)
+    outcome = COMMANDS[options.pop("command")](spark or build_session(), **options)
+    if isinstance(outcome, (dict, list, int)):
+        print(json.dumps(outcome))

@@ -19,7 +19,7 @@ from clicksieve.functions.numeric import add_all, constant, sigmoid
 from clicksieve.functions.random import DEFAULT_SEED
 from clicksieve.functions.risk import DECISION_THRESHOLD
 from clicksieve.models.vectors import as_category, store_for_fitting
-from clicksieve.operators.attacks import edge_draw, feature_noise
+from clicksieve.operators.attacks import NO_ATTACK, Attack, edge_draw, feature_noise
 from clicksieve.operators.graph import NEIGHBORS
 from clicksieve.operators.profiling import class_sizes, smoothed_log_odds, weight_by_class
 from clicksieve.operators.propagation import SENDER, messages, neighbor_mean
@@ -113,18 +113,17 @@ def fit_classifiers(nodes: DataFrame, regularizations: Sequence[float], hops: in
 
 @dataclass(frozen=True)
 class Scenario:
-    """A model, and the attack under which it has to score: a share of hidden edges, or noise on all features."""
+    """A model, and the attack under which it has to score."""
 
     model: ClickClassifier
-    drop_rate: float = 0.0
-    sigma: float = 0.0
+    attack: Attack = NO_ATTACK
 
     def term(self, hop: int) -> Column:
         """A node's features reduced to the one number that counts ``hop`` edges away."""
         weights = self.model.hop_weights[hop]
         clean = _weighted_sum(BEHAVIOR_FEATURES, weights) if hop else self.model.own_logit()
         noise = [f"noise_{feature}" for feature in BEHAVIOR_FEATURES]
-        return clean + self.sigma * _weighted_sum(noise, weights) if self.sigma else clean
+        return clean + self.attack.sigma * _weighted_sum(noise, weights) if self.attack.sigma else clean
 
 
 def score_nodes(
@@ -144,7 +143,7 @@ def score_nodes(
     level = table.withColumns({f"logit_{k}": F.col(f"term_{k}_{hops}") for k in numbers})
     for hop in reversed(range(hops)):
         sent = messages(level, *[f"logit_{k}" for k in numbers]).withColumn("draw", edge_draw("click_id", SENDER, seed))
-        means = [f"avg(logit_{k}) FILTER (WHERE draw >= {scenarios[k].drop_rate}) AS mean_{k}" for k in numbers]
+        means = [f"avg(logit_{k}) FILTER (WHERE draw >= {scenarios[k].attack.drop_rate}) AS mean_{k}" for k in numbers]
         level = table.join(sent.groupBy("click_id").agg(*map(F.expr, means)), "click_id")
         level = level.withColumns({f"logit_{k}": F.expr(f"term_{k}_{hop} + coalesce(mean_{k}, 0)") for k in numbers})
     scores = F.posexplode(F.array(*[sigmoid(F.col(f"logit_{k}")) for k in numbers])).alias("scenario", "score")

@@ -6,8 +6,8 @@ number of steps (local SGD; Stich, 2019). Only weights are ever exchanged, and n
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -19,8 +19,9 @@ from clicksieve.columns import BEHAVIOR_FEATURES, CATEGORY_CODES, LABEL, SPLITS
 from clicksieve.functions.numeric import sigmoid
 from clicksieve.functions.random import DEFAULT_SEED
 from clicksieve.models.attention import Architecture, MiniBatch, Pass
+from clicksieve.operators.attacks import Attack
 from clicksieve.operators.graph import NEIGHBORS
-from clicksieve.operators.metrics import ranking_quality
+from clicksieve.operators.metrics import EVEN_ODDS, ranking_quality
 from clicksieve.operators.runs import PATIENCE_EPOCHS, PRECISION_METRIC, ROC_METRIC
 from clicksieve.shipping import ship_with_tasks
 from clicksieve.sources import files
@@ -49,8 +50,8 @@ class Training:
     weight_decay: float = 5e-5
     max_gradient_norm: float = 2.0
     sphere_warmup_steps: int = 5
-    batch_roots: int = 512
-    steps_between_averaging: int = 64
+    batch_roots: int = 256
+    steps_between_averaging: int = 128
     seed: int = DEFAULT_SEED
 
     def rate_in(self, epoch: int) -> float:
@@ -148,20 +149,44 @@ def _infer(
         yield pa.record_batch(columns)
 
 
+def _infer_attacked(
+    architecture: Architecture,
+    state: np.ndarray,
+    strengths: Sequence[tuple[float, float]],
+    seed: int,
+    rows: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The teacher's logits under each pair of drop rate and noise. A click cannot be hidden from itself."""
+    weights = _split_state(state, architecture.hidden)[0]
+    for row, batch in _unpack(rows):
+        random = np.random.default_rng([seed, row["batch"][0].as_py()])
+        noise = random.standard_normal(batch.features.shape, np.float32)
+        is_self_loop = batch.neighbors == np.arange(len(batch.neighbors))[:, None]
+        draws = np.where(is_self_loop, 1.0, random.random(is_self_loop.shape))
+        for number, (drop_rate, sigma) in enumerate(strengths):
+            visible = np.where(draws >= drop_rate, batch.neighbors, -1)
+            attacked = replace(batch, features=batch.features + sigma * noise, neighbors=visible)
+            inference = Pass(architecture, weights, attacked)
+            logits = inference.logits(inference.embed("teacher")[0])[0]
+            scenario = np.full(len(logits), number, np.int32)
+            yield pa.record_batch({"scenario": scenario, LABEL: row[LABEL].flatten(), "teacher_logit": logits})
+
+
 class MiniBatches:
-    """A stored table of mini-batches in which every node is a root exactly once.
+    """A stored table of mini-batches in which every node, or every node of one ``split``, is a root exactly once.
 
     Nodes with the same ``locality`` go to the same mini-batch, so it must name small groups. The more edges stay
     within those groups, the fewer clicks have to be copied into other mini-batches as neighbors.
     """
 
-    def __init__(self, nodes: DataFrame, locality: Column, training: Training) -> None:
+    def __init__(self, nodes: DataFrame, locality: Column, training: Training, split: str | None = None) -> None:
         spark = nodes.sparkSession
         workers = spark.sparkContext.defaultParallelism
-        self.count = max(1, math.ceil(nodes.count() / training.batch_roots))
+        chosen = nodes if split is None else nodes.where(F.col("split") == split)
+        self.count = max(1, math.ceil(chosen.count() / training.batch_roots))
         self.waves = math.ceil(self.count / (workers * training.steps_between_averaging))
 
-        roots = nodes.select(F.pmod(F.xxhash64(locality), F.lit(self.count)).alias("batch"), "click_id", NEIGHBORS)
+        roots = chosen.select(F.pmod(F.xxhash64(locality), F.lit(self.count)).alias("batch"), "click_id", NEIGHBORS)
         near = roots.selectExpr("batch", "click_id AS root", f"explode({NEIGHBORS}) AS click_id")
         near = near.groupBy("batch", "click_id").agg(F.expr("min(int(click_id != root)) AS depth"))
         far = near.join(nodes.select("click_id", NEIGHBORS), "click_id")
@@ -183,12 +208,17 @@ class MiniBatches:
         self.table = files.write_table(waved, files.join(scratch_folder(spark, "network"), "batches"), "wave")
 
 
+def _with_score(inferred: DataFrame) -> DataFrame:
+    return inferred.withColumn("score", sigmoid(F.col("teacher_logit").cast("double")))
+
+
 @dataclass(frozen=True)
 class Network:
-    """A teacher and a student, with the optimizer's state and the normality sphere."""
+    """A teacher and a student, with the optimizer's state, the normality sphere and a decision threshold."""
 
     architecture: Architecture
     state: np.ndarray
+    threshold: float = EVEN_ODDS
 
     def apply(self, batches: MiniBatches, with_embeddings: bool = True) -> DataFrame:
         """Every click's teacher ``score`` and logit and, if wanted, its anomaly score and both embeddings."""
@@ -196,19 +226,26 @@ class Network:
         if with_embeddings:
             columns += ", anomaly_score float, teacher_emb array<float>, student_emb array<float>"
         inferred = batches.table.mapInArrow(partial(_infer, self.architecture, self.state, with_embeddings), columns)
-        score = sigmoid(F.col("teacher_logit").cast("double"))
-        return inferred.withColumns({"split": F.get(F.lit(list(SPLITS)), "split"), "score": score})
+        return _with_score(inferred.withColumn("split", F.get(F.lit(list(SPLITS)), "split")))
+
+    def apply_attacked(self, batches: MiniBatches, attacks: Sequence[Attack], seed: int = DEFAULT_SEED) -> DataFrame:
+        """The roots' labels and scores under each attack, whose place is the ``scenario``."""
+        strengths = [(attack.drop_rate, attack.sigma) for attack in attacks]
+        infer = partial(_infer_attacked, self.architecture, self.state, strengths, seed)
+        return _with_score(batches.table.mapInArrow(infer, f"scenario int, {LABEL} int, teacher_logit float"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the state as one JSON document."""
         size = {"hidden": self.architecture.hidden, "heads": self.architecture.heads}
-        files.write_json(spark, path, {"size": size, "state": self.state.astype("<f4").tobytes().hex()})
+        state = self.state.astype("<f4").tobytes().hex()
+        files.write_json(spark, path, {"size": size, "threshold": self.threshold, "state": state})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Network":
         """Read a saved network."""
         document = files.read_json(spark, files.require(spark, path, "the saved network"))
-        return cls(Architecture(**document["size"]), np.frombuffer(bytes.fromhex(document["state"]), "<f4"))
+        state = np.frombuffer(bytes.fromhex(document["state"]), "<f4")
+        return cls(Architecture(**document["size"]), state, document["threshold"])
 
 
 def train_network(batches: MiniBatches, training: Training) -> tuple[Network, list[dict[str, float | None]]]:

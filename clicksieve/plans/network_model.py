@@ -1,21 +1,25 @@
 """Training the teacher-student graph attention network, and exporting what it makes of every click."""
 
 import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.models.network import MiniBatches, Training, train_network
+from clicksieve.models.assessment import measure, report_robustness, write_test_metrics
+from clicksieve.models.network import MiniBatches, Network, Training, train_network
+from clicksieve.operators.attacks import BENCHMARK_ATTACKS
 from clicksieve.operators.features import behavior_features
 from clicksieve.operators.graph import CAPPED_GRAPH, model_inputs
 from clicksieve.operators.group_stats import running_count
-from clicksieve.operators.metrics import ranking_quality
+from clicksieve.operators.metrics import tune_threshold
 from clicksieve.operators.reports import report_table
 from clicksieve.operators.runs import TEST_METRIC
 from clicksieve.plans.inputs import store_clicks
 from clicksieve.sources import files
 from clicksieve.sources.scratch import materialize, scratch_folder
-from clicksieve.sources.tables import read_as, table_path
+from clicksieve.sources.tables import read_as, read_table, table_path
 
 NETWORK = "network.json"
 
@@ -24,38 +28,71 @@ _PLACE_IN_ADDRESS = running_count("place_in_address", ["ip"])
 _CLICKS_PER_RUN = 64
 
 
-def cut_mini_batches(raw: DataFrame, training: Training) -> MiniBatches:
-    """The four-relation graph of a raw log, cut into mini-batches."""
+def linked_nodes(raw: DataFrame) -> DataFrame:
+    """The standardized nodes of a raw log's four-relation graph, with their adjacency lists."""
     features = materialize(behavior_features(store_clicks(raw), extra=[_PLACE_IN_ADDRESS, *CAPPED_GRAPH.stats()]))
-    run = F.struct("ip", F.floor(F.col(_PLACE_IN_ADDRESS.name) / _CLICKS_PER_RUN))
-    return MiniBatches(model_inputs(features).select("*", CAPPED_GRAPH.neighbors()), run, training)
+    return model_inputs(features).select("*", CAPPED_GRAPH.neighbors())
 
 
-def run_network_training(
-    spark: SparkSession, input_path: str, output_folder: str, training: Training = Training()
-) -> DataFrame:
-    """Train on a raw log; write the network, its tracking log, and the exported clicks, which are returned.
+def cut_mini_batches(nodes: DataFrame, training: Training, split: str | None = None) -> MiniBatches:
+    """Mini-batches around all :func:`linked_nodes`, or around those of one split."""
+    run = F.struct("ip", F.floor(F.col(_PLACE_IN_ADDRESS.name) / _CLICKS_PER_RUN))
+    return MiniBatches(nodes, run, training, split)
 
-    The two tables are laid out as ``node_embeddings`` and ``run_metrics``, so the output folder can be given to
-    the queries that analyze those.
-    """
-    batches = cut_mini_batches(read_as(spark, input_path, "ad_clicks"), training)
-    network, history = train_network(batches, training)
-    network.save(spark, files.join(output_folder, NETWORK))
-    exported = files.write_table(network.apply(batches), table_path(output_folder, "node_embeddings"))
-    tested = ranking_quality(exported.where("split = 'test'"), ["split"]).first()
+
+def _tracking_log(spark: SparkSession, history: Sequence[Mapping], tested: Mapping) -> DataFrame:
     run_id = uuid.uuid4().hex
     records = [
         {"run_id": run_id, "metric": metric, "step": step, "metric_value": value}
-        for step, values in enumerate([{TEST_METRIC: tested and tested.roc_auc}, *history])
+        for step, values in enumerate([{TEST_METRIC: tested["roc_auc"]}, *history])
         for metric, value in values.items()
         if value is not None
     ]
     log = report_table(spark, records, "run_id string, metric string, step int, metric_value double")
-    files.write_table(log.withColumn("logged_at", F.current_timestamp()), table_path(output_folder, "run_metrics"))
+    return log.withColumn("logged_at", F.current_timestamp())
+
+
+def train_and_export(nodes: DataFrame, output_folder: str, training: Training = Training()) -> DataFrame:
+    """Train, tune the threshold on the val split and test; write the network, its metrics and two tables.
+
+    The tables are the tracking log and the exported clicks, which are returned. They are laid out as
+    ``run_metrics`` and ``node_embeddings``, so the output folder can be given to the queries that analyze those.
+    """
+    spark, batches = nodes.sparkSession, cut_mini_batches(nodes, training)
+    network, history = train_network(batches, training)
+    exported = files.write_table(network.apply(batches), table_path(output_folder, "node_embeddings"))
+    scored = exported.withColumn("scenario", F.lit(0))
+    if tuned := tune_threshold(scored.where("split = 'val'"), ["scenario"]).first():
+        network = replace(network, threshold=tuned.threshold)
+    (tested,) = measure(scored.where("split = 'test'"), network.threshold, [0])
+    network.save(spark, files.join(output_folder, NETWORK))
+    write_test_metrics(spark, output_folder, tested, network.threshold)
+    files.write_table(_tracking_log(spark, history, tested), table_path(output_folder, "run_metrics"))
     return exported
 
 
+def run_network_training(
+    spark: SparkSession, input_path: str, output_folder: str, epochs: int = Training.epochs
+) -> DataFrame:
+    """Train the network on a raw log, and export every click's scores and embeddings."""
+    nodes = linked_nodes(read_as(spark, input_path, "ad_clicks"))
+    return train_and_export(nodes, output_folder, Training(epochs=epochs))
+
+
+def attack_network(nodes: DataFrame, training_folder: str, output_folder: str) -> DataFrame:
+    """Score the test clicks with a saved network, untouched and under ten attacks; write and return the comparison."""
+    network = Network.load(nodes.sparkSession, files.join(training_folder, NETWORK))
+    scored = network.apply_attacked(cut_mini_batches(nodes, Training(), "test"), BENCHMARK_ATTACKS)
+    return report_robustness(materialize(scored), BENCHMARK_ATTACKS, network.threshold, output_folder)
+
+
 def train_teacher_student_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click's teacher score, anomaly score and two embeddings, from a freshly trained network."""
     return run_network_training(spark, table_path(data_dir, "ad_clicks"), scratch_folder(spark, "network"))
+
+
+def network_adversarial_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a freshly trained attention network degrades when attackers hide edges or jitter features."""
+    nodes, folder = linked_nodes(read_table(spark, data_dir, "ad_clicks")), scratch_folder(spark, "network")
+    train_and_export(nodes, folder)
+    return attack_network(nodes, folder, folder)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from clicksieve.columns import SPLITS
 from clicksieve.concurrency import map_together
+from clicksieve.models.assessment import TEST_METRICS
 from clicksieve.operators.online_store import OnlineStore
 from clicksieve.plans.feature_store import run_publishing
-from clicksieve.plans.graph_model import METRICS, run_graph_training
+from clicksieve.plans.graph_model import run_graph_training
 from clicksieve.plans.monitoring import REPORT, run_drift_evaluation
 from clicksieve.plans.preprocessing import DRIFT_FEED, EDGES, NODES, run_preprocessing
 from clicksieve.sources import files
@@ -50,7 +51,7 @@ class Workflow:
             _Stage(
                 [files.join(processed, NODES), files.join(processed, EDGES)],
                 lambda output: run_graph_training(spark, processed, output),
-                lambda output: {"training_metrics": spark.read.json(files.join(output, METRICS), multiLine=True)},
+                lambda output: {"training_metrics": spark.read.json(files.join(output, TEST_METRICS), multiLine=True)},
             ),
             _Stage(
                 [train],

@@ -19,21 +19,27 @@ REQUEST_ORDER = ("request_id", "click_no")
 _LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def _whole_number(click: Column, name: str) -> Column:
-    """A field that is a non-negative BIGINT written as integer, whole decimal, digit string or with an exponent."""
-    text = F.try_variant_get(click, f"$.{name}", "string")
-    number = F.try_variant_get(click, f"$.{name}", "double")
-    has_exponent = F.schema_of_variant(F.try_variant_get(click, f"$.{name}", "variant")) == "DOUBLE"
-    is_whole = has_exponent & (number >= 0) & (number < 2.0**63) & (number == F.rint(number))
-    return F.when(text.rlike(r"\A\d+\z"), text.try_cast("bigint")).when(is_whole, number.try_cast("bigint"))
+def _field_texts(click: Column) -> Column:
+    """A click's fields in normalized JSON: strings keep their quotes, and whole decimals lose their fraction."""
+    fields = (*ID_COLUMNS, "click_time")
+    return F.struct(*[F.to_json(F.try_variant_get(click, f"$.{name}", "variant")).alias(name) for name in fields])
 
 
-def _typed_click(click: Column) -> Column:
-    time_kind = F.schema_of_variant(F.try_variant_get(click, "$.click_time", "variant"))
+def _whole_number(text: Column) -> Column:
+    """The non-negative BIGINT that a field holds as a number or as a string of digits, else null."""
+    number = text.try_cast("double")
+    # Only numbers that were written with an exponent are still floating point here.
+    is_whole_double = text.rlike(r"(\.0|E\d+)\z") & (number >= 0) & (number < 2.0**63) & (number == F.rint(number))
+    digits = F.when(text.rlike(r'\A"?\d+"?\z'), F.btrim(text, F.lit('"')).try_cast("bigint"))
+    return digits.when(is_whole_double, number.try_cast("bigint"))
+
+
+def _typed_click(texts: Column) -> Column:
+    time = F.coalesce(texts["click_time"], F.lit("null"))
     return F.struct(
-        *[_whole_number(click, name).alias(name) for name in ID_COLUMNS],
-        F.try_variant_get(click, "$.click_time", "string").alias("click_time"),
-        F.coalesce(time_kind.isin("STRING", "VOID"), F.lit(True)).alias("time_is_text"),
+        *[_whole_number(texts[name]).alias(name) for name in ID_COLUMNS],
+        F.btrim(time, F.lit('"')).alias("click_time"),
+        (time.startswith('"') | (time == "null")).alias("time_is_text"),
     )
 
 
@@ -60,7 +66,8 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("clicks").isNull(), "missing_clicks")
         .when(~F.forall("clicks", _is_valid), "invalid_click")
     )
-    typed = requests.withColumn("parsed", sealed).withColumn("clicks", F.transform(listed, _typed_click))
+    clicks = F.transform(F.transform(listed, _field_texts), _typed_click)
+    typed = requests.withColumn("parsed", sealed).withColumn("clicks", clicks)
     return typed.select(*REQUEST_COLUMNS, "clicks", reason.alias("reason"))
 
 

@@ -1,6 +1,6 @@
 """Backfilling a streaming job from a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,20 +10,27 @@ from clicksieve.streaming.job import StreamJob
 DEFAULT_DELIVERIES = 3
 
 
+def delivery_ranges(rows: DataFrame, arrival: str, deliveries: int = DEFAULT_DELIVERIES) -> list[Column]:
+    """Conditions that cut a table into ascending ranges of a non-null column, of about equal size."""
+    is_time = dict(rows.dtypes)[arrival] == "timestamp"
+    position = F.unix_micros(arrival) if is_time else F.col(arrival)
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    cuts = sorted(set((rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [])[:-1]))
+    return [
+        F.coalesce(position > low, F.lit(True)) & F.coalesce(position <= high, F.lit(True))
+        for low, high in zip([None, *cuts], [*cuts, None])
+    ]
+
+
 def backfill(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
     """Feed a table's rows, unchanged, to a job in ascending ranges of ``arrival``, and return the job's result.
 
     Each range is one micro-batch, which bounds the size of a batch and the work that a failure can cost. The job
     stops after each and resumes from its checkpoint, just as it does when it runs on a schedule.
     """
-    is_time = dict(rows.dtypes)[arrival] == "timestamp"
-    position = F.unix_micros(arrival) if is_time else F.col(arrival)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = sorted(set((rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [])[:-1]))
     needed = rows.select(*StructType.fromDDL(job.input_schema).names)
     inbox = scratch_folder(job.spark, "inbox")
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        in_range = F.coalesce(position > low, F.lit(True)) & F.coalesce(position <= high, F.lit(True))
+    for in_range in delivery_ranges(rows, arrival, deliveries):
         needed.where(in_range).write.mode("append").parquet(inbox)
         job.catch_up(inbox)
     return job.result()

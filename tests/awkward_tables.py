@@ -71,7 +71,7 @@ def _requests() -> list[dict]:
     click = {"ip": HOT_IP, "app": 1, "device": 2, "os": 3, "channel": 4}
     text = json.dumps(click)
     numbers = ["1e3", "100.0", "-0", "2.5", "-1", "true", "null", "[1]", '"007"', '"3.0"', '"+3"', '" 3"', '""', '"３"']
-    numbers += [str(2**63 - 1), str(2**63), "1e30", "1e-2"]
+    numbers += [str(2**63 - 1), str(2**63), "1e30", "1e-2", "12e10", "-0e0", "3.0000000000000000001", '"1E3"']
     times = [None, 5, {}, "", "2025-03-09T02:30:00.123456+08:00", "2025-03-09 02:30:00Z", "2025-02-30T00:00:00"]
     times += ["2025-03-09T02:30:00.1234567", "2025-03-09", "2025-03-09T02:30"]
     singles = [text.replace(str(HOT_IP), number) for number in numbers]

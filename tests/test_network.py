@@ -9,7 +9,7 @@ from clicksieve.columns import BEHAVIOR_FEATURES, CATEGORY_CODES
 from clicksieve.models.attention import Architecture, MiniBatch, Pass
 from clicksieve.models.network import Network, Training, train_network
 from clicksieve.plans import evaluation, graphs_sql
-from clicksieve.plans.network_model import NETWORK, cut_mini_batches, run_network_training
+from clicksieve.plans.network_model import NETWORK, attack_network, cut_mini_batches, linked_nodes, run_network_training
 from clicksieve.sources.tables import read_table, table_path
 from tests.support import roc_auc, run_sql, to_frame
 
@@ -37,7 +37,7 @@ def test_gradients_match_finite_differences():
 
 def test_mini_batches_give_the_same_outputs_as_the_whole_graph(spark, awkward_dir):
     training = Training(SMALL, epochs=1, batch_roots=64, steps_between_averaging=4)
-    batches = cut_mini_batches(read_table(spark, awkward_dir, "ad_clicks"), training)
+    batches = cut_mini_batches(linked_nodes(read_table(spark, awkward_dir, "ad_clicks")), training)
     network, _ = train_network(batches, training)
     exported = to_frame(network.apply(batches)).sort_values("click_id")
 
@@ -53,7 +53,7 @@ def test_mini_batches_give_the_same_outputs_as_the_whole_graph(spark, awkward_di
 
 def test_training_stops_when_validation_stalls(spark, small_dir):
     training = Training(SMALL, epochs=9, patience=1)
-    batches = cut_mini_batches(read_table(spark, small_dir, "ad_clicks"), training)
+    batches = cut_mini_batches(linked_nodes(read_table(spark, small_dir, "ad_clicks")), training)
     _, history = train_network(batches, replace(training, learning_rate=0.0, final_learning_rate=0.0))
     assert len(history) == 2
 
@@ -66,3 +66,8 @@ def test_trained_network_ranks_held_out_clicks_well(spark, medium_dir, tmp_path)
     (run,) = evaluation.champion_selection(spark, str(tmp_path)).collect()
     assert run.champion and run.test_auc == pytest.approx(test_auc)
     assert evaluation.normality_sphere_scores(spark, str(tmp_path)).count() == len(exported)
+
+    nodes = linked_nodes(read_table(spark, medium_dir, "ad_clicks"))
+    report = to_frame(attack_network(nodes, str(tmp_path), str(tmp_path))).set_index(["attack", "strength"])
+    assert report.loc["clean", 0.0]["roc_auc"] == pytest.approx(test_auc, abs=1e-4)
+    assert report["roc_auc"].nunique() == 11 and report["auc_degradation"].idxmax() == ("feature_jitter", 2.0)
