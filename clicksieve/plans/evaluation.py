@@ -9,7 +9,7 @@ from clicksieve.functions.risk import DECISION_THRESHOLD
 from clicksieve.operators import embeddings, metrics
 from clicksieve.operators.runs import review_runs
 from clicksieve.sources import files
-from clicksieve.sources.scratch import scratch_folder
+from clicksieve.sources.scratch import scratch_folder, scratch_scope
 from clicksieve.sources.tables import read_as, read_table, table_path
 
 _MODEL = ("model_version",)
@@ -50,6 +50,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sweep_thresholds(_scores(spark, data_dir).where("eval_set = 'val'"), _MODEL)
 
 
+@scratch_scope()
 def run_threshold_tuning(spark: SparkSession, scores_path: str, output_folder: str) -> DataFrame:
     """Tune each model's threshold on validation scores, measure it on test scores, and report both as JSON."""
     scores = metrics.clean_scores(read_as(spark, scores_path, "holdout_scores"))

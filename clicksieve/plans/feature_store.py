@@ -5,7 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.columns import BEHAVIOR_FEATURES, EVENT_TIME
+from clicksieve.columns import BEHAVIOR_FEATURES, CLICK_ORDER, EVENT_TIME, ID_COLUMNS
+from clicksieve.concurrency import run_together
 from clicksieve.operators.feature_views import STORED_FEATURES, with_historical_features, with_online_features
 from clicksieve.operators.features import Counting
 from clicksieve.operators.group_windows import with_group_stats
@@ -46,15 +47,20 @@ def run_publishing(
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_rows(load_features(spark, data_dir, Counting.POINT_IN_TIME), "train")
+    """The point-in-time training rows. Catalyst drops the windows of the features that no view stores."""
+    train = split_rows(load_features(spark, data_dir, Counting.POINT_IN_TIME), "train")
+    return train.select(*CLICK_ORDER, *ID_COLUMNS, *STORED_FEATURES)
 
 
 def materialize_online_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the lookup tables after the latest point-in-time training features were published to it."""
     folder = scratch_folder(spark, "publishing")
     train_path, store_folder = files.join(folder, "train"), files.join(folder, "store")
-    files.write_table(_train_rows(spark, data_dir), train_path)
-    OnlineStore.declare(spark, store_folder).import_tables(load_online_tables(spark, data_dir))
+    run_together(
+        spark,
+        lambda: files.write_table(_train_rows(spark, data_dir), train_path),
+        lambda: OnlineStore.declare(spark, store_folder).import_tables(load_online_tables(spark, data_dir)),
+    )
     return run_publishing(spark, train_path, store_folder).contents()
 
 

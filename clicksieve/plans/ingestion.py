@@ -9,10 +9,11 @@ from clicksieve.operators.training_sets import IP_BUCKETS, ip_bucket, stack_orig
 from clicksieve.operators.validation import RAW_CLICK_RULES
 from clicksieve.sources import files
 from clicksieve.sources.csv_clicks import ACCEPTED, CSV_COLUMNS, QUARANTINED, SKIPPED, judge_lines, read_lines
-from clicksieve.sources.scratch import materialize, scratch_folder, spread
+from clicksieve.sources.scratch import materialize, scratch_folder, spread, scratch_scope
 from clicksieve.sources.tables import TABLES, read_as, read_table, table_path
 
 
+@scratch_scope()
 def run_csv_ingestion(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, int]:
     """Load CSV click files into ``clicks`` and set bad lines aside in ``quarantine``, with text and reason.
 

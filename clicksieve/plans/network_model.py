@@ -18,7 +18,7 @@ from clicksieve.operators.reports import report_table
 from clicksieve.operators.runs import TEST_METRIC
 from clicksieve.plans.inputs import store_clicks
 from clicksieve.sources import files
-from clicksieve.sources.scratch import materialize, scratch_folder
+from clicksieve.sources.scratch import materialize, scratch_folder, scratch_scope
 from clicksieve.sources.tables import read_as, read_table, table_path
 
 NETWORK = "network.json"
@@ -71,6 +71,7 @@ def train_and_export(nodes: DataFrame, output_folder: str, training: Training =
     return exported
 
 
+@scratch_scope()
 def run_network_training(
     spark: SparkSession, input_path: str, output_folder: str, epochs: int = Training.epochs
 ) -> DataFrame:

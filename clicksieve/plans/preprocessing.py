@@ -23,7 +23,7 @@ from clicksieve.operators.splits import positional_split, split_ends, with_calen
 from clicksieve.operators.validation import PROCESSED_CLICK_RULES, RAW_CLICK_RULES
 from clicksieve.plans.inputs import load_clicks, load_features, load_stored_clicks, store_clicks
 from clicksieve.sources import files
-from clicksieve.sources.scratch import materialize, scratch_folder
+from clicksieve.sources.scratch import materialize, scratch_folder, scratch_scope
 from clicksieve.sources.tables import read_as, table_path
 
 NODES = "nodes"
@@ -33,7 +33,7 @@ REJECTED = "rejected"
 
 
 @dataclass(frozen=True)
-class _Outputs:
+class Outputs:
     """What goes with a way of counting: its graph, its standardization, and how many test rows feed the monitor."""
 
     graph: ClickGraph
@@ -41,9 +41,9 @@ class _Outputs:
     feed_rows: int | None
 
 
-_OUTPUTS = {
-    Counting.GLOBAL: _Outputs(CAPPED_GRAPH, sample_deviation=False, feed_rows=None),
-    Counting.POINT_IN_TIME: _Outputs(CHAIN_GRAPH, sample_deviation=True, feed_rows=100_000),
+OUTPUTS = {
+    Counting.GLOBAL: Outputs(CAPPED_GRAPH, sample_deviation=False, feed_rows=None),
+    Counting.POINT_IN_TIME: Outputs(CHAIN_GRAPH, sample_deviation=True, feed_rows=100_000),
 }
 
 
@@ -57,6 +57,7 @@ def write_drift_feed(features: DataFrame, path: str) -> None:
     files.write_csv(split_rows(features, "test").withColumn("click_date", utc_date(EVENT_TIME)), path)
 
 
+@scratch_scope()
 def run_preprocessing(
     spark: SparkSession,
     input_path: str,
@@ -69,7 +70,7 @@ def run_preprocessing(
     Features and graph links come out of the same two shuffles. The result is checked before any output is
     written, and a rerun replaces the outputs of an earlier one. ``row_limit`` takes the log's first rows by id.
     """
-    outputs = _OUTPUTS[counting]
+    outputs = OUTPUTS[counting]
     raw = read_as(spark, input_path, "ad_clicks")
     if row_limit is not None:
         raw = first_rows(raw, ["click_id"], row_limit)
@@ -81,10 +82,10 @@ def run_preprocessing(
         lambda: PROCESSED_CLICK_RULES.enforce(features),
     )
     tables = {
+        REJECTED: RAW_CLICK_RULES.rejected(raw),
         EDGES: outputs.graph.edges(features),
         NODES: nodes,
         **{split: split_rows(features, split) for split in SPLITS},
-        REJECTED: RAW_CLICK_RULES.rejected(raw),
     }
     feed_end = clicks if outputs.feed_rows is None else split_ends(clicks)[1] + outputs.feed_rows
     feed = features.where(F.col(CLICK_NO.name) <= feed_end)

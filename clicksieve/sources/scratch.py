@@ -40,7 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block at its end, so long-running applications do not fill up.
+    """Remove the scratch folders made inside a block or decorated function at its end, so they do not pile up.
 
     DataFrames that read those folders must not be used afterwards.
     """

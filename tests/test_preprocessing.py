@@ -1,13 +1,14 @@
 """The preprocessing job and the features, on a log small enough to work out by hand."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.operators.features import Counting, behavior_features
 from clicksieve.operators.validation import PROCESSED_CLICK_RULES, ValidationError
-from clicksieve.plans import graphs_sql
+from clicksieve.plans import graphs_sql, preprocessing
 from clicksieve.plans.inputs import load_features, load_stored_clicks
 from clicksieve.plans.preprocessing import run_preprocessing
 from clicksieve.sources.tables import table_path
@@ -100,3 +101,12 @@ def test_features_out_of_range_are_refused(spark, tmp_path):
     broken = load_features(spark, write_clicks(tmp_path, CLICKS)).withColumn("hour", F.col("hour") + 9)
     with pytest.raises(ValidationError, match=r"hour:in_range \(2 rows\)"):
         PROCESSED_CLICK_RULES.enforce(broken)
+
+
+def test_point_in_time_feed_holds_the_first_test_rows(spark, tmp_path, monkeypatch):
+    outputs = preprocessing.OUTPUTS[Counting.POINT_IN_TIME]
+    monkeypatch.setitem(preprocessing.OUTPUTS, Counting.POINT_IN_TIME, replace(outputs, feed_rows=2))
+    data_dir = write_clicks(tmp_path / "data", [(-n, 1, 1, 1, 1, 1, f"2025-03-01 10:00:{n:02d}", 0) for n in range(40)])
+    run_preprocessing(spark, table_path(data_dir, "ad_clicks"), str(tmp_path), Counting.POINT_IN_TIME)
+    feed = spark.read.csv(str(tmp_path / "drift_feed"), header=True)
+    assert sorted(row.click_id for row in feed.collect()) == ["-34", "-35"]
