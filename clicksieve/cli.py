@@ -1,9 +1,9 @@
 """The command line: one command per job, whose arguments are the parameters of the job's function."""
 
 import argparse
-import importlib
 import inspect
 import json
+import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -31,12 +31,15 @@ from clicksieve.sources import files
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_folder: str | None = None) -> None:
     """Run a query such as traffic.daily_traffic; show its first rows, or write it under its name."""
-    module, _, function = name.partition(".")
-    result = getattr(importlib.import_module(f"clicksieve.plans.{module}"), function)(spark, data_dir)
+    try:
+        query = pkgutil.resolve_name(f"clicksieve.plans.{name}")
+    except (AttributeError, ValueError) as error:
+        raise SystemExit(f"there is no query {name!r}; the README lists them by module") from error
+    result = query(spark, data_dir)
     if output_folder is None:
         result.show(truncate=False)
     else:
-        files.write_table(result, files.join(output_folder, function))
+        files.write_table(result, files.join(output_folder, query.__name__))
 
 
 COMMANDS: dict[str, Callable] = {

@@ -34,14 +34,10 @@ def is_exact_time(text: Column) -> Column:
     return text.rlike(_EXACT_TIME) & text.try_cast("timestamp_ntz").isNotNull()
 
 
-def parse_utc(text: Column) -> Column:
-    """Read a time in whole seconds whose form has already been checked; null if it names no real moment."""
-    return F.timestamp_seconds((text.try_cast("timestamp_ntz") - _epoch()).cast("bigint"))
-
-
 def parse_exact_time(text: Column) -> Column:
     """Read a time written exactly ``yyyy-MM-dd HH:mm:ss``; null for any other text."""
-    return F.when(text.rlike(_EXACT_TIME), parse_utc(text))
+    seconds = (text.try_cast("timestamp_ntz") - _epoch()).cast("bigint")
+    return F.when(text.rlike(_EXACT_TIME), F.timestamp_seconds(seconds))
 
 
 def parse_iso_time(text: Column) -> Column:

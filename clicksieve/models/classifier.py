@@ -118,12 +118,20 @@ class Scenario:
     model: ClickClassifier
     attack: Attack = NO_ATTACK
 
-    def term(self, hop: int) -> Column:
-        """A node's features reduced to the one number that counts ``hop`` edges away."""
-        weights = self.model.hop_weights[hop]
-        clean = _weighted_sum(BEHAVIOR_FEATURES, weights) if hop else self.model.own_logit()
-        noise = [f"noise_{feature}" for feature in BEHAVIOR_FEATURES]
-        return clean + self.attack.sigma * _weighted_sum(noise, weights) if self.attack.sigma else clean
+
+def _weighted_nodes(nodes: DataFrame, models: Sequence[ClickClassifier], noise_seed: int | None) -> DataFrame:
+    """A stored table in which, per model and hop, a node's features and their noise are one number each."""
+    noise = [f"noise_{feature}" for feature in BEHAVIOR_FEATURES]
+    if noise_seed is not None:
+        nodes = nodes.withColumns({name: feature_noise(f, noise_seed) for name, f in zip(noise, BEHAVIOR_FEATURES)})
+    terms = []
+    for number, model in enumerate(models):
+        for hop, weights in enumerate(model.hop_weights):
+            clean = _weighted_sum(BEHAVIOR_FEATURES, weights) if hop else model.own_logit()
+            terms.append(clean.alias(f"clean_{number}_{hop}"))
+            if noise_seed is not None:
+                terms.append(_weighted_sum(noise, weights).alias(f"noise_{number}_{hop}"))
+    return materialize(nodes.select("click_id", NEIGHBORS, "split", LABEL, *terms))
 
 
 def score_nodes(
@@ -135,16 +143,20 @@ def score_nodes(
     hop instead of a feature vector, and all scenarios share the shuffles. A node whose edges are all hidden gets
     nothing from its neighbors, as if they were average.
     """
-    (hops,) = {scenario.model.hops for scenario in scenarios}
-    numbers = range(len(scenarios))
-    noisy = nodes.withColumns({f"noise_{feature}": feature_noise(feature, seed) for feature in BEHAVIOR_FEATURES})
-    terms = [scenarios[k].term(hop).alias(f"term_{k}_{hop}") for k in numbers for hop in range(hops + 1)]
-    table = materialize(noisy.select("click_id", NEIGHBORS, "split", LABEL, *terms))
-    level = table.withColumns({f"logit_{k}": F.col(f"term_{k}_{hops}") for k in numbers})
+    models = list({id(scenario.model): scenario.model for scenario in scenarios}.values())
+    (hops,) = {model.hops for model in models}
+    table = _weighted_nodes(nodes, models, seed if any(scenario.attack.sigma for scenario in scenarios) else None)
+    logits = {f"logit_{number}": scenario for number, scenario in enumerate(scenarios)}
+
+    def term(scenario: Scenario, hop: int) -> str:
+        name, sigma = f"{models.index(scenario.model)}_{hop}", scenario.attack.sigma
+        return f"clean_{name} + {sigma} * noise_{name}" if sigma else f"clean_{name}"
+
+    means = [f"avg({name}) FILTER (WHERE draw >= {s.attack.drop_rate}) AS {name}" for name, s in logits.items()]
+    level = table.withColumns({name: F.expr(term(scenario, hops)) for name, scenario in logits.items()})
     for hop in reversed(range(hops)):
-        sent = messages(level, *[f"logit_{k}" for k in numbers]).withColumn("draw", edge_draw("click_id", SENDER, seed))
-        means = [f"avg(logit_{k}) FILTER (WHERE draw >= {scenarios[k].attack.drop_rate}) AS mean_{k}" for k in numbers]
+        sent = messages(level, *logits).withColumn("draw", edge_draw("click_id", SENDER, seed))
         level = table.join(sent.groupBy("click_id").agg(*map(F.expr, means)), "click_id")
-        level = level.withColumns({f"logit_{k}": F.expr(f"term_{k}_{hop} + coalesce(mean_{k}, 0)") for k in numbers})
-    scores = F.posexplode(F.array(*[sigmoid(F.col(f"logit_{k}")) for k in numbers])).alias("scenario", "score")
+        level = level.withColumns({name: F.expr(f"{term(s, hop)} + coalesce({name}, 0)") for name, s in logits.items()})
+    scores = F.posexplode(F.array(*[sigmoid(F.col(name)) for name in logits])).alias("scenario", "score")
     return level.where(F.col("split").isin(*splits)).select("click_id", "split", LABEL, scores)

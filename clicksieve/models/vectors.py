@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from clicksieve.sources.scratch import materialize
 
 # A learner runs hundreds of short jobs, so a task has to hold enough rows to be worth scheduling.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 20_000
 
 
 def as_category(code: Column, name: str, size: int) -> Column:

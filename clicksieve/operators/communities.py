@@ -48,7 +48,7 @@ class Communities:
             F.sum(F.size("earlier")).alias("links"),
             F.sum(LABEL).alias("positives"),
         )
-        return materialize(with_root(totals, "ip", component_roots(bridges)))
+        return materialize(with_root(materialize(totals), "ip", component_roots(bridges)))
 
     def _totals(self) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("clicks", "links", "positives")]

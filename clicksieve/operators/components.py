@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.random import random_bits
-from clicksieve.operators.joins import lookup_join
+from clicksieve.operators.joins import lookup_join, lookup_joins
 from clicksieve.shipping import ship_with_tasks
 from clicksieve.sources.scratch import materialize
 
@@ -51,10 +51,9 @@ def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     own_draw, other_draw = random_bits(step, "node"), random_bits(step, "other")
     luckier = F.when(own_draw < other_draw, F.col("node")).otherwise(F.col("other"))
     roots = materialize(both_ways.groupBy("node").agg(F.min_by(luckier, F.least(own_draw, other_draw)).alias("root")))
-    moved = links.withColumn("link_id", F.xxhash64("src", "dst"))
-    for end in ("src", "dst"):
-        moved = _replace(moved, end, roots, "link_id")
-    remaining = moved.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    ends = [(roots.selectExpr(f"node AS {end}", f"root AS {end}_root"), [end]) for end in ("src", "dst")]
+    moved = lookup_joins(links, ends, ["src", "dst"]).where("src_root != dst_root")
+    remaining = moved.selectExpr("least(src_root, dst_root) AS src", "greatest(src_root, dst_root) AS dst")
     return roots, materialize(remaining.distinct())
 
 
@@ -77,5 +76,5 @@ def component_roots(links: DataFrame, max_remainder_links: int = MAX_REMAINDER_L
 
 
 def with_root(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
-    """Add ``root`` to rows that are unique by their ``node`` column; an unlinked node is its own root."""
+    """Add ``root`` to stored rows that are unique by their ``node`` column; an unlinked node is its own root."""
     return _replace(rows.withColumn("root", F.col(node)), "root", roots, node)

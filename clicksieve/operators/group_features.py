@@ -12,7 +12,7 @@ from clicksieve.operators import group_stats as stats
 from clicksieve.operators.features import BY_IP
 from clicksieve.operators.group_stats import GroupStat
 from clicksieve.operators.group_windows import with_group_stats
-from clicksieve.operators.joins import lookup_join
+from clicksieve.operators.joins import lookup_join, lookup_joins
 from clicksieve.sources.scratch import materialize
 
 # Statistic -> how the feature's name begins.
@@ -107,6 +107,13 @@ def fill_with_means(rows: DataFrame, columns: Sequence[str], within: Sequence[st
     return joined.withColumns({name: F.coalesce(name, f"_mean_{name}") for name in columns}).select(*rows.columns)
 
 
+def _varying_groups(clicks: DataFrame, feature: GroupFeature, within: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The stored variances that are not 0, and their keys. Spark's aggregate is more accurate than sums of squares."""
+    keys = list(dict.fromkeys((*within, *feature.keys)))
+    variances = clicks.groupBy(*keys).agg(F.var_samp(feature.column).alias(feature.name))
+    return materialize(variances.where(F.col(feature.name) > 0)), keys
+
+
 def with_group_features(
     clicks: DataFrame,
     features: Sequence[GroupFeature],
@@ -121,11 +128,8 @@ def with_group_features(
     recipes = [feature.recipe(within) for feature in features if feature.statistic != "var"]
     result = with_group_stats(clicks, [stat for stat, _ in recipes], order, BY_IP)
     result = result.withColumns({stat.name: value for stat, value in recipes})
-    for feature in features:
-        if feature.statistic == "var":
-            keys = list(dict.fromkeys((*within, *feature.keys)))
-            spreads = clicks.groupBy(*keys).agg(F.var_samp(feature.column).alias(feature.name))
-            varying = materialize(spreads.where(F.col(feature.name) > 0))
-            result = lookup_join(result, varying, keys, ["click_id"]).fillna({feature.name: 0.0})
+    if variances := [feature for feature in features if feature.statistic == "var"]:
+        lookups = [_varying_groups(clicks, feature, within) for feature in variances]
+        result = lookup_joins(materialize(result), lookups, ["click_id"]).fillna(0.0, [v.name for v in variances])
     intervals = [feature.name for feature in features if feature.statistic.endswith("_interval")]
     return fill_with_means(materialize(result), intervals, within) if intervals else result

@@ -140,11 +140,11 @@ class _SharedShuffle:
         A piece is one slice of the hot keys plus an equal share of the other keys.
         """
         is_split = carried_rows is not None
-        piece = F.pmod(F.hash(*self.anchor), F.lit(slicing.slices)) if self.anchor else None
+        piece = F.pmod(F.hash(*self.anchor), F.lit(slicing.tasks)) if self.anchor else None
         if is_split:
             piece = F.when(slicing.is_hot(self.anchor), F.col(SLICE)).otherwise(piece)
         rows = rows.withColumn(_PIECE, piece)
-        rows = (_union([rows, carried_rows]) if is_split else rows).repartitionById(slicing.slices, _PIECE)
+        rows = (_union([rows, carried_rows]) if is_split else rows).repartitionById(slicing.tasks, _PIECE)
         for keys in self._groupings.key_sets:
             stats = [stat for stat in self.stats if stat.keys == keys]
             partition = [*self.anchor, _PIECE, *[key for key in keys if key not in self.anchor]]

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.operators.slicing import Slicing
+from clicksieve.concurrency import map_together
+from clicksieve.operators.slicing import Keys, Slicing
 
 # A table of numbers with at most this many values takes a few tens of megabytes as a hash table.
 MAX_BROADCAST_VALUES = 4_000_000
@@ -18,24 +19,38 @@ def fits_broadcast(row_count: int, column_count: int) -> bool:
     return row_count * column_count <= MAX_BROADCAST_VALUES
 
 
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    row_id: Sequence[str],
-    how: str = "left",
-    table_rows: int | None = None,
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Keys, slicing: Slicing, how: str) -> DataFrame:
+    """Spread the rows of hot keys over all tasks, and repeat only their table rows for each."""
+    salts = F.when(slicing.is_hot(keys), slicing.tasks).otherwise(1)
+    salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(slicing.key.column()), salts))
+    salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table, [*keys, _SALT], how).drop(_SALT)
+
+
+def lookup_joins(
+    rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], row_id: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join each row to the one row of ``table`` that has its keys.
+    """Join each row to the one row that has its keys in each of several tables, given with their key columns.
 
-    ``table`` is counted first, unless ``table_rows`` is known, so it should be a stored table. A small one is
-    broadcast. Otherwise the rows of hot keys are salted by their numeric ``row_id``, and only the matching table
-    rows are repeated for each salt.
+    The sides are counted first, so they should be stored tables. A small table is broadcast. If only the rows are
+    few, as in a micro-batch, their keys first narrow the table, which is then never shuffled. If both sides are
+    large, the rows of hot keys are salted by their numeric ``row_id``.
     """
-    if fits_broadcast(table.count() if table_rows is None else table_rows, len(table.columns)):
-        return rows.join(F.broadcast(table), list(keys), how)
-    slicing = Slicing.sample(rows, row_id, [tuple(keys)])
-    salts = F.when(slicing.is_hot(tuple(keys)), slicing.slices).otherwise(1)
-    salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(*row_id), salts))
-    salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table, [*keys, _SALT], how).drop(_SALT)
+    sizes = map_together(rows.sparkSession, lambda lookup: lookup[0].count(), lookups)
+    result, slicing = rows, None
+    for (table, keys), size in zip(lookups, sizes):
+        if not fits_broadcast(size, len(table.columns)):
+            slicing = slicing or Slicing.sample(rows, row_id, [tuple(columns) for _, columns in lookups])
+            if not fits_broadcast(slicing.row_count, len(table.columns)):
+                result = _salted_join(result, table, tuple(keys), slicing, how)
+                continue
+            table = table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+        result = result.join(F.broadcast(table), list(keys), how)
+    return result
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`lookup_joins` with a single table."""
+    return lookup_joins(rows, [(table, keys)], row_id, how)

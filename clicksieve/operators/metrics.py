@@ -190,7 +190,7 @@ def tune_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def evaluate_tuned_threshold(validation: DataFrame, test: DataFrame, by: Sequence[str]) -> DataFrame:
     """Tune each model's threshold on its validation rows, then measure it on its test rows, if it has any."""
     tuned = materialize(tune_threshold(validation, by))
-    judged = lookup_join(test, tuned, by, ["score"], "inner")
+    checked = lookup_join(test, tuned, by, ["score"], "inner")
     rates = [F.col(name).alias(f"test_{name}") for name in ("precision", "recall", "f1")]
-    measured = confusion(judged, by, F.col("score") >= F.col("threshold")).select(*by, *rates)
+    measured = confusion(checked, by, F.col("score") >= F.col("threshold")).select(*by, *rates)
     return tuned.join(measured, list(by), "left")

@@ -27,7 +27,7 @@ def _newest_per_entity(view: FeatureView, rows: DataFrame) -> DataFrame:
 
 
 class OnlineStore:
-    """A folder with a registry of feature views and their tables. Rows never expire here; lookups judge their age."""
+    """A folder with a registry of feature views and their tables. Rows never expire here; lookups check their age."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark

@@ -68,9 +68,9 @@ class RankIndex:
 
     def _keys_at(self, addresses: set[_Address]) -> dict[_Address, tuple]:
         """The sort keys of the addressed rows. A slice that is too big to sort in one task is indexed in turn."""
-        keys = {}
+        keys, is_divisible = {}, sum(map(len, self._counts.values())) > 1
         for stratum, slice_no, place in addresses:
-            if self._counts[stratum][slice_no] > MAX_SORTED_ROWS:
+            if self._counts[stratum][slice_no] > MAX_SORTED_ROWS and is_divisible:
                 inner = RankIndex(self._rows.where(self._in_slice(stratum, slice_no)), self._order)
                 address = inner._locate(0, place)
                 keys[stratum, slice_no, place] = inner._keys_at({address})[address]

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.numeric import constant
@@ -16,5 +16,15 @@ def report_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], colu
 
 def with_report_totals(report: DataFrame, totals: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Repeat aggregates of a report, or of each ``by`` section of it, on its rows. Not for row-level data."""
-    section = Window.partitionBy(*by)
-    return report.withColumns({name: total.over(section) for name, total in totals.items()})
+    kept = F.struct(*[name for name in report.columns if name not in totals])
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    sections = report.groupBy(*by).agg(F.collect_list(kept).alias("_lines"), *aggregates)
+    return sections.select(F.inline("_lines"), *totals)
+
+
+def leaders(rows: DataFrame, key: str, amount: str, count: int, rank: str) -> DataFrame:
+    """The ``count`` keys with the greatest amount, each with its ``rank`` from 1; ties go to the smaller key."""
+    top = rows.orderBy(F.desc(amount), key).limit(count)
+    ordered = top.agg(F.sort_array(F.collect_list(F.struct(-F.col(amount), key, amount))).alias("lines"))
+    placed = ordered.select(F.posexplode("lines").alias("place", "line"))
+    return placed.select(f"line.{key}", (F.col("place") + 1).alias(rank), f"line.{amount}")

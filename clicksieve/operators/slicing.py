@@ -73,11 +73,16 @@ class SortKey:
 
 @dataclass(frozen=True)
 class Slicing:
-    """The first key of every slice but the first, and the hashes of the hot values of some key columns."""
+    """The first key of every slice but the first, and the hashes of the hot values of some key columns.
+
+    The rows deserve ``tasks`` tasks. There are as many slices, unless the order has too few distinct values.
+    """
 
     key: SortKey
     bounds: Sequence[tuple]
     hot_hashes: Mapping[Keys, Sequence[int]] = field(default_factory=dict)
+    row_count: int = 0
+    tasks: int = 1
 
     @classmethod
     def sample(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[Keys] = ()) -> "Slicing":
@@ -95,12 +100,7 @@ class Slicing:
         for place, columns in enumerate(keys, start=1):
             seen = Counter(row[place] for row in drawn)
             hot_hashes[columns] = [value for value, n in seen.items() if n > HOT_KEY_SLICES * len(drawn) / slices]
-        return cls(sort_key, bounds, hot_hashes)
-
-    @property
-    def slices(self) -> int:
-        """How many slices there are."""
-        return len(self.bounds) + 1
+        return cls(sort_key, bounds, hot_hashes, row_count, slices)
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, counted from 0."""

@@ -1,4 +1,4 @@
-"""Chronological train, validation and test splits, so that models are judged on later traffic."""
+"""Chronological train, validation and test splits, so that models are measured on later traffic."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

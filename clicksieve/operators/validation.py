@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.columns import BEHAVIOR_FEATURES, EVENT_TIME, ID_COLUMNS, LABEL, LOG_FEATURES
 from clicksieve.functions.numeric import is_finite
-from clicksieve.functions.time import is_exact_time, parse_utc
+from clicksieve.functions.time import is_exact_time, parse_exact_time
 from clicksieve.sources.tables import require_columns
 
 
@@ -111,7 +111,10 @@ def valid_clicks(raw: DataFrame, labeled: bool = True) -> DataFrame:
 
     The install time is left behind here, because it gives the label away.
     """
-    rules = RAW_CLICK_RULES if labeled else UNLABELED_CLICK_RULES
+    rule_set = RAW_CLICK_RULES if labeled else UNLABELED_CLICK_RULES
     label = F.col(LABEL) if labeled else F.lit(None).cast("int").alias(LABEL)
-    event_time = parse_utc(F.col("click_time")).alias(EVENT_TIME)
-    return rules.accepted(raw).select("click_id", *ID_COLUMNS, label, event_time)
+    # Parsing the time is its check. Behind a generator, Catalyst does not repeat the parsing in the scan's filter.
+    other_rules = replace(rule_set, rules=tuple(rule for rule in rule_set.rules if rule.check is not is_exact_time))
+    event_time = F.explode(F.array(parse_exact_time(F.col("click_time")))).alias(EVENT_TIME)
+    parsed = other_rules.accepted(raw).select("click_id", *ID_COLUMNS, label, event_time)
+    return parsed.where(F.col(EVENT_TIME).isNotNull())

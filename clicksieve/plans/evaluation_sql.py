@@ -120,7 +120,7 @@ epochs AS (
     SELECT run_id, step, 0.4 * roc.metric_value + 0.6 * pr.metric_value AS composite
     FROM settled roc JOIN settled pr USING (run_id, step) WHERE roc.metric = 'val_auc_roc' AND pr.metric = 'val_pr_auc'
 ),
-judged AS (
+checked AS (
     SELECT *, composite > greatest(0, max(composite) OVER (
         PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS improves
     FROM epochs
@@ -129,13 +129,13 @@ stops AS (
     SELECT run_id, coalesce(min(step) FILTER (idle = 10), max(step)) AS stop_epoch
     FROM (
         SELECT *, count(*) FILTER (NOT improves) OVER (PARTITION BY run_id ORDER BY step ROWS 9 PRECEDING) AS idle
-        FROM judged
+        FROM checked
     )
     GROUP BY run_id
 ),
 best AS (
     SELECT run_id, max(step) AS best_epoch, max(composite) AS best_composite
-    FROM judged JOIN stops USING (run_id) WHERE improves AND step <= stop_epoch GROUP BY run_id
+    FROM checked JOIN stops USING (run_id) WHERE improves AND step <= stop_epoch GROUP BY run_id
 ),
 tests AS (
     SELECT DISTINCT ON (run_id) run_id, metric_value AS test_auc, logged_at

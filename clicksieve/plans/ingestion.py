@@ -8,7 +8,7 @@ from clicksieve.operators.profiling import profile_columns
 from clicksieve.operators.training_sets import IP_BUCKETS, ip_bucket, stack_origins
 from clicksieve.operators.validation import RAW_CLICK_RULES
 from clicksieve.sources import files
-from clicksieve.sources.csv_clicks import ACCEPTED, CSV_COLUMNS, QUARANTINED, SKIPPED, judge_lines, read_lines
+from clicksieve.sources.csv_clicks import ACCEPTED, CSV_COLUMNS, QUARANTINED, SKIPPED, classify_lines, read_lines
 from clicksieve.sources.scratch import materialize, scratch_folder, spread, scratch_scope
 from clicksieve.sources.tables import TABLES, read_as, read_table, table_path
 
@@ -22,8 +22,8 @@ def run_csv_ingestion(spark: SparkSession, input_folder: str, output_folder: str
     """
     numbered = read_lines(spark, input_folder).withColumn("click_id", F.monotonically_increasing_id())
     status = F.col("status")
-    judged = judge_lines(numbered).withColumn("line_text", F.when(status == QUARANTINED, F.col("line_text")))
-    lines = materialize(judged)
+    checked = classify_lines(numbered).withColumn("line_text", F.when(status == QUARANTINED, F.col("line_text")))
+    lines = materialize(checked)
     clicks = lines.where(status == ACCEPTED).select("click_id", *CSV_COLUMNS)
     quarantine = lines.where(status == QUARANTINED).select("file_name", "line_text", "reason")
     *_, counted = run_together(

@@ -1,6 +1,6 @@
 """What the traffic looks like: volumes, conversions, hubs, class balance and running totals."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.columns import EVENT_TIME, ID_COLUMNS, LABEL
@@ -8,7 +8,7 @@ from clicksieve.concurrency import run_together
 from clicksieve.functions.numeric import percentage
 from clicksieve.functions.time import DAY_SECONDS, HOUR_SECONDS, seconds_between, utc_date, utc_hour
 from clicksieve.operators.profiling import class_sizes, class_weights, estimate_cardinalities, volume_aggregates
-from clicksieve.operators.reports import report_table, with_report_totals
+from clicksieve.operators.reports import leaders, report_table, with_report_totals
 from clicksieve.operators.validation import valid_clicks
 from clicksieve.plans.inputs import load_clicks
 from clicksieve.sources.csv_clicks import accepted_clicks
@@ -52,17 +52,11 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.withColumn("conversion_rate", F.col("conversions") / F.col("clicks"))
 
 
-def _leaders(volumes: DataFrame, key: str, count: int, rank: str) -> DataFrame:
-    """The ``count`` keys with the most clicks; ties go to the smaller key."""
-    order = [F.desc("clicks"), F.asc(key)]
-    return volumes.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
-
-
 def top_ip_hubs(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
     """The most active addresses, which are the hubs of the click graph, with their share of all clicks."""
     volumes = load_clicks(spark, data_dir).groupBy("ip").agg(F.count("*").alias("clicks"))
     share = percentage(F.col("clicks"), volumes.agg(F.sum("clicks")).scalar())
-    return _leaders(volumes, "ip", count, "hub_rank").select("ip", "hub_rank", "clicks", share.alias("share_pct"))
+    return leaders(volumes, "ip", "clicks", count, "hub_rank").withColumn("share_pct", share)
 
 
 def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +85,8 @@ def sample_vs_population(spark: SparkSession, data_dir: str, apps: int = 10) ->
         lambda: materialize(sampled_clicks.groupBy("app").agg(*volume_aggregates())),
         lambda: materialize(load_clicks(spark, data_dir).groupBy("app").agg(*volume_aggregates())),
     )
-    leaders = _leaders(sample, "app", apps, "app_rank").selectExpr("app", "app_rank", "clicks AS sample_clicks")
-    paired = leaders.join(population.selectExpr("app", "clicks AS population_clicks"), "app", "left")
+    top_apps = leaders(sample, "app", "clicks", apps, "app_rank").withColumnRenamed("clicks", "sample_clicks")
+    paired = top_apps.join(population.selectExpr("app", "clicks AS population_clicks"), "app", "left")
     paired = paired.fillna({"population_clicks": 0})
     sides = {"sample": sample, "population": population}
     conversion = percentage(F.sum("conversions"), F.sum("clicks"))

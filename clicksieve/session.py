@@ -16,6 +16,8 @@ SETTINGS = {
     ),
     # A feature plan alone compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Adaptive execution numbers stages as they finish; without the number, equal stages share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

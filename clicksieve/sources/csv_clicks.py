@@ -44,7 +44,7 @@ def _typed(text: Column, data_type: str) -> Column:
     return F.regexp_extract(text, _NUMBER, 1).try_cast(data_type)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the typed columns, a ``status`` and, for a quarantined line, the ``reason``: its unreadable fields.
 
     Fields are split as text and typed by strict rules afterwards, since Spark's own casts would let signs,
@@ -63,10 +63,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("reason") == "", ACCEPTED).when((F.col("line_text") == "") | is_header, SKIPPED)
     ).otherwise(QUARANTINED)
-    judged = split.withColumns(values).withColumn("reason", F.concat_ws(",", *unreadable))
-    return judged.withColumn("status", status).drop("fields")
+    checked = split.withColumns(values).withColumn("reason", F.concat_ws(",", *unreadable))
+    return checked.withColumn("status", status).drop("fields")
 
 
 def accepted_clicks(lines: DataFrame) -> DataFrame:
     """The typed clicks of all acceptable lines."""
-    return judge_lines(lines).where(F.col("reason") == "").select(*CSV_COLUMNS)
+    return classify_lines(lines).where(F.col("reason") == "").select(*CSV_COLUMNS)

@@ -47,7 +47,7 @@ def _is_valid(click: Column) -> Column:
     return reduce(operator.and_, (click[name].isNotNull() for name in ID_COLUMNS), click["time_is_text"])
 
 
-def judge_requests(requests: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame) -> DataFrame:
     """Add each request's typed ``clicks`` and the ``reason`` to reject it, which is null for a good request.
 
     Spark's JSON parser stops after the first value and would overlook anything behind it. The body is therefore
@@ -71,11 +71,11 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     return typed.select(*REQUEST_COLUMNS, "clicks", reason.alias("reason"))
 
 
-def accepted_clicks(judged: DataFrame) -> DataFrame:
+def accepted_clicks(checked: DataFrame) -> DataFrame:
     """One row per click of the good requests. A click without a readable time gets the time of receipt."""
     placed = F.posexplode(F.when(F.col("reason").isNull(), F.col("clicks"))).alias("click_no", "click")
     own_time = parse_iso_time(F.col("click.click_time"))
-    return judged.select("request_id", "received_at", placed).select(
+    return checked.select("request_id", "received_at", placed).select(
         *REQUEST_ORDER,
         *[f"click.{name}" for name in ID_COLUMNS],
         "received_at",
@@ -84,11 +84,11 @@ def accepted_clicks(judged: DataFrame) -> DataFrame:
     )
 
 
-def rejected_requests(judged: DataFrame) -> DataFrame:
+def rejected_requests(checked: DataFrame) -> DataFrame:
     """The other requests, unchanged, with their ``reason``."""
-    return judged.where(F.col("reason").isNotNull()).select(*REQUEST_COLUMNS, "reason")
+    return checked.where(F.col("reason").isNotNull()).select(*REQUEST_COLUMNS, "reason")
 
 
 def requested_clicks(requests: DataFrame) -> DataFrame:
     """The accepted clicks of a request log, in which a redelivered request counts once."""
-    return accepted_clicks(judge_requests(requests.select(*REQUEST_COLUMNS).distinct()))
+    return accepted_clicks(check_requests(requests.select(*REQUEST_COLUMNS).distinct()))

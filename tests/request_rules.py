@@ -27,7 +27,7 @@ def _time(text):
         return None
 
 
-def _judge(request):
+def _check(request):
     """The reason to reject a request, or its clicks."""
     if request["endpoint"] not in ("/predict", "/predict/ad-click", "/batch-predict"):
         return "unknown_endpoint"
@@ -52,7 +52,7 @@ def triage(data_dir):
     """The accepted clicks in order, and the rejected requests."""
     accepted, rejected = [], []
     for _, request in sorted({row["request_id"]: row for row in read_records(data_dir, "score_requests")}.items()):
-        verdict = _judge(request)
+        verdict = _check(request)
         if isinstance(verdict, str):
             rejected.append({**request, "reason": verdict})
             continue

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.operators import group_stats as stats
-from clicksieve.operators import ranking
+from clicksieve.operators import joins, ranking
 from clicksieve.operators.group_windows import with_group_stats
 from clicksieve.operators.joins import lookup_join
 from clicksieve.operators.ranking import RankIndex, first_rows
@@ -129,3 +129,19 @@ def test_salted_lookup_keeps_every_row_once(spark, table, records, many_slices,
     expected = [{**row, "found": row["a"] * 10 if row["a"] in range(30) else None} for row in records]
     assert_same_rows(lookup_join(table, lookup, ["a"], ["id"]), expected)
     assert lookup_join(table, lookup, ["a"], ["id"], "inner").count() == sum(row["a"] in range(30) for row in records)
+
+
+def test_salted_lookup_spreads_a_hot_key(spark, many_slices, no_broadcast):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS a", "sha2(string(id), 512) AS load")
+    lookup = spark.range(60_000).selectExpr("id AS a", "id AS found").hint("merge")
+    joined = lookup_join(rows, lookup, ["a"], ["id"]).withColumn("task", F.spark_partition_id())
+    assert len({row.task for row in joined.collect() if row.a == 0}) > 2
+
+
+def test_few_rows_narrow_a_large_table_instead_of_shuffling_it(spark, table, records, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 5_000)
+    joined = lookup_join(table, spark.range(5, 100_000).selectExpr("id AS a", "-id AS found"), ["a"], ["id"])
+    assert_same_rows(joined, [{**row, "found": -row["a"] if (row["a"] or 0) >= 5 else None} for row in records])
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "MergeJoin" not in plan

@@ -105,7 +105,7 @@ def test_submission_files_are_ordered_and_have_nine_decimals(spark, folder):
     assert submitted["is_attributed"].nunique() > 100
 
 
-def test_grid_search_judges_every_point_on_all_validation_clicks(sets):
+def test_grid_search_measures_every_point_on_all_validation_clicks(sets):
     report = to_frame(tree_model.search_grid(*sets)).set_index("point")
     assert report.index.tolist() == list(range(1, 12))
     assert report["max_leaves"].tolist() == [105] * 7 + [90, 105, 90, 105]
