@@ -93,8 +93,9 @@ class ClickGraph:
 
     def neighbors(self) -> Column:
         """The adjacency list of a linked click, itself included."""
-        ends = F.array_compact(self._ends())
-        return (ends if self.multigraph else F.array_distinct(ends)).alias(NEIGHBORS)
+        if self.multigraph:
+            return F.array_compact(self._ends()).alias(NEIGHBORS)
+        return F.array_except(self._ends(), F.expr("array(bigint(NULL))")).alias(NEIGHBORS)
 
     def edges(self, linked: DataFrame) -> DataFrame:
         """The edge table ``src``, ``dst`` in both directions; a multigraph also names each edge's ``relation``."""

@@ -48,12 +48,13 @@ class RankIndex:
         for end in ends:
             last_keys = [keys.get(end.get(stratum)) for stratum in range(max(end, default=0) + 1)]
             last_key = F.get(self._slicing.key.constants(last_keys), self._stratum)
-            conditions.append(F.coalesce(self._row_key() <= last_key, F.lit(False)))
+            is_among = self._slicing.key.precedes(last_key, or_equals=True, value_of=self._value_of)
+            conditions.append(F.coalesce(is_among, F.lit(False)))
         return conditions
 
-    def _row_key(self) -> Column:
-        """The sort key in terms of the caller's columns."""
-        return self._slicing.key.column()
+    def _value_of(self, order_column: str) -> Column:
+        """A column of the order, in terms of the caller's rows."""
+        return F.col(order_column)
 
     def _locate(self, stratum: int, rank: int) -> _Address | None:
         remaining = min(rank, self.size(stratum))
@@ -76,10 +77,10 @@ class RankIndex:
                 keys[stratum, slice_no, place] = inner._keys_at({address})[address]
         rest = addresses - keys.keys()
         if rest:
-            wanted_slices = {address[:2] for address in rest}
-            slice_no = F.coalesce(*[F.when(self._in_slice(*wanted), wanted[1]) for wanted in wanted_slices])
+            in_slice = {address[:2]: self._in_slice(*address[:2]) for address in rest}
+            slice_no = F.coalesce(*[F.when(is_inside, number) for (_, number), is_inside in in_slice.items()])
             place = F.row_number().over(Window.partitionBy(_STRATUM, SLICE).orderBy(*self._order))
-            placed = self._rows.withColumn(SLICE, slice_no).where(F.col(SLICE).isNotNull())
+            placed = self._rows.where(reduce(operator.or_, in_slice.values())).withColumn(SLICE, slice_no)
             placed = placed.select(F.array(_STRATUM, SLICE, place).alias("address"), self._slicing.key.column())
             is_wanted = reduce(operator.or_, (F.col("address") == F.lit(list(address)) for address in rest))
             keys.update({tuple(address): tuple(key) for address, key in placed.where(is_wanted).collect()})

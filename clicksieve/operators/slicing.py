@@ -70,6 +70,18 @@ class SortKey:
         fields = ",".join(f"{name}:{'bigint' if kind == 'timestamp' else kind}" for name, kind in self.types.items())
         return constant([key and dict(zip(self.types, key)) for key in keys], f"array<struct<{fields}>>")
 
+    def precedes(self, fixed: Column, or_equals: bool = False, value_of: Callable[[str], Column] = F.col) -> Column:
+        """Whether a row comes before a fixed key.
+
+        Comparing column by column builds no struct per row, and lets Parquet skip the row groups beyond a constant.
+        """
+        verdict = F.lit(or_equals)
+        for name, kind in reversed(self.types.items()):
+            own = value_of(name)
+            limit = F.timestamp_micros(fixed[name]) if kind == "timestamp" else fixed[name]
+            verdict = (own < limit) | ((own == limit) & verdict)
+        return verdict
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -104,14 +116,14 @@ class Slicing:
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, counted from 0."""
-        bounds, key = self.key.constants(self.bounds), self.key.column()
-        return bisect(rows, SLICE, len(self.bounds), lambda index: F.get(bounds, index) <= key)
+        bounds = self.key.constants(self.bounds)
+        return bisect(rows, SLICE, len(self.bounds), lambda index: ~self.key.precedes(F.get(bounds, index)))
 
     def within(self, number: int) -> Column:
         """Whether a row lies in the given slice."""
         limits = self.key.constants([None, *self.bounds, None][number : number + 2])
-        key = self.key.column()
-        return F.coalesce(limits[0] <= key, F.lit(True)) & F.coalesce(key < limits[1], F.lit(True))
+        has_begun = ~self.key.precedes(limits[0]) if number > 0 else F.lit(True)
+        return has_begun & self.key.precedes(limits[1]) if number < len(self.bounds) else has_begun
 
     def is_hot(self, keys: Keys) -> Column:
         """Whether a row's value of ``keys`` has to be split. The whole table, ``()``, always has."""

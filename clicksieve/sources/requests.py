@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.columns import EVENT_TIME, ID_COLUMNS
 from clicksieve.functions.time import parse_iso_time
+from clicksieve.sources.scratch import spread
 
 SINGLE_ENDPOINTS = ("/predict", "/predict/ad-click")
 BATCH_ENDPOINT = "/batch-predict"
@@ -91,4 +92,4 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 
 def requested_clicks(requests: DataFrame) -> DataFrame:
     """The accepted clicks of a request log, in which a redelivered request counts once."""
-    return accepted_clicks(check_requests(requests.select(*REQUEST_COLUMNS).distinct()))
+    return accepted_clicks(check_requests(spread(requests.select(*REQUEST_COLUMNS), "request_id").distinct()))
