@@ -55,6 +55,12 @@ def test_a_query_is_written_under_its_name(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "hourly_traffic")).count() == 24
 
 
+@pytest.mark.parametrize("name", ["traffic.nothing", "nothing.at_all", "two words"])
+def test_an_unknown_query_is_named(spark, small_dir, name):
+    with pytest.raises(SystemExit, match=f"no query '{name}'"):
+        cli.main(["query", name, small_dir], spark)
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
