@@ -5,39 +5,13 @@ The graph shrinks by a constant factor in expectation, whatever its shape, so ev
 a few dozen steps, and all steps together cost little more than the first.
 """
 
-import itertools
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.random import random_bits
 from clicksieve.operators.joins import lookup_join, lookup_joins
-from clicksieve.shipping import ship_with_tasks
 from clicksieve.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-# Once contraction leaves no more links than this, one task finishes sooner than further steps could be scheduled.
-MAX_REMAINDER_LINKS = 250_000
-
-
-def _resolve_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook larger roots onto smaller ones and shorten the paths, until every link lies within one tree."""
-    links = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
-    if not links:
-        return
-    nodes, places = np.unique(np.hstack(links), return_inverse=True)
-    ends = places.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while np.any((roots := parent[ends])[0] != roots[1]):
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-        while np.any(parent != parent[parent]):
-            parent = parent[parent]
-    yield pa.record_batch({"node": nodes, "root": nodes[parent]})
-
 
 def _replace(rows: DataFrame, column: str, roots: DataFrame, row_id: str) -> DataFrame:
     """Replace the nodes in a column by their roots; nodes that have none stay."""
@@ -57,19 +31,17 @@ def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     return roots, materialize(remaining.distinct())
 
 
-def component_roots(links: DataFrame, max_remainder_links: int = MAX_REMAINDER_LINKS) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """For undirected links ``src``, ``dst``, a stored table that gives each linked ``node`` its component's ``root``.
 
-    The root is some member of the component. The result is fully converged: there is no limit on the steps.
+    The root is some member of the component. Contraction goes on until no link is left.
     """
     links = materialize(links.select("src", "dst"))
     steps = []
-    for step in itertools.count():
-        roots, links = _contract(links, step)
+    while not steps or not links.isEmpty():
+        roots, links = _contract(links, len(steps))
         steps.append(roots)
-        if links.count() <= max_remainder_links:
-            break
-    final = materialize(links.coalesce(1).mapInArrow(_resolve_remainder, "node bigint, root bigint"))
+    final = steps.pop()
     for roots in reversed(steps):
         final = materialize(_replace(roots, "root", final, "node"))
     return final
