@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,6 +54,12 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    # Building dictionaries costs more than it saves in a table that is read only a few times.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and return a scan of it, in ``spark`` or their own session.
 
@@ -61,10 +67,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     only the columns they need, and the optimizer knows the table's true size.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    # Building dictionaries costs more than it saves in a table that is read only a few times.
-    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, spark, scratch_folder(spark, "table"))
+
+
+def materialize_chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps in turn and store the result of each. Only the last table stays; the others go as soon as they can."""
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "table")
+        with scratch_scope():
+            rows = _store(step(rows), spark, folder)
+        if previous:
+            file_system, location = files.hadoop_path(spark, previous)
+            file_system.delete(location, True)
+        previous = folder
+    return rows
 
 
 def spread(scan: DataFrame, *row_id: str) -> DataFrame:
