@@ -61,23 +61,28 @@ class Symbols:
     def _merge_in_step(self, starts: np.ndarray, lengths: np.ndarray, height: int) -> None:
         """Each column of a table is one segment's agenda; a step takes the best candidate of every column."""
         agendas = np.full((height, len(starts)), _NO_CANDIDATE)
+        cells, width = agendas.reshape(-1), len(starts)
+
+        def propose(places: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+            cells[rows * width + columns] = self._cells[self._candidates(places)] | rows << _PLACE_SHIFT
+
         rows, columns = np.nonzero(np.arange(1, height + 1)[:, None] < lengths)
-        agendas[rows, columns] = self._cells[self._candidates(starts[columns] + rows)]
+        propose(starts[columns] + rows, rows, columns)
         while len(columns := np.flatnonzero((best := agendas.min(axis=0)) != _NO_CANDIDATE)):
             best = best[columns]
             rows, merges = best >> _PLACE_SHIFT & 0xFF, best & 0xFFFFFFFF
-            agendas[rows, columns] = _NO_CANDIDATE
+            cells[rows * width + columns] = _NO_CANDIDATE
             places = starts[columns] + rows
             taken = np.flatnonzero(self._survive(places, merges))
             columns, places = columns[taken], places[taken]
             first = starts[columns]
-            agendas[self._next[places] - first, columns] = _NO_CANDIDATE
+            cells[(self._next[places] - first) * width + columns] = _NO_CANDIDATE
             self._join(places, merges[taken])
             has_left, has_right = places > first, self._next[places] < first + lengths[columns]
             for lefts, exists in ((self._previous[places], has_left), (places, has_right)):
                 exists = np.flatnonzero(exists)
                 lefts = lefts[exists]
-                agendas[lefts - first[exists], columns[exists]] = self._cells[self._candidates(lefts)]
+                propose(lefts, lefts - first[exists], columns[exists])
 
     def _merge_by_heap(self, start: int, stop: int) -> None:
         """A candidate's fate does not depend on when it is drawn, so skipped ones need not enter the heap at all."""
