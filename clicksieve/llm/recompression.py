@@ -103,13 +103,15 @@ def _anchors(level: Level, windows: np.ndarray, low: np.ndarray, high: np.ndarra
     for shift in range(1, ANCHOR_SYMBOLS):
         phrases = _pair_names(phrases[:-1], level.names[shift:, 0])
     last = high - (ANCHOR_SYMBOLS - 1)
+    # A bid is the upper half of a phrase's name followed by its place, so the leftmost of equal phrases wins.
+    bids = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64)
     smallest, span = np.zeros(len(windows), np.uint64), 1
-    # By doubling, phrases[i] is the smallest of ``span`` names, so two overlapping lookups cover any range.
+    # By doubling, bids[i] is the smallest of ``span`` bids, so two overlapping lookups cover any range.
     while len(fitting := np.flatnonzero(last - low >= span - 1)):
-        smallest[fitting] = np.minimum(phrases[low[fitting]], phrases[last[fitting] - (span - 1)])
-        phrases, span = np.minimum(phrases[:-span], phrases[span:]), 2 * span
+        smallest[fitting] = np.minimum(bids[low[fitting]], bids[last[fitting] - (span - 1)])
+        bids, span = np.minimum(bids[:-span], bids[span:]), 2 * span
     heads = np.flatnonzero(opens_run(smallest, windows - np.arange(len(windows))))
-    names = np.column_stack([smallest[heads], np.zeros(len(heads), np.uint64)])
+    names = np.column_stack([phrases[smallest[heads] & 0xFFFFFFFF], np.zeros(len(heads), np.uint64)])
     return Findings(names, windows[heads], np.diff(heads, append=len(windows)))
 
 

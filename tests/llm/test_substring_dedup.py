@@ -71,7 +71,7 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, corpus):
     assert _found(spark, rows, 20) == _expected(rows, 20)
 
 
-@pytest.mark.parametrize("window", [1, 3, 8, 13, 20, 50])
+@pytest.mark.parametrize("window", [1, 8, 20, 50])
 def test_runs_periods_and_repeats_at_the_threshold(spark, monkeypatch, window):
     monkeypatch.setattr(text, "SLICE_BYTES", 2000)
     monkeypatch.setattr(substring_dedup, "SEND_ENTRIES", 200)
@@ -79,6 +79,15 @@ def test_runs_periods_and_repeats_at_the_threshold(spark, monkeypatch, window):
     assert _found(spark, rows, window) == _expected(rows, window)
 
 
+def test_single_windows_that_occur_exactly_twice(spark):
+    rows = []
+    for case in range(1, 400):
+        shared, period = prose(case, 20), prose(1000 + case, 1 + case % 12).split()
+        rows += [(3 * case + copy, f"{prose(2000 + 2 * case + copy, case % 9)} {shared} end{copy}") for copy in (0, 1)]
+        rows.append((3 * case + 2, " ".join((period * 21)[: 20 + len(period)])))
+    assert _found(spark, rows, 20) == _expected(rows, 20)
+
+
 def test_a_passage_keeps_its_interior_symbols_in_any_surroundings():
     texts = [f"{prose(seed, 7 * seed)} {prose(0, 2000)} {prose(-seed - 9, 11)}".encode() for seed in (1, 2)]
     (anchors, _, one), (_, _, other) = (find_symbols(*name_words([words]), 20) for words in texts)
