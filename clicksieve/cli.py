@@ -17,7 +17,6 @@ from clicksieve.plans import (
     graph_model,
     ingestion,
     monitoring,
-    network_model,
     preprocessing,
     stages,
     streams,
@@ -51,7 +50,6 @@ COMMANDS: dict[str, Callable] = {
     "preprocess": preprocessing.run_preprocessing,
     "train": graph_model.run_graph_training,
     "attack": graph_model.run_robustness_benchmark,
-    "train-network": network_model.run_network_training,
     "prepare-tree-sets": tree_features.run_training_set_preparation,
     "train-trees": tree_model.run_tree_training,
     "submit": tree_model.run_submission,
