@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.llm.warc import mark_revisits, normalize_archives, read_index, read_records, write_archives
-from tests.support import read_records
+from tests import support
 
 CAPTURED_AT = datetime(2024, 5, 6, tzinfo=UTC)
 ODD_PAGES = [
@@ -47,7 +47,7 @@ def _foreign_record(number):
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
 def test_pages_come_back(spark, small_dir, tmp_path, either_join, min_revisit_bytes):
-    rows = [(row["page_id"], row["url"], row["html"]) for row in read_records(small_dir, "pages")] + ODD_PAGES
+    rows = [(row["page_id"], row["url"], row["html"]) for row in support.read_records(small_dir, "pages")] + ODD_PAGES
     expected = Counter()
     for page_id, _, html in rows:
         payload = (html or "").encode()
