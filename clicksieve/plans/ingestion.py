@@ -1,30 +1,43 @@
 """Getting raw clicks in: CSV loading, rule checks, quarantine, profiling and bucketing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicksieve.concurrency import run_together
+from clicksieve.operators.joins import lookup_join
 from clicksieve.operators.profiling import profile_columns
 from clicksieve.operators.training_sets import IP_BUCKETS, ip_bucket, stack_origins
 from clicksieve.operators.validation import RAW_CLICK_RULES
 from clicksieve.sources import files
 from clicksieve.sources.csv_clicks import ACCEPTED, CSV_COLUMNS, QUARANTINED, SKIPPED, classify_lines, read_lines
-from clicksieve.sources.scratch import materialize, scratch_folder, spread, scratch_scope
+from clicksieve.sources.scratch import materialize, scratch_folder, scratch_scope, spread
 from clicksieve.sources.tables import TABLES, read_as, read_table, table_path
 
 
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Number stored lines as ``click_id`` by file name and place in the file, however the files were split.
+
+    A line's ``serial`` counts up within its split, so one row per split is enough to turn it into that number.
+    """
+    lines = lines.withColumn("split", F.xxhash64("file_name", "offset"))
+    splits = lines.groupBy("file_name", "offset", "split").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+    lines_before = F.sum("n").over(Window.orderBy("file_name", "offset")) - F.col("n")
+    shifts = materialize(splits.select("split", (lines_before - F.col("first")).alias("shift")))
+    return lookup_join(lines, shifts, ["split"], ["serial"]).withColumn("click_id", F.col("serial") + F.col("shift"))
+
+
 @scratch_scope()
 def run_csv_ingestion(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, int]:
     """Load CSV click files into ``clicks`` and set bad lines aside in ``quarantine``, with text and reason.
 
-    Each click gets a ``click_id``, so the table can go straight into preprocessing. Returns the numbers of
-    accepted, skipped and quarantined lines, which add up to the input, and writes them to ``line_counts.json``.
+    A click's ``click_id`` is its line's number across all files, in the order of their names. Returns the numbers
+    of accepted, skipped and quarantined lines, which add up to the input, and writes them to ``line_counts.json``.
     """
-    numbered = read_lines(spark, input_folder).withColumn("click_id", F.monotonically_increasing_id())
+    numbered = read_lines(spark, input_folder).withColumn("serial", F.monotonically_increasing_id())
     status = F.col("status")
     checked = classify_lines(numbered).withColumn("line_text", F.when(status == QUARANTINED, F.col("line_text")))
     lines = materialize(checked)
-    clicks = lines.where(status == ACCEPTED).select("click_id", *CSV_COLUMNS)
+    clicks = _with_line_numbers(lines).where(status == ACCEPTED).select("click_id", *CSV_COLUMNS)
     quarantine = lines.where(status == QUARANTINED).select("file_name", "line_text", "reason")
     *_, counted = run_together(
         spark,

@@ -32,10 +32,10 @@ _CSV_OPTIONS = {
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line_text`` of all files under a folder, with the ``file_name``. Large files are read in splits."""
+    """The ``line_text`` of all files under a folder, with the ``file_name`` and the offset of the line's split."""
     reader = spark.read.schema("line_text string").option("recursiveFileLookup", True)
     lines = reader.text(files.require(spark, folder, "the CSV folder"))
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), "line_text")
+    return lines.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS offset", "line_text")
 
 
 def _typed(text: Column, data_type: str) -> Column:

@@ -64,7 +64,10 @@ def _coerce(value: Column, found: str, declared: str) -> Column:
         return as_utc(value.try_cast("timestamp_ntz"))
     if (found, declared) == ("timestamp", "string"):
         return utc_text(value)
-    return value.try_cast(declared)
+    converted = value.try_cast(declared)
+    if declared in ("int", "bigint") and found.startswith(("float", "double", "decimal")):
+        return F.when(converted == value, converted)
+    return converted
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
