@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 
 from clicksieve.sources.scratch import materialize
 
-# A learner runs hundreds of short jobs, so a task has to hold enough rows to be worth scheduling.
-MIN_ROWS_PER_TASK = 20_000
+# A learner runs hundreds of short jobs, so tasks must be worth scheduling. Their number and their size therefore both
+# grow with the square root of the rows, from one task of the first size until they reach the second.
+MIN_ROWS_PER_TASK = 5_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def as_category(code: Column, name: str, size: int) -> Column:
@@ -17,9 +19,10 @@ def as_category(code: Column, name: str, size: int) -> Column:
 
 
 def store_for_fitting(clicks: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
-    """Store the columns that a learner needs, in fewer partitions than cores if the rows are few."""
-    partitions = max(1, math.ceil(row_count / MIN_ROWS_PER_TASK))
-    if partitions >= clicks.sparkSession.sparkContext.defaultParallelism:
-        return materialize(clicks.select(*columns))
-    ordered = clicks.repartition(partitions, "click_id").sortWithinPartitions("click_id")
-    return materialize(ordered.select(*columns)).coalesce(partitions)
+    """Store the columns that a learner needs, and lay them out by the data alone.
+
+    Learners sample and sum by partition, so only then does a seed give the same model on every cluster.
+    """
+    partitions = math.ceil(max(1, math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
+    stored = materialize(clicks.select("click_id", *columns))
+    return stored.repartition(partitions, "click_id").sortWithinPartitions("click_id").select(*columns)

@@ -21,7 +21,7 @@ from clicksieve.operators.training_sets import LABELED, bucketed_sets, pool_clic
 from clicksieve.operators.validation import UNLABELED_CLICK_RULES
 from clicksieve.plans.inputs import load_pool, load_stored_clicks
 from clicksieve.sources import files
-from clicksieve.sources.scratch import scratch_folder
+from clicksieve.sources.scratch import materialize, scratch_folder
 from clicksieve.sources.tables import read_as, table_path
 
 GROUP_STATISTICS = (
@@ -90,6 +90,19 @@ def boxcox_transform(
     return features.select("origin", "click_id", F.inline(F.array(*lines)))
 
 
+def normalized_count_features(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Skewed counts after their fitted Box-Cox power and robust scaling, both fitted on labeled clicks and saved."""
+    pooled = pooled_features(load_pool(spark, data_dir), SKEWED_COUNTS)
+    features, is_labeled = materialize(pooled.select("origin", "click_id", *SKEWED_COUNTS)), F.col("origin") == LABELED
+    powers = BoxCox.fit(features.where(is_labeled), SKEWED_COUNTS)
+    transformed = features.withColumns({name: powers.transform(name) for name in SKEWED_COUNTS})
+    scaler = Scaler.fit_robust(transformed.where(is_labeled), SKEWED_COUNTS)
+    output_folder = output_folder or scratch_folder(spark, "normalizer")
+    for fitted in (powers, scaler):
+        fitted.save(spark, output_folder)
+    return scaler.apply(transformed)
+
+
 def robust_scale_features(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """Heavy-tailed features scaled by median and interquartile range, fitted on labeled clicks, saved and reused."""
     features = boosting_feature_set(spark, data_dir)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicksieve.models.boosting import TREE_INPUTS, BoostedTrees
+from clicksieve.models.boosting import TREE_INPUTS, BoostedTrees, TreeSettings, best_round
 from clicksieve.operators import training_sets
 from clicksieve.operators.boxcox import BoxCox
 from clicksieve.operators.group_features import GroupFeature
@@ -89,7 +89,7 @@ def test_saved_trees_rank_validation_clicks_well(spark, folder, sets):
     assert set(sets[0].columns) == {"click_id", "is_attributed", *TREE_INPUTS}
     assert roc_auc(to_frame(model.score(sets[1]))) > 0.8
     losses = [line["validation_loss"] for line in json.loads((folder / "validation_history.json").read_text())]
-    assert len(losses) == model.trees.getNumTrees and losses[-1] == min(losses) < losses[0]
+    assert len(losses) == model.trees.getNumTrees + 25 and losses[-26] == min(losses) < losses[0]
     assert sum(model.split_counts().values()) == (model.trees.totalNumNodes - model.trees.getNumTrees) // 2
     assert to_frame(model.score(sets[1].withColumn("app", F.lit(10**9))))["score"].between(0, 1).all()
 
@@ -105,17 +105,17 @@ def test_submission_files_are_ordered_and_have_nine_decimals(spark, folder):
     assert submitted["is_attributed"].nunique() > 100
 
 
-def test_grid_search_measures_every_point_on_all_validation_clicks(sets):
-    report = to_frame(tree_model.search_grid(*sets)).set_index("point")
+def test_grid_search_measures_every_point_on_all_validation_clicks(spark, medium_dir, sets):
+    report = to_frame(tree_model.boosted_grid_search(spark, medium_dir)).set_index("point")
     assert report.index.tolist() == list(range(1, 12))
     assert report["max_leaves"].tolist() == [105] * 7 + [90, 105, 90, 105]
     assert set(report["val_clicks"]) == {sets[1].count()}
-    assert report["roc_auc"].min() > 0.75 and report["roc_auc"].nunique() > 1
+    assert report["roc_auc"].min() > 0.75 and report.loc[1:4, "roc_auc"].nunique() > 2
     np.testing.assert_allclose(report["f1"], 2 / (1 / report["precision"] + 1 / report["recall"]))
 
 
-def test_more_training_data_helps(sets):
-    curve, kept = to_frame(tree_model.learning_curve(*sets)).set_index("train_pct"), sets[0].count()
+def test_more_training_data_helps(spark, medium_dir, sets):
+    curve, kept = to_frame(tree_model.boosted_learning_curve(spark, medium_dir)).set_index("train_pct"), sets[0].count()
     assert curve["train_rows"].to_dict() == {pct: (kept - kept // 10) * pct // 100 for pct in (10, 50, 75, 100)}
     assert set(curve["holdout_rows"]) == {kept // 10}
     assert curve["holdout_auc"][100] > max(0.75, curve["holdout_auc"][10])
@@ -132,3 +132,47 @@ def test_a_single_class_is_scored_by_its_base_rate(spark, sets, tmp_path):
     model = BoostedTrees.load(spark, str(tmp_path))
     assert to_frame(model.score(sets[1]))["score"].between(0, 0.01).all()
     assert not any(model.split_counts().values())
+
+
+def test_patience_outlasts_a_setback_but_not_a_long_one():
+    assert best_round([5, 4, 4.5, 4.2, 3, 3, 3.1, 3.2, 1], patience=3) == 5
+    assert best_round([5, 4, 4.5, 4.2, 3], patience=2) == 2
+
+
+def test_rare_apps_among_hundreds_carry_the_signal(spark):
+    inputs = {**dict.fromkeys(TREE_INPUTS, "1"), "app": "id % 600", "is_attributed": "pmod(hash(id % 600), 2)"}
+    rows = spark.range(1800).selectExpr("id AS click_id", *[f"{value} AS {name}" for name, value in inputs.items()])
+    model = BoostedTrees.fit(rows, rows.limit(0), TreeSettings(max_trees=4))
+    assert model.categories["app"] == list(range(600)) and model.trees.getNumTrees == 4
+    assert roc_auc(to_frame(model.score(rows))) > 0.99
+
+
+def test_a_seed_gives_the_same_trees_under_any_parallelism(spark, folder):
+    losses = []
+    for tasks in (1, 7):
+        session = spark.newSession()
+        for setting in ("shuffle.partitions", "leafNodeDefaultParallelism"):
+            session.conf.set(f"spark.sql.{setting}", tasks)
+        train, validation = (session.read.parquet(str(folder / name)).repartition(tasks) for name in ("train", "val"))
+        losses.append(BoostedTrees.fit(train, validation, TreeSettings(max_trees=3)).losses)
+    assert losses[0] == pytest.approx(losses[1], rel=1e-12)
+
+
+def test_scores_and_submission_cover_their_clicks(spark, small_dir):
+    subsets = run_sql(tree_features_sql.BUCKETED_FEATURES, small_dir).to_pandas().groupby("subset")["click_id"]
+    scored = to_frame(tree_model.train_boosted_classifier(spark, small_dir))
+    assert sorted(scored["click_id"]) == sorted(subsets.get_group("val"))
+    assert (scored["predicted"] == (scored["score"] > 0.5)).all()
+    submitted = to_frame(tree_model.boosted_submission(spark, small_dir))
+    assert sorted(submitted["click_id"]) == sorted(subsets.get_group("test"))
+
+
+def test_normalized_counts_apply_the_fitted_powers_and_quartiles(spark, awkward_dir, tmp_path):
+    keys = ["origin", "click_id"]
+    found = to_frame(tree_features.normalized_count_features(spark, awkward_dir, str(tmp_path))).sort_values(keys)
+    features = run_sql(tree_features_sql.POOLED_FEATURES, awkward_dir).to_pandas().sort_values(keys)
+    for name, power in BoxCox.load(spark, str(tmp_path)).powers.items():
+        logs = np.log1p(np.maximum(features[name], 1e-6))
+        transformed = np.expm1(power * logs) / power if power else logs
+        low, median, high = transformed[features["origin"] == "labeled"].quantile([0.25, 0.5, 0.75])
+        np.testing.assert_allclose(found[name], (transformed - median) / (high - low or 1), atol=1e-8)
