@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from clicksieve.operators.features import Counting
 from clicksieve.plans import (
+    champion,
     evaluation,
     feature_store,
     graph_model,
@@ -58,6 +59,7 @@ COMMANDS: dict[str, Callable] = {
     "drift": monitoring.run_drift_evaluation,
     "train-serving-model": streams.run_serving_model_training,
     "serve": streams.run_serving,
+    "serving-reports": champion.run_serving_reports,
     "stream": streams.run_stream,
     "stream-upserts": streams.run_store_upserts,
     "stream-drift": streams.run_drift_monitor,

@@ -5,7 +5,7 @@ Spark ML fits it. The fitted model is a few thousand numbers and scores as a pla
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,7 +26,13 @@ from clicksieve.operators.propagation import SENDER, messages, neighbor_mean
 from clicksieve.sources import files
 from clicksieve.sources.scratch import materialize
 
-MAX_ITERATIONS = 20
+# A fit ends when its objective changes by less than this share. One that reaches the limit instead is an error.
+TOLERANCE = 1e-7
+MAX_ITERATIONS = 5_000
+
+
+class ConvergenceError(RuntimeError):
+    """A fit was still moving when it ran out of iterations."""
 
 
 def _weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> Column:
@@ -35,12 +41,17 @@ def _weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> Column:
 
 @dataclass(frozen=True)
 class ClickClassifier:
-    """``hop_weights[h]`` weighs the features averaged over ``h`` hops, and ``code_weights`` each category code."""
+    """``hop_weights[h]`` weighs the features averaged over ``h`` hops, and ``code_weights`` each category code.
+
+    ``scaling`` holds the center and scale that each feature had in training, and ``iterations`` what the fit took.
+    """
 
     intercept: float
     hop_weights: Sequence[Sequence[float]]
     code_weights: Mapping[str, Sequence[float]]
     threshold: float = DECISION_THRESHOLD
+    scaling: Mapping[str, Sequence[float]] | None = None
+    iterations: int = 0
 
     @property
     def hops(self) -> int:
@@ -52,6 +63,10 @@ class ClickClassifier:
         codes = [F.get(constant(weights, "array<double>"), name) for name, weights in self.code_weights.items()]
         return add_all([_weighted_sum(BEHAVIOR_FEATURES, self.hop_weights[0]), *codes]) + self.intercept
 
+    def without_neighbors(self) -> "ClickClassifier":
+        """The same model for a click whose only edge is its self loop, so that each hop's mean is its own features."""
+        return replace(self, hop_weights=[[sum(weights) for weights in zip(*self.hop_weights)]])
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model and its threshold as one JSON document."""
         files.write_json(spark, path, asdict(self))
@@ -81,6 +96,18 @@ def _with_hop_means(nodes: DataFrame, hops: int) -> tuple[DataFrame, list[str]]:
     return nodes, names
 
 
+def _undecided_examples(spark: SparkSession, inputs: int) -> DataFrame:
+    """For each input, a positive and a negative example in which only that input is set.
+
+    With weight ``2 s`` each, they pull its coefficient towards zero like an L2 penalty of strength ``s``. Spark's own
+    penalty either spares rare codes, if it is standardized, or takes thousands of iterations to converge.
+    """
+    pairs = spark.range(2 * inputs, numPartitions=1)
+    pairs = pairs.select(as_category(F.expr("id div 2"), "input", inputs), F.expr("int(id % 2)").alias(LABEL))
+    encoded = OneHotEncoder(inputCol="input", outputCol="features", dropLast=False).fit(pairs).transform(pairs)
+    return encoded.withMetadata("features", {}).select("features", LABEL)
+
+
 def fit_classifiers(nodes: DataFrame, regularizations: Sequence[float], hops: int) -> list[ClickClassifier]:
     """Fit one model per L2 strength to a stored node table's train split, with the rare class weighted up.
 
@@ -89,9 +116,9 @@ def fit_classifiers(nodes: DataFrame, regularizations: Sequence[float], hops: in
     """
     is_train = F.col("split") == "train"
     sizes = class_sizes(nodes.where(is_train))
+    width = len(BEHAVIOR_FEATURES) * (hops + 1) + sum(VOCABULARY_SIZES.values())
     if not all(sizes):
-        zeros = [0.0] * (len(BEHAVIOR_FEATURES) * (hops + 1) + sum(VOCABULARY_SIZES.values()))
-        return [_from_coefficients(smoothed_log_odds(*sizes), zeros, hops) for _ in regularizations]
+        return [_from_coefficients(smoothed_log_odds(*sizes), [0.0] * width, hops) for _ in regularizations]
 
     inputs, numeric = _with_hop_means(nodes, hops)
     codes = [as_category(F.col(name), name, size) for name, size in zip(CATEGORY_CODES, VOCABULARY_SIZES.values())]
@@ -102,11 +129,16 @@ def fit_classifiers(nodes: DataFrame, regularizations: Sequence[float], hops: in
     vectors = assembler.transform(encoder.transform(inputs))
     # The names of thousands of indicators would otherwise be sent along with every task of every iteration.
     examples = store_for_fitting(vectors.withMetadata("features", {}), ["features", LABEL, "weight"], sum(sizes))
+    undecided, total_weight = _undecided_examples(nodes.sparkSession, width), examples.agg(F.sum("weight")).first()[0]
 
     def fit(regularization: float) -> ClickClassifier:
-        learner = LogisticRegression(labelCol=LABEL, weightCol="weight", maxIter=MAX_ITERATIONS, standardization=False)
-        fitted = learner.setRegParam(regularization).fit(examples)
-        return _from_coefficients(fitted.intercept, fitted.coefficients.toArray().tolist(), hops)
+        learner = LogisticRegression(labelCol=LABEL, weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        prior = undecided.withColumn("weight", F.lit(2 * regularization * total_weight))
+        fitted = learner.setFitIntercept(False).fit(examples.unionByName(prior))
+        if (iterations := fitted.summary.totalIterations) >= MAX_ITERATIONS:
+            raise ConvergenceError(f"the fit with L2 strength {regularization} needs over {iterations} iterations")
+        model = _from_coefficients(fitted.intercept, fitted.coefficients.toArray().tolist(), hops)
+        return replace(model, iterations=iterations)
 
     return map_together(nodes.sparkSession, fit, regularizations)
 

@@ -21,7 +21,7 @@ from clicksieve.functions.time import DAY_SECONDS, HOUR_SECONDS, seconds_between
 from clicksieve.operators import group_stats as stats
 from clicksieve.operators.group_stats import GroupStat
 from clicksieve.operators.group_windows import sample_slicing, with_group_stats
-from clicksieve.operators.splits import positional_split
+from clicksieve.operators.splits import positional_split, split_by_place
 
 FEATURE_TABLE_COLUMNS = ("click_id", *ID_COLUMNS, LABEL, EVENT_TIME, *BEHAVIOR_FEATURES, "split")
 _TYPES = {
@@ -35,6 +35,9 @@ FEATURE_TABLE_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'bigint')}" for name
 # Most addresses are rare, so everything keyed by ip is computed after one shuffle by ip.
 BY_IP = (("ip",),)
 
+# A click's chronological place, from which its split and its node index follow.
+CLICK_NO = stats.running_count("click_no", [])
+
 # Feature name -> the columns that the counted clicks share.
 CLICK_COUNTS = {
     "ip_click_count": ("ip",),
@@ -115,10 +118,11 @@ def behavior_features(
     next_click = stats.following("next_click_time", ["ip", "app", "device", "os"], EVENT_TIME)
     wanted = [*count_stats(counting), *lookback_stats(), next_click, *extra]
     slicing = sample_slicing(clicks, wanted, CLICK_ORDER, BY_IP)
+    by_place = split_by_place(F.col(CLICK_NO.name), slicing.row_count)
     counted, split = run_together(
         clicks.sparkSession,
         lambda: with_group_stats(clicks, wanted, CLICK_ORDER, BY_IP, slicing),
-        lambda: positional_split(clicks, slicing),
+        lambda: by_place if CLICK_NO in extra else positional_split(clicks, slicing),
     )
     finished = {**lookback_features(), "next_click_delta": _log_gap(EVENT_TIME, next_click.name), "split": split}
     return counted.withColumns(finished).select(*FEATURE_TABLE_COLUMNS, *dict.fromkeys(stat.name for stat in extra))

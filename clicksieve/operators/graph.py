@@ -13,20 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.columns import BEHAVIOR_FEATURES, CATEGORY_CODES, CLICK_ORDER, EVENT_TIME, LABEL
+from clicksieve.concurrency import run_together
 from clicksieve.functions.random import DEFAULT_SEED, random_bits
 from clicksieve.operators import group_stats as stats
-from clicksieve.operators.features import BY_IP, category_codes
+from clicksieve.operators.features import BY_IP, CLICK_NO, category_codes
 from clicksieve.operators.group_stats import GroupStat
 from clicksieve.operators.group_windows import with_group_stats
+from clicksieve.operators.joins import lookup_joins
 from clicksieve.operators.scaling import Scaler
 from clicksieve.sources.scratch import materialize
 
 NEIGHBORS = "neighbors"
 SELF_RELATION = "self"
 
-# A click's chronological place, from which its node index follows.
-CLICK_NO = stats.running_count("click_no", [])
-
 
 @dataclass(frozen=True)
 class Relation:
@@ -55,6 +54,13 @@ class Relation:
             needed.append(stats.group_count(self._column("size"), self.keys))
         return needed
 
+    def first_links(self, clicks: DataFrame) -> DataFrame:
+        """The :meth:`stats` of just the clicks within the cap. Spark drops all others before the shuffle."""
+        group, place = Window.partitionBy(*self.keys).orderBy(*CLICK_ORDER), self._column("place")
+        first = clicks.withColumn(place, F.row_number().over(group)).where(F.col(place) <= self.cap)
+        earlier = F.lag("click_id").over(group).alias(self._column("earlier"))
+        return first.select("click_id", place, earlier, F.lead("click_id").over(group).alias(self._column("later")))
+
     def _link(self, role: str, later_end_offset: int) -> Column:
         allowed = F.lit(True)
         if self.cap is not None:
@@ -85,8 +91,18 @@ class ClickGraph:
         return [stat for relation in self.relations for stat in relation.stats()]
 
     def link(self, clicks: DataFrame) -> DataFrame:
-        """Link a stored table of valid clicks."""
-        return with_group_stats(clicks, self.stats(), CLICK_ORDER, BY_IP)
+        """Link a stored table of valid clicks.
+
+        A capped relation that cannot share the shuffle by address links few clicks, so its links are looked up.
+        """
+        sparse = [link for link in self.relations if link.cap and not link.max_group and "ip" not in link.keys]
+        shared = [stat for link in self.relations if link not in sparse for stat in link.stats()]
+        linked, lookups = run_together(
+            clicks.sparkSession,
+            lambda: with_group_stats(clicks, shared, CLICK_ORDER, BY_IP),
+            lambda: [(materialize(link.first_links(clicks)), ["click_id"]) for link in sparse],
+        )
+        return lookup_joins(linked, lookups, ["click_id"])
 
     def _ends(self) -> Column:
         return F.array("click_id", *[end for link in self.relations for end in (link.earlier(), link.later())])
@@ -129,16 +145,16 @@ CHAIN_GRAPH = ClickGraph(
 STUDY_GRAPH = ClickGraph("study", (Relation("ip", ("ip",)), Relation("app_channel", ("app", "channel"), max_group=25)))
 
 
-def model_inputs(features: DataFrame, sample_deviation: bool = False) -> DataFrame:
-    """Standardize a stored feature table over all its rows, and add the category codes."""
-    scaler = Scaler.fit_standard(features, BEHAVIOR_FEATURES, sample_deviation)
+def model_inputs(features: DataFrame, scaler: Scaler | None = None) -> DataFrame:
+    """Scale a stored feature table, by default to the moments of all its rows, and add the category codes."""
+    scaler = scaler or Scaler.fit_standard(features, BEHAVIOR_FEATURES)
     return scaler.apply(features.withColumns(category_codes()))
 
 
-def node_table(features: DataFrame, sample_deviation: bool = False) -> DataFrame:
+def node_table(features: DataFrame, scaler: Scaler | None = None) -> DataFrame:
     """The graph's nodes, from a stored feature table that was built with :data:`CLICK_NO`."""
     node_index = (F.col(CLICK_NO.name) - 1).alias("node_index")
-    inputs = model_inputs(features, sample_deviation)
+    inputs = model_inputs(features, scaler)
     return inputs.select("click_id", node_index, *BEHAVIOR_FEATURES, *CATEGORY_CODES, LABEL, "split")
 
 

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from clicksieve.columns import EVENT_TIME
 from clicksieve.concurrency import map_together
 from clicksieve.operators.feature_views import CLICK_VIEWS, FeatureView
+from clicksieve.operators.joins import lookup_join
 from clicksieve.sources import files
 from clicksieve.sources.merging_table import COMMIT, MergingTable
+from clicksieve.sources.scratch import materialize
 
 _REGISTRY = "registry"
 
 # How a row came into the store. Of rows with the same event time, the one with the highest number stays.
-_PUBLISHED, _STREAMED, _IMPORTED = range(3)
+_STREAMED, _PUBLISHED, _IMPORTED = range(3)
 
 
 def _newest_per_entity(view: FeatureView, rows: DataFrame) -> DataFrame:
-    """Only a strictly newer row replaces a stored one, except among streamed rows, whose order means nothing."""
+    """Of rows that tie in time and arrival the stored one stays, unless they were streamed, in no particular order."""
     seniority = F.when(F.col("arrival") == _STREAMED, 0).otherwise(-F.col(COMMIT)).alias("seniority")
     newest = F.max(F.struct(EVENT_TIME, "arrival", seniority, "click_id", *view.features)).alias("newest")
     return rows.groupBy(view.entity).agg(newest).select(view.entity, "newest.*").drop("seniority")
@@ -49,7 +51,8 @@ class OnlineStore:
         return store
 
     def _table(self, view: FeatureView) -> MergingTable:
-        return MergingTable(self._spark, files.join(self._folder, view.entity), partial(_newest_per_entity, view))
+        folder = files.join(self._folder, view.entity)
+        return MergingTable(self._spark, folder, partial(_newest_per_entity, view), bucket_by=view.entity)
 
     def _write(
         self, sources: Mapping[str, DataFrame], arrival: int, write: Callable[[MergingTable, DataFrame], None]
@@ -76,7 +79,7 @@ class OnlineStore:
     def publish(self, features: DataFrame, from_scratch: bool = False) -> None:
         """Upsert each entity's latest row of a feature table, unless the store has one that is at least as new.
 
-        With ``from_scratch`` the store's earlier content no longer counts.
+        Only a streamed row gives way on a tie. With ``from_scratch`` the store's earlier content no longer counts.
         """
         write = MergingTable.start_over if from_scratch else MergingTable.add
         self._write(self._for_all_views(features), _PUBLISHED, write)
@@ -89,6 +92,16 @@ class OnlineStore:
         """The current lookup table of each entity."""
         return {view.entity: self._table(view).read().drop("arrival", "click_id") for view in self.views}
 
+    def tables_for(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """Stored lookup tables of just the entities in a stored batch. Other entities are not merged."""
+
+        def narrowed(view: FeatureView) -> DataFrame:
+            key, ids = [view.entity], rows.select(view.entity).distinct()
+            found = self._table(view).read(lambda stored: lookup_join(stored, ids, key, key, "left_semi"), near=ids)
+            return materialize(found.drop("arrival", "click_id"))
+
+        return dict(zip([view.entity for view in self.views], map_together(self._spark, narrowed, self.views)))
+
     def contents(self) -> DataFrame:
         """The whole store, with one row per entity, id and feature."""
         tables = self.tables()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.operators.distributions import QUARTILES, quantiles
@@ -15,11 +15,16 @@ MIN_DEVIATION = 1e-6
 _TABLE = "scaler"
 
 
-def moments(rows: DataFrame, features: Sequence[str], sample_deviation: bool = False) -> dict[str, Sequence[float]]:
-    """The mean and the standard deviation of each feature, from one pass."""
+def moment_aggregate(features: Sequence[str], sample_deviation: bool = False) -> Column:
+    """An aggregate with one field per feature: its mean and its standard deviation."""
     deviation = "stddev_samp" if sample_deviation else "stddev_pop"
     pairs = [f"array(avg(`{name}`), coalesce({deviation}(`{name}`), 0)) AS `{name}`" for name in features]
-    return rows.selectExpr(*pairs).first().asDict()
+    return F.expr(f"struct({', '.join(pairs)})")
+
+
+def moments(rows: DataFrame, features: Sequence[str], sample_deviation: bool = False) -> dict[str, Sequence[float]]:
+    """The mean and the standard deviation of each feature, from one pass."""
+    return rows.agg(moment_aggregate(features, sample_deviation)).first()[0].asDict()
 
 
 @dataclass(frozen=True)
@@ -30,8 +35,13 @@ class Scaler:
 
     @classmethod
     def fit_standard(cls, rows: DataFrame, features: Sequence[str], sample_deviation: bool = False) -> "Scaler":
+        """The :meth:`standard` scaler of the rows' own moments."""
+        return cls.standard(moments(rows, features, sample_deviation))
+
+    @classmethod
+    def standard(cls, known: Mapping[str, Sequence[float]]) -> "Scaler":
         """Center on the mean and scale by the standard deviation; a nearly constant feature is not scaled."""
-        fitted = moments(rows, features, sample_deviation).items()
+        fitted = known.items()
         return cls({name: (mean, spread if spread >= MIN_DEVIATION else 1.0) for name, (mean, spread) in fitted})
 
     @classmethod

@@ -22,6 +22,11 @@ def _split_name(in_train: Column, in_train_or_val: Column) -> Column:
     return F.when(in_train, "train").when(in_train_or_val, "val").otherwise("test")
 
 
+def split_by_place(place: Column, clicks: int) -> Column:
+    """The split of a click that knows its chronological place, from 1, among so many clicks."""
+    return _split_name(*[place <= end for end in split_ends(clicks)])
+
+
 def positional_split(clicks: DataFrame, slicing: Slicing | None = None) -> Column:
     """Each click's split, from the last train and the last validation click; the rows are not shuffled."""
     index = RankIndex(clicks, CLICK_ORDER, slicing=slicing)

@@ -1,7 +1,7 @@
 """Declared rules for click tables, with violations as data: counted, listed per row, or raised."""
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -74,12 +74,19 @@ class RuleSet:
         totals = self._checked(rows).agg(F.array(*tallies).alias("tallies"), F.count("*").alias("rows_checked"))
         return totals.select(F.inline("tallies"), "rows_checked").withColumn("passed", F.col("violations") == 0)
 
+    def violations(self) -> Column:
+        """An aggregate: the number of rows that break each rule."""
+        return F.array(*[F.count_if(rule.broken()) for rule in self.rules])
+
+    def refuse(self, violations: Sequence[int]) -> None:
+        """Raise :class:`ValidationError` unless all these :meth:`violations` are zero."""
+        failed = [f"{rule.column}:{rule.name} ({count} rows)" for rule, count in zip(self.rules, violations) if count]
+        if failed:
+            raise ValidationError(f"{self.subject} breaks its rules: {', '.join(failed)}")
+
     def enforce(self, rows: DataFrame) -> None:
         """Strict mode: raise :class:`ValidationError` if any row breaks any rule."""
-        failed = self.report(rows).where(~F.col("passed")).collect()
-        if failed:
-            details = ", ".join(f"{row.column_name}:{row.rule} ({row.violations} rows)" for row in failed)
-            raise ValidationError(f"{self.subject} breaks its rules: {details}")
+        self.refuse(self._checked(rows).agg(self.violations()).first()[0])
 
 
 def _required(column: str, name: str, check: Callable[[Column], Column]) -> tuple[Rule, Rule]:

@@ -5,20 +5,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.columns import CLICK_ORDER, EVENT_TIME, SPLITS
+from clicksieve.columns import BEHAVIOR_FEATURES, CLICK_ORDER, EVENT_TIME, SPLITS
 from clicksieve.concurrency import run_together
 from clicksieve.functions.time import utc_date
 from clicksieve.operators.features import (
     BY_IP,
+    CLICK_NO,
     FEATURE_TABLE_COLUMNS,
     Counting,
     behavior_features,
     count_stats,
     with_calendar,
 )
-from clicksieve.operators.graph import CAPPED_GRAPH, CHAIN_GRAPH, CLICK_NO, ClickGraph, node_table
+from clicksieve.operators.graph import CAPPED_GRAPH, CHAIN_GRAPH, ClickGraph, node_table
 from clicksieve.operators.group_windows import with_group_stats
 from clicksieve.operators.ranking import first_rows
+from clicksieve.operators.scaling import Scaler, moment_aggregate
 from clicksieve.operators.splits import positional_split, split_ends, with_calendar_split
 from clicksieve.operators.validation import PROCESSED_CLICK_RULES, RAW_CLICK_RULES
 from clicksieve.plans.inputs import load_clicks, load_features, load_stored_clicks, store_clicks
@@ -28,6 +30,7 @@ from clicksieve.sources.tables import read_as, table_path
 
 NODES = "nodes"
 EDGES = "edges"
+SCALING = "scaling.json"
 DRIFT_FEED = "drift_feed"
 REJECTED = "rejected"
 
@@ -57,6 +60,12 @@ def write_drift_feed(features: DataFrame, path: str) -> None:
     files.write_csv(split_rows(features, "test").withColumn("click_date", utc_date(EVENT_TIME)), path)
 
 
+def write_graph(features: DataFrame, graph: ClickGraph, scaler: Scaler, folder: str) -> None:
+    """Write the node and edge tables of stored, linked features, and the scaling that new clicks need to match."""
+    files.write_tables(folder, {EDGES: graph.edges(features), NODES: node_table(features, scaler)})
+    files.write_json(features.sparkSession, files.join(folder, SCALING), scaler.parameters)
+
+
 @scratch_scope()
 def run_preprocessing(
     spark: SparkSession,
@@ -74,25 +83,24 @@ def run_preprocessing(
     raw = read_as(spark, input_path, "ad_clicks")
     if row_limit is not None:
         raw = first_rows(raw, ["click_id"], row_limit)
-    features = materialize(behavior_features(store_clicks(raw), counting, [CLICK_NO, *outputs.graph.stats()]))
-    nodes, clicks, _ = run_together(
+    extra = [CLICK_NO, *outputs.graph.stats()]
+    features, violations = run_together(
         spark,
-        lambda: node_table(features, outputs.sample_deviation),
-        features.count,
-        lambda: PROCESSED_CLICK_RULES.enforce(features),
+        lambda: materialize(behavior_features(store_clicks(raw), counting, extra)),
+        PROCESSED_CLICK_RULES.violations,
     )
-    tables = {
-        REJECTED: RAW_CLICK_RULES.rejected(raw),
-        EDGES: outputs.graph.edges(features),
-        NODES: nodes,
-        **{split: split_rows(features, split) for split in SPLITS},
-    }
+    spread = moment_aggregate(BEHAVIOR_FEATURES, outputs.sample_deviation)
+    ((clicks, moments, broken),) = features.agg(F.count("*"), spread, violations).collect()
+    PROCESSED_CLICK_RULES.refuse(broken)
+
     feed_end = clicks if outputs.feed_rows is None else split_ends(clicks)[1] + outputs.feed_rows
     feed = features.where(F.col(CLICK_NO.name) <= feed_end)
     run_together(
         spark,
-        lambda: files.write_tables(output_folder, tables),
+        lambda: write_graph(features, outputs.graph, Scaler.standard(moments.asDict()), output_folder),
+        lambda: files.write_tables(output_folder, {split: split_rows(features, split) for split in SPLITS}),
         lambda: write_drift_feed(feed, files.join(output_folder, DRIFT_FEED)),
+        lambda: files.write_table(RAW_CLICK_RULES.rejected(raw), files.join(output_folder, REJECTED)),
     )
 
 

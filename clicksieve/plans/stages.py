@@ -13,6 +13,7 @@ from clicksieve.models.assessment import TEST_METRICS
 from clicksieve.operators.online_store import OnlineStore
 from clicksieve.plans.feature_store import run_publishing
 from clicksieve.plans.graph_model import run_graph_training
+from clicksieve.plans.ingestion import run_csv_ingestion
 from clicksieve.plans.monitoring import REPORT, run_drift_evaluation
 from clicksieve.plans.preprocessing import DRIFT_FEED, EDGES, NODES, run_preprocessing
 from clicksieve.sources import files
@@ -34,18 +35,27 @@ class Workflow:
 
     A finished stage leaves a receipt with fingerprints of its inputs and outputs, and is skipped for as long as
     both still match. So a half-written stage is redone, and a changed input reruns whatever depends on it.
+    With ``from_csv`` the input is a folder of raw CSV files, and a stage ``ingest`` comes first.
     """
 
-    def __init__(self, spark: SparkSession, input_path: str, folder: str, row_limit: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, input_path: str, folder: str, row_limit: int | None = None, from_csv: bool = False
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._row_limit = row_limit
         processed = files.join(folder, "preprocess")
         train, feed = files.join(processed, "train"), files.join(processed, DRIFT_FEED)
+        ingest = _Stage(
+            [input_path],
+            lambda output: run_csv_ingestion(spark, input_path, output),
+            lambda output: {name: spark.read.parquet(files.join(output, name)) for name in ("clicks", "quarantine")},
+        )
+        log = files.join(folder, "ingest", "clicks") if from_csv else input_path
         stages = (
             _Stage(
-                [input_path],
-                lambda output: run_preprocessing(spark, input_path, output, row_limit=row_limit),
+                [log],
+                lambda output: run_preprocessing(spark, log, output, row_limit=row_limit),
                 self._read_processed,
             ),
             _Stage(
@@ -64,7 +74,7 @@ class Workflow:
                 lambda output: {"drift_report": spark.read.parquet(files.join(output, REPORT))},
             ),
         )
-        self._stages = dict(zip(STAGE_NAMES, stages))
+        self._stages = ({"ingest": ingest} if from_csv else {}) | dict(zip(STAGE_NAMES, stages))
 
     def _read_processed(self, output: str) -> dict[str, DataFrame]:
         tables = {name: self._spark.read.parquet(files.join(output, name)) for name in (*SPLITS, NODES, EDGES)}
@@ -77,8 +87,8 @@ class Workflow:
 
     def run(self, stop_after: str = STAGE_NAMES[-1]) -> list[str]:
         """Bring the stages up to date, in order, and return the names of those that had to run."""
-        executed = []
-        for name in STAGE_NAMES[: STAGE_NAMES.index(stop_after) + 1]:
+        executed, names = [], list(self._stages)
+        for name in names[: names.index(stop_after) + 1]:
             receipts = files.Journal(self._spark, files.join(self._folder, "receipts", name))
             last_receipt = receipts.last()
             if last_receipt is None or last_receipt != self._current_state(name):
@@ -103,9 +113,10 @@ def run_workflow(
     output_folder: str,
     row_limit: int | None = None,
     stop_after: str = STAGE_NAMES[-1],
+    from_csv: bool = False,
 ) -> list[str]:
     """Preprocess, train, publish features and evaluate drift, skipping the stages that are up to date."""
-    return Workflow(spark, input_path, output_folder, row_limit).run(stop_after)
+    return Workflow(spark, input_path, output_folder, row_limit, from_csv).run(stop_after)
 
 
 def reproduce_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Paths and small documents on any file system that Spark can reach."""
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Mapping
@@ -66,9 +68,13 @@ class Journal:
         return join(self._folder, f"{number:012d}.json")
 
     def size(self) -> int:
-        """The number of documents, which is also the number of the last one."""
-        file_system, pattern = hadoop_path(self._spark, join(self._folder, "*.json"))
-        return len(file_system.globStatus(pattern) or [])
+        """The number of documents, which is also the number of the last one. It is found without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self._spark, self._path(number))
+
+        beyond = next(filter(is_missing, (2**power for power in itertools.count())))
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def read(self, number: int) -> Any:
         """The document with that number, counted from 1."""

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,13 @@ from clicksieve.sources import files
 
 COMMIT = "commit"
 
+# A rewritten folder is cut into buckets of about this many rows, and into at most two to the power of these bits.
+BUCKET_ROWS = 500_000
+MAX_BUCKET_BITS = 16
+
+_BUCKET = "bucket"
+_EMPTY_MANIFEST: dict[str, Any] = {"parts": [], "sources": {}, "bucket_bits": 0}
+
 
 class MergingTable:
     """A table whose content is ``merge`` applied to everything that was added to it.
@@ -22,27 +29,44 @@ class MergingTable:
     change, every ``fan_in**2``-th those since the last of its kind, and so on: a row is rewritten, and a read opens
     folders, only logarithmically often. With a ``fan_in`` of 1 the table is always a single folder. Nothing is ever
     deleted, and one writer at a time is assumed.
+
+    With ``bucket_by``, an integer key column, rewritten folders are partitioned by its hash into buckets of bounded
+    size. Reading a few keys then costs a bucket per key and folder, however much the table holds.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], fan_in: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        merge: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
+        bucket_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._folder = str(folder)
         self._merge = merge
         self._fan_in = fan_in
+        self._bucket_by = bucket_by
         self._manifests = files.Journal(spark, files.join(folder, "_manifests"))
 
     def _manifest(self) -> dict[str, Any]:
-        return self._manifests.last() or {"parts": [], "sources": {}}
+        return self._manifests.last() or _EMPTY_MANIFEST
 
     def _part_path(self, commit: int) -> str:
         return files.join(self._folder, f"{COMMIT}={commit}")
 
-    def _parts(self, manifest: dict[str, Any]) -> DataFrame:
+    def _bucket(self, bits: int) -> Column:
+        """A row's bucket among ``2**bits``. The leading one bit keeps the numbers of different sizes apart."""
+        return (2**bits + F.pmod(F.xxhash64(F.col(self._bucket_by).cast("bigint")), F.lit(2**bits))).cast("int")
+
+    def _parts(self, manifest: dict[str, Any], near: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"]).add(COMMIT, "long")
         reader = self._spark.read.schema(schema).option("basePath", self._folder)
-        return reader.parquet(*map(self._part_path, manifest["parts"]))
+        parts = reader.parquet(*map(self._part_path, manifest["parts"]))
+        if near is not None and (most_bits := manifest["bucket_bits"]):
+            buckets = near.select(F.explode(F.array(*map(self._bucket, range(most_bits + 1))))).distinct().collect()
+            parts = parts.where(f"{_BUCKET} IN ({', '.join(str(bucket) for (bucket,) in [(1,), *buckets])})")
+        return parts.drop(_BUCKET) if self._bucket_by else parts
 
     def exists(self) -> bool:
         """Whether anything has been added yet."""
@@ -52,12 +76,15 @@ class MergingTable:
         """Whether the changes of that source, up to that version, are already in the table."""
         return self._manifest()["sources"].get(source, -1) >= version
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table's content. ``narrow`` selects whole keys before they are merged."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table's content. ``narrow`` selects whole keys before they are merged.
+
+        If ``near`` lists all values of ``bucket_by`` that ``narrow`` selects, only their buckets are opened.
+        """
         manifest = self._manifest()
         if not manifest["parts"]:
             raise FileNotFoundError(f"nothing has been written to {self._folder}")
-        parts = self._parts(manifest) if narrow is None else narrow(self._parts(manifest))
+        parts = self._parts(manifest) if narrow is None else narrow(self._parts(manifest, near))
         return self._merge(parts) if len(manifest["parts"]) > 1 else parts.drop(COMMIT)
 
     def add(self, changes: DataFrame, source: str | None = None, version: int = 0) -> None:
@@ -71,21 +98,27 @@ class MergingTable:
         reach = commit if self._fan_in == 1 else 1
         while reach < commit and commit % (reach * self._fan_in) == 0:
             reach *= self._fan_in
-        kept = [part for part in parts if part <= commit - reach]
+        kept, bits = [part for part in parts if part <= commit - reach], 0
         if absorbed := parts[len(kept) :]:
-            rows = self._parts({**manifest, "parts": absorbed}).unionByName(rows)
-        self._commit(commit, rows, kept, sources if source is None else {**sources, source: version})
+            earlier = self._parts({**manifest, "parts": absorbed})
+            rows = earlier.unionByName(rows)
+            bits = min((earlier.count() // BUCKET_ROWS).bit_length(), MAX_BUCKET_BITS) if self._bucket_by else 0
+        sources = sources if source is None else {**sources, source: version}
+        self._commit(commit, rows, {**manifest, "parts": kept, "sources": sources}, bits)
 
     def start_over(self, rows: DataFrame) -> None:
         """Make these rows the table's only content."""
         commit = self._manifests.size() + 1
-        self._commit(commit, rows.withColumn(COMMIT, F.lit(commit).cast("long")), [], {})
-
-    def _commit(self, commit: int, rows: DataFrame, earlier_parts: list[int], sources: dict[str, int]) -> None:
-        merged = self._merge(rows)
-        files.write_table(merged, self._part_path(commit))
-        manifest = {"parts": [*earlier_parts, commit], "sources": sources, "schema": merged.schema.jsonValue()}
-        self._manifests.append(manifest, commit)
+        self._commit(commit, rows.withColumn(COMMIT, F.lit(commit).cast("long")), _EMPTY_MANIFEST)
+
+    def _commit(self, commit: int, rows: DataFrame, before: dict[str, Any], bits: int = 0) -> None:
+        merged, path = self._merge(rows), self._part_path(commit)
+        if bits:
+            files.write_table(merged.withColumn(_BUCKET, self._bucket(bits)).hint("rebalance", _BUCKET), path, _BUCKET)
+        else:
+            files.write_table(merged, files.join(path, f"{_BUCKET}=1") if self._bucket_by else path)
+        changes = {"parts": [*before["parts"], commit], "bucket_bits": max(bits, before["bucket_bits"])}
+        self._manifests.append({**before, **changes, "schema": merged.schema.jsonValue()}, commit)
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -72,16 +72,20 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return typed.select(*REQUEST_COLUMNS, "clicks", reason.alias("reason"))
 
 
-def accepted_clicks(checked: DataFrame) -> DataFrame:
-    """One row per click of the good requests. A click without a readable time gets the time of receipt."""
+def accepted_clicks(checked: DataFrame, *carried: str) -> DataFrame:
+    """One row per click of the good requests, with the ``carried`` columns of its request.
+
+    A click without a readable time gets the time of receipt.
+    """
     placed = F.posexplode(F.when(F.col("reason").isNull(), F.col("clicks"))).alias("click_no", "click")
     own_time = parse_iso_time(F.col("click.click_time"))
-    return checked.select("request_id", "received_at", placed).select(
+    return checked.select("request_id", "received_at", *carried, placed).select(
         *REQUEST_ORDER,
         *[f"click.{name}" for name in ID_COLUMNS],
         "received_at",
         F.coalesce(own_time, "received_at").alias(EVENT_TIME),
         own_time.isNull().alias("time_defaulted"),
+        *carried,
     )
 
 

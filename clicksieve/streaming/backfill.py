@@ -1,5 +1,7 @@
 """Backfilling a streaming job from a stored table."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,14 +10,19 @@ from clicksieve.sources.scratch import scratch_folder
 from clicksieve.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 3
+MAX_DELIVERY_ROWS = 500_000_000
 
 
 def delivery_ranges(rows: DataFrame, arrival: str, deliveries: int = DEFAULT_DELIVERIES) -> list[Column]:
-    """Conditions that cut a table into ascending ranges of a non-null column, of about equal size."""
+    """Conditions that cut a table into ascending ranges of a non-null column, of about equal size.
+
+    There are ``deliveries`` ranges, or as many more as keep each within about ``MAX_DELIVERY_ROWS``.
+    """
+    deliveries = max(deliveries, math.ceil(rows.count() / MAX_DELIVERY_ROWS))
     is_time = dict(rows.dtypes)[arrival] == "timestamp"
     position = F.unix_micros(arrival) if is_time else F.col(arrival)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = sorted(set((rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [])[:-1]))
+    cuts = sorted(set((rows.agg(F.percentile_approx(position, shares, 32 * deliveries)).first()[0] or [])[:-1]))
     return [
         F.coalesce(position > low, F.lit(True)) & F.coalesce(position <= high, F.lit(True))
         for low, high in zip([None, *cuts], [*cuts, None])
@@ -32,5 +39,5 @@ def backfill(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DE
     inbox = scratch_folder(job.spark, "inbox")
     for in_range in delivery_ranges(rows, arrival, deliveries):
         needed.where(in_range).write.mode("append").parquet(inbox)
-        job.catch_up(inbox)
+        job.catch_up(inbox, max_batch_bytes=None)
     return job.result()

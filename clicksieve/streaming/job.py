@@ -12,6 +12,9 @@ from clicksieve.sources.scratch import materialize, scratch_scope
 BATCH = "batch"
 STREAM_SOURCE = "stream"
 
+# A backlog is worked off in batches of at most this size, which bounds the work that a failure can cost.
+MAX_BATCH_BYTES = 16 << 30
+
 
 class StreamJob(ABC):
     """A streaming query that ends in tables under one folder.
@@ -46,13 +49,18 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", self.path("checkpoint"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def read_inbox(self, inbox: str) -> DataFrame:
-        """A stream of the Parquet files that arrive in a folder."""
-        return self.spark.readStream.schema(self.input_schema).parquet(files.require(self.spark, inbox, "the inbox"))
+    def read_inbox(self, inbox: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
+        """A stream of the Parquet files that arrive in a folder, oldest first; a batch has at least one file.
+
+        A batch may end after any file. Where order matters, each file's rows must thus follow those of older files.
+        """
+        reader = self.spark.readStream.schema(self.input_schema)
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+        return reader.parquet(files.require(self.spark, inbox, "the inbox"))
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> None:
         """Process the files that have arrived in a folder since the last time, then stop."""
-        self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
+        self.start(self.read_inbox(inbox, max_batch_bytes), availableNow=True).awaitTermination()
 
     def path(self, name: str) -> str:
         """Where one of the job's tables lies."""

@@ -8,7 +8,6 @@ import pytest
 from clicksieve.columns import BEHAVIOR_FEATURES, VOCABULARY_SIZES
 from clicksieve.models.classifier import ClickClassifier
 from clicksieve.models.registry import ModelRegistry
-from clicksieve.operators.serving import SERVING_MOMENTS
 from clicksieve.operators.velocity import escalation_by_address
 from clicksieve.plans import feature_store, streams
 from clicksieve.plans.inputs import load_online_tables
@@ -18,9 +17,14 @@ from clicksieve.streaming.scoring import RequestScoring
 from tests import request_rules
 from tests.support import assert_same_rows, to_records
 
+# The fixed moments of the 15 serving inputs, in their order.
+MEANS = (9, 7, 50, 2, 100, 50, 500, 7, 7, 0.5, 0.5, 3, 5, 15, 2)
+DEVIATIONS = (6, 1, 150, 3, 250, 100, 1000, 3, 3, 1.5, 1.5, 10, 20, 40, 3)
+
 
 def _scaled(click):
-    return {name: (click[name] - mean) / (deviation + 1e-6) for name, (mean, deviation) in SERVING_MOMENTS.items()}
+    moments = zip(BEHAVIOR_FEATURES, MEANS, DEVIATIONS, strict=True)
+    return {name: (click[name] - mean) / (deviation + 1e-6) for name, mean, deviation in moments}
 
 
 def _response(click, raw_score):
@@ -64,7 +68,7 @@ def test_responses_of_a_known_model(spark, awkward_dir, tmp_path):
     weights = [0.01 * place - 0.1 for place in range(len(BEHAVIOR_FEATURES))]
     codes = {f"{name}_code": [code % 7 / 20 for code in range(size)] for name, size in VOCABULARY_SIZES.items()}
     ModelRegistry(spark, str(tmp_path / "registry")).register(ClickClassifier(-0.5, [weights], codes))
-    job = RequestScoring(spark, tmp_path, str(tmp_path / "registry"), lambda: load_online_tables(spark, awkward_dir))
+    job = RequestScoring(spark, tmp_path, str(tmp_path / "registry"), lambda _: load_online_tables(spark, awkward_dir))
 
     expected = []
     for click in request_rules.complete(awkward_dir):

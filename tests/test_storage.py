@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicksieve.concurrency import run_together
 from clicksieve.operators.feature_views import CLICK_VIEWS
@@ -17,7 +18,7 @@ from clicksieve.plans.preprocessing import split_rows
 from clicksieve.plans.traffic import AppTotals, run_app_totals_update
 from clicksieve.sources import files
 from clicksieve.sources.merging_table import MergingTable, replaced_by, summed_by
-from clicksieve.sources.scratch import scratch_folder, scratch_scope
+from clicksieve.sources.scratch import materialize, materialize_chain, scratch_folder, scratch_scope
 from clicksieve.sources.tables import MissingColumnsError, table_path
 from tests.support import assert_same_rows, run_sql, write_clicks
 
@@ -107,3 +108,31 @@ def test_store_checks_its_declarations(spark, train_path, tmp_path):
         store.publish(spark.read.parquet(train_path).drop("channel_freq"))
     with pytest.raises(ValueError, match="other feature views"):
         OnlineStore.declare(spark, str(tmp_path), CLICK_VIEWS[:1])
+
+
+def test_a_streamed_row_does_not_replace_a_published_one_of_the_same_time(spark, train_path, tmp_path):
+    store, train = OnlineStore.declare(spark, str(tmp_path)), spark.read.parquet(train_path)
+    store.publish(train.withColumn("app_freq", F.lit(1)))
+    store.upsert_streamed(train.withColumns({"app_freq": F.lit(2), "click_id": F.col("click_id") + 1}))
+    assert {row.app_freq for row in store.tables()["app"].collect()} == {1}
+
+
+def test_a_batch_gets_just_its_own_entities_from_the_store(spark, train_path, tmp_path):
+    store, train = OnlineStore.declare(spark, str(tmp_path)), spark.read.parquet(train_path)
+    store.publish(train.where("os < 2"))
+    store.upsert_streamed(train.where("os >= 2"))
+    batch = train.where("click_id % 100 = 0")
+    assert_same_rows(store.tables_for(batch)["ip"], store.tables()["ip"].join(batch, "ip", "left_semi"))
+
+
+def test_a_journal_knows_its_size(spark, tmp_path):
+    journal = files.Journal(spark, str(tmp_path))
+    assert [(journal.size(), journal.append(number)) for number in range(10)] == [(n, n + 1) for n in range(10)]
+
+
+def test_a_chain_of_steps_leaves_only_its_last_table(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = materialize_chain(spark.range(3), [lambda rows: materialize(rows).selectExpr("id + 1 AS id")] * 3)
+    assert sorted(row.id for row in result.collect()) == [3, 4, 5]
+    assert len(set(shared.iterdir()) - before) == 1

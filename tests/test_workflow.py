@@ -66,3 +66,13 @@ def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command, "--help"])
     assert f"usage: clicksieve {command}" in capsys.readouterr().out
+
+
+def test_a_changed_csv_file_is_ingested_again(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    workflow = Workflow(spark, str(tmp_path / "csv"), str(tmp_path / "out"), from_csv=True)
+    for lines in (10, 20):
+        (tmp_path / "csv" / "clicks.csv").write_text("1,2,3,4,5,2025-03-01 10:00:00,,0\n" * lines)
+        assert workflow.run(stop_after="preprocess") == ["ingest", "preprocess"]
+    assert workflow.run(stop_after="preprocess") == []
+    assert spark.read.parquet(str(tmp_path / "out" / "preprocess" / "nodes")).count() == 20
