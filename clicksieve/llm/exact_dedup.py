@@ -119,7 +119,8 @@ def _mark_copies(
     # Flipping all bits reverses the order of ids, and flipping them again restores the id.
     flip = F.lit(-1 if keep_largest else 0)
     doc_id = F.col("row_key.id")
-    groups = materialize(_merge_tree(digests.select("digest", "witness", doc_id.bitwiseXOR(flip).alias("rank")), fan_in))
+    ranked = digests.select("digest", "witness", doc_id.bitwiseXOR(flip).alias("rank"))
+    groups = materialize(_merge_tree(ranked, fan_in))
     keep_id = F.when(F.isnull("group_size"), doc_id).otherwise(F.col("keep_rank").bitwiseXOR(flip))
     marked = attach_groups(digests, groups, "digest", F.col("row_key")).select(
         "row_key",

@@ -32,6 +32,7 @@ _GFDL = f"(gnu )?free documentation {_LICENSE}"
 _BY_FSF = "as published by the free software foundation"
 _LATER = "or (at your option )?(any )?(later|newer|higher)( version)?"
 _CC = "creative commons attribution"
+_ATRIBUCION = "(atribución|reconocimiento)"
 _NC = "non ?commercial"
 _ND = "no ?deriv(s|atives|ative works)"
 _SA = "share ?alike"
@@ -125,7 +126,8 @@ WORDING = _tier(
     ("isc", "fee", "with or without fee is hereby granted provided that the above copyright notice"),
     ("0bsd", "fee", "with or without fee is hereby granted the software is provided as is"),
     ("postgresql", "fee", "without fee and without a written agreement is hereby granted"),
-    ("hpnd", "fee", "its documentation for any purpose (and without fee is hereby granted|is hereby granted without fee)"),
+    ("hpnd", "fee", "its documentation for any purpose and without fee is hereby granted"),
+    ("hpnd", "fee", "its documentation for any purpose is hereby granted without fee"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("mpl-2", "mozilla", "this source code form is subject to the terms of the mozilla public license( v 2 0)?"),
     ("mpl-2", "mpl", "if a copy of the mpl was not distributed with this file"),
@@ -232,17 +234,17 @@ VERSIONED_NAMES = _tier(
     ("cc-by-nd", "namensnennung", "(commons )?namensnennung keine ?bearbeitung(en)?"),
     ("cc-by-sa", "namensnennung", "(commons )?namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by", "namensnennung", "commons namensnennung"),
-    ("cc-by-nc-nd", "commerciale", "(creative commons )?attribution pas d[ ’]utilisation commerciale pas de modification"),
-    ("cc-by-nc-sa", "commerciale", "(creative commons )?attribution pas d[ ’]utilisation commerciale partage"),
-    ("cc-by-nc", "commerciale", "(creative commons )?attribution pas d[ ’]utilisation commerciale"),
-    ("cc-by-nd", "attribution", "(creative commons )?attribution pas de modification"),
-    ("cc-by-sa", "partage", "(creative commons )?attribution partage dans les mêmes conditions"),
-    ("cc-by-nc-nd", "atribución reconocimiento", "(commons )?(atribución|reconocimiento) no ?comercial sin ?derivadas"),
-    ("cc-by-nc-sa", "atribución reconocimiento", "(commons )?(atribución|reconocimiento) no ?comercial compartir ?igual"),
-    ("cc-by-nc", "atribución reconocimiento", "(commons )?(atribución|reconocimiento) no ?comercial"),
-    ("cc-by-nd", "atribución reconocimiento", "(commons )?(atribución|reconocimiento) sin ?derivadas"),
-    ("cc-by-sa", "atribución reconocimiento", "(commons )?(atribución|reconocimiento) compartir ?igual"),
-    ("cc-by", "atribución reconocimiento", "commons (atribución|reconocimiento)"),
+    ("cc-by-nc-nd", "commerciale", "(commons )?attribution pas d[ ’]utilisation commerciale pas de modification"),
+    ("cc-by-nc-sa", "commerciale", "(commons )?attribution pas d[ ’]utilisation commerciale partage"),
+    ("cc-by-nc", "commerciale", "(commons )?attribution pas d[ ’]utilisation commerciale"),
+    ("cc-by-nd", "attribution", "(commons )?attribution pas de modification"),
+    ("cc-by-sa", "partage", "(commons )?attribution partage dans les mêmes conditions"),
+    ("cc-by-nc-nd", "atribución reconocimiento", f"(commons )?{_ATRIBUCION} no ?comercial sin ?derivadas"),
+    ("cc-by-nc-sa", "atribución reconocimiento", f"(commons )?{_ATRIBUCION} no ?comercial compartir ?igual"),
+    ("cc-by-nc", "atribución reconocimiento", f"(commons )?{_ATRIBUCION} no ?comercial"),
+    ("cc-by-nd", "atribución reconocimiento", f"(commons )?{_ATRIBUCION} sin ?derivadas"),
+    ("cc-by-sa", "atribución reconocimiento", f"(commons )?{_ATRIBUCION} compartir ?igual"),
+    ("cc-by", "atribución reconocimiento", f"commons {_ATRIBUCION}"),
     ("cdla-permissive", "permissive", "(community data license agreement|cdla) permissive"),
     ("cdla-sharing", "agreement cdla", "(community data license agreement|cdla) sharing"),
     ("dl-de-by-2", "datenlizenz", "datenlizenz deutschland namensnennung( version 2 0)?"),
@@ -330,9 +332,9 @@ HINTS = _tier(
     ("no-ai-training", "noai", "noai( noimageai)?"),
     ("non-commercial", "commercial noncommercial", f"for {_NC} (use|purposes?) only"),
     ("non-commercial", "commercial", "not for commercial (use|purposes)|commercial use is (prohibited|not permitted)"),
-    ("research-only", "purposes", "for (academic|research|educational)( (and|or) (research|educational))? purposes only"),
+    ("research-only", "purposes", "for (academic|research|educational)( (and|or) [a-z]+)? purposes only"),
     ("personal-use", "personal", "for (your )?personal use only"),
-    ("no-redistribution", "redistributed reproduced", "may not be (copied |published )?(or )?(redistributed|reproduced)"),
+    ("no-redistribution", "redistributed reproduced", "may not be (copied )?(or )?(redistributed|reproduced)"),
     ("no-redistribution", "reproduced", "no part of this (book|publication|work|document) may be reproduced"),
     ("no-redistribution", "prohibited", "unauthori[sz]ed (copying|reproduction|distribution)( [^ ]+){0,8} prohibited"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),

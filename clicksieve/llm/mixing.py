@@ -3,8 +3,8 @@
 Each source's documents are laid end to end in a seeded order and cut into blocks. Blocks are then awarded like seats,
 by highest quotients, and the sequence of awards is cut into shards, which gives every shard a whole-number quota
 from each source without rounding errors piling up. A source fills its quotas by drawing blocks in a circle from a
-seeded start: every block has the same chance, none is repeated before all are used, and all but two documents of a
-source are taken a whole number of times.
+seeded start: every block has the same chance, none is repeated before all are used, and at most three documents of a
+source are cut.
 """
 
 import math
@@ -172,7 +172,7 @@ def mixing_key() -> Column:
 def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix of documents by ``source``, with words as tokens: each unchanged row as often as it is taken.
 
-    The two documents in which a source's selection begins and ends are rounded to whole copies. Null and blank
+    The few documents in which a source's selection begins or ends are rounded to whole copies. Null and blank
     texts hold no tokens and are left out; other odd rows are treated as in :func:`select_blocks`.
     """
     rows = packed(documents, source=F.col("source"), size=word_count(text_or_empty()), key=mixing_key())

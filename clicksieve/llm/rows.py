@@ -9,7 +9,7 @@ from clicksieve.sources.scratch import materialize
 # A table of ids and digests with this many rows takes a few tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
 
-# No task of a salted join gets more than this fraction's inverse of the grouped rows from a single group.
+# A salted join cuts a group into parts that each hold at most one in this many of all grouped rows.
 SALTS = 10_000
 
 

@@ -149,7 +149,8 @@ def write_archives(records: DataFrame, folder: str, captured_at: datetime, level
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (page for batch in batches for part in text_slices(batch["payload"]) for page in batch[part].to_pylist())
+        slices = (batch[part] for batch in batches for part in text_slices(batch["payload"]))
+        pages = (page for rows in slices for page in rows.to_pylist())
         if (first := next(pages, None)) is None:
             return
         name, counter = f"part-{TaskContext.get().partitionId():05d}{ARCHIVE_SUFFIX}", itertools.count()

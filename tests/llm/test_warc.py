@@ -35,7 +35,8 @@ def _round_trip(spark, rows, folder, min_revisit_bytes=0):
     whole, seekable = str(folder / "whole é%20"), str(folder / "seekable é%20")
     written = write_archives(mark_revisits(_pages(spark, rows), min_revisit_bytes), whole, CAPTURED_AT).collect()
     normalized = normalize_archives(spark, whole, seekable).collect()
-    assert {(row.archive, row.records, None) for row in written} == {(r.archive, r.records, r.error) for r in normalized}
+    assert {(row.archive, row.records) for row in written} == {(row.archive, row.records) for row in normalized}
+    assert not any(row.error for row in normalized)
     return read_records(read_index(spark, seekable), seekable).collect()
 
 
