@@ -90,6 +90,10 @@ class ClickGraph:
         """The statistics that turn clicks into *linked* clicks."""
         return [stat for relation in self.relations for stat in relation.stats()]
 
+    def edge_stats(self) -> list[GroupStat]:
+        """Those of the :meth:`stats` that :meth:`edges` needs; a multigraph mirrors the links to earlier clicks."""
+        return [stat for stat in self.stats() if not (self.multigraph and stat.span is stats.Span.LATER)]
+
     def link(self, clicks: DataFrame) -> DataFrame:
         """Link a stored table of valid clicks.
 
@@ -115,12 +119,13 @@ class ClickGraph:
 
     def edges(self, linked: DataFrame) -> DataFrame:
         """The edge table ``src``, ``dst`` in both directions; a multigraph also names each edge's ``relation``."""
-        src = F.col("click_id").alias("src")
         if not self.multigraph:
-            return linked.select(src, F.explode(self.neighbors()).alias("dst"))
-        names = F.lit([SELF_RELATION, *[relation.name for relation in self.relations for _ in range(2)]])
-        ends = linked.select(src, F.posexplode(self._ends()).alias("place", "dst")).where(F.col("dst").isNotNull())
-        return ends.select("src", "dst", F.get(names, "place").alias("relation"))
+            return linked.select(F.col("click_id").alias("src"), F.explode(self.neighbors()).alias("dst"))
+        edges = [f"click_id, click_id, '{SELF_RELATION}'"]
+        for name in (relation.name for relation in self.relations):
+            edges += [f"click_id, by_{name}, '{name}'", f"by_{name}, click_id, '{name}'"]
+        links = linked.select("click_id", *[link.earlier().alias(f"by_{link.name}") for link in self.relations])
+        return links.selectExpr(f"stack({len(edges)}, {', '.join(edges)}) AS (src, dst, relation)").dropna()
 
 
 CAPPED_GRAPH = ClickGraph(

@@ -11,7 +11,7 @@ from clicksieve.functions.random import DEFAULT_SEED
 from clicksieve.operators import graph, propagation
 from clicksieve.operators.attacks import drop_edges, jitter_features
 from clicksieve.operators.communities import Communities, label_components
-from clicksieve.operators.features import with_whole_log_counts
+from clicksieve.operators.features import CLICK_NO, with_whole_log_counts
 from clicksieve.operators.graph import CAPPED_GRAPH, CHAIN_GRAPH, STUDY_GRAPH, ClickGraph
 from clicksieve.operators.scaling import Scaler, moments
 from clicksieve.operators.splits import positional_split
@@ -40,7 +40,7 @@ def _written(table: DataFrame, output_folder: str | None, name: str) -> DataFram
 
 def graph_nodes(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The written node table: chronological index, standardized features, category codes, label and split."""
-    features = materialize(load_features(spark, data_dir, extra=[graph.CLICK_NO]))
+    features = materialize(load_features(spark, data_dir, extra=[CLICK_NO]))
     return _written(graph.node_table(features), output_folder, NODES)
 
 

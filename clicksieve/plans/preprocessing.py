@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.columns import BEHAVIOR_FEATURES, CLICK_ORDER, EVENT_TIME, SPLITS
@@ -76,21 +76,22 @@ def run_preprocessing(
 ) -> None:
     """Write ``train``, ``val``, ``test``, ``drift_feed``, ``nodes``, ``edges`` and ``rejected`` for a raw log.
 
-    Features and graph links come out of the same two shuffles. The result is checked before any output is
-    written, and a rerun replaces the outputs of an earlier one. ``row_limit`` takes the log's first rows by id.
+    Features and graph links come out of the same two shuffles. They are measured and checked while they are
+    stored, before any output is written. A rerun replaces the outputs of an earlier one, and ``row_limit`` takes the
+    log's first rows by id.
     """
     outputs = OUTPUTS[counting]
     raw = read_as(spark, input_path, "ad_clicks")
     if row_limit is not None:
         raw = first_rows(raw, ["click_id"], row_limit)
-    extra = [CLICK_NO, *outputs.graph.stats()]
-    features, violations = run_together(
+    linked, violations = run_together(
         spark,
-        lambda: materialize(behavior_features(store_clicks(raw), counting, extra)),
+        lambda: behavior_features(store_clicks(raw), counting, [CLICK_NO, *outputs.graph.edge_stats()]),
         PROCESSED_CLICK_RULES.violations,
     )
-    spread = moment_aggregate(BEHAVIOR_FEATURES, outputs.sample_deviation)
-    ((clicks, moments, broken),) = features.agg(F.count("*"), spread, violations).collect()
+    spread, seen = moment_aggregate(BEHAVIOR_FEATURES, outputs.sample_deviation), Observation()
+    features = materialize(linked.observe(seen, F.struct(F.count("*"), spread, violations).alias("summary")))
+    clicks, moments, broken = seen.get["summary"]
     PROCESSED_CLICK_RULES.refuse(broken)
 
     feed_end = clicks if outputs.feed_rows is None else split_ends(clicks)[1] + outputs.feed_rows

@@ -71,7 +71,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
-    """Apply steps in turn and store the result of each. Only the last table stays; the others go as soon as they can."""
+    """Apply steps in turn and store the result of each. Only the last table stays; the others go once read."""
     spark, previous = rows.sparkSession, None
     for step in steps:
         folder = scratch_folder(spark, "table")
