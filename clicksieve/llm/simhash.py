@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clicksieve.llm.arrays import opens_run
 from clicksieve.llm.bit_slices import bucket_leaders, unpack_bits
 from clicksieve.llm.rows import attach_groups, keep_one_per_group, row_key
-from clicksieve.llm.text import apply_in_slices, text_or_empty
+from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty
 from clicksieve.operators.components import component_roots
 from clicksieve.sources.scratch import materialize
 
@@ -108,6 +108,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def _mark_components(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    limit_batches(documents)
     fingerprint = simhash(text_or_empty(), shingle_words)
     marked = materialize(documents.select(row_key().alias("row_key"), fingerprint.alias("fingerprint")))
     distinct = marked.groupBy("fingerprint").agg(F.min("row_key.id").alias("first_id"), F.count("*").alias("copies"))

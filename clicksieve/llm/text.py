@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.llm.arrays import bounded_slices
@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Work arrays take some tens of bytes per byte of text, so a slice of this size keeps a worker small and in cache.
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 4 * SLICE_BYTES
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -32,6 +35,17 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")
 
 
+def limit_batches(rows: DataFrame) -> None:
+    """Have the session send Python workers ``BATCH_BYTES`` at a time, unless it has a limit of its own.
+
+    Spark's default of 64 MB suits narrow rows. With texts, both ends of each worker keep several such buffers, all
+    outside the heap. The setting changes no result.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(values: pa.Array) -> Iterator[slice]:
     """Slices of a column of texts or lists that hold about ``SLICE_BYTES`` bytes or items, and only whole rows."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -46,5 +60,6 @@ def apply_in_slices(function: Callable[..., pa.Array], result_type: str, *column
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for part in text_slices(arrays[0]):
                 yield function(*(array[part] for array in arrays))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(*columns)

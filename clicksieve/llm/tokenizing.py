@@ -18,7 +18,7 @@ from clicksieve.llm.arrays import GOLDEN_GAMMA, expand_ranges, list_array, offse
 from clicksieve.llm.merge_agenda import ABSORBED, Symbols
 from clicksieve.llm.pieces import Vocabulary
 from clicksieve.llm.rows import packed, unpacked
-from clicksieve.llm.text import apply_in_slices, text_or_empty
+from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty
 
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
@@ -81,6 +81,7 @@ def encode_documents(
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
+    limit_batches(documents)
     shared = _share(documents, vocabulary)
 
     def round_trip(texts: pa.Array, keys: pa.Array) -> pa.Array:
@@ -100,6 +101,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null lists, and ids that are null, special or outside the vocabulary, spell nothing. Bytes that do not form a
     character become U+FFFD.
     """
+    limit_batches(rows)
     shared = _share(rows, vocabulary)
     text = apply_in_slices(lambda token_ids: _decode(shared(), token_ids), "string", F.col("token_ids"))
     return rows.withColumn("text", text)

@@ -18,7 +18,7 @@ from clicksieve.functions.random import DEFAULT_SEED, random_bits
 from clicksieve.llm.arrays import list_array, opens_run, struct_array
 from clicksieve.llm.rows import packed, unpacked
 from clicksieve.llm.sentences import Sentences
-from clicksieve.llm.text import apply_in_slices, text_or_empty, text_slices
+from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty, text_slices
 from clicksieve.sources import files
 from clicksieve.sources.scratch import materialize
 
@@ -29,6 +29,7 @@ MIN_LIFT = 3.0
 MIN_EVIDENCE = 8.0
 
 _PRIOR_BIAS = -10.0
+_HELD_COUNTS = 400_000
 _SCORES = "score double, offending array<struct<start bigint, end bigint, score double>>"
 
 
@@ -65,17 +66,20 @@ def _find_cues(sentences: Sentences, cues: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and feature, the number of toxic and of clean documents that have it."""
-    for batch in filter(len, batches):
-        counts = []
+    """Partial counts, per feature, of the toxic and the clean documents that have it."""
+    held = []
+    for batch in batches:
         for part in text_slices(batch["text"]):
             sentences = Sentences.of(batch["text"][part])
             features, holders = sentences.features()
             pairs = pa.table({"feature": features, "text": sentences.text_of_sentence[holders]})
             pairs = pairs.group_by(["feature", "text"], use_threads=False).aggregate([])
             toxic = batch["toxic"][part].take(pairs["text"]).to_numpy()
-            counts.append(_add_up(pa.table({"feature": pairs["feature"], "toxic": toxic, "clean": 1 - toxic})))
-        yield from _add_up(pa.concat_tables(counts)).to_batches()
+            held.append(_add_up(pa.table({"feature": pairs["feature"], "toxic": toxic, "clean": 1 - toxic})))
+            if sum(map(len, held)) >= _HELD_COUNTS:
+                yield from _add_up(pa.concat_tables(held)).to_batches()
+                held = []
+    yield from _add_up(pa.concat_tables(held)).to_batches() if held else []
 
 
 def _add_up(counts: pa.Table) -> pa.Table:
@@ -171,6 +175,7 @@ def train_toxicity(
     Null ids, and labels other than 0 and 1, are ignored. An id that is labeled both ways is toxic, and of several
     texts with one id the smallest is used. Without examples of both classes, the model finds nothing toxic.
     """
+    limit_batches(documents)
     known = labels.where(F.col("toxic").cast("bigint").isin(0, 1) & F.isnotnull("doc_id")).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("bigint")).alias("toxic"))
     drawn = known.orderBy(random_bits(seed, "doc_id")).limit(max_documents)
@@ -208,6 +213,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     one, each with ``start`` and ``end`` (characters from 0, end excluded) and ``score``. Only the text counts, so
     repeated rows agree. A text without words, null included, scores zero. An empty table stays empty.
     """
+    limit_batches(documents)
     scored = apply_in_slices(lambda texts: _score(model, texts), _SCORES, _readable_text())
     rows = packed(documents, scored=scored).select("row", "scored.*")
     rows = rows.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
