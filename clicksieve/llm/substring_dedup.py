@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clicksieve.llm.arrays import list_array, offsets_of, opens_run, scramble, struct_array
 from clicksieve.llm.recompression import Findings, Level, find_symbols, name_windows, name_words
 from clicksieve.llm.rows import packed, shuffle_partitions, unpacked
-from clicksieve.llm.text import apply_in_slices, text_or_empty, text_slices
+from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty, text_slices
 
 # The names that this much text yields are matched in memory together.
 BUCKET_TEXT_BYTES = 16 << 20
@@ -98,13 +98,15 @@ def _parcels(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 
 def _match_bucket(parcels: pa.Table) -> pa.Table:
+    """The verdicts of a bucket, with ranges that follow each other directly joined into one."""
     columns = [pc.list_flatten(parcels[name]).to_numpy() for name in _ENTRY_FIELDS]
     verdicts, _ = _settle(np.asarray(np.rec.fromarrays(columns, _ENTRY)))
-    verdicts = verdicts[np.lexsort([verdicts["mark"], verdicts["id"]])]
-    heads = np.flatnonzero(opens_run(verdicts["id"], verdicts["mark"]))
-    ranges = struct_array(**{name: verdicts[name].copy() for name in ("first", "count", "kind")})
-    grouped = list_array(ranges, np.diff(heads, append=len(verdicts)))
-    return pa.table({"id": verdicts["id"][heads], "mark": verdicts["mark"][heads], "verdicts": grouped})
+    verdicts = verdicts[np.lexsort([verdicts[field] for field in ("first", "kind", "mark", "id")])]
+    covered = offsets_of(verdicts["count"])
+    opens = opens_run(verdicts["id"], verdicts["mark"], verdicts["kind"], verdicts["first"] - covered[:-1])
+    joined = verdicts[opens]
+    joined["count"] = np.diff(covered[np.append(opens, True)])
+    return pa.table({name: joined[name].copy() for name in _VERDICT_FIELDS})
 
 
 def _match_round(
@@ -125,10 +127,10 @@ def _match_round(
     # What is settled early depends on the order of rows, which must therefore be the same if a task runs again.
     parcel = ", ".join(["bucket bigint", *(f"{name} array<{kind}>" for name, kind in _ENTRY_FIELDS.items())])
     parcels = texts.sortWithinPartitions("id", "mark").mapInArrow(send, parcel)
-    verdict = "id bigint, mark bigint, verdicts array<struct<first int, count int, kind tinyint>>"
+    verdict = ", ".join(f"{name} {kind}" for name, kind in _VERDICT_FIELDS.items())
     verdicts = parcels.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_match_bucket, verdict)
     by_document = verdicts.repartition(buckets, "id", "mark").groupBy("id", "mark")
-    return by_document.agg(F.flatten(F.collect_list("verdicts")).alias("verdicts"))
+    return by_document.agg(F.collect_list(F.struct("first", "count", "kind")).alias("verdicts"))
 
 
 def _texts(batch: pa.RecordBatch) -> pa.Array:
@@ -185,6 +187,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
+    limit_batches(documents)
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
     size, repeated = documents.agg(F.sum(F.octet_length("text")), F.count("*") - F.count_distinct(doc_id)).first()
     buckets = max(shuffle_partitions(documents), math.ceil((size or 0) / BUCKET_TEXT_BYTES))
