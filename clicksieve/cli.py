@@ -19,6 +19,7 @@ from clicksieve.plans import (
     ingestion,
     monitoring,
     preprocessing,
+    retraining,
     stages,
     streams,
     traffic,
@@ -50,8 +51,10 @@ COMMANDS: dict[str, Callable] = {
     "update-app-totals": traffic.run_app_totals_update,
     "preprocess": preprocessing.run_preprocessing,
     "train": graph_model.run_graph_training,
+    "retrain": retraining.run_retraining,
     "attack": graph_model.run_robustness_benchmark,
     "prepare-tree-sets": tree_features.run_training_set_preparation,
+    "normalize": tree_features.run_normalization,
     "train-trees": tree_model.run_tree_training,
     "submit": tree_model.run_submission,
     "tune-thresholds": evaluation.run_threshold_tuning,
@@ -59,6 +62,7 @@ COMMANDS: dict[str, Callable] = {
     "drift": monitoring.run_drift_evaluation,
     "train-serving-model": streams.run_serving_model_training,
     "serve": streams.run_serving,
+    "serve-monitored": champion.run_monitored_serving,
     "serving-reports": champion.run_serving_reports,
     "stream": streams.run_stream,
     "stream-upserts": streams.run_store_upserts,

@@ -43,7 +43,8 @@ def _weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> Column:
 class ClickClassifier:
     """``hop_weights[h]`` weighs the features averaged over ``h`` hops, and ``code_weights`` each category code.
 
-    ``scaling`` holds the center and scale that each feature had in training, and ``iterations`` what the fit took.
+    ``scaling`` holds the center and scale that each feature had in training. The fit took ``iterations`` steps over
+    ``train_clicks`` rows.
     """
 
     intercept: float
@@ -52,6 +53,7 @@ class ClickClassifier:
     threshold: float = DECISION_THRESHOLD
     scaling: Mapping[str, Sequence[float]] | None = None
     iterations: int = 0
+    train_clicks: int = 0
 
     @property
     def hops(self) -> int:
@@ -118,7 +120,8 @@ def fit_classifiers(nodes: DataFrame, regularizations: Sequence[float], hops: in
     sizes = class_sizes(nodes.where(is_train))
     width = len(BEHAVIOR_FEATURES) * (hops + 1) + sum(VOCABULARY_SIZES.values())
     if not all(sizes):
-        return [_from_coefficients(smoothed_log_odds(*sizes), [0.0] * width, hops) for _ in regularizations]
+        base_rate = _from_coefficients(smoothed_log_odds(*sizes), [0.0] * width, hops)
+        return [replace(base_rate, train_clicks=sum(sizes)) for _ in regularizations]
 
     inputs, numeric = _with_hop_means(nodes, hops)
     codes = [as_category(F.col(name), name, size) for name, size in zip(CATEGORY_CODES, VOCABULARY_SIZES.values())]
@@ -138,7 +141,7 @@ def fit_classifiers(nodes: DataFrame, regularizations: Sequence[float], hops: in
         if (iterations := fitted.summary.totalIterations) >= MAX_ITERATIONS:
             raise ConvergenceError(f"the fit with L2 strength {regularization} needs over {iterations} iterations")
         model = _from_coefficients(fitted.intercept, fitted.coefficients.toArray().tolist(), hops)
-        return replace(model, iterations=iterations)
+        return replace(model, iterations=iterations, train_clicks=sum(sizes))
 
     return map_together(nodes.sparkSession, fit, regularizations)
 

@@ -2,27 +2,45 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicksieve.models.classifier import ClickClassifier
 from clicksieve.sources import files
 
+_IS_CHALLENGER = "is_challenger"
+
 
 class ModelRegistry:
     """A folder to which versions and promotions are only ever added, so every past decision can be traced."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
         self._folder = folder
         self._versions = files.Journal(spark, files.join(folder, "versions"))
         self._promotions = files.Journal(spark, files.join(folder, "promotions"))
 
-    def register(self, model: ClickClassifier) -> int:
-        """Add a model and return its version, counted from 1."""
-        return self._versions.append(asdict(model))
+    def register(self, model: ClickClassifier, is_challenger: bool = False) -> int:
+        """Add a model and return its version, counted from 1. A challenger is never served unless it is promoted."""
+        return self._versions.append({**asdict(model), _IS_CHALLENGER: is_challenger})
 
     def load(self, version: int) -> ClickClassifier:
         """The model of a version."""
-        return ClickClassifier(**self._versions.read(version))
+        document = self._versions.read(version)
+        return ClickClassifier(**{name: value for name, value in document.items() if name != _IS_CHALLENGER})
+
+    def _validation_path(self, version: int) -> str:
+        return files.join(self._folder, "validation", version)
+
+    def keep_validation_scores(self, version: int, scored: DataFrame) -> None:
+        """Store the scores that a version gave the validation clicks, against which its served scores are watched."""
+        named = scored.select(F.lit(str(version)).alias("model_version"), "score")
+        files.write_table(named, self._validation_path(version))
+
+    def validation_scores(self, version: int) -> DataFrame:
+        """The ``model_version`` and ``score`` of each of a version's validation clicks."""
+        path = files.require(self._spark, self._validation_path(version), f"the validation scores of version {version}")
+        return self._spark.read.parquet(path)
 
     def promote(self, version: int) -> None:
         """Make a registered version the champion."""
@@ -35,8 +53,10 @@ class ModelRegistry:
         return self._promotions.last()
 
     def current(self) -> tuple[int, ClickClassifier]:
-        """The version to serve and its model: the champion, else the latest."""
-        version = self.champion() or self._versions.size()
+        """The version to serve and its model: the champion, else the latest that is no challenger."""
+        newest_first = range(self._versions.size(), 0, -1)
+        fallbacks = (number for number in newest_first if not self._versions.read(number).get(_IS_CHALLENGER))
+        version = self.champion() or next(fallbacks, None)
         if not version:
             raise FileNotFoundError(f"no model is registered at {self._folder}; train one first")
         return version, self.load(version)

@@ -77,6 +77,10 @@ class BoxCox:
         power, log = self.powers[feature] or 0.0, F.log1p(_positive(F.col(feature)))
         return F.expm1(log * power) / power if power > 0 else log
 
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature by its transformed value."""
+        return rows.withColumns({name: self.transform(name) for name in self.powers})
+
     def invert(self, feature: str, transformed: Column) -> Column:
         """The value of the feature that transforms to ``transformed``."""
         power = self.powers[feature] or 0.0

@@ -56,11 +56,14 @@ class Scaler:
         found = {row.feature: (row.median, (row.q3 - row.q1) or 1.0) for row in fitted}
         return cls({name: found.get(name, (None, 1.0)) for name in features})
 
+    def scale(self, feature: str, value: Column) -> Column:
+        """A value of one feature, scaled."""
+        center, scale = self.parameters[feature]
+        return (value - F.lit(center)) / float(scale)
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by its scaled value."""
-        return rows.withColumns(
-            {name: (F.col(name) - F.lit(center)) / float(scale) for name, (center, scale) in self.parameters.items()}
-        )
+        return rows.withColumns({name: self.scale(name, F.col(name)) for name in self.parameters})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted numbers as a table in a folder."""

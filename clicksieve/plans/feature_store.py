@@ -11,7 +11,9 @@ from clicksieve.operators.feature_views import STORED_FEATURES, with_historical_
 from clicksieve.operators.features import Counting
 from clicksieve.operators.group_windows import with_group_stats
 from clicksieve.operators.online_store import OnlineStore
+from clicksieve.operators.scaling import Scaler
 from clicksieve.operators.serving import MISS_COUNTERS, complete_features, serving_inputs
+from clicksieve.operators.skew import skew_report
 from clicksieve.plans.inputs import load_features, load_online_tables
 from clicksieve.plans.preprocessing import split_rows
 from clicksieve.sources import csv_clicks, files
@@ -89,3 +91,15 @@ def serving_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's 15 scaled inputs for every requested click, from lookups, defaults and fallback counters."""
     counted = with_group_stats(materialize(_looked_up(spark, data_dir)), MISS_COUNTERS, REQUEST_ORDER)
     return serving_inputs(complete_features(counted)).select(*REQUEST_ORDER, *BEHAVIOR_FEATURES)
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far serving's inputs for the test clicks lie from training's, given a store of train rows."""
+    features = materialize(load_features(spark, data_dir))
+    store = OnlineStore.declare(spark, scratch_folder(spark, "store"))
+    scaler, _ = run_together(
+        spark,
+        lambda: Scaler.fit_standard(features, BEHAVIOR_FEATURES),
+        lambda: store.publish(split_rows(features, "train")),
+    )
+    return skew_report(split_rows(features, "test"), store.tables(), scaler)

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicksieve.columns import ID_COLUMNS, LABEL
 from clicksieve.concurrency import run_together
+from clicksieve.operators.group_stats import running_count
+from clicksieve.operators.group_windows import with_group_stats
 from clicksieve.operators.joins import lookup_join
 from clicksieve.operators.profiling import profile_columns
 from clicksieve.operators.training_sets import IP_BUCKETS, ip_bucket, stack_origins
@@ -26,22 +29,35 @@ def _with_line_numbers(lines: DataFrame) -> DataFrame:
     return lookup_join(lines, shifts, ["split"], ["serial"]).withColumn("click_id", F.col("serial") + F.col("shift"))
 
 
+def _with_content_numbers(clicks: DataFrame) -> DataFrame:
+    """Number stored clicks as ``click_id`` by time, ids and label. The ``serial`` only tells equal clicks apart."""
+    placed = with_group_stats(clicks, [running_count("place", [])], ["click_time", *ID_COLUMNS, LABEL, "serial"])
+    return placed.withColumn("click_id", F.col("place") - 1)
+
+
 @scratch_scope()
-def run_csv_ingestion(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, int]:
+def run_csv_ingestion(
+    spark: SparkSession, input_folder: str, output_folder: str, number_by_content: bool = False
+) -> dict[str, int]:
     """Load CSV click files into ``clicks`` and set bad lines aside in ``quarantine``, with text and reason.
 
-    A click's ``click_id`` is its line's number across all files, in the order of their names. Returns the numbers
-    of accepted, skipped and quarantined lines, which add up to the input, and writes them to ``line_counts.json``.
+    A click's ``click_id`` is its line's number across all files, in the order of their names. For one shuffle,
+    ``number_by_content`` makes it the click's place by time, ids and label, which no arrangement of the lines changes.
+    Returns the numbers of accepted, skipped and quarantined lines, which add up to the input, and writes them to
+    ``line_counts.json``.
     """
     numbered = read_lines(spark, input_folder).withColumn("serial", F.monotonically_increasing_id())
     status = F.col("status")
     checked = classify_lines(numbered).withColumn("line_text", F.when(status == QUARANTINED, F.col("line_text")))
     lines = materialize(checked)
-    clicks = _with_line_numbers(lines).where(status == ACCEPTED).select("click_id", *CSV_COLUMNS)
+    if number_by_content:
+        clicks = _with_content_numbers(lines.where(status == ACCEPTED).select(*CSV_COLUMNS, "serial"))
+    else:
+        clicks = _with_line_numbers(lines).where(status == ACCEPTED)
     quarantine = lines.where(status == QUARANTINED).select("file_name", "line_text", "reason")
     *_, counted = run_together(
         spark,
-        lambda: files.write_table(clicks, files.join(output_folder, "clicks")),
+        lambda: files.write_table(clicks.select("click_id", *CSV_COLUMNS), files.join(output_folder, "clicks")),
         lambda: files.write_table(quarantine, files.join(output_folder, "quarantine")),
         lines.groupBy("status").count().collect,
     )
@@ -50,6 +66,12 @@ def run_csv_ingestion(spark: SparkSession, input_folder: str, output_folder: str
     return counts
 
 
+def restore_csv_files(archive: DataFrame, folder: str) -> None:
+    """Write archived lines back to a new folder, in their order, as one file for each ``file_name``."""
+    in_order = archive.repartition("file_name").sortWithinPartitions("file_name", "line_id")
+    in_order.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+
+
 def ingest_click_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed clicks that the CSV loader accepts, after the archived lines have been restored to files."""
     folder = scratch_folder(spark, "ingestion")

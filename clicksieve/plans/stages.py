@@ -7,18 +7,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.columns import SPLITS
+from clicksieve.columns import EVENT_TIME, SPLITS
 from clicksieve.concurrency import map_together
 from clicksieve.models.assessment import TEST_METRICS
+from clicksieve.operators.features import FEATURE_TABLE_COLUMNS
+from clicksieve.operators.joins import lookup_join
 from clicksieve.operators.online_store import OnlineStore
 from clicksieve.plans.feature_store import run_publishing
-from clicksieve.plans.graph_model import run_graph_training
-from clicksieve.plans.ingestion import run_csv_ingestion
+from clicksieve.plans.graph_model import SCORES, run_graph_training
+from clicksieve.plans.ingestion import restore_csv_files, run_csv_ingestion
 from clicksieve.plans.monitoring import REPORT, run_drift_evaluation
 from clicksieve.plans.preprocessing import DRIFT_FEED, EDGES, NODES, run_preprocessing
 from clicksieve.sources import files
 from clicksieve.sources.scratch import scratch_folder
-from clicksieve.sources.tables import table_path
+from clicksieve.sources.tables import read_table, table_path
 
 STAGE_NAMES = ("preprocess", "train", "materialize", "drift")
 
@@ -35,7 +37,8 @@ class Workflow:
 
     A finished stage leaves a receipt with fingerprints of its inputs and outputs, and is skipped for as long as
     both still match. So a half-written stage is redone, and a changed input reruns whatever depends on it.
-    With ``from_csv`` the input is a folder of raw CSV files, and a stage ``ingest`` comes first.
+    With ``from_csv`` the input is a folder of raw CSV files, and a stage ``ingest`` comes first. It numbers the
+    clicks by their content, so no result depends on how the lines are ordered or spread over files.
     """
 
     def __init__(
@@ -48,7 +51,7 @@ class Workflow:
         train, feed = files.join(processed, "train"), files.join(processed, DRIFT_FEED)
         ingest = _Stage(
             [input_path],
-            lambda output: run_csv_ingestion(spark, input_path, output),
+            lambda output: run_csv_ingestion(spark, input_path, output, number_by_content=True),
             lambda output: {name: spark.read.parquet(files.join(output, name)) for name in ("clicks", "quarantine")},
         )
         log = files.join(folder, "ingest", "clicks") if from_csv else input_path
@@ -106,6 +109,27 @@ class Workflow:
         ]
         return reduce(DataFrame.union, sizes)
 
+    def click_trace(self) -> DataFrame:
+        """Every click with what the stages have stored about it.
+
+        These are its features and split, its ``degree`` in the graph, its ``score`` unless it was trained on, the time
+        of its address's row in the lookup store, and the number of columns that drifted.
+        """
+        spark, folder = self._spark, self._folder
+        clicks = spark.read.parquet(*[files.join(folder, "preprocess", split) for split in SPLITS])
+        edges = spark.read.parquet(files.join(folder, "preprocess", EDGES))
+        degrees = edges.groupBy(F.col("src").alias("click_id")).agg(F.count("*").alias("degree"))
+        scores = spark.read.parquet(files.join(folder, "train", SCORES)).select("click_id", "score")
+        addresses = OnlineStore(spark, files.join(folder, "materialize")).tables()["ip"]
+        published = addresses.select("ip", F.col(EVENT_TIME).alias("stored_ip_time"))
+        drifted = spark.read.parquet(files.join(folder, "drift", REPORT)).agg(F.max("drifted_columns")).scalar()
+        return (
+            lookup_join(clicks, published, ["ip"], ["click_id"])
+            .join(degrees, "click_id")
+            .join(scores, "click_id", "left")
+            .select(*FEATURE_TABLE_COLUMNS, "degree", "score", "stored_ip_time", drifted.alias("drifted_columns"))
+        )
+
 
 def run_workflow(
     spark: SparkSession,
@@ -126,3 +150,13 @@ def reproduce_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Workflow(spark, input_path, folder)
     restarted.run()
     return restarted.artifact_sizes()
+
+
+def reproduce_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole workflow on the archived CSV files, and trace every accepted click through what it stored."""
+    folder = scratch_folder(spark, "workflow")
+    csv_folder, output_folder = files.join(folder, "csv"), files.join(folder, "output")
+    restore_csv_files(read_table(spark, data_dir, "sample_csv_lines"), csv_folder)
+    workflow = Workflow(spark, csv_folder, output_folder, from_csv=True)
+    workflow.run()
+    return workflow.click_trace()

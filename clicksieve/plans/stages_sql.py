@@ -1,7 +1,9 @@
 """DuckDB SQL that states the results of :mod:`clicksieve.plans.stages`."""
 
 from clicksieve.plans.graphs_sql import CAPPED_EDGES
-from clicksieve.plans.inputs_sql import PLACED_CLICKS
+from clicksieve.plans.inputs_sql import CSV_CLICKS, PLACED_CLICKS
+from clicksieve.plans.monitoring_sql import DRIFT_REPORT
+from clicksieve.plans.preprocessing_sql import GLOBAL_FEATURES
 
 ARTIFACT_SIZES = f"""
 WITH {PLACED_CLICKS}, train AS (FROM placed WHERE split = 'train')
@@ -17,3 +19,18 @@ UNION ALL SELECT 'channel_view', 'materialize', count(DISTINCT channel) FROM tra
 UNION ALL SELECT 'device_view', 'materialize', count(DISTINCT device) FROM train
 UNION ALL SELECT 'drift_report', 'drift', if(count(*) > 0, 16, 0) FROM train
 """
+
+# All columns of the trace of the CSV clicks but the model's score.
+UNSCORED_CSV_TRACE = f"""
+WITH {CSV_CLICKS},
+ad_clicks AS (
+    SELECT row_number() OVER (ORDER BY c.click_time, ip, app, device, os, channel, is_attributed) - 1 AS click_id,
+        * REPLACE (strftime(c.click_time, '%Y-%m-%d %H:%M:%S') AS click_time)
+    FROM csv_clicks c
+),
+traced AS MATERIALIZED ({GLOBAL_FEATURES})
+SELECT traced.*, degree, stored_ip_time, (SELECT max(drifted_columns) FROM ({DRIFT_REPORT})) AS drifted_columns
+FROM traced
+JOIN (SELECT src AS click_id, count(*) AS degree FROM ({CAPPED_EDGES}) GROUP BY src) USING (click_id)
+LEFT JOIN (SELECT ip, max(event_timestamp) AS stored_ip_time FROM traced WHERE split = 'train' GROUP BY ip) USING (ip)
+"""

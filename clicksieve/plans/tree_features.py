@@ -16,12 +16,13 @@ from clicksieve.operators.group_features import (
     with_day_and_hour,
     with_group_features,
 )
+from clicksieve.operators.normalizing import Normalizer
 from clicksieve.operators.scaling import Scaler
 from clicksieve.operators.training_sets import LABELED, bucketed_sets, pool_clicks, pooled_features
 from clicksieve.operators.validation import UNLABELED_CLICK_RULES
 from clicksieve.plans.inputs import load_pool, load_stored_clicks
 from clicksieve.sources import files
-from clicksieve.sources.scratch import materialize, scratch_folder
+from clicksieve.sources.scratch import materialize, scratch_folder, scratch_scope
 from clicksieve.sources.tables import read_as, table_path
 
 GROUP_STATISTICS = (
@@ -93,14 +94,29 @@ def boxcox_transform(
 def normalized_count_features(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """Skewed counts after their fitted Box-Cox power and robust scaling, both fitted on labeled clicks and saved."""
     pooled = pooled_features(load_pool(spark, data_dir), SKEWED_COUNTS)
-    features, is_labeled = materialize(pooled.select("origin", "click_id", *SKEWED_COUNTS)), F.col("origin") == LABELED
-    powers = BoxCox.fit(features.where(is_labeled), SKEWED_COUNTS)
-    transformed = features.withColumns({name: powers.transform(name) for name in SKEWED_COUNTS})
-    scaler = Scaler.fit_robust(transformed.where(is_labeled), SKEWED_COUNTS)
+    features = materialize(pooled.select("origin", "click_id", *SKEWED_COUNTS))
+    normalizer = Normalizer.fit(features.where(F.col("origin") == LABELED), SKEWED_COUNTS, SKEWED_COUNTS)
+    normalizer.save(spark, output_folder or scratch_folder(spark, "normalizer"))
+    return normalizer.apply(features)
+
+
+def boxcox_scaled_features(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+    """The tree model's 15 features, with skewed counts Box-Cox transformed and all heavy-tailed ones robustly scaled.
+
+    Both steps are fitted on labeled and unlabeled clicks together, and saved for :func:`run_normalization`.
+    """
+    features = materialize(boosting_feature_set(spark, data_dir).drop("hh"))
     output_folder = output_folder or scratch_folder(spark, "normalizer")
-    for fitted in (powers, scaler):
-        fitted.save(spark, output_folder)
-    return scaler.apply(transformed)
+    with scratch_scope():
+        Normalizer.fit(features, SKEWED_COUNTS, HEAVY_TAILED_FEATURES).save(spark, output_folder)
+    return Normalizer.load(spark, output_folder).apply(features)
+
+
+def run_normalization(spark: SparkSession, features_path: str, normalizer_folder: str, output_folder: str) -> DataFrame:
+    """Apply saved powers, medians and ranges to a feature table without refitting, and write it to ``normalized``."""
+    features = spark.read.parquet(files.require(spark, features_path, "the feature table"))
+    normalized = Normalizer.load(spark, normalizer_folder).apply(features)
+    return files.write_table(normalized, files.join(output_folder, "normalized"))
 
 
 def robust_scale_features(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:

@@ -68,11 +68,14 @@ class StreamJob(ABC):
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows to a table as a partition of their own, which a repeated batch replaces."""
-        files.write_table(rows, files.join(self.path(name), f"{BATCH}={batch_id}"))
+        files.write_table(rows, self._batch_path(name, batch_id))
 
-    def appended(self, name: str) -> DataFrame:
-        """All rows that were appended to a table, each with the number of its ``batch``."""
-        return self.spark.read.parquet(self.path(name))
+    def appended(self, name: str, batch_id: int | None = None) -> DataFrame:
+        """All rows that were appended to a table, each with the number of its ``batch``, or just those of one batch."""
+        return self.spark.read.parquet(self.path(name) if batch_id is None else self._batch_path(name, batch_id))
+
+    def _batch_path(self, name: str, batch_id: int) -> str:
+        return files.join(self.path(name), f"{BATCH}={batch_id}")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch first: stateful operators must run exactly once, and jobs read a batch several times."""

@@ -3,9 +3,11 @@
 import pytest
 
 from clicksieve import cli
-from clicksieve.plans.stages import STAGE_NAMES, Workflow
+from clicksieve.plans.ingestion import run_csv_ingestion
+from clicksieve.plans.stages import STAGE_NAMES, Workflow, reproduce_from_csv
+from clicksieve.plans.stages_sql import UNSCORED_CSV_TRACE
 from clicksieve.sources.tables import table_path
-from tests.support import write_clicks
+from tests.support import assert_same_rows, run_sql, write_clicks
 
 
 def _log(first_ip):
@@ -76,3 +78,35 @@ def test_a_changed_csv_file_is_ingested_again(spark, tmp_path):
         assert workflow.run(stop_after="preprocess") == ["ingest", "preprocess"]
     assert workflow.run(stop_after="preprocess") == []
     assert spark.read.parquet(str(tmp_path / "out" / "preprocess" / "nodes")).count() == 20
+
+
+def test_every_csv_click_is_traced_through_all_stages(spark, awkward_dir):
+    trace = reproduce_from_csv(spark, awkward_dir)
+    assert_same_rows(trace.drop("score"), run_sql(UNSCORED_CSV_TRACE, awkward_dir))
+    scored = trace.selectExpr("split", "score BETWEEN 0 AND 1").distinct().collect()
+    assert sorted(scored) == [("test", True), ("train", None), ("val", True)]
+
+
+def test_content_numbers_ignore_how_lines_are_arranged(spark, tmp_path):
+    lines = [f"{n % 3},1,1,1,1,2025-03-01 10:00:{n % 5:02d},,{n % 2}\n" for n in range(60)]
+    expected = sorted((n % 5, n % 3, n % 2) for n in range(60))
+    for name, contents in (("whole", [lines]), ("scattered", [lines[::-2], lines[::2]])):
+        (tmp_path / name / "csv").mkdir(parents=True)
+        for number, content in enumerate(contents):
+            (tmp_path / name / "csv" / f"{number}.csv").write_text("".join(content))
+        run_csv_ingestion(spark, str(tmp_path / name / "csv"), str(tmp_path / name), number_by_content=True)
+        clicks = spark.read.parquet(str(tmp_path / name / "clicks"))
+        found = clicks.selectExpr("click_id", "second(click_time)", "ip", "is_attributed").collect()
+        assert sorted(found) == [(place, *click) for place, click in enumerate(expected)]
+
+
+def test_a_removed_csv_file_leaves_no_trace(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    for name, ip, hour in (("early.csv", 7, 10), ("late.csv", 8, 11)):
+        (tmp_path / "csv" / name).write_text("".join(f"{ip},1,1,1,1,2025-03-01 {hour}:00:0{n},,0\n" for n in range(10)))
+    rerun, fresh = (Workflow(spark, str(tmp_path / "csv"), str(tmp_path / name), from_csv=True) for name in "ab")
+    rerun.run()
+    (tmp_path / "csv" / "late.csv").unlink()
+    assert rerun.run() == fresh.run() == ["ingest", *STAGE_NAMES]
+    assert_same_rows(rerun.click_trace(), fresh.click_trace())
+    assert_same_rows(rerun.artifact_sizes(), fresh.artifact_sizes())
