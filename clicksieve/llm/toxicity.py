@@ -2,7 +2,8 @@
 
 A logistic model scores each sentence, and noisy-or combines the scores: ``1 - prod(1 - p)``. The model is trained
 through that formula from labels of whole documents, so one insult is not diluted by a long text, and the sentence
-scores then show where the offense lies.
+scores then show where the offense lies. Sentences without any cue add only a bounded amount, so that length alone
+never makes a text toxic.
 """
 
 from collections.abc import Iterator
@@ -28,6 +29,9 @@ THRESHOLD = 0.5
 MIN_LIFT = 3.0
 MIN_EVIDENCE = 8.0
 
+# All sentences without cues together raise a text's score to at most 1 - exp(-this), which is about 0.1.
+MAX_BACKGROUND_HAZARD = 0.1
+
 _PRIOR_BIAS = -10.0
 _HELD_COUNTS = 400_000
 _SCORES = "score double, offending array<struct<start bigint, end bigint, score double>>"
@@ -194,7 +198,9 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     sentences = Sentences.of(texts)
     owners = sentences.text_of_sentence
     holders, numbers = _find_cues(sentences, model.cues)
-    hazards = np.logaddexp(0, model.bias + np.bincount(holders, model.weights[numbers], len(owners)))
+    evidence = np.bincount(holders, model.weights[numbers], len(owners))
+    limits = np.where(evidence > 0, np.inf, MAX_BACKGROUND_HAZARD / np.bincount(owners)[owners])
+    hazards = np.minimum(np.logaddexp(0, model.bias + evidence), limits)
     scores, chances = -np.expm1(-np.bincount(owners, hazards, len(texts))), -np.expm1(-hazards)
 
     worst = np.zeros(len(texts))
@@ -211,7 +217,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     For a document predicted toxic, ``offending`` lists the sentences that are toxic on their own, or else its worst
     one, each with ``start`` and ``end`` (characters from 0, end excluded) and ``score``. Only the text counts, so
-    repeated rows agree. A text without words, null included, scores zero. An empty table stays empty.
+    repeated rows agree. A text without words, null included, scores zero, and one without cues stays below 0.1 however
+    long it is. An empty table stays empty.
     """
     limit_batches(documents)
     scored = apply_in_slices(lambda texts: _score(model, texts), _SCORES, _readable_text())

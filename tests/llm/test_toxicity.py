@@ -59,6 +59,12 @@ def test_odd_rows_are_clean_and_stay(spark, model):
     assert sorted(kept, key=str) == sorted(rows, key=str)
 
 
+def test_length_alone_makes_no_text_toxic(spark, model):
+    rows = documents(spark, [(1, "unheard of. " * 400_000), (2, "unheard of. " * 400_000 + "grobnaks")])
+    scored = score_toxicity(rows, model).orderBy("doc_id").selectExpr("predicted", "size(offending)", "score < 0.1")
+    assert scored.collect() == [(0, 0, True), (1, 1, False)]
+
+
 def test_a_saved_model_scores_the_same(spark, model, tmp_path):
     save_model(spark, model, str(tmp_path / "model.json"))
     rows = documents(spark, [(1, _text(1, "grobnake"))])
