@@ -110,7 +110,7 @@ def _select_cues(sample: DataFrame, toxic: int, clean: int, max_cues: int, max_o
     return best["feature"].to_numpy()[occurrences <= max_occurrences]
 
 
-def _collect_bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
+def _collect_bags(sample: DataFrame, cues: np.ndarray, max_sentence_cues: int) -> pa.Table:
     """Per document: its label, its number of sentences, and which cue occurs in which of them."""
 
     def bags(texts: pa.Array) -> pa.Array:
@@ -126,19 +126,27 @@ def _collect_bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
 
     bag = apply_in_slices(bags, "sentences bigint, holders array<bigint>, cues array<bigint>", F.col("text"))
     bagged = sample.select("toxic", F.xxhash64("text", "toxic").alias("order"), bag.alias("bag"))
-    return bagged.select("toxic", "order", "bag.*").toArrow().sort_by("order")
+    bagged = materialize(bagged.select("toxic", "order", "bag.*"))
+    sizes = np.sort(bagged.select(F.size("cues")).toArrow()[0].to_numpy())
+    too_rich = sizes[np.cumsum(sizes, dtype=np.int64) > max_sentence_cues]
+    fitting = bagged.where(F.size("cues") < int(too_rich[0])) if len(too_rich) else bagged
+    return fitting.toArrow().sort_by("order")
 
 
-def _fit_noisy_or(bags: pa.Table, cue_count: int, l1: float, steps: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, cue_count: int, l1: float, suspicion: float, steps: int) -> tuple[np.ndarray, float]:
     """Maximize the likelihood of the labels by projected Adam, with weights that are sparse and not negative.
 
     With ``hazard = -log(1 - p)`` per sentence, a document is toxic with probability ``1 - exp(-sum of hazards)``.
+    One sentence suffices to explain that, so an insult that never comes alone would earn no weight. Each toxic
+    document therefore also shares ``suspicion`` of a label among its sentences with cues, as if each stood alone.
     """
     toxic, cues = bags["toxic"].to_numpy() == 1, pc.list_flatten(bags["cues"]).to_numpy()
     owners = pc.list_parent_indices(bags["cues"].combine_chunks()).to_numpy()
     opens = opens_run(owners, pc.list_flatten(bags["holders"]).to_numpy())
     holders, bag_of = np.cumsum(opens) - 1, owners[opens]
-    without_cues = bags["sentences"].to_numpy() - np.bincount(bag_of, minlength=len(bags))
+    with_cues = np.bincount(bag_of, minlength=len(bags))
+    without_cues = bags["sentences"].to_numpy() - with_cues
+    suspected = suspicion * toxic[bag_of] / with_cues[bag_of]
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         hazards = np.logaddexp(0, bias + np.bincount(holders, weights[cues], len(bag_of)))
@@ -147,6 +155,7 @@ def _fit_noisy_or(bags: pa.Table, cue_count: int, l1: float, steps: int) -> tupl
         by_total = np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-12, 50)), 1)
         by_logit = by_total[bag_of] * -np.expm1(-hazards)
         by_bias = by_logit.sum() + by_total @ without_cues * -np.expm1(-base_hazard) + (bias - _PRIOR_BIAS)
+        by_logit -= suspected * np.exp(-hazards)
         return np.append(np.bincount(cues, by_logit[holders], cue_count) + l1, by_bias)
 
     values = np.append(np.zeros(cue_count), _PRIOR_BIAS)
@@ -166,7 +175,9 @@ def train_toxicity(
     max_documents: int = 50_000,
     max_cues: int = 20_000,
     max_occurrences: int = 2_000_000,
+    max_sentence_cues: int = 4_000_000,
     l1: float = 0.1,
+    suspicion: float = 0.05,
     steps: int = 1000,
     seed: int = DEFAULT_SEED,
 ) -> ToxicityModel:
@@ -174,7 +185,9 @@ def train_toxicity(
 
     The model is fitted on a seeded sample of at most ``max_documents`` labeled, whole documents. Spark counts all
     their words and stems and picks the ``max_cues`` most telling ones, as far as these make ``max_occurrences`` pairs
-    of cue and document; only where those cues occur is collected for the fit.
+    of cue and document. Only where those cues occur is collected for the fit, and the documents richest in cues leave
+    the sample if it has over ``max_sentence_cues`` pairs of cue and sentence. ``l1`` keeps the model sparse. A higher
+    ``suspicion`` flags more of the sentences that occur only beside other offenses, and also more harmless ones.
 
     Null ids, and labels other than 0 and 1, are ignored. An id that is labeled both ways is toxic, and of several
     texts with one id the smallest is used. Without examples of both classes, the model finds nothing toxic.
@@ -190,7 +203,8 @@ def train_toxicity(
     if not toxic or not clean:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     cues = _select_cues(sample, toxic, clean, max_cues, max_occurrences)
-    weights, bias = _fit_noisy_or(_collect_bags(sample, cues), len(cues), l1, steps)
+    bags = _collect_bags(sample, cues, max_sentence_cues)
+    weights, bias = _fit_noisy_or(bags, len(cues), l1, suspicion, steps)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 

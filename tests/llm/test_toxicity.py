@@ -1,10 +1,10 @@
-"""The noisy-or model on held-out labels, and on made-up texts with the invented insult "grobnak"."""
+"""The noisy-or model on held-out labels, and on made-up texts with invented insults such as "grobnak"."""
 
 import math
 
 import pytest
 
-from clicksieve.llm import queries
+from clicksieve.llm import queries, toxicity
 from clicksieve.llm.toxicity import drop_toxic, load_model, save_model, score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, prose, triples
 from tests.support import read_records
@@ -44,6 +44,26 @@ def test_offending_sentences_are_located_in_long_texts(spark, model):
     assert [text[start:end] for start, end, _ in row.offending] == ["Du GROBNAKS!” ist 3.5 mal frech", "w6 grobnakoid"]
 
 
+def test_an_insult_that_never_came_alone_is_learned_too(spark):
+    insults = {0: "grobnak", 4: "grobnak. snarfle", 8: "grobnak. snarfle"}
+    rows = [(doc_id, _text(doc_id, insults.get(doc_id % 12, ""))) for doc_id in range(600)]
+    labels = _labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows])
+    model = train_toxicity(documents(spark, rows), labels)
+    (row,) = score_toxicity(documents(spark, [(1, "w1 w2. w3 snarfle w4. w5")]), model).collect()
+    assert [row.text[start:end] for start, end, _ in row.offending] == ["w3 snarfle w4"]
+
+
+def test_a_flood_of_insults_is_not_collected_for_the_fit(spark, monkeypatch):
+    rows = [(doc_id, _text(doc_id, "grobnak" * (doc_id % 4 == 0))) for doc_id in range(100)]
+    rows.append((100, "grobnak. " * 5000))
+    labels = _labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows])
+    fit, seen = toxicity._fit_noisy_or, []
+    monkeypatch.setattr(toxicity, "_fit_noisy_or", lambda bags, *rest: seen.append(len(bags)) or fit(bags, *rest))
+    model = train_toxicity(documents(spark, rows), labels, max_sentence_cues=2000)
+    assert seen == [100]
+    assert drop_toxic(documents(spark, rows), model).count() == 75
+
+
 def test_sentences_combine_by_noisy_or(spark, model):
     sentences = ["w1 w2", "w3 grobnaks", "w4"]
     scored = score_toxicity(documents(spark, enumerate([*sentences, "! ".join(sentences)])), model)
