@@ -6,6 +6,7 @@ A text falls into segments that no merge can connect, so the agendas of many seg
 """
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 
@@ -46,10 +47,10 @@ class Symbols:
         for start, length in zip(starts[lengths >= shortest].tolist(), lengths[lengths >= shortest].tolist()):
             self._merge_by_heap(start, start + length)
 
-    def _survive(self, places: np.ndarray, merges: np.ndarray) -> np.ndarray:
+    def _survive(self, places: np.ndarray | int, merges: np.ndarray | np.int64) -> np.ndarray:
         return scramble(self._keys[places] + merges.view(np.uint64)) >> 32 >= self._threshold
 
-    def _join(self, places: np.ndarray | int, merges: np.ndarray | int) -> None:
+    def _join(self, places: np.ndarray, merges: np.ndarray) -> None:
         absorbed = self._next[places]
         following = self._next[absorbed]
         self.ids[places], self.ids[absorbed] = self._vocabulary.merged[merges], ABSORBED
@@ -84,21 +85,34 @@ class Symbols:
                 lefts = lefts[exists]
                 propose(lefts, lefts - first[exists], columns[exists])
 
+    @cached_property
+    def _merge_of_pair(self) -> dict[int, int]:
+        return {pair: merge for merge, pair in enumerate(self._vocabulary.merges.tolist())}
+
     def _merge_by_heap(self, start: int, stop: int) -> None:
-        """A candidate's fate does not depend on when it is drawn, so skipped ones need not enter the heap at all."""
-        agenda: list[tuple[int, int, int, int]] = []
-
-        def propose(places: np.ndarray) -> None:
-            merges = self._candidates(places)
-            wanted = (merges >= 0) & self._survive(places, merges)
-            places, merges = places[wanted], merges[wanted]
-            columns = (self._vocabulary.rank[merges], places, self._next[self._next[places]], merges)
-            for candidate in zip(*(column.tolist() for column in columns)):
-                heapq.heappush(agenda, candidate)
-
-        propose(np.arange(start, stop - 1))
-        while agenda:
-            _, place, end, merge = heapq.heappop(agenda)
-            if self.ids[place] != ABSORBED and self._next[self._next[place]] == end:
-                self._join(place, merge)
-                propose(np.array([self._previous[place]] * (place > start) + [place] * (end < stop), np.int64))
+        """One agenda, a candidate at a time. It works on memory views, whose items cost far less than an array's."""
+        vocabulary, merge_of_pair, places = self._vocabulary, self._merge_of_pair, len(self.ids)
+        ids, after, before = map(memoryview, (self.ids, self._next, self._previous))
+        rank, merged = map(memoryview, (vocabulary.rank, vocabulary.merged))
+
+        def merge_at(place: int) -> int | None:
+            inside = start <= place and after[place] < stop
+            return merge_of_pair.get(ids[place] * vocabulary.size + ids[after[place]]) if inside else None
+
+        def propose(place: int) -> None:
+            if (merge := merge_at(place)) is not None:
+                heapq.heappush(agenda, rank[merge] * places + place)
+
+        agenda: list[int] = []
+        for place in range(start, stop):
+            propose(place)
+        with np.errstate(over="ignore"):
+            while agenda:
+                proposed_rank, place = divmod(heapq.heappop(agenda), places)
+                merge = merge_at(place)
+                if merge is not None and rank[merge] == proposed_rank and self._survive(place, np.int64(merge)):
+                    absorbed = after[place]
+                    ids[place], ids[absorbed] = merged[merge], ABSORBED
+                    after[place], before[after[absorbed]] = after[absorbed], place
+                    propose(before[place])
+                    propose(place)

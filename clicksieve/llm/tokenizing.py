@@ -5,7 +5,8 @@ and the merge, so a task that runs again gives the same tokens, and another seed
 Both directions are narrow projections: nothing is shuffled, and only the vocabulary is broadcast.
 """
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,15 @@ from clicksieve.llm.pieces import Vocabulary
 from clicksieve.llm.rows import packed, unpacked
 from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty
 
+# Agendas take about a hundred bytes per character, so a longer text is worked off in stretches of about this size.
+STRETCH_CHARACTERS = 1 << 20
+
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
-def _with_byte_fallback(vocabulary: Vocabulary, ids: np.ndarray, points: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The pieces that are left in each text, with characters outside the vocabulary spelled as their bytes."""
+def _with_byte_fallback(vocabulary: Vocabulary, ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces that are left, with characters outside the vocabulary spelled as their bytes, and their places."""
     places = np.flatnonzero(ids != ABSORBED)
     tokens = ids[places]
     unknown = points[places[tokens < 0]]
@@ -33,23 +37,37 @@ def _with_byte_fallback(vocabulary: Vocabulary, ids: np.ndarray, points: np.ndar
     widths[tokens < 0] += np.searchsorted(_UTF8_STEPS, unknown, "right")
     tokens = np.repeat(tokens, widths)
     tokens[tokens < 0] = vocabulary.byte_ids[np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)]
-    return list_array(tokens, np.diff(offsets_of(widths)[np.searchsorted(places, bounds)]))
+    return tokens, np.repeat(places, widths)
+
+
+def _stretch_cuts(vocabulary: Vocabulary, points: np.ndarray) -> Iterator[int]:
+    """A gap that no merge closes, about every ``STRETCH_CHARACTERS``. Cutting there changes no token."""
+    for near in range(STRETCH_CHARACTERS, len(points), STRETCH_CHARACTERS):
+        ahead = points[near - 1 : near + STRETCH_CHARACTERS]
+        yield from (near + np.flatnonzero(~vocabulary.may_join(ahead[:-1], ahead[1:]))[:1]).tolist()
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array, keys: pa.Array, dropout: float) -> pa.Array:
     spaced = [" " + text if text and vocabulary.adds_space else text for text in texts.to_pylist()]
-    lengths = np.array([len(text) for text in spaced])
-    bounds = offsets_of(lengths)
-    points = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
-    positions = expand_ranges(np.zeros_like(lengths), lengths).view(np.uint64)
-    place_keys = np.repeat(keys.to_numpy().view(np.uint64), lengths) + positions * GOLDEN_GAMMA
-
-    opens_segment = np.ones(len(points), bool)
-    opens_segment[1:] = ~vocabulary.may_join(points[:-1], points[1:])
-    opens_segment[bounds[:-1][lengths > 0]] = True
-    symbols = Symbols(vocabulary, vocabulary.character_ids[points], place_keys, dropout)
-    symbols.merge_segments(np.flatnonzero(opens_segment))
-    return _with_byte_fallback(vocabulary, symbols.ids, points, bounds)
+    bounds = offsets_of([len(text) for text in spaced])
+    all_points = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
+    stretches, token_counts = [], np.zeros(len(texts), np.int64)
+    for start, stop in itertools.pairwise([0, *_stretch_cuts(vocabulary, all_points), len(all_points)]):
+        points, inner_bounds = all_points[start:stop], np.clip(bounds, start, stop) - start
+        lengths = np.diff(inner_bounds)
+        positions = expand_ranges(np.maximum(start - bounds[:-1], 0), lengths).view(np.uint64)
+        place_keys = np.repeat(keys.to_numpy().view(np.uint64), lengths) + positions * GOLDEN_GAMMA
+
+        opens_segment = np.ones(len(points), bool)
+        opens_segment[1:] = ~vocabulary.may_join(points[:-1], points[1:])
+        opens_segment[inner_bounds[:-1][lengths > 0]] = True
+        symbols = Symbols(vocabulary, vocabulary.character_ids[points], place_keys, dropout)
+        symbols.merge_segments(np.flatnonzero(opens_segment))
+
+        tokens, places = _with_byte_fallback(vocabulary, symbols.ids, points)
+        stretches.append(tokens)
+        token_counts += np.diff(np.searchsorted(places, inner_bounds))
+    return list_array(np.concatenate(stretches), token_counts)
 
 
 def _decode(vocabulary: Vocabulary, token_ids: pa.Array) -> pa.Array:
