@@ -28,6 +28,8 @@ _SPDX = "spdx license identifier"
 _GPL = f"(gnu )?general public {_LICENSE}"
 _LGPL = f"(gnu )?(lesser|library) general public {_LICENSE}"
 _AGPL = f"(gnu )?affero general public {_LICENSE}"
+_SHORT_LGPL = "(gnu )?(lgpl|(lesser|library) gpl)( version | ?v?)"
+_SHORT_AGPL = "(gnu )?(agpl|affero gpl)( version | ?v?)"
 _GFDL = f"(gnu )?free documentation {_LICENSE}"
 _BY_FSF = "as published by the free software foundation"
 _LATER = "or (at your option )?(any )?(later|newer|higher)( version)?"
@@ -110,10 +112,14 @@ WORDING = _tier(
     ("apache-2", "asf", "licensed to the apache software foundation asf under one or more contributor license"),
     ("apache-2", "warranties", "on an as is basis without warranties or conditions of any kind"),
     ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
-    ("agpl-3-or-later", "affero", f"{_AGPL} {_BY_FSF} either version 3 of the license {_LATER}"),
-    ("lgpl-3-or-later", "lesser library", f"{_LGPL} {_BY_FSF} either version 3 of the license {_LATER}"),
-    ("lgpl-2.1-or-later", "lesser library", f"{_LGPL} {_BY_FSF} either version 2 1 of the license {_LATER}"),
-    ("lgpl-2-or-later", "lesser library", f"{_LGPL} {_BY_FSF} either version 2 of the license {_LATER}"),
+    ("agpl-3-or-later", "affero", f"{_AGPL} {_BY_FSF} either version 3( of the license)? {_LATER}"),
+    ("lgpl-3-or-later", "lesser library", f"{_LGPL} {_BY_FSF} either version 3( of the license)? {_LATER}"),
+    ("lgpl-2.1-or-later", "lesser library", f"{_LGPL} {_BY_FSF} either version 2 1( of the license)? {_LATER}"),
+    ("lgpl-2-or-later", "lesser library", f"{_LGPL} {_BY_FSF} either version 2( of the license)? {_LATER}"),
+    ("agpl-3", "affero", f"{_AGPL} {_BY_FSF} (either )?version 3"),
+    ("lgpl-3", "lesser library", f"{_LGPL} {_BY_FSF} (either )?version 3"),
+    ("lgpl-2.1", "lesser library", f"{_LGPL} {_BY_FSF} (either )?version 2 1"),
+    ("lgpl-2", "lesser library", f"{_LGPL} {_BY_FSF} (either )?version 2"),
     ("gpl-3-or-later", "foundation", f"{_GPL} {_BY_FSF} either version 3( of the license)? {_LATER}"),
     ("gpl-2-or-later", "foundation", f"{_GPL} {_BY_FSF} either version 2( of the license)? {_LATER}"),
     ("gpl-3", "foundation", f"{_GPL} {_BY_FSF} version 3"),
@@ -159,16 +165,21 @@ VERSIONED_NAMES = _tier(
     ("apache-1.1", "apache", f"apache (software )?{_LICENSE} {_V}1 1"),
     ("agpl-3-or-later", "affero", f"{_AGPL} {_V}3( 0)? {_LATER}"),
     ("agpl-3", "affero", f"{_AGPL} {_V}3( 0)?"),
-    ("agpl-3", "agpl agpl3 agplv3", "(gnu )?agpl ?v?3( 0)?"),
+    ("agpl-3-or-later", "affero agpl agpl3 agplv3", f"{_SHORT_AGPL}3( 0)? {_LATER}"),
+    ("agpl-3", "affero agpl agpl3 agplv3", f"{_SHORT_AGPL}3( 0)?"),
     ("agpl-1", "affero", f"{_AGPL} {_V}1( 0)?"),
     ("lgpl-3-or-later", "lesser library", f"{_LGPL} {_V}3( 0)? {_LATER}"),
     ("lgpl-3", "lesser library", f"{_LGPL} {_V}3( 0)?"),
-    ("lgpl-3", "lgpl lgpl3 lgplv3", "(gnu )?lgpl ?v?3( 0)?"),
+    ("lgpl-3-or-later", "lesser library lgpl lgpl3 lgplv3", f"{_SHORT_LGPL}3( 0)? {_LATER}"),
+    ("lgpl-3", "lesser library lgpl lgpl3 lgplv3", f"{_SHORT_LGPL}3( 0)?"),
     ("lgpl-2.1-or-later", "lesser library", f"{_LGPL} {_V}2 1 {_LATER}"),
     ("lgpl-2.1", "lesser library", f"{_LGPL} {_V}2 1"),
-    ("lgpl-2.1", "lgpl lgpl2 lgplv2", "(gnu )?lgpl ?v?2 1"),
+    ("lgpl-2.1-or-later", "lesser library lgpl lgpl2 lgplv2", f"{_SHORT_LGPL}2 1 {_LATER}"),
+    ("lgpl-2.1", "lesser library lgpl lgpl2 lgplv2", f"{_SHORT_LGPL}2 1"),
+    ("lgpl-2-or-later", "lesser library", f"{_LGPL} {_V}2( 0)? {_LATER}"),
     ("lgpl-2", "lesser library", f"{_LGPL} {_V}2( 0)?"),
-    ("lgpl-2", "lgpl lgpl2 lgplv2", "(gnu )?lgpl ?v?2( 0)?"),
+    ("lgpl-2-or-later", "lesser library lgpl lgpl2 lgplv2", f"{_SHORT_LGPL}2( 0)? {_LATER}"),
+    ("lgpl-2", "lesser library lgpl lgpl2 lgplv2", f"{_SHORT_LGPL}2( 0)?"),
     ("gpl-3-or-later", "license licence", f"{_GPL} {_V}3( 0)? {_LATER}"),
     ("gpl-3-or-later", "gpl gpl3 gplv3", f"(gnu )?gpl ?v?3( 0)? {_LATER}"),
     ("gpl-3", "license licence", f"{_GPL} (gpl )?{_V}3( 0)?"),

@@ -1,4 +1,4 @@
-"""The license scan against ungated Python, and on notices whose answer is known. The notices are made up."""
+"""The license scan against ungated Python, and on notices whose answer is known."""
 
 import random
 import re
@@ -12,6 +12,7 @@ from clicksieve.llm.license_rules import RULES, Rule
 from clicksieve.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, prose
 
+# These notices are made up for the test.
 NOTICES = {
     "Released under the MIT License.": ["mit"],
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2-or-later"],
@@ -28,6 +29,39 @@ NOTICES = {
     "the MİT license, an éMIT license": [],
 }
 
+# The customary wording of well-known licenses, as it stands in comments and footers.
+CUSTOMARY = {
+    """# This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+    # Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+    # option) any later version.""": ["gpl-2-or-later"],
+    """ * under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either
+    * version 2.1 of the License, or (at your option) any later version.""": ["lgpl-2.1-or-later"],
+    "the GNU General Public License version 2 as published by the Free Software Foundation.": ["gpl-2"],
+    "the GNU Affero General Public License as published by the Free Software Foundation, version 3.": ["agpl-3"],
+    "the GNU Lesser General Public License as published by the Free Software Foundation, version 3.": ["lgpl-3"],
+    "the GNU Lesser General Public License as published by the Free Software Foundation; version 2.1": ["lgpl-2.1"],
+    "the GNU Library General Public License as published by the Free Software Foundation; version 2": ["lgpl-2"],
+    "GNU Library General Public License, version 2 or later": ["lgpl-2-or-later"],
+    "License: LGPL-2.1-or-later": ["lgpl-2.1-or-later"],
+    "License: LGPLv3 or later": ["lgpl-3-or-later"],
+    "License: AGPL-3.0-or-later": ["agpl-3-or-later"],
+    "under the GNU Affero GPL v3": ["agpl-3"],
+    "under the GNU Lesser GPL version 2.1": ["lgpl-2.1"],
+    """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+    not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""": ["mpl-2"],
+    """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies.""": ["isc"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ["mit"],
+    "Distributed under the Boost Software License, Version 1.0. (See www.boost.org/LICENSE_1_0.txt)": ["bsl-1"],
+    "1. The origin of this software must not be misrepresented;": ["zlib"],
+    "This is free and unencumbered software released into the public domain.": ["unlicense"],
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.": ["ofl-1.1"],
+    "you can redistribute it and/or modify it under the same terms as Perl itself.": ["perl"],
+    "made available under the terms of the Eclipse Public License 2.0": ["epl-2"],
+    "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["cc-by-nc-sa"],
+    "Contains public sector information licensed under the Open Government Licence v3.0.": ["ogl-uk"],
+}
+
 
 def _expected(text, rules=RULES):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
@@ -46,9 +80,10 @@ def _found(row):
     return row.n_words, tuple(match[:3] for match in row.matches), tuple(match[:3] for match in row.detections)
 
 
-def test_known_notices(spark):
-    scanned = scan_licenses(documents(spark, enumerate(NOTICES))).collect()
-    assert {row.text: row.licenses for row in scanned} == NOTICES
+@pytest.mark.parametrize("notices", [NOTICES, CUSTOMARY], ids=["short", "customary"])
+def test_known_notices(spark, notices):
+    scanned = scan_licenses(documents(spark, enumerate(notices))).collect()
+    assert {row.text: row.licenses for row in scanned} == notices
     assert all(0.5 <= row.score <= 1 if row.licenses else row.score == 0 for row in scanned)
 
 
