@@ -35,9 +35,10 @@ from clicksieve.llm.warc_format import (
     RECORD_END,
     MalformedRecordError,
     format_head,
-    parse_head,
+    parse_integer,
     scan_records,
     sha1_base32,
+    split_http,
 )
 from clicksieve.sources import files
 from clicksieve.sources.scratch import materialize
@@ -212,27 +213,22 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).option("pathGlobFilter", f"*{INDEX_SUFFIX}").json(folder, mode="FAILFAST")
 
 
-def _integer(text: str | None) -> int | None:
-    return int(text) if text and text.removeprefix("-").isdecimal() else None
-
-
 def _describe(member: bytes) -> dict:
     record = next(scan_records(io.BytesIO(zlib.decompress(member, _GZIP_FRAMING))))
     fields, payload, http = record.fields, b"".join(list(record.chunks)[1:-1]), {}
     if fields.get("content-type", "").startswith("application/http"):
-        head, _, payload = payload.partition(RECORD_END)
-        http = parse_head(head)
+        http, payload = split_http(payload)
     if fields.get("warc-type") == "revisit":
         digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
-        content = {"payload_bytes": _integer(http.get("content-length")), "payload_digest": digest}
+        content = {"payload_bytes": parse_integer(http.get("content-length")), "payload_digest": digest}
     else:
         content = {"payload_bytes": len(payload), "payload_digest": sha1_base32(payload), "payload": payload}
     return {
-        "page_id": _integer(fields.get("page-id")),
+        "page_id": parse_integer(fields.get("page-id")),
         "url": fields.get("warc-target-uri"),
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type"),
-        "refers_to": _integer(fields.get("refers-to-page")),
+        "refers_to": parse_integer(fields.get("refers-to-page")),
         **content,
     }
 

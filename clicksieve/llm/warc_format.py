@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -48,6 +49,17 @@ def parse_head(head: bytes) -> dict[str, str]:
     return fields
 
 
+def split_http(block: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields and the payload of an HTTP message. Some servers end their lines with a bare line feed."""
+    head, *payload = re.split(rb"\n\r?\n", block, maxsplit=1)
+    return parse_head(head), b"".join(payload)
+
+
+def parse_integer(value: str | None) -> int | None:
+    """A field as a 64-bit integer, or None if it is missing or anything else."""
+    return int(value) if re.fullmatch("-?[0-9]{1,32}", value or "") and -(2**63) <= int(value) < 2**63 else None
+
+
 def _read_head(stream: BinaryIO) -> bytes:
     """The next header, or nothing at the end of the stream. Blank lines between records are passed over."""
     while (head := stream.readline(_MAX_HEAD_BYTES)).isspace():
@@ -69,6 +81,8 @@ def _read_rest(stream: BinaryIO, head: bytes, length: int) -> Iterator[bytes]:
             raise MalformedRecordError("a record is cut off")
         length -= len(chunk)
         yield chunk
+    if stream.readline(len(LINE_END)).strip(LINE_END):
+        raise MalformedRecordError("a record does not end where its Content-Length says")
     yield RECORD_END
 
 
@@ -76,7 +90,7 @@ def scan_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an inflated stream. They are framed by their declared length, whatever their blocks contain."""
     while head := _read_head(stream):
         fields = parse_head(head)
-        length = fields.get("content-length", "")
-        if not length.isdecimal():
+        length = parse_integer(fields.get("content-length"))
+        if length is None or length < 0:
             raise MalformedRecordError("a record has no valid Content-Length")
-        yield Record(fields, _read_rest(stream, head, int(length)))
+        yield Record(fields, _read_rest(stream, head, length))

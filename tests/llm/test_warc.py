@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from clicksieve.llm import warc
 from clicksieve.llm.warc import mark_revisits, normalize_archives, read_index, read_records, write_archives
 from tests import support
 
@@ -97,5 +98,40 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
         normalize_archives(spark, str(source), str(target))
 
 
+def test_careless_headers_and_a_wrong_length(spark, tmp_path):
+    def record(block, length, fields=""):
+        head = f"WARC/1.0\r\nContent-Type: application/http\r\n{fields}Content-Length: {length}"
+        return b"\r\n\r\n".join([head.encode(), block, b""])
+
+    message = b"HTTP/1.0 200 OK\nServer: old\n\nfirst\r\n\r\nsecond"
+    sound = record(message, len(message), f"Page-ID: {2**63}\r\n")
+    (source := tmp_path / "source").mkdir()
+    for name, length in {"short": len(message) - 3, "absurd": "9" * 5000}.items():
+        (source / f"{name}.warc.gz").write_bytes(gzip.compress(sound + record(message, length)))
+    target = str(tmp_path / "target")
+    reports = normalize_archives(spark, str(source), target).collect()
+    assert [(row.records, "Content-Length" in row.error) for row in reports] == [(1, True)] * 2
+    fetched = read_records(read_index(spark, target), target).collect()
+    assert [(row.page_id, row.payload) for row in fetched] == [(None, b"first\r\n\r\nsecond")] * 2
+
+
+def test_a_lost_attempt_leaves_nothing_in_sight_and_can_be_repeated(tmp_path, monkeypatch):
+    records = [_foreign_record(number) for number in range(20)]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (target := tmp_path / "target").mkdir()
+    task, scan = ("a.warc.gz", tmp_path.as_uri(), target.as_uri(), 6), warc.scan_records
+
+    def lost_after_one(stream):
+        yield next(scan(stream))
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(warc, "scan_records", lost_after_one)
+        warc._normalize(*task)
+    assert not list(target.glob("a.*"))
+    assert warc._normalize(*task) == warc._normalize(*task)
+    assert gzip.decompress((target / "a.warc.gz").read_bytes()) == b"".join(records)
+
+
 def test_empty_table(spark, tmp_path):
     assert _round_trip(spark, [], tmp_path) == []
