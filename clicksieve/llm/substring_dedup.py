@@ -29,6 +29,9 @@ from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty, t
 # The names that this much text yields are matched in memory together.
 BUCKET_TEXT_BYTES = 16 << 20
 
+# Shuffles get a partition per bucket up to this many. Beyond that, a task works off several buckets in turn.
+MAX_PARTITIONS = 100_000
+
 # A task settles and sends its entries whenever it holds this many.
 SEND_ENTRIES = 250_000
 
@@ -110,7 +113,7 @@ def _match_bucket(parcels: pa.Table) -> pa.Table:
 
 
 def _match_round(
-    texts: DataFrame, propose: Callable[[pa.RecordBatch], Iterable[np.ndarray]], buckets: int
+    texts: DataFrame, propose: Callable[[pa.RecordBatch], Iterable[np.ndarray]], buckets: int, partitions: int
 ) -> DataFrame:
     """Match the entries that ``propose`` makes of slices of texts, and return the ``verdicts`` of each document."""
 
@@ -128,8 +131,8 @@ def _match_round(
     parcel = ", ".join(["bucket bigint", *(f"{name} array<{kind}>" for name, kind in _ENTRY_FIELDS.items())])
     parcels = texts.sortWithinPartitions("id", "mark").mapInArrow(send, parcel)
     verdict = ", ".join(f"{name} {kind}" for name, kind in _VERDICT_FIELDS.items())
-    verdicts = parcels.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_match_bucket, verdict)
-    by_document = verdicts.repartition(buckets, "id", "mark").groupBy("id", "mark")
+    verdicts = parcels.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(_match_bucket, verdict)
+    by_document = verdicts.repartition(partitions, "id", "mark").groupBy("id", "mark")
     return by_document.agg(F.collect_list(F.struct("first", "count", "kind")).alias("verdicts"))
 
 
@@ -191,15 +194,16 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
     size, repeated = documents.agg(F.sum(F.octet_length("text")), F.count("*") - F.count_distinct(doc_id)).first()
     buckets = max(shuffle_partitions(documents), math.ceil((size or 0) / BUCKET_TEXT_BYTES))
+    partitions = min(buckets, MAX_PARTITIONS)
     # The mark rides along with every name; where ids alone tell documents apart, a constant compresses to nothing.
     mark = F.xxhash64(text_or_empty()).bitwiseAND(-1 if repeated else 0)
-    texts = packed(documents, id=doc_id, mark=mark).repartition(buckets, "id", "mark")
+    texts = packed(documents, id=doc_id, mark=mark).repartition(partitions, "id", "mark")
 
     def judged(verdicts: DataFrame) -> DataFrame:
         return texts.join(verdicts.hint("merge"), ["id", "mark"], "left")
 
-    suspects = judged(_match_round(texts, lambda batch: _propose_symbols(batch, window), buckets))
-    repeats = judged(_match_round(suspects, lambda batch: _propose_suspects(batch, window), buckets))
+    suspects = judged(_match_round(texts, lambda batch: _propose_symbols(batch, window), buckets, partitions))
+    repeats = judged(_match_round(suspects, lambda batch: _propose_suspects(batch, window), buckets, partitions))
     result = "kept binary, n_words bigint, n_removed bigint, removed array<struct<first_word bigint, words bigint>>"
     inputs = text_or_empty("row.text").cast("binary"), F.col("verdicts")
     cut = apply_in_slices(lambda texts, verdicts: _cut(texts, verdicts, window), result, *inputs)

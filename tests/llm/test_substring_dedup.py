@@ -79,6 +79,13 @@ def test_runs_periods_and_repeats_at_the_threshold(spark, monkeypatch, window):
     assert _found(spark, rows, window) == _expected(rows, window)
 
 
+def test_tasks_that_work_off_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_TEXT_BYTES", 500)
+    monkeypatch.setattr(substring_dedup, "MAX_PARTITIONS", 3)
+    rows = _patchwork(3, 20)
+    assert _found(spark, rows, 20) == _expected(rows, 20)
+
+
 def test_single_windows_that_occur_exactly_twice(spark):
     rows = []
     for case in range(1, 400):
