@@ -1,11 +1,10 @@
 """Cutting an order into slices of about equal size, and finding the keys that are too big for one task.
 
-Both come from a sample of bounded size. The sample only decides where rows are processed; every result built
-on it is exact whatever it contains.
+Both come from one aggregation of a sample of bounded size, which returns at most one value per slice and key. The
+sample only decides where rows are processed; every result built on it is exact whatever it contains.
 """
 
 import math
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -83,6 +82,18 @@ class SortKey:
         return verdict
 
 
+def _bounds(ordered: str, slices: int) -> str:
+    """SQL for the values that cut a sorted array into slices of equal length."""
+    cuts = f"transform(sequence(1L, {slices}L), cut -> get({ordered}, int(size({ordered}) * cut div {slices})))"
+    return f"filter({cuts}, cut -> cut IS NOT NULL)"
+
+
+def _hot_values(ordered: str, slices: int) -> str:
+    """SQL for the values that fill more than ``HOT_KEY_SLICES`` slices of a sorted array."""
+    reach = f"int(size({ordered}) * {HOT_KEY_SLICES} div {slices})"
+    return f"array_distinct(filter({ordered}, (value, place) -> value = get({ordered}, place + {reach})))"
+
+
 @dataclass(frozen=True)
 class Slicing:
     """The first key of every slice but the first, and the hashes of the hot values of some key columns.
@@ -104,15 +115,12 @@ class Slicing:
         sort_key = SortKey.of(rows, order)
         keys = [columns for columns in keys if columns]
         fraction = min(1.0, min(slices * SAMPLED_ROWS_PER_SLICE, MAX_SAMPLED_ROWS) / max(row_count, 1))
-        hashes = [F.xxhash64(*columns) for columns in keys]
-        drawn = rows.sample(fraction=fraction, seed=0).select(sort_key.column(), *hashes).collect()
-        ordered = sorted(tuple(row[0]) for row in drawn)
-        bounds = sorted({ordered[len(ordered) * cut // slices] for cut in range(1, slices)}) if ordered else []
-        hot_hashes = {}
-        for place, columns in enumerate(keys, start=1):
-            seen = Counter(row[place] for row in drawn)
-            hot_hashes[columns] = [value for value, n in seen.items() if n > HOT_KEY_SLICES * len(drawn) / slices]
-        return cls(sort_key, bounds, hot_hashes, row_count, slices)
+        values = {f"hashes_{place}": F.xxhash64(*columns) for place, columns in enumerate(keys)}
+        summaries = [_bounds("positions", slices), *[_hot_values(name, slices) for name in values]]
+        values["positions"] = sort_key.column()
+        in_order = [F.sort_array(F.collect_list(value)).alias(name) for name, value in values.items()]
+        ((cuts, *hot),) = rows.sample(fraction=fraction, seed=0).agg(*in_order).selectExpr(*summaries).collect()
+        return cls(sort_key, list(dict.fromkeys(map(tuple, cuts))), dict(zip(keys, hot)), row_count, slices)
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, counted from 0."""

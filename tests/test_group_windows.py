@@ -10,7 +10,7 @@ from clicksieve.operators import joins, ranking
 from clicksieve.operators.group_windows import with_group_stats
 from clicksieve.operators.joins import lookup_join
 from clicksieve.operators.ranking import RankIndex, first_rows
-from clicksieve.operators.slicing import bisect
+from clicksieve.operators.slicing import SLICE, Slicing, bisect
 from clicksieve.sources.scratch import materialize
 from tests.support import assert_same_rows
 
@@ -145,3 +145,13 @@ def test_few_rows_narrow_a_large_table_instead_of_shuffling_it(spark, table, rec
     joined.explain()
     plan = capsys.readouterr().out
     assert "LeftSemi" in plan and "MergeJoin" not in plan
+
+
+def test_a_sample_finds_even_slices_and_just_the_hot_keys(table, records, many_slices):
+    slicing = Slicing.sample(table, ORDER, [("a",), ("id",)])
+    sizes = [size for _, size in slicing.number(table).groupBy(SLICE).count().collect()]
+    assert len(sizes) == 13 and max(sizes) - min(sizes) <= 1
+    assert table.where(slicing.is_hot(("a",))).count() == sum(row["a"] == 0 for row in records)
+    assert not slicing.has_hot(("id",))
+    of_nothing = Slicing.sample(table.where("id < 0"), ORDER, [("a",)])
+    assert not of_nothing.bounds and not of_nothing.has_hot(("a",))
