@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.random import random_bits
 from clicksieve.operators.joins import lookup_join, lookup_joins
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize, materialize_result
 
 
 def _replace(rows: DataFrame, column: str, roots: DataFrame, row_id: str) -> DataFrame:
@@ -31,20 +31,25 @@ def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     return roots, materialize(remaining.distinct())
 
 
-def component_roots(links: DataFrame) -> DataFrame:
-    """For undirected links ``src``, ``dst``, a stored table that gives each linked ``node`` its component's ``root``.
-
-    The root is some member of the component. Contraction goes on until no link is left.
-    """
+def _contract_and_expand(links: DataFrame) -> DataFrame:
+    """Contract until no link is left, then pass the last roots back down through the steps."""
     links = materialize(links.select("src", "dst"))
     steps = []
     while not steps or not links.isEmpty():
         roots, links = _contract(links, len(steps))
         steps.append(roots)
     final = steps.pop()
-    for roots in reversed(steps):
-        final = materialize(_replace(roots, "root", final, "node"))
-    return final
+    while len(steps) > 1:
+        final = materialize(_replace(steps.pop(), "root", final, "node"))
+    return _replace(steps.pop(), "root", final, "node") if steps else final
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """For undirected links ``src``, ``dst``, a stored table that gives each linked ``node`` its component's ``root``.
+
+    The root is some member of the component. The tables of the steps are removed once the result is stored.
+    """
+    return materialize_result(links.sparkSession, lambda: _contract_and_expand(links))
 
 
 def with_root(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from clicksieve.operators.online_store import OnlineStore
 from clicksieve.operators.scaling import Scaler
 from clicksieve.operators.serving import MISS_COUNTERS, complete_features, serving_inputs
 from clicksieve.operators.skew import skew_report
-from clicksieve.plans.inputs import load_features, load_online_tables
+from clicksieve.plans.inputs import load_features, load_online_tables, load_stored_features
 from clicksieve.plans.preprocessing import split_rows
 from clicksieve.sources import csv_clicks, files
 from clicksieve.sources.requests import REQUEST_ORDER, requested_clicks
@@ -95,7 +95,7 @@ def serving_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how far serving's inputs for the test clicks lie from training's, given a store of train rows."""
-    features = materialize(load_features(spark, data_dir))
+    features = load_stored_features(spark, data_dir)
     store = OnlineStore.declare(spark, scratch_folder(spark, "store"))
     scaler, _ = run_together(
         spark,

@@ -1,6 +1,6 @@
 """The click graphs: their tables, their shape, their communities, and features propagated over them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,10 @@ from clicksieve.operators.features import CLICK_NO, with_whole_log_counts
 from clicksieve.operators.graph import CAPPED_GRAPH, CHAIN_GRAPH, STUDY_GRAPH, ClickGraph
 from clicksieve.operators.scaling import Scaler, moments
 from clicksieve.operators.splits import positional_split
-from clicksieve.plans.inputs import load_clicks, load_features, load_stored_clicks
+from clicksieve.plans.inputs import load_clicks, load_stored_clicks, load_stored_features
 from clicksieve.plans.preprocessing import EDGES, NODES
 from clicksieve.sources import files
-from clicksieve.sources.scratch import materialize, scratch_folder
+from clicksieve.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _SMALL_COMMUNITY_RANK = 11
 _SLICE_CLICKS = 30
@@ -26,7 +26,7 @@ _SLICE_CLICKS = 30
 
 def load_adjacent_nodes(spark: SparkSession, data_dir: str, click_graph: ClickGraph = CAPPED_GRAPH) -> DataFrame:
     """The standardized nodes with their adjacency lists; features and links come out of the same shuffles."""
-    nodes = graph.model_inputs(materialize(load_features(spark, data_dir, extra=click_graph.stats())))
+    nodes = graph.model_inputs(load_stored_features(spark, data_dir, extra=click_graph.stats()))
     return nodes.select("click_id", *BEHAVIOR_FEATURES, *CATEGORY_CODES, LABEL, "split", click_graph.neighbors())
 
 
@@ -34,24 +34,30 @@ def _edges(spark: SparkSession, data_dir: str, click_graph: ClickGraph) -> DataF
     return click_graph.edges(click_graph.link(load_stored_clicks(spark, data_dir)))
 
 
-def _written(table: DataFrame, output_folder: str | None, name: str) -> DataFrame:
-    return files.write_table(table, files.join(output_folder or scratch_folder(table.sparkSession, "graph"), name))
+def _written(spark: SparkSession, build: Callable[[], DataFrame], output_folder: str | None, name: str) -> DataFrame:
+    """Write a table of the graph, and remove the scratch tables that building it took."""
+    path = files.join(output_folder or scratch_folder(spark, "graph"), name)
+    with scratch_scope():
+        return files.write_table(build(), path)
 
 
 def graph_nodes(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The written node table: chronological index, standardized features, category codes, label and split."""
-    features = materialize(load_features(spark, data_dir, extra=[CLICK_NO]))
-    return _written(graph.node_table(features), output_folder, NODES)
+
+    def nodes() -> DataFrame:
+        return graph.node_table(load_stored_features(spark, data_dir, extra=[CLICK_NO]))
+
+    return _written(spark, nodes, output_folder, NODES)
 
 
 def capped_click_edges(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The written edge table of the four-relation graph, in which only each group's first clicks are linked."""
-    return _written(_edges(spark, data_dir, CAPPED_GRAPH), output_folder, EDGES)
+    return _written(spark, lambda: _edges(spark, data_dir, CAPPED_GRAPH), output_folder, EDGES)
 
 
 def chain_click_edges(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The written edge table of the multigraph that links every click to its predecessor in four relations."""
-    return _written(_edges(spark, data_dir, CHAIN_GRAPH), output_folder, EDGES)
+    return _written(spark, lambda: _edges(spark, data_dir, CHAIN_GRAPH), output_folder, EDGES)
 
 
 def study_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +155,6 @@ def edge_drop_attack(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 def feature_jitter_attack(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Evasive copies of the test nodes, with normal noise of five strengths on their standardized features."""
-    test_nodes = graph.model_inputs(materialize(load_features(spark, data_dir))).where("split = 'test'")
+    test_nodes = graph.model_inputs(load_stored_features(spark, data_dir)).where("split = 'test'")
     copies = jitter_features(test_nodes, BEHAVIOR_FEATURES, seed=seed)
     return copies.select("click_id", "sigma", LABEL, *BEHAVIOR_FEATURES)

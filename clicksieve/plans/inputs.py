@@ -9,7 +9,7 @@ from clicksieve.operators.features import Counting, behavior_features
 from clicksieve.operators.group_stats import GroupStat
 from clicksieve.operators.training_sets import pool_clicks
 from clicksieve.operators.validation import valid_clicks
-from clicksieve.sources.scratch import materialize, spread
+from clicksieve.sources.scratch import materialize, materialize_result, spread
 from clicksieve.sources.tables import read_table
 
 
@@ -35,6 +35,13 @@ def load_features(
     return behavior_features(load_stored_clicks(spark, data_dir), counting, extra)
 
 
+def load_stored_features(
+    spark: SparkSession, data_dir: str, counting: Counting = Counting.GLOBAL, extra: Sequence[GroupStat] = ()
+) -> DataFrame:
+    """:func:`load_features` for a query that reads them more than once. No other copy of the log stays behind."""
+    return materialize_result(spark, lambda: load_features(spark, data_dir, counting, extra))
+
+
 def load_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid labeled and unlabeled clicks together."""
     return pool_clicks(read_table(spark, data_dir, "ad_clicks"), read_table(spark, data_dir, "unlabeled_clicks"))

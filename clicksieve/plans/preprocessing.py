@@ -12,6 +12,7 @@ from clicksieve.operators.features import (
     BY_IP,
     CLICK_NO,
     FEATURE_TABLE_COLUMNS,
+    FEATURE_TABLE_SCHEMA,
     Counting,
     behavior_features,
     count_stats,
@@ -108,7 +109,7 @@ def run_preprocessing(
 def _preprocess(spark: SparkSession, data_dir: str, counting: Counting) -> DataFrame:
     folder = scratch_folder(spark, "preprocessing")
     run_preprocessing(spark, table_path(data_dir, "ad_clicks"), folder, counting)
-    return spark.read.parquet(*[files.join(folder, split) for split in SPLITS])
+    return spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(*[files.join(folder, split) for split in SPLITS])
 
 
 def preprocess_global(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _store(rows, spark, scratch_folder(spark, "table"))
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what a function returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _store(build(), spark, folder)
+
+
 def materialize_chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply steps in turn and store the result of each. Only the last table stays; the others go once read."""
     spark, previous = rows.sparkSession, None

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicksieve.sources.scratch import scratch_folder
+from clicksieve.sources.scratch import scratch_folder, scratch_scope
 from clicksieve.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 3
@@ -33,11 +33,13 @@ def backfill(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DE
     """Feed a table's rows, unchanged, to a job in ascending ranges of ``arrival``, and return the job's result.
 
     Each range is one micro-batch, which bounds the size of a batch and the work that a failure can cost. The job
-    stops after each and resumes from its checkpoint, just as it does when it runs on a schedule.
+    stops after each and resumes from its checkpoint, just as it does when it runs on a schedule. The delivered files
+    are removed at the end.
     """
     needed = rows.select(*StructType.fromDDL(job.input_schema).names)
-    inbox = scratch_folder(job.spark, "inbox")
-    for in_range in delivery_ranges(rows, arrival, deliveries):
-        needed.where(in_range).write.mode("append").parquet(inbox)
-        job.catch_up(inbox, max_batch_bytes=None)
+    with scratch_scope():
+        inbox = scratch_folder(job.spark, "inbox")
+        for in_range in delivery_ranges(rows, arrival, deliveries):
+            needed.where(in_range).write.mode("append").parquet(inbox)
+            job.catch_up(inbox, max_batch_bytes=None)
     return job.result()

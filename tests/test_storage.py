@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.concurrency import run_together
+from clicksieve.operators.components import component_roots
 from clicksieve.operators.feature_views import CLICK_VIEWS
 from clicksieve.operators.features import Counting
 from clicksieve.operators.online_store import OnlineStore
@@ -18,7 +19,7 @@ from clicksieve.plans.preprocessing import split_rows
 from clicksieve.plans.traffic import AppTotals, run_app_totals_update
 from clicksieve.sources import files
 from clicksieve.sources.merging_table import MergingTable, replaced_by, summed_by
-from clicksieve.sources.scratch import materialize, materialize_chain, scratch_folder, scratch_scope
+from clicksieve.sources.scratch import materialize, materialize_chain, materialize_result, scratch_folder, scratch_scope
 from clicksieve.sources.tables import MissingColumnsError, table_path
 from tests.support import assert_same_rows, run_sql, write_clicks
 
@@ -136,3 +137,12 @@ def test_a_chain_of_steps_leaves_only_its_last_table(spark):
     result = materialize_chain(spark.range(3), [lambda rows: materialize(rows).selectExpr("id + 1 AS id")] * 3)
     assert sorted(row.id for row in result.collect()) == [3, 4, 5]
     assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_stored_results_leave_none_of_their_intermediate_tables(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    links = materialize_result(spark, lambda: materialize(spark.range(9)).selectExpr("id AS src", "id + 1 AS dst"))
+    roots = [row.root for row in component_roots(links).collect()]
+    assert (len(roots), len(set(roots))) == (10, 1)
+    assert len(set(shared.iterdir()) - before) == 2
