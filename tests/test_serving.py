@@ -75,7 +75,7 @@ def test_responses_of_a_known_model(spark, awkward_dir, tmp_path):
         logit = sum(weight * _scaled(click)[name] for name, weight in zip(BEHAVIOR_FEATURES, weights)) - 0.5
         logit += sum(min(click[name], size - 1) % 7 / 20 for name, size in VOCABULARY_SIZES.items())
         response = _response(click, 1 / (1 + math.exp(-logit)))
-        expected.append({**response, "decision_threshold": 0.5845, "model_version": 1})
+        expected.append({**response, "decision_threshold": 0.5845, "model_version": "1"})
     assert_same_rows(backfill(job, read_table(spark, awkward_dir, "score_requests"), "request_id", 2), expected)
 
 
