@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.functions.random import DEFAULT_SEED, random_bits
+from clicksieve.functions.random import DEFAULT_SEED, random_bits, uniform
 from clicksieve.llm.arrays import list_array, opens_run, struct_array
 from clicksieve.llm.rows import packed, unpacked
 from clicksieve.llm.sentences import Sentences
@@ -91,8 +91,21 @@ def _add_up(counts: pa.Table) -> pa.Table:
     return sums.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"})
 
 
-def _select_cues(sample: DataFrame, toxic: int, clean: int, max_cues: int, max_occurrences: int) -> np.ndarray:
-    """The features that are most clearly over-represented in toxic documents."""
+def _draw_sample(documents: DataFrame, labels: DataFrame, max_documents: int, seed: int) -> DataFrame:
+    """A stored, seeded sample of distinct labeled texts. Copies are merged before the draw, by a hash of the text."""
+    known = labels.where(F.col("toxic").cast("bigint").isin(0, 1) & F.isnotnull("doc_id")).groupBy("doc_id")
+    known = known.agg(F.max(F.col("toxic").cast("bigint")).alias("toxic"))
+    texts, mark = documents.select("doc_id", _readable_text().alias("text")), F.xxhash64(F.lower("text"))
+    marks = texts.groupBy("doc_id").agg(F.min(mark).alias("mark"))
+    commonest = (F.avg("toxic") >= 0.5).cast("bigint").alias("toxic")
+    distinct = marks.join(known, "doc_id").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), commonest)
+    drawn = materialize(distinct.orderBy(random_bits(seed, "mark")).limit(max_documents))
+    chosen = texts.join(F.broadcast(drawn), "doc_id").groupBy("mark", "toxic")
+    return materialize(chosen.agg(F.min_by("text", F.struct(mark, "text")).alias("text")))
+
+
+def _select_cues(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """All features that are clearly over-represented in toxic documents."""
     counts = sample.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint").groupBy("feature")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     with_cue, total = F.col("toxic") + F.col("clean"), toxic + clean
@@ -105,13 +118,15 @@ def _select_cues(sample: DataFrame, toxic: int, clean: int, max_cues: int, max_o
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen * total / margins)).otherwise(0) for seen, margins in cells)
     lifted = counts.where(F.col("toxic") * clean >= MIN_LIFT * F.col("clean") * toxic)
     best = lifted.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-    best = best.orderBy(F.desc("evidence"), "feature").limit(max_cues).toArrow()
-    occurrences = np.cumsum(best["toxic"].to_numpy() + best["clean"].to_numpy())
-    return best["feature"].to_numpy()[occurrences <= max_occurrences]
+    return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
 
 
-def _collect_bags(sample: DataFrame, cues: np.ndarray, max_sentence_cues: int) -> pa.Table:
-    """Per document: its label, its number of sentences, and which cue occurs in which of them."""
+def _collect_bags(sample: DataFrame, cues: np.ndarray, max_sentence_cues: int, seed: int) -> pa.Table:
+    """Per document: its label, its number of sentences, and which cue occurs in which of them.
+
+    A sample with over ``max_sentence_cues`` such pairs is thinned by a seeded draw of whole documents. The chance to
+    stay falls with a document's pairs, so that long texts neither crowd out the others nor all leave together.
+    """
 
     def bags(texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts)
@@ -125,12 +140,12 @@ def _collect_bags(sample: DataFrame, cues: np.ndarray, max_sentence_cues: int) -
         )
 
     bag = apply_in_slices(bags, "sentences bigint, holders array<bigint>, cues array<bigint>", F.col("text"))
-    bagged = sample.select("toxic", F.xxhash64("text", "toxic").alias("order"), bag.alias("bag"))
-    bagged = materialize(bagged.select("toxic", "order", "bag.*"))
-    sizes = np.sort(bagged.select(F.size("cues")).toArrow()[0].to_numpy())
-    too_rich = sizes[np.cumsum(sizes, dtype=np.int64) > max_sentence_cues]
-    fitting = bagged.where(F.size("cues") < int(too_rich[0])) if len(too_rich) else bagged
-    return fitting.toArrow().sort_by("order")
+    bagged = materialize(sample.select("toxic", "mark", bag.alias("bag")).select("toxic", "mark", "bag.*"))
+    turn = uniform(f"{seed}/thinning", "mark") * F.size("cues")
+    queue = bagged.select(turn.alias("turn"), F.size("cues").alias("size")).toArrow().sort_by("turn")
+    too_late = queue["turn"].to_numpy()[np.cumsum(queue["size"].to_numpy(), dtype=np.int64) > max_sentence_cues]
+    fitting = bagged.where(turn < float(too_late[0])) if len(too_late) else bagged
+    return fitting.toArrow().sort_by("mark")
 
 
 def _fit_noisy_or(bags: pa.Table, cue_count: int, l1: float, suspicion: float, steps: int) -> tuple[np.ndarray, float]:
@@ -173,8 +188,6 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 50_000,
-    max_cues: int = 20_000,
-    max_occurrences: int = 2_000_000,
     max_sentence_cues: int = 4_000_000,
     l1: float = 0.1,
     suspicion: float = 0.05,
@@ -183,27 +196,23 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn sentence scores from the texts of documents and their ``labels`` (``doc_id``, ``toxic``).
 
-    The model is fitted on a seeded sample of at most ``max_documents`` labeled, whole documents. Spark counts all
-    their words and stems and picks the ``max_cues`` most telling ones, as far as these make ``max_occurrences`` pairs
-    of cue and document. Only where those cues occur is collected for the fit, and the documents richest in cues leave
-    the sample if it has over ``max_sentence_cues`` pairs of cue and sentence. ``l1`` keeps the model sparse. A higher
-    ``suspicion`` flags more of the sentences that occur only beside other offenses, and also more harmless ones.
+    The model is fitted on a seeded sample of at most ``max_documents`` labeled, whole documents, in which texts that
+    are equal but for case count once. Spark counts all their words and stems, and every telling one becomes a cue.
+    Only where those cues occur is collected for the fit; if that makes over ``max_sentence_cues`` pairs of cue and
+    sentence, the sample is thinned by a second seeded draw. ``l1`` keeps the model sparse. A higher ``suspicion``
+    flags more of the sentences that occur only beside other offenses, and also more harmless ones.
 
-    Null ids, and labels other than 0 and 1, are ignored. An id that is labeled both ways is toxic, and of several
-    texts with one id the smallest is used. Without examples of both classes, the model finds nothing toxic.
+    Null ids, and labels other than 0 and 1, are ignored. An id that is labeled both ways is toxic, and so is a text
+    of which at least half the labeled copies are. Of several texts with one id, the one with the smallest hash is
+    used. Without examples of both classes, the model finds nothing toxic.
     """
     limit_batches(documents)
-    known = labels.where(F.col("toxic").cast("bigint").isin(0, 1) & F.isnotnull("doc_id")).groupBy("doc_id")
-    known = known.agg(F.max(F.col("toxic").cast("bigint")).alias("toxic"))
-    drawn = known.orderBy(random_bits(seed, "doc_id")).limit(max_documents)
-    texts = documents.select("doc_id", _readable_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    sample = materialize(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("toxic", "text"))
-
+    sample = _draw_sample(documents, labels, max_documents, seed)
     toxic, clean = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not toxic or not clean:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-    cues = _select_cues(sample, toxic, clean, max_cues, max_occurrences)
-    bags = _collect_bags(sample, cues, max_sentence_cues)
+    cues = _select_cues(sample, toxic, clean)
+    bags = _collect_bags(sample, cues, max_sentence_cues, seed)
     weights, bias = _fit_noisy_or(bags, len(cues), l1, suspicion, steps)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 

@@ -64,6 +64,52 @@ def test_a_flood_of_insults_is_not_collected_for_the_fit(spark, monkeypatch):
     assert drop_toxic(documents(spark, rows), model).count() == 75
 
 
+def _long_insult(sentences, vocabulary):
+    return ". ".join(prose(10**7 + number, 8, vocabulary) for number in range(sentences)) + " grobnak"
+
+
+def _train(spark, labeled, **options):
+    labels = _labels(spark, [(doc_id, toxic) for doc_id, (_, toxic) in enumerate(labeled)])
+    return train_toxicity(documents(spark, enumerate(text for text, _ in labeled)), labels, **options)
+
+
+def _examples(seeds, insults):
+    """Texts and their labels. Every fourth is toxic, with the insults in turn."""
+    return [(_text(seed, insults[seed // 4 % len(insults)] * (seed % 4 == 0)), int(seed % 4 == 0)) for seed in seeds]
+
+
+def _mistakes(spark, model, labeled):
+    """How many toxic texts pass, and how many clean ones are flagged."""
+    scored = score_toxicity(documents(spark, enumerate(text for text, _ in labeled)), model).collect()
+    wrong = [row.predicted for row in scored if row.predicted != labeled[row.doc_id][1]]
+    return wrong.count(0), wrong.count(1)
+
+
+def test_a_toxic_text_with_a_third_of_the_labels_hides_no_other_insult(spark):
+    insults, copied = ["grobnak", "snarfle", "plimwit", "druxel", "quabbish"], (_long_insult(200, 5000), 1)
+    model = _train(spark, _examples(range(2000), insults) + [copied] * 1000)
+    assert _mistakes(spark, model, [*_examples(range(5000, 5400), insults), copied]) == (0, 0)
+
+
+def test_near_copies_with_a_large_vocabulary_hide_no_other_insult(spark):
+    near_copies = [(f"{_long_insult(1100, 10**6)} v{number}", 1) for number in range(20)]
+    model = _train(spark, _examples(range(60), ["snarfle"]) + near_copies)
+    assert _mistakes(spark, model, _examples(range(5000, 5100), ["snarfle"]) + near_copies) == (0, 0)
+
+
+def test_copies_take_one_place_in_the_sample_with_their_commonest_label(spark, monkeypatch):
+    copies = [("w1 grobnak", 1), ("W1 Grobnak", 1), ("w2 w3", 0)] * 300 + [("w1 grobnak", 0), ("w2 w3", 1)]
+    fit, seen = toxicity._fit_noisy_or, []
+    monkeypatch.setattr(toxicity, "_fit_noisy_or", lambda bags, *rest: seen.append(bags) or fit(bags, *rest))
+    _train(spark, _examples(range(40), ["grobnak"]) + copies, max_documents=42)
+    assert sorted(seen[0]["toxic"].to_pylist()) == [0] * 31 + [1] * 11
+
+
+def test_texts_equally_rich_in_cues_are_thinned_and_not_all_left_out(spark):
+    labeled = [(f"{'grobnak. ' * 50 * (number % 2)}v{number}", number % 2) for number in range(100)]
+    assert _mistakes(spark, _train(spark, labeled, max_sentence_cues=2000), labeled) == (0, 0)
+
+
 def test_sentences_combine_by_noisy_or(spark, model):
     sentences = ["w1 w2", "w3 grobnaks", "w4"]
     scored = score_toxicity(documents(spark, enumerate([*sentences, "! ".join(sentences)])), model)
