@@ -22,22 +22,28 @@ from clicksieve.llm.arrays import expand_ranges, list_array, struct_array
 from clicksieve.llm.rows import broadcast_if_small
 from clicksieve.sources.scratch import materialize
 
-# Below this squared length, the inner product of any two vectors fits a BIGINT.
-MAX_SQUARED_NORM = 2.0**62
-
 # Queries form at least this many groups, so that a small query set is still kept apart by region.
 MIN_GROUPS = 8
 
 # Distances on the unit sphere are right to about 1e-7; every bound is loosened by more than that.
 _SLACK = 1e-5
 _ROWS_AT_ONCE = 256
-_NO_SCORE = np.iinfo(np.int64).min
+_LONG = np.iinfo(np.int64)
+_CANDIDATES = pa.schema(dict.fromkeys(["query_id", "vec_id", "score", "overflow"], pa.int64()))
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """Turn each component ``x`` into ``floor(scale x)``, or into null if that is not a number within 2^31 of zero."""
-    scaled = F.transform(vector, lambda component: component.cast("double") * scale)
-    return F.transform(scaled, lambda component: F.when(F.abs(component) < 2.0**31, F.floor(component)))
+    """Turn each component ``x`` into ``floor(scale x)``.
+
+    Where that is no BIGINT, a finite vector raises an error, and one with a null or non-finite component gets null.
+    """
+    finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < math.inf)
+
+    def floored(scaled: Column) -> Column:
+        error = F.raise_error(F.format_string("the quantized component %s does not fit a BIGINT", scaled))
+        return F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled)).when(finite, error)
+
+    return F.transform(F.transform(vector, lambda component: component.cast("double") * scale), floored)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -95,7 +101,7 @@ class Groups:
 def _usable(vectors: DataFrame) -> DataFrame:
     square = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"), square.alias("square"))
-    return rows.where(F.isnotnull("vec_id") & (F.col("square") < MAX_SQUARED_NORM))
+    return rows.where(F.isnotnull("vec_id") & (F.col("square") < math.inf))
 
 
 def _choose_cells(data: DataFrame, max_pivots: int, seed: int) -> Cells | None:
@@ -153,27 +159,42 @@ def _summarize(queries: DataFrame, data: DataFrame, needed: int) -> tuple[list[R
 
 
 def _exact_scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Integer inner products. Doubles multiply much faster, and are exact while every sum stays below 2^53."""
-    largest = np.abs(queries).sum(axis=1, dtype=float).max() * np.abs(data).max(initial=0)
-    return (queries.astype(float) @ data.astype(float).T).astype(np.int64) if largest < 2**52 else queries @ data.T
+    """Integer inner products. Doubles multiply much faster, and are exact while every sum stays below 2^53.
+
+    If some pairs could overflow a long, these are multiplied as Python's integers, and the result holds such.
+    """
+    query_sizes, data_sizes = np.abs(queries, dtype=float), np.abs(data, dtype=float)
+    if query_sizes.sum(axis=1).max() * data_sizes.max(initial=0) < 2**52:
+        return (queries.astype(float) @ data.astype(float).T).astype(np.int64)
+    large = query_sizes @ data_sizes.T >= 2**62
+    scores = (queries @ data.T).astype(object if large.any() else np.int64, copy=False)
+    for row in np.flatnonzero(large.any(axis=1)):
+        scores[row, large[row]] = data[large[row]].astype(object) @ queries[row].astype(object)
+    return scores
 
 
 def _solve_block(queries: pa.Table, data: pa.Table, width: int, k: int, skip_own: bool) -> pa.Table:
-    """The best ``k`` rows of a block of data for each query of a group."""
-    found = [np.empty((3, 0), np.int64)]
+    """The best ``k`` rows of a block of data for each query of a group.
+
+    A score above or below all longs is given as the nearest one, with an ``overflow`` of 1 or -1 instead of 0.
+    """
+    found = [np.empty((len(_CANDIDATES), 0), np.int64)]
     data = data.sort_by("vec_id")
     data_ids, matrix = data["vec_id"].to_numpy(), _matrix(data["vector"], width)
     for batch in queries.to_batches(_ROWS_AT_ONCE) if len(queries) and len(data) else []:
         query_ids, rows = batch["vec_id"].to_numpy(), np.arange(len(batch))
         scores = _exact_scores(_matrix(batch["vector"], width), matrix)
+        no_score = -math.inf if scores.dtype == object else _LONG.min
         if skip_own:
-            scores[query_ids[:, None] == data_ids] = _NO_SCORE
+            scores[query_ids[:, None] == data_ids] = no_score
         for _ in range(min(k, len(data))):
             best = scores.argmax(axis=1)
-            found.append(np.stack([query_ids, data_ids[best], scores[rows, best]]))
-            scores[rows, best] = _NO_SCORE
-    found = np.hstack(found)
-    return pa.table(list(found[:, found[2] != _NO_SCORE]), ["query_id", "vec_id", "score"])
+            exact = scores[rows, best]
+            nearest = np.clip(exact, _LONG.min, _LONG.max)
+            candidates = np.stack([query_ids, data_ids[best], nearest, np.sign(exact - nearest)])
+            found.append(candidates[:, exact != no_score].astype(np.int64))
+            scores[rows, best] = no_score
+    return pa.table(list(np.hstack(found)), schema=_CANDIDATES)
 
 
 def replicate(data: DataFrame, cells: Cells, groups: Groups) -> DataFrame:
@@ -202,8 +223,8 @@ def top_inner_products(
     With ``skip_own``, rows that have the query's id are no candidates. The remaining parameters shape the work and
     never the result: a task holds about ``group_queries`` queries and ``block_rows`` data rows.
 
-    Rows with a null id, vector or component take no part, nor do vectors of length 2^31 or more, whose scores could
-    overflow. Short and empty vectors are padded with zeros. Repeated data rows are separate candidates; of queries
+    Rows with a null id, vector or component take no part. A score that belongs in the result and does not fit a BIGINT
+    is an error. Short and empty vectors are padded with zeros. Repeated data rows are separate candidates; of queries
     that share an id, the smallest vector is asked. If either table is empty, so is the result.
     """
     if min(k, max_pivots, group_queries, block_rows) < 1:
@@ -233,6 +254,8 @@ def top_inner_products(
         return _solve_block(group_of_queries, block_of_data, cells.width, k, skip_own)
 
     paired = asked.groupBy("group", "block").cogroup(copies.groupBy("group", "block"))
-    best = paired.applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = paired.applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint, overflow bigint")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id"))
+    message = F.format_string("the score of query %d and vector %d does not fit a BIGINT", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(message)).alias("score")
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)

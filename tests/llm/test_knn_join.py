@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clicksieve.llm import knn_join, queries
@@ -57,11 +58,45 @@ def test_unequal_lengths_ties_and_a_hot_vector(spark, skip_own):
 
 def test_odd_rows(spark):
     usable = [(1, [0, 0]), (2, []), (3, [5]), (4, [2**30 + 1, -3, 7]), (5, [2**30 + 3, 1]), (6, [1, 2]), (6, [1, 2])]
-    unusable = [(None, [1, 1]), (7, None), (8, [1, None]), (9, [2**40, 0])]
+    unusable = [(None, [1, 1]), (7, None), (8, [1, None])]
     found = _search(spark, usable + unusable + [(6, [9, 9])], usable + unusable, 10)
     assert found == _expected(usable[:-1], usable, 10)
 
 
+def test_large_embeddings_are_asked_and_found(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).uniform(-0.5, 0.5, (200, 4)).tolist()))
+    rows += [(250, [1e7, 0.0, 0.25, 0.0]), (251, [8e6] * 4), (252, [0.0, -1e12, 0.0, 0.5])]
+    unusable = [(300, [1e30, math.nan, 0.0, 0.0]), (None, [1e30] * 4)]
+    table = spark.createDataFrame(rows + unusable, "vec_id bigint, embedding array<double>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    data = [(vec_id, [math.floor(256 * x) for x in embedding]) for vec_id, embedding in rows]
+    found = sorted(map(tuple, queries.nearest_embeddings(spark, str(tmp_path)).collect()))
+    assert found == _expected([row for row in data if row[0] % 50 == 0], data, 5)
+
+
+def test_scores_are_exact_up_to_the_ends_of_a_long(spark):
+    asked = [(0, [1, 1, 1])]
+    data = [(1, [2**63 - 1]), (2, [2**63 - 2]), (3, [-(2**63)]), (4, [2**63 - 1, 7, -(2**63)]), (5, [1, 2])]
+    assert _search(spark, asked, data, 5) == _expected(asked, data, 5)
+
+
+def test_an_overflow_outside_the_result_does_no_harm(spark):
+    data = [(9, [2**40, 0]), (1, [3, 1]), (2, [-5, 1]), (3, [-(2**40), 0])]
+    assert _search(spark, data[:1], data, 2, block_rows=1) == _expected(data[:1], data, 2)
+
+
+@pytest.mark.parametrize("component", [2**23, 2**30 + 1, -(2**23) - 1])
+def test_an_overflow_in_the_result_is_an_error(spark, component):
+    with pytest.raises(PySparkException, match="score of query 9 and vector 4 does not fit"):
+        _search(spark, [(9, [2**40, 0])], [(4, [component, -3]), (6, [1, 2])], 2)
+
+
+def test_quantizing_refuses_a_finite_vector_beyond_a_long(spark):
+    rows = spark.createDataFrame([([0.5, 1e30],)], "x array<float>")
+    with pytest.raises(PySparkException, match="does not fit"):
+        rows.select(quantize(F.col("x"), 256)).collect()
+
+
 def test_quantizing_floors_and_marks_what_is_not_finite(spark):
     rows = spark.createDataFrame([([-0.001, 0.5, math.nan, -math.inf, None, 1e30],)], "x array<float>")
     assert rows.select(quantize(F.col("x"), 256)).first()[0] == [-1, 128, None, None, None, None]
