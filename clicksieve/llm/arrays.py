@@ -29,6 +29,11 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Cut integers into one stretch for each length, and add up each."""
+    return np.diff(offsets_of(values)[offsets_of(lengths)])
+
+
 def opens_run(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the row before them in any column."""
     opens = np.ones(len(columns[0]), bool)
@@ -50,6 +55,25 @@ def list_array(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def list_lengths(lists: pa.ListArray) -> np.ndarray:
+    """The length of each list."""
+    return np.diff(lists.offsets.to_numpy())
+
+
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts end to end, and where each text begins and the last one ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
+    """Ranges of UTF-8 bytes as texts."""
+    offsets, chosen = offsets_of(lengths).astype(np.int32), data[expand_ranges(starts, lengths)]
+    return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(chosen))
+
+
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Columns of equal length as one struct column."""
     return pa.record_batch(fields).to_struct_array()
