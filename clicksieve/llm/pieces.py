@@ -12,13 +12,15 @@ from clicksieve.llm.arrays import offsets_of
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # How SentencePiece writes a space inside a piece.
-_SPACE_MARK = "▁"
+SPACE_MARK = "▁"
 _CODE_POINTS = 0x110000
 
 
-def default_model_path() -> str:
-    """The merge model in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+def default_model_path(name: str = DEFAULT_MODEL) -> str:
+    """A tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,13 @@ class Vocabulary:
         size = model.get_piece_size()
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         sample = "ﬁ  Á\t"
-        normalized = model.normalize(sample).replace(_SPACE_MARK, " ")
+        normalized = model.normalize(sample).replace(SPACE_MARK, " ")
         if not all(map(model.is_byte, byte_ids)) or normalized.removeprefix(" ") != sample:
             raise ValueError(f"{path} is not lossless: it normalizes texts or lacks byte fallback")
 
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = [number for number in range(size) if not any(is_kind(number) for is_kind in special)]
-        ids = {model.id_to_piece(number).replace(_SPACE_MARK, " "): number for number in ordinary}
+        ids = {model.id_to_piece(number).replace(SPACE_MARK, " "): number for number in ordinary}
         character_ids = np.full(_CODE_POINTS, -1, np.int32)
         spellings = [b""] * size
         for byte, number in enumerate(byte_ids):
