@@ -2,17 +2,32 @@
 
 import itertools
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.llm import exact_dedup, knn_join, licenses, mixing, sharding, simhash, substring_dedup, toxicity
+from clicksieve.llm import (
+    alignment,
+    collocations,
+    exact_dedup,
+    extraction,
+    knn_join,
+    licenses,
+    mixing,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from clicksieve.llm.license_rules import RULES, Rule
 from clicksieve.llm.pieces import Vocabulary, default_model_path
 from clicksieve.llm.text import text_or_empty, word_count
+from clicksieve.llm.tokenizer_pair import DEFAULT_BYTE_LEVEL, TokenizerPair
 from clicksieve.llm.tokenizing import encode_documents
 from clicksieve.sources import files
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize, scratch_folder, scratch_scope
 from clicksieve.sources.tables import require_columns, table_path
 
 SHINGLE_WORDS = 3
@@ -24,6 +39,9 @@ QUANTIZATION_SCALE = 256
 QUERY_EVERY = 50
 NEIGHBORS = 5
 
+# The pages carry no capture time.
+CAPTURED_AT = datetime(2025, 1, 1, tzinfo=UTC)
+
 # Phrases whose every place is reported, even where a longer signature overrules them.
 WATCHED_PHRASES = (
     Rule("mit", ("mit",), "under the mit license", 0.9),
@@ -51,6 +69,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_columns(spark, data_dir, "documents", "doc_id", "text")
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_columns(spark, data_dir, "pages", "page_id", "url", "html")
+
+
 def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
@@ -137,3 +159,37 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.assign_shards(sized, F.col("size"), ["doc_id", "text_crc32"], SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, as read back by the index after whole-file gzip archives were written and normalized."""
+    records, seekable = warc.mark_revisits(_pages(spark, data_dir), min_revisit_bytes=0), scratch_folder(spark, "warc")
+    with scratch_scope():
+        monolithic = scratch_folder(spark, "monolithic-warc")
+        warc.write_archives(records, monolithic, CAPTURED_AT, level=1)
+        if damaged := warc.normalize_archives(spark, monolithic, seekable).where("error IS NOT NULL").first():
+            raise RuntimeError(f"{damaged.archive}: {damaged.error}")
+    read = warc.read_records(warc.read_index(spark, seekable), seekable)
+    return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two or three words that hold together most firmly."""
+    return collocations.find_collocations(read_columns(spark, data_dir, "documents", "text", "lang"))
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the default tokenizers align, how usual its links are, and a digest of its groups."""
+    pair = TokenizerPair.load(default_model_path(DEFAULT_BYTE_LEVEL), default_model_path())
+    sizes = "n_a", "n_b", "n_groups", "n_links"
+    aligned = alignment.align_tokens(_texts(spark, data_dir), pair, [*sizes, "notation", "pairs"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("").alias("groups_sha256")
+    stored = files.write_table(aligned.select("doc_id", *sizes, "pairs", digest), scratch_folder(spark, "alignment"))
+    scored = alignment.score_links(stored, materialize(alignment.count_pairs(stored)))
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article as plain text, found where the pages of its host agree that it lies."""
+    extracted = extraction.extract_main_text(_pages(spark, data_dir))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

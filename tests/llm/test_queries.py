@@ -1,5 +1,7 @@
 """What the queries make of their operators' results."""
 
+import base64
+import hashlib
 import zlib
 
 import pyarrow as pa
@@ -22,8 +24,9 @@ def _folder(path, rows):
     [
         (queries.exact_duplicate_groups, queries_sql.EXACT_DUPLICATE_GROUPS),
         (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+        (queries.top_collocations, queries_sql.TOP_COLLOCATIONS),
     ],
-    ids=["copies", "neighbors"],
+    ids=["copies", "neighbors", "collocations"],
 )
 def test_query_matches_its_statement(spark, small_dir, query, statement):
     assert_same_rows(query(spark, small_dir), run_sql(statement, small_dir))
@@ -55,3 +58,15 @@ def test_shards_of_equal_documents(spark, tmp_path):
     placed = queries.balanced_shards(spark, _folder(tmp_path, [(doc_id, "é") for doc_id in range(48)]))
     checksum = zlib.crc32("é".encode())
     assert sorted(placed.collect()) == [(n, 10, checksum, "bytes", n // 2, n % 2, None) for n in range(48)]
+
+
+def test_archived_pages_come_back_as_responses_and_revisits(spark, tmp_path):
+    pages = {"page_id": [5, 3, 9, 8], "url": ["http://a.example", None, "", "x y"], "html": ["é", "é", "", None]}
+    pq.write_table(pa.table(pages), tmp_path / "pages.parquet")
+    accent, nothing = (base64.b32encode(hashlib.sha1(text.encode()).digest()).decode() for text in ("é", ""))
+    assert sorted(queries.archived_pages(spark, str(tmp_path)).collect()) == [
+        (3, 2, accent, "response", None),
+        (5, 2, accent, "revisit", 3),
+        (8, 0, nothing, "response", None),
+        (9, 0, nothing, "revisit", 8),
+    ]
