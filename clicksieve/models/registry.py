@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.models.calibration import Calibration
 from clicksieve.models.classifier import ClickClassifier
 from clicksieve.sources import files
 
@@ -42,6 +43,19 @@ class ModelRegistry:
         path = files.require(self._spark, self._validation_path(version), f"the validation scores of version {version}")
         return self._spark.read.parquet(path)
 
+    def _calibrations(self, version: int) -> files.Journal:
+        return files.Journal(self._spark, files.join(self._folder, "calibrations", version))
+
+    def keep_calibration(self, version: int, calibration: Calibration) -> None:
+        """Store how a version's scores become probabilities. The model itself stays as it is."""
+        self._calibrations(version).append(asdict(calibration))
+
+    def calibration(self, version: int) -> Calibration:
+        """The calibration that was kept last for a version."""
+        if (document := self._calibrations(version).last()) is None:
+            raise FileNotFoundError(f"version {version} at {self._folder} has no calibration; calibrate it first")
+        return Calibration(**document)
+
     def promote(self, version: int) -> None:
         """Make a registered version the champion."""
         if not 1 <= version <= self._versions.size():
