@@ -1,4 +1,4 @@
-"""The lookup store: the latest features of every entity, as one upserted table per view."""
+"""The lookup store: the latest features of every entity, as one plain Parquet table per view."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
@@ -12,8 +12,8 @@ from clicksieve.concurrency import map_together
 from clicksieve.operators.feature_views import CLICK_VIEWS, FeatureView
 from clicksieve.operators.joins import lookup_join
 from clicksieve.sources import files
-from clicksieve.sources.merging_table import COMMIT, MergingTable
 from clicksieve.sources.scratch import materialize
+from clicksieve.sources.upserts import IS_CHANGE, UpsertedTable, by_bucket
 
 _REGISTRY = "registry"
 
@@ -23,7 +23,7 @@ _STREAMED, _PUBLISHED, _IMPORTED = range(3)
 
 def _newest_per_entity(view: FeatureView, rows: DataFrame) -> DataFrame:
     """Of rows that tie in time and arrival the stored one stays, unless they were streamed, in no particular order."""
-    seniority = F.when(F.col("arrival") == _STREAMED, 0).otherwise(-F.col(COMMIT)).alias("seniority")
+    seniority = ((F.col("arrival") != _STREAMED) & ~F.col(IS_CHANGE)).alias("seniority")
     newest = F.max(F.struct(EVENT_TIME, "arrival", seniority, "click_id", *view.features)).alias("newest")
     return rows.groupBy(view.entity).agg(newest).select(view.entity, "newest.*").drop("seniority")
 
@@ -50,12 +50,12 @@ class OnlineStore:
             raise ValueError(f"the store at {folder} was declared with other feature views")
         return store
 
-    def _table(self, view: FeatureView) -> MergingTable:
-        folder = files.join(self._folder, view.entity)
-        return MergingTable(self._spark, folder, partial(_newest_per_entity, view), bucket_by=view.entity)
+    def _table(self, view: FeatureView) -> UpsertedTable:
+        path, layout = files.join(self._folder, view.entity), by_bucket(view.entity, view.buckets)
+        return UpsertedTable(self._spark, path, partial(_newest_per_entity, view), layout)
 
     def _write(
-        self, sources: Mapping[str, DataFrame], arrival: int, write: Callable[[MergingTable, DataFrame], None]
+        self, sources: Mapping[str, DataFrame], arrival: int, write: Callable[[UpsertedTable, DataFrame], None]
     ) -> None:
         click_id = F.lit(None) if arrival == _IMPORTED else F.col("click_id")
         marks = [F.lit(arrival).alias("arrival"), click_id.cast("bigint").alias("click_id")]
@@ -74,30 +74,30 @@ class OnlineStore:
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Start the store from lookup tables that others wrote, by entity. Doing it again changes nothing."""
-        self._write(tables, _IMPORTED, partial(MergingTable.add, source="import"))
+        self._write(tables, _IMPORTED, partial(UpsertedTable.upsert, name="import"))
 
     def publish(self, features: DataFrame, from_scratch: bool = False) -> None:
         """Upsert each entity's latest row of a feature table, unless the store has one that is at least as new.
 
         Only a streamed row gives way on a tie. With ``from_scratch`` the store's earlier content no longer counts.
         """
-        write = MergingTable.start_over if from_scratch else MergingTable.add
+        write = UpsertedTable.replace if from_scratch else UpsertedTable.upsert
         self._write(self._for_all_views(features), _PUBLISHED, write)
 
     def upsert_streamed(self, features: DataFrame) -> None:
         """Upsert a batch of feature rows. Neither the order of batches nor a repeated one affects the result."""
-        self._write(self._for_all_views(features), _STREAMED, MergingTable.add)
+        self._write(self._for_all_views(features), _STREAMED, UpsertedTable.upsert)
 
     def tables(self) -> dict[str, DataFrame]:
         """The current lookup table of each entity."""
         return {view.entity: self._table(view).read().drop("arrival", "click_id") for view in self.views}
 
     def tables_for(self, rows: DataFrame) -> dict[str, DataFrame]:
-        """Stored lookup tables of just the entities in a stored batch. Other entities are not merged."""
+        """Stored lookup tables of just the entities in a stored batch. Only their buckets are opened."""
 
         def narrowed(view: FeatureView) -> DataFrame:
             key, ids = [view.entity], rows.select(view.entity).distinct()
-            found = self._table(view).read(lambda stored: lookup_join(stored, ids, key, key, "left_semi"), near=ids)
+            found = lookup_join(self._table(view).read(near=ids), ids, key, key, "left_semi")
             return materialize(found.drop("arrival", "click_id"))
 
         return dict(zip([view.entity for view in self.views], map_together(self._spark, narrowed, self.views)))

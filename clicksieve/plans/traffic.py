@@ -11,10 +11,11 @@ from clicksieve.operators.profiling import class_sizes, class_weights, estimate_
 from clicksieve.operators.reports import leaders, report_table, with_report_totals
 from clicksieve.operators.validation import valid_clicks
 from clicksieve.plans.inputs import load_clicks
+from clicksieve.sources import files
 from clicksieve.sources.csv_clicks import accepted_clicks
-from clicksieve.sources.merging_table import MergingTable, summed_by
 from clicksieve.sources.scratch import materialize
 from clicksieve.sources.tables import read_as, read_table
+from clicksieve.sources.upserts import UpsertedTable, by_bucket, summed_by
 
 _ENTITY_PLURALS = {"ip": "ips", "app": "apps", "device": "devices", "os": "systems", "channel": "channels"}
 
@@ -101,11 +102,11 @@ class AppTotals:
     """Stored clicks and conversions per app, kept up to date without reading earlier deliveries again."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = MergingTable(spark, folder, summed_by("app"), fan_in=1)
+        self._table = UpsertedTable(spark, files.join(folder, "totals"), summed_by("app"), by_bucket("app", 1))
 
     def merge(self, raw_clicks: DataFrame, delivery: str) -> None:
         """Add a delivery of the raw log. One whose name was merged before, also in an earlier run, is ignored."""
-        self._table.add(valid_clicks(raw_clicks).groupBy("app").agg(*volume_aggregates()), source=delivery)
+        self._table.upsert(valid_clicks(raw_clicks).groupBy("app").agg(*volume_aggregates()), delivery)
 
     def read(self) -> DataFrame:
         """The totals, with each app's percentage of all clicks."""

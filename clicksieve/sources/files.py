@@ -24,12 +24,25 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, independent of any working folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it is there, and return its path."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return the path, or fail with a message that says which input is missing."""
     if not exists(spark, path):
@@ -103,6 +116,11 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Write the partitions of a Parquet table that occur among the rows, and leave the files of all others alone."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=partition_by)
+
+
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Write several tables side by side, each under its name."""
     spark = next(iter(tables.values())).sparkSession

@@ -19,6 +19,11 @@ REQUEST_ORDER = ("request_id", "click_no")
 # With this setting the last value of a repeated JSON key counts; without it the body would not parse.
 _LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
+# A request line: an object's plain fields up to the key "body", and then whatever stands before its closing brace.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_FIELD = rf'(?!"body"){_STRING}\s*+:\s*+(?:{_STRING}|[\w.+-]++)\s*+,\s*+'
+_ENVELOPE = rf'\A\s*+\{{\s*+(?:{_PLAIN_FIELD})*+"body"\s*+:'
+
 
 def _field_texts(click: Column) -> Column:
     """A click's fields in normalized JSON: strings keep their quotes, and whole decimals lose their fraction."""
@@ -48,16 +53,45 @@ def _is_valid(click: Column) -> Column:
     return reduce(operator.and_, (click[name].isNotNull() for name in ID_COLUMNS), click["time_is_text"])
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
-    """Add each request's typed ``clicks`` and the ``reason`` to reject it, which is null for a good request.
+def _with_parsed_body(requests: DataFrame) -> tuple[DataFrame, Column]:
+    """Add the list ``parsed``, which begins with the body, and give the condition that it is exactly one JSON value.
 
     Spark's JSON parser stops after the first value and would overlook anything behind it. The body is therefore
     parsed inside a list that must end with the body's own hash, which only a single, complete value allows.
     """
     requests.sparkSession.conf.set(_LAST_KEY_WINS, "true")
-    seal, parsed, endpoint = F.xxhash64("body"), F.col("parsed"), F.col("endpoint")
+    seal = F.xxhash64("body")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = F.col("body").rlike(r"\A[ \t\r\n]*\{") & (F.try_variant_get(parsed, "$[1]", "bigint") == seal)
+    return requests.withColumn("parsed", sealed), F.try_variant_get("parsed", "$[1]", "bigint") == seal
+
+
+def parse_request_lines(lines: DataFrame) -> DataFrame:
+    """Add the columns of a request to each ``line`` of text; they are all null if the line is broken.
+
+    A line is a JSON object with ``request_id``, an ISO ``received_at`` in UTC, ``endpoint``, any other plain fields
+    and, last, ``body``. It is broken if the id or the time is unreadable or the body is not exactly one JSON value.
+    The body is cut out as text, so it cannot pass off fields of its own as those of the line.
+    """
+    head = F.col("head")
+    fields = "request_id bigint, received_at string, endpoint string"
+    split = lines.withColumn("head", F.regexp_extract("line", _ENVELOPE, 0)).withColumns(
+        {
+            "envelope": F.from_json(F.concat(head, F.lit("null}")), fields),
+            "body": F.regexp_extract(F.substr("line", F.length(head) + 1), r"(?s)\A(.*)\}\s*\z", 1),
+        }
+    )
+    parsed, is_one_value = _with_parsed_body(split.select("*", "envelope.*"))
+    timed = parsed.withColumn("received_at", parse_iso_time(F.col("received_at")))
+    is_whole = is_one_value & F.isnotnull("request_id") & F.isnotnull("received_at")
+    request = F.when(is_whole, F.struct(*REQUEST_COLUMNS))
+    return timed.select(*lines.columns, F.inline(F.array(request)))
+
+
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Add each request's typed ``clicks`` and the ``reason`` to reject it, which is null for a good request."""
+    with_body, is_one_value = _with_parsed_body(requests)
+    parsed, endpoint = F.col("parsed"), F.col("endpoint")
+    is_object = F.col("body").rlike(r"\A[ \t\r\n]*\{") & is_one_value
     listed = F.when(endpoint == BATCH_ENDPOINT, F.try_variant_get(parsed, "$[0].clicks", "array<variant>")).otherwise(
         F.array(F.try_variant_get(parsed, "$[0]", "variant"))
     )
@@ -68,8 +102,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         .when(~F.forall("clicks", _is_valid), "invalid_click")
     )
     clicks = F.transform(F.transform(listed, _field_texts), _typed_click)
-    typed = requests.withColumn("parsed", sealed).withColumn("clicks", clicks)
-    return typed.select(*REQUEST_COLUMNS, "clicks", reason.alias("reason"))
+    return with_body.withColumn("clicks", clicks).select(*requests.columns, "clicks", reason.alias("reason"))
 
 
 def accepted_clicks(checked: DataFrame, *carried: str) -> DataFrame:

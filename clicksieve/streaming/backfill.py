@@ -1,11 +1,13 @@
 """Backfilling a streaming job from a stored table."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clicksieve.operators.ranking import RankIndex
 from clicksieve.sources.scratch import scratch_folder, scratch_scope
 from clicksieve.streaming.job import StreamJob
 
@@ -29,17 +31,31 @@ def delivery_ranges(rows: DataFrame, arrival: str, deliveries: int = DEFAULT_DEL
     ]
 
 
-def backfill(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
-    """Feed a table's rows, unchanged, to a job in ascending ranges of ``arrival``, and return the job's result.
+def equal_ranges(rows: DataFrame, arrival: str, deliveries: int) -> list[Column]:
+    """Conditions that put place ``i`` of ``n``, by a column of distinct values, into range ``deliveries * i // n``.
+
+    This is for jobs whose result depends on where the stream is cut. Ranges of a tiny table may be empty.
+    """
+    index = RankIndex(rows, [arrival])
+    firsts = index.first(*[{0: -(-index.size() * count // deliveries)} for count in range(deliveries + 1)])
+    return [through & ~before for before, through in zip(firsts, firsts[1:])]
+
 
-    Each range is one micro-batch, which bounds the size of a batch and the work that a failure can cost. The job
-    stops after each and resumes from its checkpoint, just as it does when it runs on a schedule. The delivered files
-    are removed at the end.
+def deliver(job: StreamJob, rows: DataFrame, ranges: Iterable[Column]) -> DataFrame:
+    """Feed some ranges of a table's rows, unchanged, to a job one after the other, and return the job's result.
+
+    The job stops after each and resumes from its checkpoint, just as it does when it runs on a schedule. The
+    delivered files are removed at the end.
     """
     needed = rows.select(*StructType.fromDDL(job.input_schema).names)
     with scratch_scope():
         inbox = scratch_folder(job.spark, "inbox")
-        for in_range in delivery_ranges(rows, arrival, deliveries):
+        for in_range in ranges:
             needed.where(in_range).write.mode("append").parquet(inbox)
-            job.catch_up(inbox, max_batch_bytes=None)
+            job.catch_up(inbox)
     return job.result()
+
+
+def backfill(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
+    """:func:`deliver` a table in ascending ranges of ``arrival``, which bounds the work that a failure can cost."""
+    return deliver(job, rows, delivery_ranges(rows, arrival, deliveries))

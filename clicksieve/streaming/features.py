@@ -8,9 +8,9 @@ from clicksieve.functions.time import utc_date
 from clicksieve.operators.drift import column_counts, score_drift
 from clicksieve.operators.features import FEATURE_TABLE_SCHEMA
 from clicksieve.operators.online_store import OnlineStore
-from clicksieve.sources.merging_table import MergingTable, summed_by
 from clicksieve.sources.scratch import materialize
-from clicksieve.streaming.job import BATCH, STREAM_SOURCE, StreamJob
+from clicksieve.sources.upserts import UpsertedTable, by_date, summed_by
+from clicksieve.streaming.job import BATCH, StreamJob
 
 
 class StoreUpserts(StreamJob):
@@ -40,14 +40,13 @@ class DriftMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, reference: DataFrame) -> None:
         super().__init__(spark, folder)
         self._reference = materialize(column_counts(reference))
-        self._counts = MergingTable(spark, self.path("counts"), summed_by("column_name", "click_date", "value"))
+        merge = summed_by("column_name", "click_date", "value")
+        self._counts = UpsertedTable(spark, self.path("counts"), merge, by_date(F.col("click_date")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("click_date", utc_date(EVENT_TIME))
-        self._counts.add(column_counts(dated, by=["click_date"]), STREAM_SOURCE, batch_id)
-        day = F.unix_date("click_date")
-        days = [row[0] for row in dated.select(day).distinct().collect()]
-        so_far = self._counts.read(lambda counts: counts.where(day.isin(days)))
+        counts = materialize(column_counts(batch.withColumn("click_date", utc_date(EVENT_TIME)), by=["click_date"]))
+        self._counts.upsert(counts, batch_id)
+        so_far = self._counts.read(near=counts)
         report = score_drift(self._reference, so_far, ["click_date"]).withColumnRenamed("current_rows", "clicks")
         self.append("history", report, batch_id)
 

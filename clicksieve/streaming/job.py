@@ -1,18 +1,19 @@
 """What all streaming jobs share: a folder for checkpoint and outputs, and batches that may safely come twice."""
 
 from abc import ABC, abstractmethod
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.sources import files
 from clicksieve.sources.scratch import materialize, scratch_scope
 
 BATCH = "batch"
-STREAM_SOURCE = "stream"
 
-# A backlog is worked off in batches of at most this size, which bounds the work that a failure can cost.
+# A backlog whose order does not matter is worked off in batches of this size, which bounds what a failure can cost.
 MAX_BATCH_BYTES = 16 << 30
 
 
@@ -25,7 +26,10 @@ class StreamJob(ABC):
 
     #: The columns that the job needs from its input, as DDL.
     input_schema: str
-    output_mode = "append"
+    input_format = "parquet"
+    output_mode = "update"
+    #: None where order matters. A batch is then everything that has arrived, so no delivery is ever cut.
+    max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -35,30 +39,41 @@ class StreamJob(ABC):
         """The part of the work that Spark's own streaming operators do."""
         return stream
 
+    def side_streams(self, prepared: DataFrame) -> dict[str, DataFrame]:
+        """Stateful aggregates of the prepared stream. :meth:`process` gets each one's output under its name."""
+        return {}
+
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int, **sides: DataFrame) -> None:
         """Write one stored micro-batch of the prepared stream to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def is_idle(self, batch: DataFrame, batch_id: int) -> bool:
+        """Whether a batch only maintains state. The first one never does, since it makes the tables."""
+        return batch_id > 0 and batch.isEmpty()
+
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start, or resume from the checkpoint. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        writer = writer.option("checkpointLocation", self.path("checkpoint"))
+        output = self.prepare(stream)
+        if sides := self.side_streams(output):
+            # A query has one sink, so each stream travels in a column of its own.
+            columns = [rows.select(F.struct("*").alias(name)) for name, rows in {BATCH: output, **sides}.items()]
+            output = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), columns)
+        writer = output.writeStream.outputMode(self.output_mode).foreachBatch(partial(self._on_batch, bool(sides)))
+        writer = writer.queryName(self.folder).option("checkpointLocation", self.path("checkpoint"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def read_inbox(self, inbox: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
-        """A stream of the Parquet files that arrive in a folder, oldest first; a batch has at least one file.
+    def read_inbox(self, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
+        """A stream of the files that arrive in a folder, oldest first. A limit may end a batch after any file."""
+        reader = self.spark.readStream.schema(self.input_schema).format(self.input_format)
+        if limit := max_batch_bytes or self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", limit)
+        return reader.load(files.require(self.spark, inbox, "the inbox"))
 
-        A batch may end after any file. Where order matters, each file's rows must thus follow those of older files.
-        """
-        reader = self.spark.readStream.schema(self.input_schema)
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
-        return reader.parquet(files.require(self.spark, inbox, "the inbox"))
-
-    def catch_up(self, inbox: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> None:
+    def catch_up(self, inbox: str, max_batch_bytes: int | None = None) -> None:
         """Process the files that have arrived in a folder since the last time, then stop."""
         self.start(self.read_inbox(inbox, max_batch_bytes), availableNow=True).awaitTermination()
 
@@ -66,18 +81,20 @@ class StreamJob(ABC):
         """Where one of the job's tables lies."""
         return files.join(self.folder, name)
 
-    def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows to a table as a partition of their own, which a repeated batch replaces."""
-        files.write_table(rows, self._batch_path(name, batch_id))
-
-    def appended(self, name: str, batch_id: int | None = None) -> DataFrame:
-        """All rows that were appended to a table, each with the number of its ``batch``, or just those of one batch."""
-        return self.spark.read.parquet(self.path(name) if batch_id is None else self._batch_path(name, batch_id))
+    def append(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows to a table as a partition of their own, which a repeated batch replaces, and scan it."""
+        return files.write_table(rows, files.join(self.path(name), f"{BATCH}={batch_id}"))
 
-    def _batch_path(self, name: str, batch_id: int) -> str:
-        return files.join(self.path(name), f"{BATCH}={batch_id}")
+    def appended(self, name: str) -> DataFrame:
+        """All rows that were appended to a table, each with the number of its ``batch``."""
+        return self.spark.read.parquet(self.path(name))
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, has_sides: bool, output: DataFrame, batch_id: int) -> None:
         """Store the batch first: stateful operators must run exactly once, and jobs read a batch several times."""
         with scratch_scope():
-            self.process(materialize(batch, self.spark), batch_id)
+            stored = materialize(output, self.spark)
+            names = stored.columns if has_sides else []
+            sides = {name: stored.where(F.isnotnull(name)).select(f"{name}.*") for name in names}
+            batch = sides.pop(BATCH, stored)
+            if not self.is_idle(batch, batch_id):
+                self.process(batch, batch_id, **sides)

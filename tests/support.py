@@ -1,6 +1,8 @@
-"""Comparing Spark results with expected tables."""
+"""Comparing Spark results with expected tables, and feeding and stopping jobs."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,9 +11,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from clicksieve.columns import ID_COLUMNS, LABEL
+from clicksieve.columns import BEHAVIOR_FEATURES, ID_COLUMNS, LABEL
+from clicksieve.models.classifier import ClickClassifier
+from clicksieve.streaming.job import StreamJob
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
@@ -91,3 +97,42 @@ def roc_auc(scored: pd.DataFrame) -> float:
     """The share of positive-negative pairs in which the positive has the higher ``score``; ties count half."""
     positives, negatives = (scored.loc[scored[LABEL] == label, "score"].to_numpy() for label in (1, 0))
     return float(np.mean(np.sign(positives[:, None] - negatives[None, :])) + 1) / 2
+
+
+def score_by_hand(model: ClickClassifier, nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.Series:
+    """Average whole feature vectors hop by hop, and only then apply the weights."""
+    nodes = nodes.set_index("click_id")
+    level = nodes[list(BEHAVIOR_FEATURES)]
+    logit = model.intercept + sum(np.array(weights)[nodes[name]] for name, weights in model.code_weights.items())
+    for weights in model.hop_weights:
+        logit = logit + level.to_numpy() @ weights
+        level = level.loc[edges["dst"]].groupby(edges["src"].to_numpy()).mean().reindex(nodes.index, fill_value=0)
+    return pd.Series(1 / (1 + np.exp(-logit)), nodes.index)
+
+
+def data_files(folder: Path, below: str = "**/") -> dict[Path, int]:
+    """The Parquet files of a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.glob(f"{below}*.parquet")}
+
+
+def deliver(job: StreamJob, rows: DataFrame, folder: Path) -> None:
+    """Add rows to the inbox in a folder, and let a job work it off."""
+    rows.write.mode("append").parquet(str(folder / "inbox"))
+    job.catch_up(str(folder / "inbox"))
+
+
+@contextmanager
+def stopping(owner: object, name: str, after_calls: int = 1) -> Iterator[None]:
+    """Expect the block to fail, because a function raises once it has done its work that many times."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def work_and_stop(*arguments: object, **options: object) -> object:
+        result = original(*arguments, **options)
+        if next(calls) >= after_calls:
+            raise OSError("stopped for the test")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, work_and_stop)
+        with pytest.raises((OSError, StreamingQueryException), match="stopped for the test"):
+            yield

@@ -1,4 +1,4 @@
-"""Scratch space, upserted tables, running totals and the lookup store."""
+"""Scratch space, journals, running totals and the lookup store."""
 
 from datetime import datetime
 from pathlib import Path
@@ -18,7 +18,6 @@ from clicksieve.plans.inputs import load_features, load_online_tables
 from clicksieve.plans.preprocessing import split_rows
 from clicksieve.plans.traffic import AppTotals, run_app_totals_update
 from clicksieve.sources import files
-from clicksieve.sources.merging_table import MergingTable, replaced_by, summed_by
 from clicksieve.sources.scratch import materialize, materialize_chain, materialize_result, scratch_folder, scratch_scope
 from clicksieve.sources.tables import MissingColumnsError, table_path
 from tests.support import assert_same_rows, run_sql, write_clicks
@@ -46,26 +45,6 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
-@pytest.mark.parametrize(
-    "merge, expected", [(summed_by("id"), [15, 14, 12, 9, 5]), (replaced_by("id"), [5] * 5)], ids=["sum", "replace"]
-)
-@pytest.mark.parametrize("fan_in", [1, 2, 8])
-def test_table_merges_each_version_once_across_rewrites(spark, tmp_path, merge, expected, fan_in):
-    for version in (1, 2, 2, 3, 1, 4, 5):
-        changes = spark.range(version).selectExpr("id", f"bigint({version}) AS n")
-        MergingTable(spark, str(tmp_path), merge, fan_in).add(changes, "feed", version)
-    assert sorted(MergingTable(spark, str(tmp_path), merge).read().collect()) == list(enumerate(expected))
-
-
-def test_a_half_written_change_is_invisible(spark, tmp_path):
-    table, ones = MergingTable(spark, str(tmp_path), summed_by("id")), spark.range(1).selectExpr("id", "1L AS n")
-    table.add(ones)
-    ones.write.parquet(str(tmp_path / "commit=2"))
-    assert table.read().first().n == 1
-    table.add(ones)
-    assert table.read().first().n == 2
-
-
 def test_two_writers_cannot_take_the_same_number(spark, tmp_path):
     journal = files.Journal(spark, str(tmp_path))
     journal.append("first")
@@ -92,6 +71,12 @@ def test_publishing_in_ranges_and_twice_gives_the_same_store(spark, awkward_dir,
     assert_same_rows(store.contents(), run_sql(PUBLISHED_STORE, awkward_dir))
 
 
+def test_the_store_is_plain_parquet(spark, awkward_dir, train_path, tmp_path):
+    OnlineStore.declare(spark, str(tmp_path)).import_tables(load_online_tables(spark, awkward_dir))
+    current = run_publishing(spark, train_path, str(tmp_path)).tables()["ip"]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "ip")).select(*current.columns), current.dropDuplicates(["ip"]))
+
+
 def test_streamed_rows_may_come_in_any_order_and_twice(spark, awkward_dir, train_path, tmp_path):
     store, train = OnlineStore.declare(spark, str(tmp_path)), spark.read.parquet(train_path)
     store.import_tables(load_online_tables(spark, awkward_dir))
