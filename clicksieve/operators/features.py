@@ -30,7 +30,8 @@ _TYPES = {
     EVENT_TIME: "timestamp",
     "split": "string",
 }
-FEATURE_TABLE_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'bigint')}" for name in FEATURE_TABLE_COLUMNS)
+FEATURE_TABLE_TYPES = {name: _TYPES.get(name, "bigint") for name in FEATURE_TABLE_COLUMNS}
+FEATURE_TABLE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FEATURE_TABLE_TYPES.items())
 
 # Most addresses are rare, so everything keyed by ip is computed after one shuffle by ip.
 BY_IP = (("ip",),)
@@ -106,23 +107,36 @@ def lookback_features() -> dict[str, Column]:
     return {**earlier, "prev_click_delta": _log_gap("prev_click_time", EVENT_TIME)}
 
 
+def next_click(within: Sequence[str] = ()) -> GroupStat:
+    """The statistic behind :func:`lookahead_features`, which may be kept ``within`` further keys."""
+    return stats.following("next_click_time", ["ip", "app", "device", "os", *within], EVENT_TIME)
+
+
+def lookahead_features() -> dict[str, Column]:
+    """The logarithm of the seconds until the next click."""
+    return {"next_click_delta": _log_gap(EVENT_TIME, "next_click_time")}
+
+
 def behavior_features(
-    clicks: DataFrame, counting: Counting = Counting.GLOBAL, extra: Sequence[GroupStat] = ()
+    clicks: DataFrame,
+    counting: Counting = Counting.GLOBAL,
+    extra: Sequence[GroupStat] = (),
+    split: Column | None = None,
 ) -> DataFrame:
-    """Give a stored table of valid clicks their features and their ``split``.
+    """Give a stored table of valid clicks their features and their ``split``, which is chronological unless given.
 
     The rows are shuffled once by ip and, for point-in-time counts, once by time. ``extra`` statistics, such as
     the links of a click graph, ride on the same shuffles.
     """
     clicks = with_calendar(clicks)
-    next_click = stats.following("next_click_time", ["ip", "app", "device", "os"], EVENT_TIME)
-    wanted = [*count_stats(counting), *lookback_stats(), next_click, *extra]
+    wanted = [*count_stats(counting), *lookback_stats(), next_click(), *extra]
     slicing = sample_slicing(clicks, wanted, CLICK_ORDER, BY_IP)
-    by_place = split_by_place(F.col(CLICK_NO.name), slicing.row_count)
-    counted, split = run_together(
+    if split is None and CLICK_NO in extra:
+        split = split_by_place(F.col(CLICK_NO.name), slicing.row_count)
+    counted, assigned = run_together(
         clicks.sparkSession,
         lambda: with_group_stats(clicks, wanted, CLICK_ORDER, BY_IP, slicing),
-        lambda: by_place if CLICK_NO in extra else positional_split(clicks, slicing),
+        lambda: positional_split(clicks, slicing) if split is None else split,
     )
-    finished = {**lookback_features(), "next_click_delta": _log_gap(EVENT_TIME, next_click.name), "split": split}
+    finished = {**lookback_features(), **lookahead_features(), "split": assigned}
     return counted.withColumns(finished).select(*FEATURE_TABLE_COLUMNS, *dict.fromkeys(stat.name for stat in extra))

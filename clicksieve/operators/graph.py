@@ -117,15 +117,19 @@ class ClickGraph:
             return F.array_compact(self._ends()).alias(NEIGHBORS)
         return F.array_except(self._ends(), F.expr("array(bigint(NULL))")).alias(NEIGHBORS)
 
-    def edges(self, linked: DataFrame) -> DataFrame:
-        """The edge table ``src``, ``dst`` in both directions; a multigraph also names each edge's ``relation``."""
+    def edges(self, linked: DataFrame, *kept: str) -> DataFrame:
+        """The edge table ``src``, ``dst`` in both directions; a multigraph also names each edge's ``relation``.
+
+        The ``kept`` columns are those of the source, or in a multigraph of the later click.
+        """
         if not self.multigraph:
-            return linked.select(F.col("click_id").alias("src"), F.explode(self.neighbors()).alias("dst"))
+            return linked.select(F.col("click_id").alias("src"), F.explode(self.neighbors()).alias("dst"), *kept)
         edges = [f"click_id, click_id, '{SELF_RELATION}'"]
         for name in (relation.name for relation in self.relations):
             edges += [f"click_id, by_{name}, '{name}'", f"by_{name}, click_id, '{name}'"]
-        links = linked.select("click_id", *[link.earlier().alias(f"by_{link.name}") for link in self.relations])
-        return links.selectExpr(f"stack({len(edges)}, {', '.join(edges)}) AS (src, dst, relation)").dropna()
+        links = linked.select("click_id", *kept, *[link.earlier().alias(f"by_{link.name}") for link in self.relations])
+        stacked = links.selectExpr(f"stack({len(edges)}, {', '.join(edges)}) AS (src, dst, relation)", *kept)
+        return stacked.dropna(subset=["src", "dst"])
 
 
 CAPPED_GRAPH = ClickGraph(
@@ -169,6 +173,14 @@ def with_neighbors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.join(lists, "click_id")
 
 
+def within_hops(nodes: DataFrame, is_root: Column, hops: int) -> DataFrame:
+    """Of stored nodes with adjacency lists, those that some root reaches over at most ``hops`` edges."""
+    reached = nodes.where(is_root)
+    for _ in range(hops):
+        reached = nodes.join(reached.select(F.explode(NEIGHBORS).alias("click_id")).distinct(), "click_id", "left_semi")
+    return reached
+
+
 def graph_sizes(clicks: DataFrame, graphs: Sequence[ClickGraph]) -> DataFrame:
     """Nodes, edges and average degree of each graph, and of each relation of a multigraph. No edge is written out."""
     linked = with_group_stats(clicks, [stat for graph in graphs for stat in graph.stats()], CLICK_ORDER, BY_IP)
