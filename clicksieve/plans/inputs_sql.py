@@ -14,6 +14,13 @@ clicks AS (
         AND event_timestamp IS NOT NULL
 )"""
 
+NEW_CLICKS = f"""
+new_clicks AS (
+    SELECT click_id, ip, app, device, os, channel, {EXACT_TIME.format("click_time")} AS event_timestamp
+    FROM unlabeled_clicks
+    WHERE ip >= 0 AND app >= 0 AND device >= 0 AND os >= 0 AND channel >= 0 AND event_timestamp IS NOT NULL
+)"""
+
 PLACED_CLICKS = f"""{CLICKS},
 placed AS (
     SELECT *, hour(event_timestamp)::INT AS hour, day(event_timestamp)::INT AS day,
