@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clicksieve.operators import joins, slicing
+from clicksieve.plans.graph_model import run_graph_training
+from clicksieve.plans.preprocessing import run_preprocessing
 from clicksieve.session import build_session
+from clicksieve.sources.tables import table_path
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -47,6 +50,15 @@ def awkward_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def trained_dir(spark: SparkSession, medium_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A preprocessed log and the graph classifier trained on it. Tests that write there take a copy."""
+    folder = tmp_path_factory.mktemp("trained")
+    run_preprocessing(spark, table_path(medium_dir, "ad_clicks"), str(folder))
+    run_graph_training(spark, str(folder), str(folder))
+    return folder
+
+
 @pytest.fixture
 def many_slices(monkeypatch: pytest.MonkeyPatch) -> None:
     """Cut even a few rows into many slices, as happens to large tables."""
