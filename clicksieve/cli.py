@@ -12,10 +12,14 @@ from pyspark.sql import SparkSession
 
 from clicksieve.operators.features import Counting
 from clicksieve.plans import (
+    address_history,
     champion,
+    daily,
+    encoded_trees,
     evaluation,
     feature_store,
     graph_model,
+    graph_scoring,
     ingestion,
     monitoring,
     preprocessing,
@@ -48,20 +52,27 @@ COMMANDS: dict[str, Callable] = {
     "ingest": ingestion.run_csv_ingestion,
     "validate": ingestion.run_validation,
     "bucket": ingestion.run_bucketing,
+    "arrange-by-address": address_history.run_address_layout,
+    "address-history": address_history.run_address_history,
     "update-app-totals": traffic.run_app_totals_update,
     "preprocess": preprocessing.run_preprocessing,
+    "append-dates": daily.run_daily_append,
     "train": graph_model.run_graph_training,
+    "calibrate": graph_scoring.run_calibration,
+    "score": graph_scoring.run_bulk_scoring,
     "retrain": retraining.run_retraining,
     "attack": graph_model.run_robustness_benchmark,
     "prepare-tree-sets": tree_features.run_training_set_preparation,
     "normalize": tree_features.run_normalization,
     "train-trees": tree_model.run_tree_training,
+    "train-encoded-trees": encoded_trees.run_encoded_tree_training,
     "submit": tree_model.run_submission,
     "tune-thresholds": evaluation.run_threshold_tuning,
     "publish": feature_store.run_publishing,
     "drift": monitoring.run_drift_evaluation,
     "train-serving-model": streams.run_serving_model_training,
     "serve": streams.run_serving,
+    "serve-files": streams.run_file_serving,
     "serve-monitored": champion.run_monitored_serving,
     "serving-reports": champion.run_serving_reports,
     "stream": streams.run_stream,
