@@ -1,6 +1,6 @@
 """Small NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,18 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they hold ``limit`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.concat_batches(held)
+
+
 def list_array(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Cut values into one list for each length."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
@@ -68,10 +80,10 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
-    """Ranges of UTF-8 bytes as texts."""
-    offsets, chosen = offsets_of(lengths).astype(np.int32), data[expand_ranges(starts, lengths)]
-    return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(chosen))
+def string_array(data: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
+    """Cut UTF-8 bytes into one text for each length."""
+    offsets = offsets_of(lengths).astype(np.int32)
+    return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:

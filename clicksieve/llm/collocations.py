@@ -13,14 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksieve.llm.arrays import gathered
 from clicksieve.llm.prefix_free import PHRASE_BLOCKS, count_inside, parse
 from clicksieve.llm.rows import salted_lookup, shuffle_partitions
-from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty, text_slices
+from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty
 from clicksieve.sources.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
 
+# This much of the dictionary is counted at a time, in about twenty times the memory. More merges more phrases.
+COUNTED_BYTES = 10 << 20
 # One task adds up the phrases of about this much text. Beyond the most partitions, Spark's aggregation spills.
 BUCKET_TEXT_BYTES = 6 << 20
 MAX_PARTITIONS = 200_000
@@ -51,9 +54,8 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10,
     buckets = min(max(shuffle_partitions(documents), math.ceil(text_bytes / BUCKET_TEXT_BYTES)), MAX_PARTITIONS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["chunk"]):
-                yield from count_inside(batch[part], max_words - 1, buckets)
+        for dictionary in gathered(batches, COUNTED_BYTES):
+            yield from count_inside(dictionary, max_words - 1, buckets)
 
     blocks = chunk_dictionary(documents, max_words - 1, modulus).mapInArrow(count, PHRASE_BLOCKS)
     lines = F.posexplode(F.split("phrases", "\n")).alias("line", "phrase")

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clicksieve.llm.arrays import expand_ranges, joined_bytes, list_array, offsets_of, opens_run, scramble, substrings
+from clicksieve.llm.arrays import expand_ranges, joined_bytes, list_array, offsets_of, opens_run, scramble, string_array
 
 # The characters at which a piece ends; no phrase reaches across them.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
@@ -61,7 +61,8 @@ def parse(texts: pa.Array, overlap: int, modulus: int) -> pa.ListArray:
     firsts = np.flatnonzero(opens_piece | (is_inner & (window % modulus == 0)))
     stops = np.append(firsts, len(hashes))[1:]
     stops += overlap * ~ends_piece[stops - 1]
-    chunks = substrings(spelled, bounds[firsts], bounds[stops] - bounds[firsts])
+    lengths = bounds[stops] - bounds[firsts]
+    chunks = string_array(spelled[expand_ranges(bounds[firsts], lengths)], lengths)
     return list_array(chunks, np.bincount(owners[firsts], minlength=len(texts)))
 
 
@@ -78,7 +79,7 @@ def count_inside(dictionary: pa.RecordBatch, overlap: int, buckets: int) -> Iter
     is_gap = (data == _SPACE) | (data == _END)
     gaps = np.flatnonzero(is_gap)
     lengths = np.diff(gaps, prepend=-1) - 1
-    words, languages = map(pc.dictionary_encode, (substrings(data, gaps - lengths, lengths), dictionary["lang"]))
+    words, languages = map(pc.dictionary_encode, (string_array(data[~is_gap], lengths), dictionary["lang"]))
     word_ids, (letters, letter_bounds) = words.indices.to_numpy(), joined_bytes(words.dictionary)
     word_hashes = _word_hashes(letters, letter_bounds[:-1])
 
@@ -102,7 +103,8 @@ def count_inside(dictionary: pa.RecordBatch, overlap: int, buckets: int) -> Iter
         for member in members:
             hashes = scramble(hashes + word_hashes[member])
         bucket, language = (hashes % buckets).astype(np.int32), language_ids[chunks[examples]]
-        order = np.argsort(bucket.astype(np.int64) * len(languages.dictionary) + language)
+        # Within a block, equal counts and equal first words stand together, where they compress well.
+        order = np.lexsort([*members[:1], np.minimum(counts, 2), language, bucket])
         spelled = [words.dictionary.take(member[order]) for member in members] or [pa.repeat("", len(order))]
         heads = np.flatnonzero(opens_run(bucket[order], language[order]))
         sizes = np.diff(heads, append=len(order))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from clicksieve.llm.arrays import joined_bytes, list_array, list_lengths, offsets_of, struct_array, substrings
+from clicksieve.llm.arrays import joined_bytes, list_array, list_lengths, offsets_of, string_array, struct_array
 from clicksieve.llm.galloping import TokenPairs, intersect
 from clicksieve.llm.pieces import SPACE_MARK
 
@@ -96,7 +96,7 @@ def split_segments(texts: pa.Array) -> pa.ListArray:
     opens = np.zeros(len(data) + 1, bool)
     opens[spaces[(data[spaces - 1] > _SPACE) & ~np.isin(tails, _WIDE_SPACE_TAILS)]] = opens[bounds] = True
     cuts = np.flatnonzero(opens)
-    return list_array(substrings(data, cuts[:-1], np.diff(cuts)), np.diff(np.searchsorted(cuts, bounds)))
+    return list_array(string_array(data, np.diff(cuts)), np.diff(np.searchsorted(cuts, bounds)))
 
 
 def _notation(a_ids: pa.Array, b_ids: pa.Array, groups: TokenPairs) -> pa.Array:
