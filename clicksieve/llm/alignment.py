@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.arrays import list_array, list_lengths, offsets_of, opens_run, struct_array, sums_of
 from clicksieve.llm.rows import packed, unpacked
-from clicksieve.llm.text import BATCH_BYTES, apply_in_slices, apply_per_task, limit_batches
+from clicksieve.llm.text import apply_in_slices, apply_per_task, limit_batches
 from clicksieve.llm.tokenizer_pair import SegmentAligner, TokenizerPair, split_segments
 from clicksieve.sources.scratch import materialize
 
@@ -130,7 +130,7 @@ def align_tokens(documents: DataFrame, tokenizers: TokenizerPair, outputs: Seque
         return partial(_align, SegmentAligner(TokenizerPair(**definitions.value)), outputs)
 
     text = F.when(F.is_valid_utf8("text"), F.col("text")).otherwise("")
-    found = apply_per_task(start, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs), text, limit=BATCH_BYTES)
+    found = apply_per_task(start, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs), text)
     return unpacked(packed(documents, found=found).select("row", "found.*"), *outputs)
 
 

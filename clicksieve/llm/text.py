@@ -46,22 +46,20 @@ def limit_batches(rows: DataFrame) -> None:
         settings.set(_BATCH_SETTING, BATCH_BYTES)
 
 
-def text_slices(values: pa.Array, limit: int | None = None) -> Iterator[slice]:
+def text_slices(values: pa.Array) -> Iterator[slice]:
     """Slices of a column of texts or lists that hold about ``SLICE_BYTES`` bytes or items, and only whole rows."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return bounded_slices(sizes.fill_null(0).to_numpy(), limit or SLICE_BYTES)
+    return bounded_slices(sizes.fill_null(0).to_numpy(), SLICE_BYTES)
 
 
-def apply_per_task(
-    start: Callable[[], Callable[..., pa.Array]], result_type: str, *columns: Column, limit: int | None = None
-) -> Column:
+def apply_per_task(start: Callable[[], Callable[..., pa.Array]], result_type: str, *columns: Column) -> Column:
     """:func:`apply_in_slices` for a function that each task first gets from ``start``, as with a model to load."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for part in text_slices(arrays[0], limit):
+            for part in text_slices(arrays[0]):
                 yield function(*(array[part] for array in arrays))
         pa.default_memory_pool().release_unused()
 

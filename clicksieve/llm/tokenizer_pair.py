@@ -18,8 +18,8 @@ from clicksieve.llm.pieces import SPACE_MARK
 
 DEFAULT_BYTE_LEVEL = "byte_bpe_50k.json"
 
-# An aligner starts afresh once what it remembers of earlier texts takes this much memory.
-MAX_REMEMBERED_BYTES = 64 << 20
+# Once what an aligner remembers takes this much memory, it keeps only the half that it has used most.
+MAX_REMEMBERED_BYTES = 24 << 20
 
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -112,7 +112,7 @@ class SegmentAligner:
 
     def __init__(self, pair: TokenizerPair) -> None:
         self._sides = _ByteLevel(pair.byte_level), _Pieces(pair.pieces)
-        self._known = self._align(pa.array([" "]))
+        self._known, self._uses = self._align(pa.array([" "])), np.zeros(1, np.int64)
 
     def look_up(self, segments: pa.Array) -> tuple[pa.RecordBatch, pa.Array]:
         """A table of aligned segments, and the row of each given segment in it.
@@ -120,12 +120,14 @@ class SegmentAligner:
         A row has ``a_ids``, ``b_ids``, ``groups``, ``links`` and ``notation``, with places counted from the start of
         the segment. It has no tokens unless those of both sides spell it exactly.
         """
-        if self._known.nbytes > MAX_REMEMBERED_BYTES:
-            self._known = self._align(pa.array([" "]))
+        while len(self._known) > 1 and self._known.nbytes > MAX_REMEMBERED_BYTES:
+            kept = np.argsort(self._uses, kind="stable")[len(self._uses) // 2 :]
+            self._known, self._uses = self._known.take(kept), self._uses[kept]
         numbered = pa.concat_arrays([self._known["segment"], segments]).dictionary_encode()
         rows, new = numbered.indices[len(self._known) :], numbered.dictionary[len(self._known) :]
         if len(new):
             self._known = pa.concat_batches([self._known, self._align(new)])
+        self._uses = np.pad(self._uses, (0, len(new))) + np.bincount(rows.to_numpy(), minlength=len(self._known))
         return self._known, rows
 
     def _encode(self, segments: pa.Array) -> list[pa.ListArray]:

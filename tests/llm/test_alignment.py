@@ -99,7 +99,7 @@ def test_an_aligner_forgets_what_outgrows_its_memory(aligner, monkeypatch):
     monkeypatch.setattr(tokenizer_pair, "MAX_REMEMBERED_BYTES", 1000)
     aligner.look_up(pa.array([f" word{number}" for number in range(100)]))
     table, rows = aligner.look_up(pa.array([" word7", " other", " word7"]))
-    assert len(table) < 5 and table["segment"].take(rows).to_pylist() == [" word7", " other", " word7"]
+    assert len(table) < 15 and table["segment"].take(rows).to_pylist() == [" word7", " other", " word7"]
 
 
 def test_odd_rows_keep_their_columns_and_get_all_outputs(spark, pair, plain_alignment):
