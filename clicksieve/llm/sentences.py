@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 
 from clicksieve.llm.arrays import offsets_of, opens_run, scramble
 
-# Besides the whole word, its beginnings of this many bytes are features, so that inflected forms share evidence.
-STEM_BYTES = (4, 5, 6)
+# Besides the whole word, its shorter beginnings of these sizes are features, so that inflected forms share evidence.
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 _IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _STOP = bytes(byte in b".!?\n" for byte in range(256))
@@ -55,18 +55,17 @@ class Sentences:
         return cls(joined, text_starts, starts, ends, np.cumsum(opens) - 1, text_of_sentence)
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each occurrence of a word or stem as a 64-bit number, and the sentence in which it occurs."""
+        """Each occurrence of a word or stem as a 64-bit number, and the word in which it occurs. Words come first."""
         eight_bytes = np.ndarray(len(self.joined) - 7, "<u8", self.joined, strides=(1,))
         lengths = self.word_ends - self.word_starts
         filled = _LOW_BYTES[np.minimum(lengths, 8)]
         heads = eight_bytes[self.word_starts] & filled
         tails = eight_bytes[np.maximum(self.word_starts, self.word_ends - 8)] & filled
-        features, sentences = [scramble(heads ^ scramble(tails + lengths.view(np.uint64)))], [self.sentence_of_word]
+        features, words = [scramble(heads ^ scramble(tails + lengths.view(np.uint64)))], [np.arange(len(lengths))]
         for size in STEM_BYTES:
-            long_enough = np.flatnonzero(lengths >= size)
-            features.append(heads[long_enough] & _LOW_BYTES[size])
-            sentences.append(self.sentence_of_word[long_enough])
-        return np.concatenate(features).view(np.int64), np.concatenate(sentences)
+            words.append(np.flatnonzero(lengths > size))
+            features.append(heads[words[-1]] & _LOW_BYTES[size])
+        return np.concatenate(features).view(np.int64), np.concatenate(words)
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the first word of each given sentence starts and its last one ends, in characters of its text."""

@@ -2,14 +2,15 @@
 
 A logistic model scores each sentence, and noisy-or combines the scores: ``1 - prod(1 - p)``. The model is trained
 through that formula from labels of whole documents, so one insult is not diluted by a long text, and the sentence
-scores then show where the offense lies. Sentences without any cue add only a bounded amount, so that length alone
-never makes a text toxic.
+scores then show where the offense lies. Training also asks that clean texts stay clean when they are many times as
+long, so the weights of doubtful cues stay too low to add up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from clicksieve.llm.arrays import list_array, opens_run, struct_array
 from clicksieve.llm.rows import packed, unpacked
 from clicksieve.llm.sentences import Sentences
 from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty, text_slices
+from clicksieve.models.classifier import ConvergenceError
 from clicksieve.sources import files
 from clicksieve.sources.scratch import materialize
 
@@ -27,12 +29,16 @@ THRESHOLD = 0.5
 
 # A feature becomes a cue if it is this many times as common in toxic documents, with at least this G statistic.
 MIN_LIFT = 3.0
-MIN_EVIDENCE = 8.0
+MIN_EVIDENCE = 16.0
 
-# All sentences without cues together raise a text's score to at most 1 - exp(-this), which is about 0.1.
-MAX_BACKGROUND_HAZARD = 0.1
+# The log-odds of a sentence without cues. It takes some ten million of them to reach the threshold.
+BACKGROUND = -17.0
+# In the fit, a clean text stands for a bag of this many like it, unless it is among the share with a wrong label.
+CLEAN_REPEATS = 30
+MISLABELED = 0.01
+# A fit ends when no weight has both a slope and a step above this.
+TOLERANCE = 1e-3
 
-_PRIOR_BIAS = -10.0
 _HELD_COUNTS = 400_000
 _SCORES = "score double, offending array<struct<start bigint, end bigint, score double>>"
 
@@ -63,23 +69,23 @@ def _readable_text() -> Column:
 
 def _find_cues(sentences: Sentences, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a sentence and a cue in it, by their numbers."""
-    features, holders = sentences.features()
+    features, words = sentences.features()
     numbers = pc.index_in(features, pa.array(cues, pa.int64())).fill_null(-1).to_numpy()
-    found = numbers >= 0
-    return np.divmod(np.unique(holders[found] * len(cues) + numbers[found]), max(len(cues), 1))
+    holders, numbers = sentences.sentence_of_word[words[numbers >= 0]], numbers[numbers >= 0]
+    return np.divmod(np.unique(holders * len(cues) + numbers), max(len(cues), 1))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts, per feature, of the toxic and the clean documents that have it."""
+    """Partial counts, per feature, of its witnesses: the distinct words of each toxic or clean text that have it."""
     held = []
     for batch in batches:
         for part in text_slices(batch["text"]):
             sentences = Sentences.of(batch["text"][part])
-            features, holders = sentences.features()
-            pairs = pa.table({"feature": features, "text": sentences.text_of_sentence[holders]})
-            pairs = pairs.group_by(["feature", "text"], use_threads=False).aggregate([])
-            toxic = batch["toxic"][part].take(pairs["text"]).to_numpy()
-            held.append(_add_up(pa.table({"feature": pairs["feature"], "toxic": toxic, "clean": 1 - toxic})))
+            features, words = sentences.features()
+            texts = sentences.text_of_sentence[sentences.sentence_of_word]
+            is_witness = ~pd.Index(features[: len(texts)] + texts).duplicated()[words]
+            toxic = batch["toxic"][part].to_numpy()[texts[words[is_witness]]]
+            held.append(_add_up(pa.table({"feature": features[is_witness], "toxic": toxic, "clean": 1 - toxic})))
             if sum(map(len, held)) >= _HELD_COUNTS:
                 yield from _add_up(pa.concat_tables(held)).to_batches()
                 held = []
@@ -105,16 +111,11 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, max_documents: int, se
 
 
 def _select_cues(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
-    """All features that are clearly over-represented in toxic documents."""
+    """All features that have clearly more witnesses per toxic document than per clean one."""
     counts = sample.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint").groupBy("feature")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    with_cue, total = F.col("toxic") + F.col("clean"), toxic + clean
-    cells = [
-        (F.col("toxic"), with_cue * toxic),
-        (F.col("clean"), with_cue * clean),
-        (toxic - F.col("toxic"), (total - with_cue) * toxic),
-        (clean - F.col("clean"), (total - with_cue) * clean),
-    ]
+    witnesses, total = F.col("toxic") + F.col("clean"), toxic + clean
+    cells = [(F.col("toxic"), witnesses * toxic), (F.col("clean"), witnesses * clean)]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen * total / margins)).otherwise(0) for seen, margins in cells)
     lifted = counts.where(F.col("toxic") * clean >= MIN_LIFT * F.col("clean") * toxic)
     best = lifted.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
@@ -125,7 +126,8 @@ def _collect_bags(sample: DataFrame, cues: np.ndarray, max_sentence_cues: int, s
     """Per document: its label, its number of sentences, and which cue occurs in which of them.
 
     A sample with over ``max_sentence_cues`` such pairs is thinned by a seeded draw of whole documents. The chance to
-    stay falls with a document's pairs, so that long texts neither crowd out the others nor all leave together.
+    stay falls with a document's pairs, so that long texts neither crowd out the others nor all leave together. The
+    ``weight`` of a document that stays is the inverse of that chance.
     """
 
     def bags(texts: pa.Array) -> pa.Array:
@@ -144,44 +146,65 @@ def _collect_bags(sample: DataFrame, cues: np.ndarray, max_sentence_cues: int, s
     turn = uniform(f"{seed}/thinning", "mark") * F.size("cues")
     queue = bagged.select(turn.alias("turn"), F.size("cues").alias("size")).toArrow().sort_by("turn")
     too_late = queue["turn"].to_numpy()[np.cumsum(queue["size"].to_numpy(), dtype=np.int64) > max_sentence_cues]
-    fitting = bagged.where(turn < float(too_late[0])) if len(too_late) else bagged
-    return fitting.toArrow().sort_by("mark")
+    cutoff = float(too_late[0]) if len(too_late) else np.inf
+    weight = F.greatest(F.size("cues") / cutoff, F.lit(1.0))
+    return bagged.where(turn < cutoff).withColumn("weight", weight).toArrow().sort_by("mark")
 
 
-def _fit_noisy_or(bags: pa.Table, cue_count: int, l1: float, suspicion: float, steps: int) -> tuple[np.ndarray, float]:
-    """Maximize the likelihood of the labels by projected Adam, with weights that are sparse and not negative.
+def _hazards(logits: np.ndarray | float) -> np.ndarray:
+    """``-log(1 - p)`` of sentences. A document is toxic with probability ``1 - exp(-sum of its hazards)``."""
+    return np.logaddexp(0, logits)
 
-    With ``hazard = -log(1 - p)`` per sentence, a document is toxic with probability ``1 - exp(-sum of hazards)``.
-    One sentence suffices to explain that, so an insult that never comes alone would earn no weight. Each toxic
-    document therefore also shares ``suspicion`` of a label among its sentences with cues, as if each stood alone.
+
+def _loss_slope(bags: pa.Table, l1: float, suspicion: float, repeats: int) -> Callable[[np.ndarray], np.ndarray]:
+    """The gradient, by the cues' weights, of the labels' negative log-likelihood under noisy-or, plus the penalty.
+
+    One sentence suffices to explain a toxic label, so an insult that never comes alone would earn no weight. Each
+    toxic document therefore also shares ``suspicion`` of a label among its sentences with cues, as if each stood alone.
     """
     toxic, cues = bags["toxic"].to_numpy() == 1, pc.list_flatten(bags["cues"]).to_numpy()
     owners = pc.list_parent_indices(bags["cues"].combine_chunks()).to_numpy()
     opens = opens_run(owners, pc.list_flatten(bags["holders"]).to_numpy())
     holders, bag_of = np.cumsum(opens) - 1, owners[opens]
-    with_cues = np.bincount(bag_of, minlength=len(bags))
-    without_cues = bags["sentences"].to_numpy() - with_cues
+    with_cues, importance = np.bincount(bag_of, minlength=len(bags)), bags["weight"].to_numpy()[bag_of]
+    background = (bags["sentences"].to_numpy() - with_cues) * _hazards(BACKGROUND)
     suspected = suspicion * toxic[bag_of] / with_cues[bag_of]
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(holders, weights[cues], len(bag_of)))
-        base_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag_of, hazards, len(bags)) + without_cues * base_hazard
-        by_total = np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-12, 50)), 1)
-        by_logit = by_total[bag_of] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + by_total @ without_cues * -np.expm1(-base_hazard) + (bias - _PRIOR_BIAS)
-        by_logit -= suspected * np.exp(-hazards)
-        return np.append(np.bincount(cues, by_logit[holders], cue_count) + l1, by_bias)
-
-    values = np.append(np.zeros(cue_count), _PRIOR_BIAS)
-    mean, square = np.zeros((2, cue_count + 1))
-    for step in range(1, steps + 1):
-        slope = gradient(values[:-1], values[-1])
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        rate = 0.3 * (1 - step / (steps + 1))
-        values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+    def slope(weights: np.ndarray) -> np.ndarray:
+        hazards = _hazards(BACKGROUND + np.bincount(holders, weights[cues], len(bag_of)))
+        totals = (np.bincount(bag_of, hazards, len(bags)) + background)[bag_of]
+        if_clean = repeats / (1 + MISLABELED * np.exp(np.minimum(repeats * totals, 50)))
+        by_total = np.where(toxic[bag_of], -1 / np.expm1(np.minimum(totals, 50)), if_clean)
+        by_logit = importance * (by_total * -np.expm1(-hazards) - suspected * np.exp(-hazards))
+        return np.bincount(cues, by_logit[holders], len(weights)) + l1
+
+    return slope
+
+
+def _descend(slope_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, max_steps: int) -> np.ndarray:
+    """The weights, none negative, at which a loss stops falling, by resilient propagation (Igel and Hüsken, 2000).
+
+    Slopes differ by many orders of magnitude, so each weight follows only their sign, with a step of its own.
+    """
+    heading, steps = np.zeros_like(weights), np.full_like(weights, 0.5)
+    for _ in range(max_steps):
+        slope = slope_at(weights)
+        slope[(weights == 0) & (slope > 0)] = 0
+        keeps_on, turns = slope * heading > 0, slope * heading < 0
+        steps = np.minimum(steps * np.select([keeps_on, turns], [1.2, 0.5], 1), 2)
+        if not np.any((np.abs(slope) > TOLERANCE) & (steps > TOLERANCE)):
+            return weights
+        heading = np.sign(slope) * ~turns
+        weights = np.maximum(weights - heading * steps, 0)
+    raise ConvergenceError(f"the toxicity model needs over {max_steps} steps")
+
+
+def _fit_noisy_or(bags: pa.Table, cue_count: int, l1: float, suspicion: float, max_steps: int) -> np.ndarray:
+    """Fit the texts as they are, and then with long clean bags, which from a cold start would stifle good cues too."""
+    weights = np.zeros(cue_count)
+    for repeats in (1, CLEAN_REPEATS):
+        weights = _descend(_loss_slope(bags, l1, suspicion, repeats), weights, max_steps)
+    return weights
 
 
 def train_toxicity(
@@ -191,7 +214,7 @@ def train_toxicity(
     max_sentence_cues: int = 4_000_000,
     l1: float = 0.1,
     suspicion: float = 0.05,
-    steps: int = 1000,
+    max_steps: int = 10_000,
     seed: int = DEFAULT_SEED,
 ) -> ToxicityModel:
     """Learn sentence scores from the texts of documents and their ``labels`` (``doc_id``, ``toxic``).
@@ -200,7 +223,8 @@ def train_toxicity(
     are equal but for case count once. Spark counts all their words and stems, and every telling one becomes a cue.
     Only where those cues occur is collected for the fit; if that makes over ``max_sentence_cues`` pairs of cue and
     sentence, the sample is thinned by a second seeded draw. ``l1`` keeps the model sparse. A higher ``suspicion``
-    flags more of the sentences that occur only beside other offenses, and also more harmless ones.
+    flags more of the sentences that occur only beside other offenses, and also more harmless ones. A fit that is
+    still moving after ``max_steps`` is an error.
 
     Null ids, and labels other than 0 and 1, are ignored. An id that is labeled both ways is toxic, and so is a text
     of which at least half the labeled copies are. Of several texts with one id, the one with the smallest hash is
@@ -213,17 +237,15 @@ def train_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     cues = _select_cues(sample, toxic, clean)
     bags = _collect_bags(sample, cues, max_sentence_cues, seed)
-    weights, bias = _fit_noisy_or(bags, len(cues), l1, suspicion, steps)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+    weights = _fit_noisy_or(bags, len(cues), l1, suspicion, max_steps)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], BACKGROUND)
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     sentences = Sentences.of(texts)
     owners = sentences.text_of_sentence
     holders, numbers = _find_cues(sentences, model.cues)
-    evidence = np.bincount(holders, model.weights[numbers], len(owners))
-    limits = np.where(evidence > 0, np.inf, MAX_BACKGROUND_HAZARD / np.bincount(owners)[owners])
-    hazards = np.minimum(np.logaddexp(0, model.bias + evidence), limits)
+    hazards = _hazards(model.bias + np.bincount(holders, model.weights[numbers], len(owners)))
     scores, chances = -np.expm1(-np.bincount(owners, hazards, len(texts))), -np.expm1(-hazards)
 
     worst = np.zeros(len(texts))
@@ -240,8 +262,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     For a document predicted toxic, ``offending`` lists the sentences that are toxic on their own, or else its worst
     one, each with ``start`` and ``end`` (characters from 0, end excluded) and ``score``. Only the text counts, so
-    repeated rows agree. A text without words, null included, scores zero, and one without cues stays below 0.1 however
-    long it is. An empty table stays empty.
+    repeated rows agree. A text without words, null included, scores zero, and a long one is scored whole. An input
+    column named like a result is replaced. An empty table stays empty.
     """
     limit_batches(documents)
     scored = apply_in_slices(lambda texts: _score(model, texts), _SCORES, _readable_text())

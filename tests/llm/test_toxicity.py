@@ -1,11 +1,19 @@
 """The noisy-or model on held-out labels, and on made-up texts with invented insults such as "grobnak"."""
 
 import math
+import re
+import shutil
+import zlib
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clicksieve.llm import queries, toxicity
+from clicksieve.llm.sentences import Sentences
 from clicksieve.llm.toxicity import drop_toxic, load_model, save_model, score_toxicity, train_toxicity
+from clicksieve.models.classifier import ConvergenceError
 from tests.llm.corpora import ODD_ROWS, documents, prose, triples
 from tests.support import read_records
 
@@ -38,6 +46,80 @@ def test_held_out_accuracy(spark, medium_dir):
     assert sum(toxic) >= 0.7 * len(toxic) and sum(clean) <= 0.03 * len(clean)
 
 
+@pytest.fixture(scope="module")
+def corpus_model(spark, medium_dir):
+    return queries.toxicity_model(spark, medium_dir)
+
+
+def _is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
+def test_held_out_labels_change_nothing(spark, medium_dir, corpus_model, tmp_path):
+    labels = read_records(medium_dir, "labels")
+    flipped = [{**row, "toxic": row["toxic"] ^ _is_held_out(row["doc_id"])} for row in labels]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    shutil.copy(f"{medium_dir}/documents.parquet", tmp_path)
+    np.testing.assert_equal(vars(queries.toxicity_model(spark, str(tmp_path))), vars(corpus_model))
+
+
+def test_half_a_megabyte_of_texts_that_pass_alone_passes_until_an_insult_joins(spark, medium_dir, corpus_model):
+    texts = {row["doc_id"]: row["text"] for row in read_records(medium_dir, "documents")}
+    held_out = [row for row in read_records(medium_dir, "labels") if _is_held_out(row["doc_id"])]
+    toxic = "\n".join(texts[row["doc_id"]] for row in held_out if row["toxic"])
+    harmless = documents(spark, [(row["doc_id"], texts[row["doc_id"]]) for row in held_out if not row["toxic"]])
+    clean = "\n".join(row.text for row in drop_toxic(harmless, corpus_model).collect())
+    clean = "\n".join([clean] * (500_000 // len(clean) + 1))
+    start, end, _ = score_toxicity(documents(spark, [(1, toxic)]), corpus_model).first().offending[0]
+    scored = score_toxicity(documents(spark, enumerate([clean, f"{clean}\n{toxic[start:end]}"])), corpus_model)
+    assert scored.orderBy("doc_id").selectExpr("predicted", "score < 0.1").collect() == [(0, True), (1, False)]
+
+
+def test_scores_equal_a_plain_walk_through_the_sentences(spark, small_dir, corpus_model):
+    weights = dict(zip(corpus_model.cues.tolist(), corpus_model.weights))
+    texts = [row["text"] for row in read_records(small_dir, "documents")]
+    words = sorted({word for text in texts for word in re.findall(r"[^\W_]+", text.lower())})
+    cues_of = {word: set() for word in words}
+    for feature, holder in zip(*Sentences.of(pa.array(words)).features()):
+        cues_of[words[holder]] |= {feature} & weights.keys()
+    for row in score_toxicity(documents(spark, enumerate(texts)), corpus_model).collect():
+        harmless = 1.0
+        for sentence in re.split(r"[.!?]\s|\n", row.text.lower()):
+            if found := re.findall(r"[^\W_]+", sentence):
+                harmless /= 1 + math.exp(corpus_model.bias + sum(map(weights.get, set.union(*map(cues_of.get, found)))))
+        assert row.score == pytest.approx(1 - harmless, abs=1e-12)
+
+
+def test_the_fit_descends_the_likelihood_of_the_scoring_formula():
+    # Per document: its label, its weight, and the cues of each of its sentences.
+    examples = [(1, 1.0, [[0, 1], [], [2]]), (0, 2.5, [[1], [1, 2]]), (1, 3.0, [[]]), (0, 1.0, [[0], []])]
+
+    def loss(weights):
+        total = 0.1 * weights.sum()
+        for toxic, importance, sentences in examples:
+            chances = [1 / (1 + math.exp(-toxicity.BACKGROUND - weights[cues].sum())) for cues in sentences]
+            harmless = math.prod(1 - chance for chance in chances)
+            likelihood = 1 - harmless if toxic else harmless**toxicity.CLEAN_REPEATS + toxicity.MISLABELED
+            alone = [math.log(chance) for chance, cues in zip(chances, sentences) if cues and toxic]
+            total -= importance * (math.log(likelihood) + 0.05 * np.mean(alone or [0]))
+        return total
+
+    bags = [
+        {"toxic": toxic, "weight": importance, "sentences": len(sentences), "cues": sum(sentences, [])}
+        | {"holders": [place for place, cues in enumerate(sentences) for _ in cues]}
+        for toxic, importance, sentences in examples
+    ]
+    weights = np.array([11.0, 6.5, 8.0])
+    differences = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(3)]
+    slope_at = toxicity._loss_slope(pa.Table.from_pylist(bags), 0.1, 0.05, toxicity.CLEAN_REPEATS)
+    np.testing.assert_allclose(slope_at(weights), differences, 1e-6)
+
+
+def test_an_unfinished_fit_is_an_error(spark):
+    with pytest.raises(ConvergenceError):
+        _train(spark, _examples(range(40), ["grobnak"]), max_steps=3)
+
+
 def test_offending_sentences_are_located_in_long_texts(spark, model):
     text = f"İÉ😀 {'w1 w2 w3. ' * 3000}“Du GROBNAKS!” ist 3.5 mal frech? w4 w5\nw6 grobnakoid"
     (row,) = score_toxicity(documents(spark, [(1, text)]), model).collect()
