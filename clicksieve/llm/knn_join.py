@@ -68,7 +68,7 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Cells:
-    """The Voronoi cells of lifted pivots, for data of at most ``width`` components and a norm up to ``longest``."""
+    """The Voronoi cells of lifted pivots, for up to ``width`` components and data norms up to ``longest``."""
 
     pivots: np.ndarray
     width: int
@@ -104,10 +104,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & (F.col("square") < math.inf))
 
 
-def _choose_cells(data: DataFrame, max_pivots: int, seed: int) -> Cells | None:
+def _choose_cells(data: DataFrame, queries: DataFrame, max_pivots: int, seed: int) -> Cells | None:
     count, width, square = data.agg(F.count("*"), F.max(F.size("vector")), F.max("square")).first()
     if not count:
         return None
+    width = max(width, queries.agg(F.max(F.size("vector"))).first()[0] or 0)
     drawn = data.orderBy(random_bits(seed, "vec_id"), "vector").limit(min(max_pivots, math.isqrt(count)))
     longest = max(math.sqrt(square), 1.0)
     return Cells(_lift(np.unique(_matrix(drawn.toArrow()["vector"], width), axis=0), longest), width, longest)
@@ -231,8 +232,8 @@ def top_inner_products(
         raise ValueError("k and the sizes must be positive")
     spark = data.sparkSession
     data = materialize(_usable(data))
-    queries = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    cells = _choose_cells(data, max_pivots, seed)
+    queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    cells = _choose_cells(data, queries, max_pivots, seed)
     if cells is None or (queries := materialize(_locate(queries, cells, True))).isEmpty():
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     needed = k + skip_own

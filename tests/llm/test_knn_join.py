@@ -63,6 +63,11 @@ def test_odd_rows(spark):
     assert found == _expected(usable[:-1], usable, 10)
 
 
+def test_a_query_may_be_longer_than_all_data(spark):
+    asked, data = [(9, [1, 0, 5])], [(1, [2, 3]), (2, [4, -1])]
+    assert _search(spark, asked, data, 5) == [(9, 1, 2, 4), (9, 2, 1, 2)]
+
+
 def test_large_embeddings_are_asked_and_found(spark, tmp_path):
     rows = list(enumerate(np.random.default_rng(3).uniform(-0.5, 0.5, (200, 4)).tolist()))
     rows += [(250, [1e7, 0.0, 0.25, 0.0]), (251, [8e6] * 4), (252, [0.0, -1e12, 0.0, 0.5])]
