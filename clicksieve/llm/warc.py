@@ -12,6 +12,7 @@ import gzip
 import io
 import itertools
 import json
+import posixpath
 import string
 import uuid
 import zlib
@@ -90,6 +91,7 @@ def _published(folder: str, name: str) -> Iterator[pa.NativeFile]:
     draft = f"{path}/.draft-{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
         yield sink
+    file_system.create_dir(posixpath.dirname(f"{path}/{name}"))
     file_system.move(draft, f"{path}/{name}")
 
 
@@ -195,22 +197,23 @@ def normalize_archives(spark: SparkSession, source: str, target: str, level: int
 
     The source's members may end anywhere. Headers and blocks are kept byte for byte, and a task holds one compressed
     record at a time. Returns ``archive``, ``records``, ``bytes`` and ``error`` per file: a damaged archive keeps
-    its whole records up to the damage, which ``error`` describes.
+    its whole records up to the damage, which ``error`` describes. Archives in subfolders keep their relative paths.
     """
     folders = _full_uri(spark, files.require(spark, source, "archives")), _new_folder(spark, target)
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", f"*{ARCHIVE_SUFFIX}").load(source)
+    listing = spark.read.load(source, "binaryFile", pathGlobFilter=f"*{ARCHIVE_SUFFIX}", recursiveFileLookup=True)
+    relative = F.substr("path", F.lit(len(files.qualified(spark, source).rstrip("/")) + 2)).alias("name")
 
     def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reports = [_normalize(name, *folders, level) for name in batch["file_name"].to_pylist()]
+            reports = [_normalize(name, *folders, level) for name in batch["name"].to_pylist()]
             yield pa.RecordBatch.from_pylist(reports, _REPORT)
 
-    return materialize(listing.select("_metadata.file_name").mapInArrow(normalize, from_arrow_schema(_REPORT)))
+    return materialize(listing.select(relative).mapInArrow(normalize, from_arrow_schema(_REPORT)))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecars of a folder: ``archive``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url``."""
-    return spark.read.schema(_INDEX).option("pathGlobFilter", f"*{INDEX_SUFFIX}").json(folder, mode="FAILFAST")
+    return spark.read.json(folder, _INDEX, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}", recursiveFileLookup=True)
 
 
 def _describe(member: bytes) -> dict:

@@ -135,3 +135,16 @@ def test_a_lost_attempt_leaves_nothing_in_sight_and_can_be_repeated(tmp_path, mo
 
 def test_empty_table(spark, tmp_path):
     assert _round_trip(spark, [], tmp_path) == []
+
+
+def test_archives_keep_awkward_names_and_their_subfolders(spark, tmp_path):
+    names = ["crawl 01.warc.gz", "é+%20.warc.gz", "a.warc.gz", "segment 1/a.warc.gz", "day=2/deeper/a.warc.gz"]
+    for number, name in enumerate(names, start=1):
+        path = tmp_path / "source" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(_foreign_record(number)))
+    target = str(tmp_path / "target")
+    report = normalize_archives(spark, str(tmp_path / "source"), target).collect()
+    assert {(row.archive, row.records, row.error) for row in report} == {(name, 1, None) for name in names}
+    records = read_records(read_index(spark, target), target).collect()
+    assert sorted(row.payload_bytes for row in records) == [7, 14, 21, 28, 35]
