@@ -1,6 +1,6 @@
 """Signatures of licenses and usage terms, in order of priority.
 
-Patterns are regular expressions over a text's lower-cased words joined by single spaces, so ``GPL-2.0+`` reads
+Patterns are regular expressions over a text's lower-cased words joined by single spaces, so ``GPL-2.0`` reads
 ``gpl 2 0``; they match whole words only. A rule is tried on a text only if one of its keywords is a word of it, so
 every possible match must contain one. Rules come in tiers: explicit identifiers, then wording from the licenses
 themselves, then names with a version, then bare names, then hints. Within a tier, the more specific rule is first.

@@ -17,6 +17,36 @@ from clicksieve.llm.text import ascii_lower, text_or_empty
 
 # Digits, lower-case letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same without Latin-1 signs, general and East Asian punctuation, the trade mark, the minus and the byte order mark.
+NOTICE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F\u2122\u2212\u3000-\u303F\uFEFF-\uFF0F\uFF1A-\uFF20]+"
+
+_SPDX_TAG = "spdx-license-identifier"
+# Shorthand in notices: a text without which it cannot occur, its pattern, and how it is written out.
+_SHORTHAND = (
+    (_SPDX_TAG, rf"(?:{_SPDX_TAG}|\G(?!\A))[^\n]{{1,80}}?[ )](?:or|and)[ (]", f"$0{_SPDX_TAG} "),
+    ("+", r"(?<=\d)\+(?!\w)", " or later "),
+)
+
+
+def literal_words(text: Column) -> Column:
+    """The words of a text as they stand, with A to Z in lower case."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+
+
+def notice_words(text: Column) -> Column:
+    """The words of a text as a reader of notices takes them.
+
+    Typographic quotes, dashes and spaces separate words too. A plus after a version reads "or later", and the tag of
+    an SPDX expression is repeated before each license that ``OR`` or ``AND`` adds.
+    """
+
+    def written_out(sign: str, pattern: str, replacement: str) -> Callable[[Column], Column]:
+        return lambda text: F.when(text.contains(sign), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+    text = ascii_lower(text)
+    for shorthand in _SHORTHAND:
+        text = _let(text, written_out(*shorthand))
+    return F.regexp_extract_all(text, F.lit(NOTICE_WORD), 0)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -111,8 +141,10 @@ def _unbeaten(matches: Column, beats: Callable[[Column, Column], Column]) -> Col
     return _let(matches, lambda matches: _let(_rivals_within(matches), lambda reach: survivors(matches, reach)))
 
 
-def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``n_words``, ``matches``, ``detections``, ``licenses`` and ``score``.
+def scan_licenses(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, split: Callable[[Column], Column] = notice_words
+) -> DataFrame:
+    """Add ``n_words``, ``matches``, ``detections``, ``licenses`` and ``score``, for the words that ``split`` finds.
 
     ``matches`` lists every match of every rule: ``first_word`` and ``last_word`` (from 0), the ``rule``'s number, its
     ``label`` and ``confidence``. ``detections`` are the matches that stand. First, a match that lies inside a longer
@@ -120,9 +152,9 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     ``licenses`` are the sorted, distinct labels of the detections, and ``score`` their highest confidence, or zero.
 
     A null text is an empty one, and long texts are scanned whole. Each row is judged by its text alone, so ids may
-    be null or repeated. An empty table stays empty.
+    be null or repeated. An input column named like a result is replaced. An empty table stays empty.
     """
-    words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0)
+    words = split(text_or_empty())
 
     def scan(words: Column) -> Column:
         return F.struct(F.size(words).cast("bigint").alias("n_words"), _detect(words, rules).alias("matches"))

@@ -21,7 +21,7 @@ from clicksieve.llm import (
     toxicity,
     warc,
 )
-from clicksieve.llm.license_rules import RULES, Rule
+from clicksieve.llm.license_rules import Rule
 from clicksieve.llm.pieces import Vocabulary, default_model_path
 from clicksieve.llm.text import text_or_empty, word_count
 from clicksieve.llm.tokenizer_pair import DEFAULT_BYTE_LEVEL, TokenizerPair
@@ -118,21 +118,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licenses, and how often and where the watched phrases stand in it."""
-    scanned = licenses.scan_licenses(_texts(spark, data_dir), (*RULES, *WATCHED_PHRASES))
-    scanned = scanned.withColumn("base", F.filter("matches", lambda match: match["rule"] >= len(RULES)))
+    watched = licenses.scan_licenses(_texts(spark, data_dir), WATCHED_PHRASES, licenses.literal_words)
+    kept = "n_words AS literal_words", "matches AS base", "score AS base_score"
+    scanned = licenses.scan_licenses(watched.selectExpr("doc_id", "text", *kept))
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
     return scanned.select(
         "doc_id",
-        "n_words",
+        F.col("literal_words").alias("n_words"),
         F.size("base").cast("bigint").alias("n_base"),
         F.array_min("base.first_word").alias("first_word"),
         F.array_max("base.first_word").alias("last_word"),
         joined(F.col("base.label")).alias("base_labels"),
         joined(F.concat("base.label", "licenses")).alias("labels"),
-        "score",
+        F.greatest("score", "base_score").alias("score"),
     )
 
 

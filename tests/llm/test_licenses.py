@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from clicksieve.llm.license_rules import RULES, Rule
-from clicksieve.llm.licenses import scan_licenses
+from clicksieve.llm.licenses import NOTICE_WORD, scan_licenses
 from tests.llm.corpora import documents, prose
 
 # These notices are made up for the test.
@@ -27,6 +27,18 @@ NOTICES = {
     "Dual: GPLv2 or the 3-clause BSD license. All rights reserved.": ["all-rights-reserved", "bsd-3-clause", "gpl-2"],
     "Er kam mit Lizenz und Hund; please submit license plates, cc by noon.": [],
     "the MİT license, an éMIT license": [],
+    "SPDX-License-Identifier: GPL-2.0+": ["gpl-2-or-later"],
+    "LGPL-2.1+ for the core, GPLv3+ for its tools": ["gpl-3-or-later", "lgpl-2.1-or-later"],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache-2", "mit"],
+    "SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause) AND ISC\nAsk Harvard or MIT.": [
+        "bsd-3-clause",
+        "gpl-2-or-later",
+        "isc",
+    ],
+    "Released under the “MIT License”.": ["mit"],
+    "MIT\u00a0License": ["mit"],
+    "CC BY\u2011NC 4.0": ["cc-by-nc"],
+    "©All rights reserved": ["all-rights-reserved"],
 }
 
 # The customary wording of well-known licenses, as it stands in comments and footers.
@@ -63,8 +75,16 @@ CUSTOMARY = {
 }
 
 
+def _written_out(text):
+    listed, place = re.compile(r"spdx-license-identifier[^\n]{1,80}?[ )](or|and)[ (]"), 0
+    while found := listed.search(text, place):
+        place = found.end()
+        text = f"{text[:place]}spdx-license-identifier{text[place:]}"
+    return re.sub(r"(?<=\d)\+(?!\w)", " or later ", text.replace("-identifier", "-identifier "), flags=re.ASCII)
+
+
 def _expected(text, rules=RULES):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+    words = re.findall(NOTICE_WORD, _written_out((text or "").encode().lower().decode()))
     line = f" {' '.join(words)} "
     matches = sorted(
         (line.count(" ", 0, match.start()), line.count(" ", 0, match.end()) - 1, number)
