@@ -29,9 +29,6 @@ MAX_QUOTAS = 2_000_000
 # A source's order is cut into stretches of at most about this many documents, each summed up by one task.
 STRETCH_DOCUMENTS = 20_000
 
-# Blocks shrink, if need be, until each target that has to be rounded spans this many.
-MIN_TARGET_BLOCKS = 64
-
 Source = str | None
 Weights = Mapping[Source, float]
 
@@ -42,7 +39,7 @@ class Recipe:
 
     ``weights`` maps sources to weights, or makes that mapping from the sources in code-point order, null last;
     sources that it omits weigh nothing. The mix holds ``share`` of all tokens, but no source more than
-    ``max_epochs`` times. Blocks have ``block_tokens`` tokens, or fewer if that is too coarse for the smallest target.
+    ``max_epochs`` times. Blocks have ``block_tokens`` tokens; a source's last one is trimmed to meet its target.
     """
 
     weights: Weights | Callable[[Sequence[Source]], Weights]
@@ -58,7 +55,7 @@ class Recipe:
 
 
 def plan_quotas(sizes: Mapping[Source, int], recipe: Recipe) -> pa.Table:
-    """One row per source, in the given order, with its target and its cumulative quotas of blocks, shard by shard."""
+    """One row per source, in the given order: its target, its cumulative quotas by shard, and its last block's size."""
     named = recipe.weights(list(sizes)) if callable(recipe.weights) else recipe.weights
     weights = [Fraction(named.get(source, 0)) for source in sizes]
     if any(weight < 0 for weight in weights):
@@ -67,21 +64,20 @@ def plan_quotas(sizes: Mapping[Source, int], recipe: Recipe) -> pa.Table:
     caps = [recipe.max_epochs * size for size in tokens]
     targets = capped_shares(Fraction(recipe.share) * sum(tokens), weights, caps)
 
-    rounded = [target // MIN_TARGET_BLOCKS for target, cap in zip(targets, caps) if 0 < target < cap]
-    block = max(1, min([recipe.block_tokens, *rounded]))
+    block = recipe.block_tokens
     blocks = [-(-size // block) for size in tokens]
     # A whole epoch includes the source's short last block; the rest of a target is met with full ones.
-    votes = [
-        target // size * count + target % size / block if size else Fraction(0)
-        for target, size, count in zip(targets, tokens, blocks)
-    ]
-    house, most = round(sum(votes)), [recipe.max_epochs * count for count in blocks]
+    parts = [divmod(round(target), max(size, 1)) for target, size in zip(targets, tokens)]
+    votes = [epochs * count + Fraction(rest, block) for (epochs, rest), count in zip(parts, blocks)]
+    most = [math.ceil(vote) for vote in votes]
+    house = sum(most)
     awarded = [sainte_lague(votes, most, house * (shard + 1) // recipe.shards) for shard in range(recipe.shards)]
     starts = [random.Random(f"{recipe.seed}/{name}").randrange(max(1, size // block)) for name, size in sizes.items()]
     integers = {
         "source_no": range(len(tokens)),
         "source_size": tokens,
         "block_tokens": [block] * len(tokens),
+        "last_tokens": [rest % block or block for _, rest in parts],
         "blocks": blocks,
         "start_block": starts,
     }
@@ -118,15 +114,20 @@ def _pieces(max_epochs: int) -> Column:
 
     def draws_of(block: Column) -> Column:
         turn = F.when(block < full_blocks, F.pmod(block - F.col("start_block"), full_blocks)).otherwise(block)
-        first, last = F.greatest(start, block * width), F.least(end, (block + 1) * width)
+        first, quota = F.greatest(start, block * width), F.element_at("quota_ends", -1)
         seats = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: epoch * F.col("blocks") + turn)
+
+        def tokens(seat: Column) -> Column:
+            drawn = F.when(seat < quota - 1, width).when(seat < quota, F.col("last_tokens")).otherwise(0)
+            return F.least(end, block * width + drawn) - first
+
         return F.transform(
-            F.filter(seats, lambda seat: seat < F.element_at("quota_ends", -1)),
+            F.filter(seats, lambda seat: tokens(seat) > 0),
             lambda seat: F.struct(
                 F.size(F.filter("quota_ends", lambda quota_end: quota_end <= seat)).alias("shard"),
                 seat.alias("block"),
                 (first - start).alias("first_token"),
-                (last - first).alias("tokens"),
+                tokens(seat).alias("tokens"),
             ),
         )
 
@@ -138,12 +139,13 @@ def select_blocks(rows: DataFrame, source: Column, size: Column, key: Column, re
     """Add to each row its ``size``, its source's ``source_size`` and ``target``, ``pieces`` and ``taken``.
 
     ``pieces`` lists what the mix takes of the row: shard, number of the block within its source, first token and
-    token count. ``taken`` adds up these tokens. A source misses its target by about a block at most, and no row is
+    token count. ``taken`` adds up these tokens. A source meets its target to the nearest token, and no row is
     taken more than ``max_epochs`` times. The order of a source follows from the seed and ``key`` alone, so reruns
     agree under any partitioning.
 
     A null source is a source of its own. A null or negative size counts as zero, and such rows are never taken.
-    Repeated rows and keys are separate rows that lie side by side. An empty table stays empty.
+    Repeated rows and keys are separate rows that lie side by side. An input column named like a result is replaced.
+    An empty table stays empty.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     rows = packed(rows, source=source.cast("string"), size=size, key=key, draw=uniform(recipe.seed, key))

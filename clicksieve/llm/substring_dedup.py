@@ -186,7 +186,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     A null text has no words, and a text shorter than a window loses none. Rows without an id come last. Different
     texts with one id are ordered by their hash, and rows that agree in id and text are one document: they get the
-    same result and do not repeat each other. An empty table stays empty.
+    same result and do not repeat each other. An input column named like a result is replaced. An empty table stays
+    empty.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")

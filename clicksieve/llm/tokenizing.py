@@ -95,7 +95,7 @@ def encode_documents(
     Each candidate merge is skipped with probability ``dropout``; at zero the ids are SentencePiece's own, except
     that a literal U+2581 is spelled in bytes, because it would otherwise come back as a space. Null and empty texts
     have no tokens, and long ones are encoded whole. Rows with the same text and id, null or not, get the same
-    tokens. An empty table stays empty.
+    tokens. An input column named like a result is replaced. An empty table stays empty.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
@@ -117,7 +117,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``text`` that each row's ``token_ids`` spell.
 
     Null lists, and ids that are null, special or outside the vocabulary, spell nothing. Bytes that do not form a
-    character become U+FFFD.
+    character become U+FFFD. An empty table stays empty.
     """
     limit_batches(rows)
     shared = _share(rows, vocabulary)

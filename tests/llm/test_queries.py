@@ -4,12 +4,16 @@ import base64
 import hashlib
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
+from pyspark.sql import functions as F
 
-from clicksieve.llm import queries, queries_sql
-from tests.llm.corpora import SCHEMA, prose
+from clicksieve.llm import licenses, mixing, queries, queries_sql, substring_dedup, tokenizing, toxicity
+from clicksieve.llm.pieces import Vocabulary, default_model_path
+from tests.llm.corpora import SCHEMA, documents, prose
 from tests.support import assert_same_rows, run_sql
 
 
@@ -45,12 +49,11 @@ def test_watched_phrases_are_counted_even_where_they_are_overruled(spark, tmp_pa
 def test_sources_weigh_one_two_three_by_code_point_with_null_last(spark, tmp_path):
     rows = [(1, prose(1, 300), "Z"), (2, prose(2, 100), "a"), (3, prose(3, 10), "é"), (4, prose(4, 420), None)]
     mixed = queries.source_mix(spark, _folder(tmp_path, rows)).drop("source", "pieces")
-    to_a_block = pytest.approx(250, abs=3)
     assert sorted(mixed.collect()) == [
-        (1, 300, 300, 250.0, to_a_block),
+        (1, 300, 300, 250.0, 250),
         (2, 100, 100, 300.0, 300),
         (3, 10, 10, 30.0, 30),
-        (4, 420, 420, 250.0, to_a_block),
+        (4, 420, 420, 250.0, 250),
     ]
 
 
@@ -70,3 +73,43 @@ def test_archived_pages_come_back_as_responses_and_revisits(spark, tmp_path):
         (8, 0, nothing, "response", None),
         (9, 0, nothing, "revisit", 8),
     ]
+
+
+def test_watched_phrases_keep_their_literal_words_where_the_scan_reads_through_typography(spark, tmp_path):
+    # A made-up notice.
+    rows = [(1, "GPLv3+ or under the “MIT License”")]
+    assert queries.license_report(spark, _folder(tmp_path, rows)).drop("score").collect() == [
+        (1, 6, 0, None, None, "", "gpl-3-or-later,mit")
+    ]
+
+
+def test_dropout_tokens_decode_to_their_texts(spark, tmp_path):
+    rows = list(enumerate([prose(1, 50), "é😀"]))
+    decode = sentencepiece.SentencePieceProcessor(model_file=default_model_path()).decode
+    encoded = queries.dropout_tokens(spark, _folder(tmp_path, rows))
+    assert sorted((row.doc_id, decode(row.token_ids)) for row in encoded.collect()) == rows
+    assert tokenizing.decode_tokens(encoded.limit(0), Vocabulary.load(default_model_path())).collect() == []
+
+
+def test_near_duplicates_are_named_by_their_smallest_id(spark, tmp_path):
+    rows = [(4, prose(1, 3000)), (2, prose(1, 3000) + " more"), (3, prose(2, 3000)), (9, None), (8, " ")]
+    groups = queries.near_duplicate_groups(spark, _folder(tmp_path, rows)).collect()
+    assert {row.doc_id: row.component_id for row in groups} == {4: 2, 2: 2, 3: 3, 9: 8, 8: 8}
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: tokenizing.encode_documents(rows, Vocabulary.load(default_model_path())),
+        lambda rows: toxicity.score_toxicity(rows, toxicity.ToxicityModel(np.array([1]), np.ones(1), -1.0)),
+        lambda rows: mixing.select_blocks(rows, F.col("source"), F.lit(9), F.col("doc_id"), queries.MIX),
+        licenses.scan_licenses,
+        lambda rows: substring_dedup.remove_repeats(rows, queries.REPEAT_WINDOW),
+    ],
+    ids=["tokens", "toxicity", "mixing", "licenses", "repeats"],
+)
+def test_input_columns_named_like_results_are_replaced(spark, operator):
+    rows = documents(spark, [(1, "cc by nc. " * 20, "a")])
+    plain = operator(rows)
+    taken = {name: F.lit("taken") for name in plain.columns if name not in rows.columns}
+    assert taken and operator(rows.withColumns(taken)).first().asDict() == plain.first().asDict()
