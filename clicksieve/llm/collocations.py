@@ -55,11 +55,12 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dictionary in gathered(batches, COUNTED_BYTES):
-            yield from count_inside(dictionary, max_words - 1, buckets)
+            yield count_inside(dictionary, max_words - 1, buckets)
 
-    blocks = chunk_dictionary(documents, max_words - 1, modulus).mapInArrow(count, PHRASE_BLOCKS)
+    counted = chunk_dictionary(documents, max_words - 1, modulus).mapInArrow(count, PHRASE_BLOCKS)
+    blocks = counted.repartitionById(buckets, "bucket").select("bucket", F.inline("blocks"))
     lines = F.posexplode(F.split("phrases", "\n")).alias("line", "phrase")
-    partial = blocks.repartitionById(buckets, "bucket").select("bucket", "lang", "words", "counts", lines)
+    partial = blocks.select("bucket", "lang", "words", "counts", lines)
     totals = partial.groupBy("bucket", "lang", "words", "phrase").agg(F.sum(F.get("counts", "line")).alias("count"))
     return totals.where(F.col("count") >= min_count).select("lang", "phrase", "words", "count")
 

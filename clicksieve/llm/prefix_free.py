@@ -21,7 +21,7 @@ from clicksieve.llm.arrays import expand_ranges, joined_bytes, list_array, offse
 # The characters at which a piece ends; no phrase reaches across them.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 
-PHRASE_BLOCKS = "bucket int, lang string, words int, phrases string, counts array<bigint>"
+PHRASE_BLOCKS = "bucket int, blocks array<struct<lang string, words int, phrases string, counts array<bigint>>>"
 
 _SPACE, _END = b" \n"
 _FOLDED = bytes.maketrans(
@@ -66,15 +66,8 @@ def parse(texts: pa.Array, overlap: int, modulus: int) -> pa.ListArray:
     return list_array(chunks, np.bincount(owners[firsts], minlength=len(texts)))
 
 
-def count_inside(dictionary: pa.RecordBatch, overlap: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of up to ``overlap + 1`` words in rows of ``lang``, ``chunk`` and ``frequency``.
-
-    An occurrence weighs as much as its chunk is frequent. One that starts in the closing trigger is left to the next
-    chunk, which opens with the same words. The empty phrase occurs once at every word.
-
-    The counts come as :data:`PHRASE_BLOCKS`: the phrases of one hash bucket, language and length are the lines of
-    one text, which takes half the shuffle space of a row each.
-    """
+def _blocks(dictionary: pa.RecordBatch, overlap: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """For one length of phrases after the other, a row per bucket and language."""
     data, chunk_bounds = joined_bytes(dictionary["chunk"])
     is_gap = (data == _SPACE) | (data == _END)
     gaps = np.flatnonzero(is_gap)
@@ -117,3 +110,18 @@ def count_inside(dictionary: pa.RecordBatch, overlap: int, buckets: int) -> Iter
                 "counts": list_array(counts[order], sizes),
             }
         )
+
+
+def count_inside(dictionary: pa.RecordBatch, overlap: int, buckets: int) -> pa.RecordBatch:
+    """Count the phrases of up to ``overlap + 1`` words in rows of ``lang``, ``chunk`` and ``frequency``.
+
+    An occurrence weighs as much as its chunk is frequent. One that starts in the closing trigger is left to the next
+    chunk, which opens with the same words. The empty phrase occurs once at every word.
+
+    The counts come as :data:`PHRASE_BLOCKS`, with one row per hash bucket. Its phrases of one language and length are
+    the lines of one text, which takes far less shuffle space than a row each.
+    """
+    blocks = pa.concat_batches(list(_blocks(dictionary, overlap, buckets))).sort_by("bucket")
+    numbers, sizes = np.unique(blocks["bucket"].to_numpy(), return_counts=True)
+    packed = list_array(blocks.drop_columns("bucket").to_struct_array(), sizes)
+    return pa.record_batch({"bucket": numbers, "blocks": packed})
