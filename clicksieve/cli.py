@@ -65,6 +65,7 @@ COMMANDS: dict[str, Callable] = {
     "prepare-tree-sets": tree_features.run_training_set_preparation,
     "normalize": tree_features.run_normalization,
     "train-trees": tree_model.run_tree_training,
+    "regularize-trees": tree_model.run_leaf_regularization,
     "train-encoded-trees": encoded_trees.run_encoded_tree_training,
     "submit": tree_model.run_submission,
     "tune-thresholds": evaluation.run_threshold_tuning,

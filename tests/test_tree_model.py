@@ -2,12 +2,14 @@
 
 import json
 import re
+import shutil
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicksieve.models.boosting import TREE_INPUTS, BoostedTrees, TreeSettings, best_round
+from clicksieve.models.boosting import TREE_INPUTS, BoostedTrees, TreeSettings, best_round, rounds_to_try
+from clicksieve.models.leaf_penalty import PenalizedTrees
 from clicksieve.operators import training_sets
 from clicksieve.operators.boxcox import BoxCox
 from clicksieve.operators.group_features import GroupFeature
@@ -132,6 +134,7 @@ def test_a_single_class_is_scored_by_its_base_rate(spark, sets, tmp_path):
     model = BoostedTrees.load(spark, str(tmp_path))
     assert to_frame(model.score(sets[1]))["score"].between(0, 0.01).all()
     assert not any(model.split_counts().values())
+    assert to_frame(PenalizedTrees.fit(model, sets[0]).score(sets[1]))["score"].between(0, 0.01).all()
 
 
 def test_patience_outlasts_a_setback_but_not_a_long_one():
@@ -139,6 +142,36 @@ def test_patience_outlasts_a_setback_but_not_a_long_one():
     assert best_round([5, 4, 4.5, 4.2, 3], patience=2) == 2
 
 
+@pytest.mark.parametrize("best", [40, 80, 200])
+def test_the_loss_curve_sizes_the_next_fit_better_than_doubling(best):
+    curve = np.exp(-np.arange(5000) / (best / 2)) + np.arange(5000) * np.exp(-2) / (best / 2)
+    fits, doublings = [50], [50]
+    while fits[-1] < best + 25:
+        fits.append(rounds_to_try(curve[: fits[-1]], patience=25))
+    while doublings[-1] < best + 25:
+        doublings.append(2 * doublings[-1])
+    assert sum(fits) < sum(doublings) and len(fits) <= 2 + (best > 100)
+
+
+def test_penalized_leaves_equal_newton_steps_by_hand_and_rank_better(spark, folder, sets, tmp_path, monkeypatch):
+    copy = shutil.copytree(folder, tmp_path / "trained")
+    monkeypatch.setattr(tree_model, "_prepare_sets", lambda *_: str(copy))
+    monkeypatch.setattr(tree_model, "run_tree_training", lambda *_: None)
+    scored = to_frame(tree_model.regularize_boosted_trees(spark, ""))
+    report = json.loads((copy / tree_model.PENALTY_REPORT).read_text())
+    assert report["penalized_val_roc_auc"] == pytest.approx(roc_auc(scored))
+    assert report["penalized_val_roc_auc"] > report["plain_val_roc_auc"]
+
+    model = PenalizedTrees.load(spark, str(copy / tree_model.MODEL))
+    train = to_frame(model.trees.with_leaves(model.score(sets[0])))
+    chance, log_odds = np.full(len(train), 0.5), 0
+    for leaves in np.stack(train["leaves"]).T:
+        pull, curvature = (np.bincount(leaves, of) for of in (train["is_attributed"] - chance, chance * (1 - chance)))
+        log_odds += 0.08 * ((pull - pull.clip(-0.3, 0.3)) / (curvature + 1))[leaves]
+        chance = 1 / (1 + np.exp(-log_odds))
+    np.testing.assert_allclose(train["score"], chance)
+
+
 def test_rare_apps_among_hundreds_carry_the_signal(spark):
     inputs = {**dict.fromkeys(TREE_INPUTS, "1"), "app": "id % 600", "is_attributed": "pmod(hash(id % 600), 2)"}
     rows = spark.range(1800).selectExpr("id AS click_id", *[f"{value} AS {name}" for name, value in inputs.items()])
