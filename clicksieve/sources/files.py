@@ -7,11 +7,14 @@ import uuid
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.concurrency import map_together
 
+# These columns hardly repeat a value, so a Parquet dictionary would make them both slower to write and larger.
+_ROW_IDS = ("click_id", "node_index", "src", "dst")
+
 
 def join(folder: str, *names: object) -> str:
     """A path below a folder or URI."""
@@ -36,6 +39,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is there and holds anything that Spark's readers would not pass over."""
+    file_system, location = hadoop_path(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make a folder unless it is there, and return its path."""
     file_system, location = hadoop_path(spark, path)
@@ -109,16 +119,20 @@ class Journal:
         return number
 
 
+def _overwriting(rows: DataFrame, partition_mode: str) -> DataFrameWriter:
+    plain = {f"parquet.enable.dictionary#{name}": False for name in _ROW_IDS}
+    return rows.write.mode("overwrite").options(partitionOverwriteMode=partition_mode, **plain)
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of the one an earlier run wrote, and return a scan of it."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    _overwriting(rows, "static").parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Write the partitions of a Parquet table that occur among the rows, and leave the files of all others alone."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=partition_by)
+    _overwriting(rows, "dynamic").parquet(path, partitionBy=partition_by)
 
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
