@@ -13,9 +13,15 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions concurrently in the caller's job group and return their results in order."""
+    """Run the actions concurrently in the caller's session and job group, and return their results in order."""
+
+    def run(action: Callable[[], Any]) -> Any:
+        # A thread without an active session plans with Spark's defaults, and may size the cache of generated code so.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in futures]
 
 

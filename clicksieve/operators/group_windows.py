@@ -140,16 +140,22 @@ class _SharedShuffle:
         A piece is one slice of the hot keys plus an equal share of the other keys.
         """
         is_split = carried_rows is not None
-        piece = F.pmod(F.hash(*self.anchor), F.lit(slicing.tasks)) if self.anchor else None
+        piece = slicing.task_of(self.anchor) if self.anchor else None
         if is_split:
             piece = F.when(slicing.is_hot(self.anchor), F.col(SLICE)).otherwise(piece)
         rows = rows.withColumn(_PIECE, piece)
         rows = (_union([rows, carried_rows]) if is_split else rows).repartitionById(slicing.tasks, _PIECE)
+        windowed = {}
         for keys in self._groupings.key_sets:
             stats = [stat for stat in self.stats if stat.keys == keys]
-            partition = [*self.anchor, _PIECE, *[key for key in keys if key not in self.anchor]]
+            if any(stat in self._distinct for stat in stats):
+                # A distinct count reads the sightings of a longer key set.
+                rows, windowed = _assign(rows, windowed), {}
+            # Spark sorts fastest by the first column, and the piece is the same throughout a task.
+            partition = [*self.anchor, *[key for key in keys if key not in self.anchor], _PIECE]
             window = _window(partition, () if all(stat.span is Span.WHOLE for stat in stats) else self._order)
-            rows = _assign(rows, {stat.name: self._within_piece(stat, window, is_split) for stat in stats})
+            windowed |= {stat.name: self._within_piece(stat, window, is_split) for stat in stats}
+        rows = _assign(rows, windowed)
         rows = rows.where(f"{_CARRIED} IS NULL") if is_split else rows
         return rows.drop(_PIECE, _CARRIED, *[stat.sighting().name for stat in self._distinct])
 

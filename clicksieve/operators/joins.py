@@ -27,6 +27,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Keys, slicing: Slicing
     return salted_rows.join(salted_table, [*keys, _SALT], how).drop(_SALT)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str) -> DataFrame:
+    """The shuffled way of :func:`lookup_join` alone, for a table whose size a count of its rows does not bound."""
+    return _salted_join(rows, table, tuple(keys), Slicing.sample(rows, row_id, [tuple(keys)]), how)
+
+
 def lookup_joins(
     rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], row_id: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -18,9 +18,9 @@ SLICE = "_slice"
 TARGET_SLICE_ROWS = 2_000_000
 MIN_SLICE_ROWS = 512
 MAX_SLICES = 65_536
-SLICES_PER_CORE = 2
-# A smaller key is at most one core's share of the work, and cheaper to process whole than to split.
-HOT_KEY_SLICES = 2
+# A key that fills more than a slice is hot, and is split. One that fills half a slice is warm: it is cheaper to
+# process whole, but a few such keys get a task of their own, which no other key then delays.
+MAX_WARM_KEYS = 8
 SAMPLED_ROWS_PER_SLICE = 100
 MAX_SAMPLED_ROWS = 1_500_000
 
@@ -29,7 +29,7 @@ Keys = tuple[str, ...]
 
 def slice_count(rows: DataFrame, row_count: int) -> int:
     """Enough slices to keep every core busy and each slice small enough to sort in memory."""
-    for_cores = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, row_count // MIN_SLICE_ROWS)
+    for_cores = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // MIN_SLICE_ROWS)
     return min(MAX_SLICES, max(2, for_cores, math.ceil(row_count / TARGET_SLICE_ROWS)))
 
 
@@ -88,15 +88,15 @@ def _bounds(ordered: str, slices: int) -> str:
     return f"filter({cuts}, cut -> cut IS NOT NULL)"
 
 
-def _hot_values(ordered: str, slices: int) -> str:
-    """SQL for the values that fill more than ``HOT_KEY_SLICES`` slices of a sorted array."""
-    reach = f"int(size({ordered}) * {HOT_KEY_SLICES} div {slices})"
+def _frequent_values(ordered: str, slices: int) -> str:
+    """SQL for the values that fill more than one of so many slices of a sorted array."""
+    reach = f"int(size({ordered}) div {slices})"
     return f"array_distinct(filter({ordered}, (value, place) -> value = get({ordered}, place + {reach})))"
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """The first key of every slice but the first, and the hashes of the hot values of some key columns.
+    """The first key of every slice but the first, and the hashes of the hot and warm values of some key columns.
 
     The rows deserve ``tasks`` tasks. There are as many slices, unless the order has too few distinct values.
     """
@@ -106,21 +106,32 @@ class Slicing:
     hot_hashes: Mapping[Keys, Sequence[int]] = field(default_factory=dict)
     row_count: int = 0
     tasks: int = 1
+    warm_hashes: Mapping[Keys, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def sample(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[Keys] = ()) -> "Slicing":
-        """Slice ``rows`` along ``order``. A value of ``keys`` is hot if it fills several slices."""
+        """Slice ``rows`` along ``order``. A value of ``keys`` is hot if it fills more than a slice."""
         row_count = rows.count()
         slices = slice_count(rows, row_count)
         sort_key = SortKey.of(rows, order)
         keys = [columns for columns in keys if columns]
         fraction = min(1.0, min(slices * SAMPLED_ROWS_PER_SLICE, MAX_SAMPLED_ROWS) / max(row_count, 1))
         values = {f"hashes_{place}": F.xxhash64(*columns) for place, columns in enumerate(keys)}
-        summaries = [_bounds("positions", slices), *[_hot_values(name, slices) for name in values]]
+        frequent = [f"({_frequent_values(name, slices)}, {_frequent_values(name, 2 * slices)})" for name in values]
+        summaries = [_bounds("positions", slices), *frequent]
         values["positions"] = sort_key.column()
         in_order = [F.sort_array(F.collect_list(value)).alias(name) for name, value in values.items()]
-        ((cuts, *hot),) = rows.sample(fraction=fraction, seed=0).agg(*in_order).selectExpr(*summaries).collect()
-        return cls(sort_key, list(dict.fromkeys(map(tuple, cuts))), dict(zip(keys, hot)), row_count, slices)
+        ((cuts, *found),) = rows.sample(fraction=fraction, seed=0).agg(*in_order).selectExpr(*summaries).collect()
+        hot, most_warm = {columns: values for columns, (values, _) in zip(keys, found)}, min(MAX_WARM_KEYS, slices // 4)
+        warm = {columns: sorted(set(both) - set(values))[:most_warm] for columns, (values, both) in zip(keys, found)}
+        return cls(sort_key, list(dict.fromkeys(map(tuple, cuts))), hot, row_count, slices, warm)
+
+    def task_of(self, keys: Keys) -> Column:
+        """The task for a value of ``keys`` that is not split."""
+        warm, columns = self.warm_hashes[keys], ", ".join(keys)
+        shared = f"{len(warm)} + pmod(hash({columns}), {self.tasks - len(warm)})"
+        own = " ".join(f"WHEN {value}L THEN {task}" for task, value in enumerate(warm))
+        return F.expr(f"CASE xxhash64({columns}) {own} ELSE {shared} END" if warm else shared)
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, counted from 0."""

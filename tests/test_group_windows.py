@@ -155,3 +155,10 @@ def test_a_sample_finds_even_slices_and_just_the_hot_keys(table, records, many_s
     assert not slicing.has_hot(("id",))
     of_nothing = Slicing.sample(table.where("id < 0"), ORDER, [("a",)])
     assert not of_nothing.bounds and not of_nothing.has_hot(("a",))
+
+
+def test_a_warm_key_gets_a_task_of_its_own(spark, many_slices):
+    rows = spark.range(1300).selectExpr("id", "if(id < 80, -1, id) AS a", "id AS time")
+    placed = with_group_stats(rows, [stats.running_count("place", ["a"])], ORDER, [("a",)])
+    tasks = placed.groupBy(F.spark_partition_id()).agg(F.max("a"), F.max("place")).collect()
+    assert (0, -1, 80) in tasks

@@ -38,6 +38,13 @@ def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     assert lasting.is_dir() and not passing.exists()
 
 
+def test_concurrent_actions_plan_with_the_settings_of_their_session(spark):
+    def partitions():
+        return spark._jvm.org.apache.spark.sql.internal.SQLConf.get().numShufflePartitions()
+
+    assert run_together(spark, partitions) == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
