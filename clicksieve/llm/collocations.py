@@ -2,7 +2,7 @@
 
 Texts are cut by :mod:`prefix-free parsing <.prefix_free>`, and equal chunks are merged into a dictionary with their
 frequencies. Phrases are then counted once per distinct chunk, so copies and boilerplate cost no more than one text.
-All counts are exact. Both aggregations combine on the map side, and the scoring joins are salted, so no frequent
+All counts are exact. Both aggregations combine on the map side, and the scoring join is salted, so no frequent
 word, line or language gathers in one task.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.arrays import gathered
 from clicksieve.llm.prefix_free import PHRASE_BLOCKS, count_inside, parse
-from clicksieve.llm.rows import salted_lookup, shuffle_partitions
+from clicksieve.llm.rows import shuffle_partitions
 from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty
+from clicksieve.operators.joins import salted_join
 from clicksieve.sources.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
@@ -57,12 +58,11 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10,
         for dictionary in gathered(batches, COUNTED_BYTES):
             yield count_inside(dictionary, max_words - 1, buckets)
 
-    counted = chunk_dictionary(documents, max_words - 1, modulus).mapInArrow(count, PHRASE_BLOCKS)
-    blocks = counted.repartitionById(buckets, "bucket").select("bucket", F.inline("blocks"))
-    lines = F.posexplode(F.split("phrases", "\n")).alias("line", "phrase")
-    partial = blocks.select("bucket", "lang", "words", "counts", lines)
-    totals = partial.groupBy("bucket", "lang", "words", "phrase").agg(F.sum(F.get("counts", "line")).alias("count"))
-    return totals.where(F.col("count") >= min_count).select("lang", "phrase", "words", "count")
+    blocks = chunk_dictionary(documents, max_words - 1, modulus).mapInArrow(count, PHRASE_BLOCKS)
+    lines = blocks.repartitionById(buckets, "bucket").select("*", F.posexplode(F.split("phrases", "\n")))
+    phrases = lines.groupBy("bucket", F.expr("languages[language_nos[pos]] AS lang"), F.col("col").alias("phrase"))
+    totals = phrases.agg(F.expr("sum(coalesce(get(counts, pos), 1)) AS count")).where(F.col("count") >= min_count)
+    return totals.select("lang", "phrase", F.regexp_count("phrase", F.lit("[^ ]+")).alias("words"), "count")
 
 
 def cut_score(whole: Column, left: Column, right: Column) -> Column:
@@ -71,17 +71,23 @@ def cut_score(whole: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", whole * whole * SCORE_SCALE, left * right)
 
 
-def _weakest_cuts(counts: DataFrame) -> DataFrame:
+def _weakest_cuts(counts: DataFrame, max_words: int) -> DataFrame:
     """Each phrase of several words with its count ``a``, and ``l``, ``r`` and ``score`` of its weakest cut."""
-    cuts = counts.where("words > 1").selectExpr(
-        "lang", "phrase", "words", "count AS a", "explode(sequence(1, words - 1)) AS cut"
-    )
-    for side, words in (("l", "cut"), ("r", "cut - words")):
-        cuts = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})"))
-        parts = counts.selectExpr("lang", "phrase AS part", f"count AS {side}")
-        cuts = salted_lookup(cuts, parts, ["lang", "part"], F.col("phrase"))
-    scored = cuts.withColumn("score", cut_score(F.col("a"), F.col("l"), F.col("r")))
-    weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("weakest"))
+    # A part is so many words from the start of its phrase or, if negative, from the end.
+    spans = "explode(array_remove(sequence(1 - words, words - 1), 0)) AS span"
+    parts = counts.where("words > 1").selectExpr("lang", "phrase", "words", "count AS a", spans)
+    parts = parts.withColumns({"part": F.expr("substring_index(phrase, ' ', span)"), "spread": F.hash("phrase")})
+    known = counts.selectExpr("lang", "phrase AS part", "count")
+    counted = salted_join(parts, known, ["lang", "part"], ["spread"], "inner")
+
+    sides, cuts = [F.max("a").alias("a")], []
+    for cut in range(1, max_words):
+        for name, span in ((f"l{cut}", cut), (f"r{cut}", cut - F.col("words"))):
+            sides.append(F.max(F.when(F.col("span") == span, F.col("count"))).alias(name))
+        left, right = F.col(f"l{cut}"), F.col(f"r{cut}")
+        score = cut_score(F.col("a"), left, right).alias("score")
+        cuts.append(F.when(left.isNotNull(), F.struct(score, F.lit(cut), left.alias("l"), right.alias("r"))))
+    weakest = counted.groupBy("lang", "phrase").agg(*sides).withColumn("weakest", F.array_min(F.array(*cuts)))
     return weakest.select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
 
 
@@ -121,7 +127,7 @@ def find_collocations(
     if top < 1:
         raise ValueError("top must be positive")
     counts = materialize(count_phrases(documents, max_words, min_count))
-    scored = _weakest_cuts(counts).join(_extensions(counts), ["lang", "phrase"], "left")
+    scored = _weakest_cuts(counts, max_words).join(_extensions(counts), ["lang", "phrase"], "left")
     standing = scored.where(F.col("longer").isNull() | (100 * F.col("longer") < nested_percent * F.col("a")))
     sizes = counts.where("words = 0").selectExpr("lang", "count AS n")
     ranked = _leaders(standing, counts.count(), top).join(sizes, "lang")

@@ -16,12 +16,23 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clicksieve.llm.arrays import expand_ranges, joined_bytes, list_array, offsets_of, opens_run, scramble, string_array
+from clicksieve.llm.arrays import (
+    expand_ranges,
+    joined_bytes,
+    list_array,
+    offsets_of,
+    opens_run,
+    scramble,
+    string_array,
+    sums_of,
+)
 
 # The characters at which a piece ends; no phrase reaches across them.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 
-PHRASE_BLOCKS = "bucket int, blocks array<struct<lang string, words int, phrases string, counts array<bigint>>>"
+# The phrases of one hash bucket as the lines of one text, which takes far less shuffle space than a row each. Each
+# line has the number of its language among the row's. Only the first lines have counts; the others occurred once.
+PHRASE_BLOCKS = "bucket int, phrases string, languages array<string>, language_nos array<int>, counts array<bigint>"
 
 _SPACE, _END = b" \n"
 _FOLDED = bytes.maketrans(
@@ -66,21 +77,20 @@ def parse(texts: pa.Array, overlap: int, modulus: int) -> pa.ListArray:
     return list_array(chunks, np.bincount(owners[firsts], minlength=len(texts)))
 
 
-def _blocks(dictionary: pa.RecordBatch, overlap: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """For one length of phrases after the other, a row per bucket and language."""
+def _phrase_counts(dictionary: pa.RecordBatch, languages: np.ndarray, overlap: int) -> Iterator[pa.RecordBatch]:
+    """For one length after the other, each distinct ``language`` and ``phrase`` with its ``hash`` and ``count``."""
     data, chunk_bounds = joined_bytes(dictionary["chunk"])
     is_gap = (data == _SPACE) | (data == _END)
     gaps = np.flatnonzero(is_gap)
     lengths = np.diff(gaps, prepend=-1) - 1
-    words, languages = map(pc.dictionary_encode, (string_array(data[~is_gap], lengths), dictionary["lang"]))
+    words = string_array(data[~is_gap], lengths).dictionary_encode()
     word_ids, (letters, letter_bounds) = words.indices.to_numpy(), joined_bytes(words.dictionary)
     word_hashes = _word_hashes(letters, letter_bounds[:-1])
 
     first_words = np.searchsorted(gaps, chunk_bounds)
     owned = np.diff(first_words) - overlap * (data[chunk_bounds[1:] - 1] == _SPACE)
     starts, chunks = expand_ranges(first_words[:-1], owned), np.repeat(np.arange(len(owned)), owned)
-    language_ids, frequencies = languages.indices.to_numpy(), dictionary["frequency"].to_numpy()
-    phrase_ids = language_ids[chunks]
+    phrase_ids, frequencies = languages[chunks], dictionary["frequency"].to_numpy()
     for length in range(overlap + 2):
         if length:
             fits = starts + length <= first_words[chunks + 1]
@@ -95,33 +105,34 @@ def _blocks(dictionary: pa.RecordBatch, overlap: int, buckets: int) -> Iterator[
         hashes = np.zeros(len(distinct), np.uint64)
         for member in members:
             hashes = scramble(hashes + word_hashes[member])
-        bucket, language = (hashes % buckets).astype(np.int32), language_ids[chunks[examples]]
-        # Within a block, equal counts and equal first words stand together, where they compress well.
-        order = np.lexsort([*members[:1], np.minimum(counts, 2), language, bucket])
-        spelled = [words.dictionary.take(member[order]) for member in members] or [pa.repeat("", len(order))]
-        heads = np.flatnonzero(opens_run(bucket[order], language[order]))
-        sizes = np.diff(heads, append=len(order))
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[heads]],
-                "lang": languages.dictionary.take(language[order[heads]]),
-                "words": np.full(len(heads), length, np.int32),
-                "phrases": pc.binary_join(list_array(pc.binary_join_element_wise(*spelled, " "), sizes), "\n"),
-                "counts": list_array(counts[order], sizes),
-            }
-        )
+        spelled = [words.dictionary.take(member) for member in members] or [pa.repeat("", len(distinct))]
+        phrases, language = pc.binary_join_element_wise(*spelled, " "), languages[chunks[examples]]
+        yield pa.record_batch({"language": language, "phrase": phrases, "hash": hashes, "count": counts})
 
 
 def count_inside(dictionary: pa.RecordBatch, overlap: int, buckets: int) -> pa.RecordBatch:
     """Count the phrases of up to ``overlap + 1`` words in rows of ``lang``, ``chunk`` and ``frequency``.
 
     An occurrence weighs as much as its chunk is frequent. One that starts in the closing trigger is left to the next
-    chunk, which opens with the same words. The empty phrase occurs once at every word.
-
-    The counts come as :data:`PHRASE_BLOCKS`, with one row per hash bucket. Its phrases of one language and length are
-    the lines of one text, which takes far less shuffle space than a row each.
+    chunk, which opens with the same words. The empty phrase occurs once at every word. Gives :data:`PHRASE_BLOCKS`.
     """
-    blocks = pa.concat_batches(list(_blocks(dictionary, overlap, buckets))).sort_by("bucket")
-    numbers, sizes = np.unique(blocks["bucket"].to_numpy(), return_counts=True)
-    packed = list_array(blocks.drop_columns("bucket").to_struct_array(), sizes)
-    return pa.record_batch({"bucket": numbers, "blocks": packed})
+    languages = dictionary["lang"].dictionary_encode()
+    found = pa.concat_batches(list(_phrase_counts(dictionary, languages.indices.to_numpy(), overlap)))
+    hashes, language, counts = (found[name].to_numpy() for name in ("hash", "language", "count"))
+    bucket = (hashes % buckets).astype(np.int32)
+    order = np.lexsort([language, counts == 1, bucket])
+    bucket, language, counts = bucket[order], language[order], counts[order]
+
+    numbers, sizes = np.unique(bucket, return_counts=True)
+    opens = opens_run(bucket, language)
+    runs = sums_of(opens, sizes)
+    language_nos = np.cumsum(opens) - 1 - np.repeat(offsets_of(runs)[:-1], sizes)
+    return pa.record_batch(
+        {
+            "bucket": numbers,
+            "phrases": pc.binary_join(list_array(found["phrase"].take(order), sizes), "\n"),
+            "languages": list_array(languages.dictionary.take(language[opens]), runs),
+            "language_nos": list_array(language_nos.astype(np.int32), sizes),
+            "counts": list_array(counts[counts > 1], sums_of(counts > 1, sizes)),
+        }
+    )

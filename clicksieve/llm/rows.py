@@ -1,7 +1,5 @@
 """Carrying documents through an operator, and applying its decisions to them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +41,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
-    """Join rows to a table with one row per key, where both may be huge and one key may hold most of the rows.
-
-    A key is asked for once per salt that its rows have, so only the table rows of frequent keys are repeated.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    answers = salted.select(*keys, "salt").distinct().join(table, list(keys))
-    return salted.join(answers, [*keys, "salt"]).drop("salt")
-
-
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column, width: int = 1) -> DataFrame:
     """Left-join rows to a stored table that has one narrow row, with a ``group_size``, for some of their keys.
 

@@ -4,6 +4,7 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from itertools import zip_longest
 
 import pyarrow as pa
 import pytest
@@ -59,8 +60,8 @@ def test_weighted_counts_inside_distinct_chunks_equal_counts_in_the_texts(texts,
     found = Counter()
     if chunks:
         dictionary = pa.record_batch({"lang": ["x"] * len(chunks), "chunk": [*chunks], "frequency": [*chunks.values()]})
-        for block in count_inside(dictionary, overlap, buckets=3)["blocks"].flatten().to_pylist():
-            found.update(dict(zip(block["phrases"].split("\n"), block["counts"], strict=True)))
+        for block in count_inside(dictionary, overlap, buckets=3).to_pylist():
+            found.update(dict(zip_longest(block["phrases"].split("\n"), block["counts"], fillvalue=1)))
     assert found == {" ".join(words): count for words, count in _plain_counts(texts * 2, overlap + 1).items()}
 
 
