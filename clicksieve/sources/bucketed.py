@@ -23,17 +23,18 @@ def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     path = files.qualified(spark, path)
     writer = rows.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(_catalog_name(path, key, buckets), path=path)
-    files.write_json(spark, files.join(path, _LAYOUT), {"key": key, "buckets": buckets})
+    files.write_json(spark, files.join(path, _LAYOUT), {"key": key, "buckets": buckets, "columns": rows.schema.toDDL()})
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """A scan that knows the table's buckets, also in an application whose catalog has never seen it."""
     path = files.qualified(spark, path)
     layout = files.read_json(spark, files.require(spark, files.join(path, _LAYOUT), "the layout of a bucketed table"))
-    name, key = _catalog_name(path, **layout), layout["key"]
+    key, buckets = layout["key"], layout["buckets"]
+    name = _catalog_name(path, key, buckets)
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({spark.read.parquet(path).schema.toDDL()}) USING parquet
-        CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout["buckets"]} BUCKETS LOCATION {{path}}""",
+        f"""CREATE TABLE IF NOT EXISTS {name} ({layout["columns"]}) USING parquet
+        CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION {{path}}""",
         path=path,
     )
     spark.catalog.refreshTable(name)
