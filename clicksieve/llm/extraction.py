@@ -18,8 +18,10 @@ from clicksieve.llm.rows import attach_groups, packed, unpacked
 from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty
 from clicksieve.sources.scratch import materialize
 
-# A path needs this many votes to win. A text is fixed if it stands in this many articles and in most of its host's.
+# To win, a path needs this many votes, and this share of the pages that have it.
 MIN_VOTES = 2
+MIN_VOTE_SHARE = 1 / 3
+# A text is fixed if it stands in this many articles, and in most of those of its host.
 MIN_FIXED_PAGES = 3
 # A host keeps this many paths and this many fixed texts. Pages of its further templates use their own best container.
 MAX_WINNERS = 8
@@ -70,7 +72,8 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     tallies = ballots.groupBy("host", "is_text", "mark").agg(
         F.count("*").alias("pages"), F.count("chosen").alias("votes"), F.max("chosen").alias("selector")
     )
-    contenders = tallies.where(F.expr(f"if(is_text, pages >= {MIN_FIXED_PAGES}, votes >= {MIN_VOTES})"))
+    is_elected = F.col("votes") >= F.greatest(F.lit(MIN_VOTES), MIN_VOTE_SHARE * F.col("pages"))
+    contenders = tallies.where(F.when(F.col("is_text"), F.col("pages") >= MIN_FIXED_PAGES).otherwise(is_elected))
     place = F.row_number().over(Window.partitionBy("host", "is_text").orderBy(F.desc("votes"), F.desc("pages"), "mark"))
     entry = F.struct(-F.col("votes") / (F.col("pages") + 1), "mark", "is_text", "selector", "pages")
     leading = contenders.withColumn("place", place).where(F.col("place") <= MAX_WINNERS).groupBy("host")

@@ -57,23 +57,23 @@ def intersect(
     long_lasts = long_starts + np.maximum(a_counts, b_counts) - 1
     texts = np.repeat(np.arange(len(short_counts)), short_counts)
     turns = expand_ranges(np.zeros_like(short_counts), short_counts)
-    drivers = np.where(a_drives, a_starts, b_starts)[texts] + turns
+    seekers = np.where(a_drives, a_starts, b_starts)[texts] + turns
 
-    ranks = np.empty_like(drivers)
+    ranks = np.empty_like(seekers)
     active = np.flatnonzero(turns % ENDS_PER_CURSOR == 0)
     cursors = long_starts[texts[active]]
     continues = np.append(turns % ENDS_PER_CURSOR > 0, False)
     while len(active):
-        ranks[active] = gallop(ends, cursors, long_lasts[texts[active]], ends[drivers[active]])
+        ranks[active] = gallop(ends, cursors, long_lasts[texts[active]], ends[seekers[active]])
         active = active[continues[active + 1]] + 1
         cursors = ranks[active - 1]
 
     def by_side(chosen: np.ndarray, found: np.ndarray) -> TokenPairs:
-        a, b = np.minimum(drivers[chosen], found), np.maximum(drivers[chosen], found) - len(a_ends)
+        a, b = np.minimum(seekers[chosen], found), np.maximum(seekers[chosen], found) - len(a_ends)
         return TokenPairs(a, b, np.bincount(texts[chosen], minlength=len(short_counts)))
 
-    is_common = ends[ranks] == ends[drivers]
+    is_common = ends[ranks] == ends[seekers]
     firsts = np.where(turns == 0, long_starts[texts], np.roll(ranks + is_common, 1))
     overlaps = ranks - firsts + 1
-    links = by_side(np.repeat(np.arange(len(drivers)), overlaps), expand_ranges(firsts, overlaps))
+    links = by_side(np.repeat(np.arange(len(seekers)), overlaps), expand_ranges(firsts, overlaps))
     return by_side(np.flatnonzero(is_common), ranks[is_common]), links

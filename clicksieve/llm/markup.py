@@ -30,10 +30,17 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
 _FURNITURE_WORDS = frozenset(
-    """header masthead topbar toolbar nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer sidebar
-    aside related recommended trending share sharing social cookie cookies consent gdpr notice banner popup modal
-    newsletter subscribe signup login ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored
-    promo comment comments replies respond""".split()
+    """header masthead topbar toolbar nav navbar topnav navigation menu pagination pager aside related recommended
+    trending share sharing social consent gdpr notice banner popup modal subscribe signup login ad ads adbox adslot
+    promo replies respond""".split()
+)
+# These count inside a longer word too, as in "commentlist".
+_FURNITURE_STEMS = re.compile("comment(?!ar)|cookie|advert|sponsor|sidebar|footer|newsletter|breadcrumb")
+# A container that opens with one of these captions is furniture, whatever it is called.
+FURNITURE_CAPTION = re.compile(
+    r"""(?: (?:\d+\ |reader\ )?(?:comments|responses|replies) | leave\ a\ (?:comment|reply) | advertisement
+        | sponsored(?:\ content|\ links)? | related(?:\ articles|\ posts|\ stories)? | share\ this ) [\ :(\d)]*""",
+    re.IGNORECASE | re.VERBOSE,
 )
 # Classes that give a page's state or topic, and not an element's place in the template.
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category|author)[-_].*|active|current|odd|even|first|last")
@@ -79,7 +86,8 @@ class Tag(NamedTuple):
         names = re.sub("(?<=[a-z])(?=[A-Z])", "-", f"{values.get('class', '')} {values.get('id', '')}").lower()
         stable = sorted({re.sub(r"\d+", "0", name) for name in names.split() if not _STATE_CLASS.fullmatch(name)})
         words = {word.rstrip("0") for name in stable for word in re.split("[-_]", name)}
-        return ".".join([self.name, *stable]), signs | words & _FURNITURE_WORDS
+        step = ".".join([self.name, *stable])
+        return step, signs.union(words & _FURNITURE_WORDS, _FURNITURE_STEMS.findall(step))
 
 
 def _decode(text: str) -> str:

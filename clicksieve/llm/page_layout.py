@@ -1,12 +1,13 @@
 """A web page as nested boxes of text, each with a generalized path and a score for holding the article."""
 
+import re
 from collections import Counter
 from collections.abc import Collection
 from itertools import groupby
 
 import xxhash
 
-from clicksieve.llm.markup import BLOCKS, CONTAINERS, IMPLIED_ENDS, Tag, tags_and_texts
+from clicksieve.llm.markup import BLOCKS, CONTAINERS, FURNITURE_CAPTION, IMPLIED_ENDS, Tag, tags_and_texts
 
 # A box scores its letters outside links. Of the containers in it, the best passes on the first share and the others
 # the second, so that the tightest box around the text wins. Repeated sections count as one, and in full.
@@ -15,14 +16,16 @@ OTHER_CHILD_SHARE = 0.1
 # An <article> scores this many times as much, and so does the container of the first long text after a headline.
 ARTICLE_BONUS = 4
 LEAD_LETTERS = 80
+# However short, an <article> with a headline scores as if it had this many letters more.
+HEADLINE_LETTERS = 1000
 # A list or container of several links, which hold this share of its letters, is a menu whatever it is called.
 MENU_LINK_SHARE = 0.7
 
 _MENU_TAGS = ("ul", "ol", "dl", "div", "section", "center", "td")
 # Signs of furniture that are also seen on wrappers of the whole page, and that a headline inside therefore overrules.
 _WRAPPER_SIGNS = {"form", "sidebar"}
-# A header within these belongs to the article and not to the page.
-_ARTICLE_WORDS = ("article", "post", "entry", "story")
+# A header belongs to the article, and not to the page, if this is found in its parent's step and its own.
+_ARTICLE_HEADER = re.compile("article|post|entry|story|(?:main|content).* ")
 
 
 def mark(text: str, seed: int = 0) -> int:
@@ -60,6 +63,7 @@ class Box:
             *others, best = sorted(self.inner_scores.values(), key=sum)
             self.score += sum(best) * (1 if len(best) > 1 else BEST_CHILD_SHARE)
             self.score += sum(map(sum, others)) * OTHER_CHILD_SHARE
+        self.score += HEADLINE_LETTERS * (self.tag == "article" and self.holds_headline)
         self.score *= ARTICLE_BONUS ** ((self.tag == "article") + self.holds_lead)
         is_menu = self.tag in _MENU_TAGS and self.links > 1 and self.link_letters >= MENU_LINK_SHARE * self.letters
         self.in_furniture |= bool(self.signs or is_menu) and not self.holds_headline
@@ -84,7 +88,7 @@ class Page:
         # A run is a text and its box; None stands between blocks.
         self._runs: list[tuple[Box, str] | None] = []
         self._box, self._open_tags, self._awaits_lead = Box("body", "body", set(), None, 0), Counter(), False
-        self._boxes = [self._box]
+        self._boxes, self._last_text = [self._box], -1
         for item in tags_and_texts(markup):
             if isinstance(item, str):
                 self._add_text(item)
@@ -110,10 +114,13 @@ class Page:
             box.link_letters += letters
         else:
             box.score += letters
-        if box.in_furniture:
+        if box.in_furniture or not letters:
             return
+        opens_container, self._last_text = self._last_text < box.container.start, len(self._runs) - 1
         if box.block.tag == "h1":
             self._awaits_lead = True
+        elif opens_container and box.container.tag in ("div", "section") and FURNITURE_CAPTION.fullmatch(text.strip()):
+            box.container.signs.add("caption")
         elif self._awaits_lead and box.score >= LEAD_LETTERS:
             box.container.holds_lead, self._awaits_lead = True, False
 
@@ -126,7 +133,7 @@ class Page:
         if tag.closes_itself():
             return
         parent, (step, signs) = self._box, tag.describe()
-        if "header" in signs and (parent.in_article or any(word in step + parent.step for word in _ARTICLE_WORDS)):
+        if "header" in signs and (parent.in_article or _ARTICLE_HEADER.search(f"{parent.step} {step}")):
             signs.remove("header")
         if parent.block.tag == "pre":
             signs.discard("comment")

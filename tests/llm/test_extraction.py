@@ -71,6 +71,9 @@ def test_an_ordinary_page_finds_its_container_alone(template):
         ("<article><p>a <a href=x>link</a><span class=ad>buy<span>!</span>!</span>.<p hidden>b", "a link."),
         ("<pre><code>x <span class=comment># y</span></code></pre>", "x # y"),
         ("<div><section><p>a</section><section><p>the longer part</section></div>", "a\nthe longer part"),
+        (f"<article><h1>a</h1><p>b</article><div class=x><p>{'unmarked ' * 90}</div>", "a\nb"),
+        ("<main><header><h1>a</h1></header><p>b<ol class=commentlist><li>c</ol><p class=commentary>d", "a\nb\nd"),
+        ("<div><h1>a</h1><p>Comments</p><div class=x><h3>2 Comments</h3><p>one<p>two</div></div>", "a\nComments"),
         ("<nav>Home</nav><footer>Legal</footer>", ""),
         ("<p>a<svg><path/></svg>b</div></span>c<script>never closed", "ab\nc"),
         (f"&#{'9' * 5000};", "�"),
