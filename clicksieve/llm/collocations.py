@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.arrays import gathered
 from clicksieve.llm.prefix_free import PHRASE_BLOCKS, count_inside, parse
-from clicksieve.llm.rows import shuffle_partitions
+from clicksieve.llm.rows import freeing_shuffles, shuffle_partitions
 from clicksieve.llm.text import apply_in_slices, limit_batches, text_or_empty
 from clicksieve.operators.joins import salted_join
 from clicksieve.sources.scratch import materialize
@@ -23,8 +23,8 @@ from clicksieve.sources.scratch import materialize
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
 
-# This much of the dictionary is counted at a time, in about twenty times the memory. More merges more phrases.
-COUNTED_BYTES = 10 << 20
+# This much of the dictionary is counted at a time, in about thirty times the memory. More merges more phrases.
+COUNTED_BYTES = 3 << 20
 # One task adds up the phrases of about this much text. Beyond the most partitions, Spark's aggregation spills.
 BUCKET_TEXT_BYTES = 6 << 20
 MAX_PARTITIONS = 200_000
@@ -57,6 +57,7 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dictionary in gathered(batches, COUNTED_BYTES):
             yield count_inside(dictionary, max_words - 1, buckets)
+        pa.default_memory_pool().release_unused()
 
     blocks = chunk_dictionary(documents, max_words - 1, modulus).mapInArrow(count, PHRASE_BLOCKS)
     lines = blocks.repartitionById(buckets, "bucket").select("*", F.posexplode(F.split("phrases", "\n")))
@@ -126,7 +127,8 @@ def find_collocations(
     """
     if top < 1:
         raise ValueError("top must be positive")
-    counts = materialize(count_phrases(documents, max_words, min_count))
+    with freeing_shuffles(documents):
+        counts = materialize(count_phrases(documents, max_words, min_count))
     scored = _weakest_cuts(counts, max_words).join(_extensions(counts), ["lang", "phrase"], "left")
     standing = scored.where(F.col("longer").isNull() | (100 * F.col("longer") < nested_percent * F.col("a")))
     sizes = counts.where("words = 0").selectExpr("lang", "count AS n")

@@ -1,5 +1,8 @@
 """Carrying documents through an operator, and applying its decisions to them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ MAX_BROADCAST_ROWS = 500_000
 # A salted join cuts a group into parts that each hold at most one in this many of all grouped rows.
 SALTS = 10_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session starts a shuffle with."""
@@ -20,6 +25,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def freeing_shuffles(rows: DataFrame) -> Iterator[None]:
+    """Inside the block, have Spark drop a query's shuffle files when it ends, and not at some garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Put each input row into one struct column ``row``, where no name can clash with the working columns."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
