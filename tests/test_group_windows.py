@@ -162,3 +162,12 @@ def test_a_warm_key_gets_a_task_of_its_own(spark, many_slices):
     placed = with_group_stats(rows, [stats.running_count("place", ["a"])], ORDER, [("a",)])
     tasks = placed.groupBy(F.spark_partition_id()).agg(F.max("a"), F.max("place")).collect()
     assert (0, -1, 80) in tasks
+
+
+def test_slices_shrink_with_the_number_of_sorts_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr("clicksieve.operators.slicing.TARGET_SLICE_ROWS", 400)
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "id AS a", "id % 3 AS b", "id % 5 AS v", "id AS time")
+    counts = [stats.running_count("place_" + keys, list(keys)) for keys in ("a", "ab", "av", "abv")]
+    placed = with_group_stats(rows, counts, ORDER, [("a",)])
+    tasks = placed.groupBy(F.spark_partition_id()).agg(*[F.sum(stat.name) for stat in counts]).collect()
+    assert max(sum(sorted_rows) for _, *sorted_rows in tasks) < 1.5 * 400
