@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.columns import BEHAVIOR_FEATURES, CLICK_ORDER, EVENT_TIME, ID_COLUMNS, LABEL
-from clicksieve.concurrency import run_together
 from clicksieve.functions.time import utc_date
 from clicksieve.operators import features
 from clicksieve.operators.graph import CHAIN_GRAPH
-from clicksieve.operators.running_stats import RunningStats
+from clicksieve.operators.tallies import Tallies
 from clicksieve.operators.validation import RAW_CLICK_RULES
 from clicksieve.plans.inputs import store_clicks
 from clicksieve.sources import files
-from clicksieve.sources.scratch import materialize, scratch_scope
+from clicksieve.sources.scratch import materialize, scratch_scope, shuffles_freed
 from clicksieve.sources.tables import read_as
 
 DATE = "click_date"
@@ -31,12 +30,16 @@ _TABLES = {
     FEATURES: {name: _FEATURE_TYPES[name] for name in _FEATURE_COLUMNS},
     EDGES: {"src": "bigint", "dst": "bigint", "relation": "string", DATE: "date"},
 }
-_CARRIED = RunningStats(
+_CARRIED = Tallies(
     [*features.count_stats(features.Counting.POINT_IN_TIME), *features.lookback_stats(), *CHAIN_GRAPH.edge_stats()],
     CLICK_ORDER,
 )
 
 
+def _schema(table: str) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in _TABLES[table].items())
+
+
 class ClosedDateError(ValueError):
     """A delivery has new clicks for a date that is not after the last stored one."""
 
@@ -75,7 +78,7 @@ class DailyFeatures:
             self._refuse_new_clicks(clicks, closed, stored[-1])
         self._set_aside(materialize(RAW_CLICK_RULES.rejected(raw)))
         if new := offered[len(closed) :]:
-            self._extend(clicks.where(F.col(DATE) >= new[0]), stored[-1] if stored else None, new[-1])
+            self._extend(clicks.where(F.col(DATE) >= new[0]), stored[-1] if stored else None, new)
             self._deliveries.append([*stored, *new])
         return new
 
@@ -87,12 +90,14 @@ class DailyFeatures:
         """The edges of the multigraph that some dates added, chosen as in :meth:`features`."""
         return self._read(EDGES, dates)
 
+    def _scan(self, table: str) -> DataFrame:
+        return self._spark.read.schema(_schema(table)).parquet(files.join(self._folder, table))
+
     def _read(self, table: str, dates: Collection[date] | DataFrame | None) -> DataFrame:
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in _TABLES[table].items())
         if not (stored := self.dates()):
-            return self._spark.createDataFrame([], schema)
+            return self._spark.createDataFrame([], _schema(table))
         is_stored = F.col(DATE).isin(stored)
-        rows = self._spark.read.schema(schema).parquet(files.join(self._folder, table)).where(is_stored)
+        rows = self._scan(table).where(is_stored)
         if isinstance(dates, DataFrame):
             # The filter bounds the broadcast, and Spark prunes partitions at run time only by a filtered table.
             rows = rows.join(F.broadcast(dates.select(DATE).where(is_stored).distinct()), DATE, "left_semi")
@@ -116,26 +121,21 @@ class DailyFeatures:
     def _counters(self, through: date) -> str:
         return files.join(self._folder, COUNTERS, f"through={through}")
 
-    def _extend(self, clicks: DataFrame, last_stored: date | None, last_new: date) -> None:
+    def _extend(self, clicks: DataFrame, last_stored: date | None, new: list[date]) -> None:
         clicks = features.with_calendar(clicks)
         history = self._spark.read.parquet(self._counters(last_stored)) if last_stored else None
-        counted, increments = _CARRIED.advance(clicks, history, [features.next_click(within=[DATE])])
+        counted = _CARRIED.continued(clicks, history, [features.next_click(within=[DATE])])
         links = {name: relation.earlier() for name, relation in _LINKS.items()}
         linked = counted.withColumns({**features.lookback_features(), **features.lookahead_features(), **links})
-        steps = increments.withColumn("step", F.lit(1))
-        if history is not None:
-            steps = steps.unionByName(history.withColumn("step", F.lit(0)))
-
-        def write_dates() -> None:
-            stored = materialize(linked)
-            for table, rows in ((FEATURES, stored), (EDGES, CHAIN_GRAPH.edges(stored, DATE))):
-                files.overwrite_partitions(rows.select(*_TABLES[table]), files.join(self._folder, table), DATE)
-
-        run_together(
-            self._spark,
-            write_dates,
-            lambda: files.write_table(_CARRIED.add_up(steps, "step"), self._counters(last_new)),
-        )
+        with shuffles_freed(self._spark):
+            files.write_table(_CARRIED.of(clicks, history), self._counters(new[-1]))
+            self._write_dates(FEATURES, linked)
+        written = self._scan(FEATURES).where(F.col(DATE).isin(new))
+        earlier = {stat.name: F.col(name) for stat, name in zip(CHAIN_GRAPH.edge_stats(), _LINKS, strict=True)}
+        self._write_dates(EDGES, CHAIN_GRAPH.edges(written.withColumns(earlier), DATE))
+
+    def _write_dates(self, table: str, rows: DataFrame) -> None:
+        files.overwrite_partitions(rows.select(*_TABLES[table]), files.join(self._folder, table), DATE)
 
 
 def run_daily_append(spark: SparkSession, delivery_path: str, output_folder: str) -> list[str]:
