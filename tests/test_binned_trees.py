@@ -62,3 +62,12 @@ def test_saved_trees_score_like_a_fit_in_any_other_layout(spark, sets, tmp_path,
 def test_a_very_common_value_leaves_the_bins_to_the_others(spark):
     rows = spark.range(100, numPartitions=1).selectExpr("id AS even", "greatest(id, 74) AS tied", "int(id = 0) AS rare")
     assert bin_edges(rows, rows.columns, 4) == [[24.5, 49.5, 74.5], [74.5, 87.5], [0.5]]
+
+
+def test_the_fits_of_a_grid_share_their_bins_and_nothing_else(sets, monkeypatch):
+    grid, binnings = [replace(SHALLOW, max_depth=1), SHALLOW], []
+    monkeypatch.setattr(boosting, "MAX_REFITTED_ROWS", 0)
+    monkeypatch.setattr(boosting, "bin_edges", lambda *given: binnings.append(given) or bin_edges(*given))
+    stumps, deeper = BoostedTrees.fit_each(*sets, grid, ["x", "y"], ["app"])
+    assert len(binnings) == 1 and sum(stumps.split_counts().values()) == stumps.size
+    assert deeper.losses == pytest.approx(fit_binned(sets, SHALLOW).losses, rel=1e-12)
