@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from clicksieve.columns import BEHAVIOR_FEATURES, CATEGORY_CODES, LABEL
 from clicksieve.models import classifier
+from clicksieve.models.calibration import Calibration
+from clicksieve.models.registry import ModelRegistry
 from clicksieve.operators.attacks import BENCHMARK_ATTACKS
+from clicksieve.plans.graph_scoring import run_calibration
+from clicksieve.sources import files
 from tests.support import score_by_hand, to_frame
 
 MODEL = classifier.ClickClassifier(0.1, [[weight] * len(BEHAVIOR_FEATURES) for weight in (0.1, -0.2, 0.3)], {})
@@ -44,3 +48,12 @@ def test_attacked_scores_come_from_messages_of_at_most_one_number_per_attack(rin
     assert sorted(clean["click_id"]) == list(range(25, 30))
     expected = score_by_hand(MODEL, to_frame(ring), to_frame(_edges(ring)))
     np.testing.assert_allclose(clean["score"], expected[clean["click_id"]])
+
+
+def test_only_the_scores_are_left_when_the_calibration_is_fitted(spark, ring, tmp_path, monkeypatch):
+    files.write_tables(str(tmp_path), {"nodes": ring.drop("neighbors"), "edges": _edges(ring)})
+    ModelRegistry(spark, str(tmp_path / "registry")).register(MODEL)
+    before, added = _scratch_folders(spark), []
+    monkeypatch.setattr(Calibration, "fit", lambda _: added.extend(_scratch_folders(spark) - before) or Calibration())
+    assert run_calibration(spark, str(tmp_path), str(tmp_path / "registry"), str(tmp_path)).count() == 10
+    assert len(added) == 1
