@@ -57,3 +57,9 @@ def test_only_the_scores_are_left_when_the_calibration_is_fitted(spark, ring, tm
     monkeypatch.setattr(Calibration, "fit", lambda _: added.extend(_scratch_folders(spark) - before) or Calibration())
     assert run_calibration(spark, str(tmp_path), str(tmp_path / "registry"), str(tmp_path)).count() == 10
     assert len(added) == 1
+
+
+def test_a_fit_leaves_no_examples_behind(spark, ring):
+    before = _scratch_folders(spark)
+    (model,) = classifier.fit_classifiers(ring, [1.0], hops=0)
+    assert model.train_clicks == 20 and _scratch_folders(spark) == before
