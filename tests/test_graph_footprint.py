@@ -12,6 +12,7 @@ from clicksieve.models import classifier
 from clicksieve.models.calibration import Calibration
 from clicksieve.models.registry import ModelRegistry
 from clicksieve.operators.attacks import BENCHMARK_ATTACKS
+from clicksieve.plans import graph_model
 from clicksieve.plans.graph_scoring import run_calibration
 from clicksieve.sources import files
 from tests.support import score_by_hand, to_frame
@@ -63,3 +64,11 @@ def test_a_fit_leaves_no_examples_behind(spark, ring):
     before = _scratch_folders(spark)
     (model,) = classifier.fit_classifiers(ring, [1.0], hops=0)
     assert model.train_clicks == 20 and _scratch_folders(spark) == before
+
+
+def test_the_graph_of_an_older_log_goes_once_its_model_is_trained(spark, ring, tmp_path, monkeypatch):
+    before, read = _scratch_folders(spark), []
+    monkeypatch.setattr(graph_model, "_write_click_graph", lambda rows, to: files.write_tables(to, {"nodes": rows}))
+    monkeypatch.setattr(graph_model, "run_graph_training", lambda _, graph, __: read.extend(os.listdir(graph)))
+    graph_model.train_on_clicks(ring, str(tmp_path))
+    assert read == ["nodes"] and not os.listdir(tmp_path) and _scratch_folders(spark) == before
