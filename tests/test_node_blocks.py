@@ -42,3 +42,12 @@ def test_null_values_and_repeated_ids_are_averaged_as_by_messages(spark):
     nodes = spark.createDataFrame(records, "click_id bigint, neighbors array<bigint>, x double").coalesce(1)
     (means,) = propagation.neighbor_means(nodes, ["x"], hops=1)
     assert sorted(means.collect()) == [(1, 2.0), (2, 2.0), (3, 1.5), (4, None), (5, 7.0)]
+
+
+def test_only_nodes_at_a_cut_get_their_attention_by_messages(ring, sent):
+    found = to_frame(propagation.attention_sum(ring, ["x"], [0.5])).sort_values("click_id")
+    values = _around(9 * np.sin(np.arange(30)))
+    weights = np.exp(0.5 * np.maximum(values + values[0], 0.2 * (values + values[0])))
+    np.testing.assert_allclose(found["self_weight"], weights[0] / weights.sum(axis=0))
+    np.testing.assert_allclose(found["x"], np.average(values, axis=0, weights=weights))
+    assert [table.count() for table in sent] == [18]
