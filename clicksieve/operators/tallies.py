@@ -67,7 +67,8 @@ class Tallies:
             if earlier.count() > MAX_TALLIES_PER_CLICK * batch.count():
                 earlier = materialize_result(batch.sparkSession, lambda: self._narrowed(earlier, batch))
             rows = rows.unionByName(earlier, allowMissingColumns=True)
-        counted = with_group_stats(rows, stats, self._order, BY_IP).where("_is_new")
+        is_wanted = None if earlier is None else F.col("_is_new")
+        counted = with_group_stats(rows, stats, self._order, BY_IP, is_wanted=is_wanted)
         return counted.select(*batch.columns, *[stat.name for stat in stats])
 
     def _merged(self, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from clicksieve.operators import group_stats as stats
+from clicksieve.operators.group_windows import WHOLE_TABLE, _SharedShuffle
 from clicksieve.operators.tallies import Tallies
 from clicksieve.sources.scratch import materialize
 from tests.support import assert_same_rows
@@ -33,6 +34,22 @@ def test_a_batch_continues_from_the_tallies_before_it_without_a_join(spark, star
     assert "Join" not in capsys.readouterr().out
 
 
+def test_the_past_is_not_sorted_again_for_groups_that_span_addresses(spark, many_slices, monkeypatch):
+    shuffled, apply = {}, _SharedShuffle.apply
+
+    def recording(shuffle, rows, *others):
+        shuffled[shuffle.anchor] = rows
+        return apply(shuffle, rows, *others)
+
+    monkeypatch.setattr(_SharedShuffle, "apply", recording)
+    log = materialize(spark.range(260, numPartitions=1).selectExpr("id", "id AS ip", "id % 2 AS app", "-id AS time"))
+    tallies = Tallies([*STATS, stats.running_count("place", [])], ["id"])
+    continued = tallies.continued(log.where("id >= 190"), materialize(tallies.of(log.where("id < 190"))))
+    expected = [(number, number + 1, number // 2 + 1, 2 - number) for number in range(190, 260)]
+    assert sorted(continued.select("id", "place", "app_place", "app_time").collect()) == expected
+    assert shuffled[WHOLE_TABLE].count() == 80
+
+
 def test_statistics_that_tallies_cannot_carry_are_refused():
     with pytest.raises(ValueError, match="neither a running count"):
         Tallies([stats.running_sum("spent", ["ip"], "price")], ["id"])
