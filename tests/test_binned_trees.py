@@ -71,3 +71,12 @@ def test_the_fits_of_a_grid_share_their_bins_and_nothing_else(sets, monkeypatch)
     stumps, deeper = BoostedTrees.fit_each(*sets, grid, ["x", "y"], ["app"])
     assert len(binnings) == 1 and sum(stumps.split_counts().values()) == stumps.size
     assert deeper.losses == pytest.approx(fit_binned(sets, SHALLOW).losses, rel=1e-12)
+
+
+def test_rows_that_walk_down_a_tree_in_groups_end_in_their_own_leaves(monkeypatch):
+    monkeypatch.setattr(histogram_trees, "ROWS_PER_WALK", 4)
+    turns = np.packbits([[0, 0, 1], [0, 1, 0], [0, 0, 0], [0, 0, 0], [0, 0, 0]], axis=1)
+    tree = histogram_trees.Tree(np.array([1, 0, 0, 0, 0]), np.array([1, 3, 2, 3, 4]), turns, np.zeros(5), 2)
+    bins = np.array([np.arange(9) % 3, np.arange(9) // 3], np.uint8)
+    assert tree.nodes(bins).tolist() == [3, 4, 3, 3, 4, 3, 2, 2, 2] and not len(tree.nodes(bins[:, :0]))
+    assert replace(tree, depth=0).nodes(bins).tolist() == [0] * 9
