@@ -29,6 +29,13 @@ def test_hop_means_are_the_same_in_several_passes(spark, monkeypatch):
         np.testing.assert_allclose(found[[f"{name}_hop{hop}" for name in BEHAVIOR_FEATURES]], means[:20])
 
 
+def test_a_very_large_graph_sends_a_twelfth_of_its_messages_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "NODES_PER_PASS", 1)
+    inputs = [f"0 AS {name}" for name in (*BEHAVIOR_FEATURES, *CATEGORY_CODES, LABEL)]
+    loops = spark.range(40, numPartitions=1).selectExpr("id AS click_id", "array(id) AS neighbors", *inputs)
+    assert len(classifier._train_parts(loops, F.lit(True), hops=1)) == 12
+
+
 def test_parts_are_stored_with_shuffle_cleanup_and_the_setting_is_restored(spark):
     before, during = spark.conf.get(SHUFFLE_CLEANUP_SETTING), []
 
