@@ -72,3 +72,14 @@ def test_the_graph_of_an_older_log_goes_once_its_model_is_trained(spark, ring, t
     monkeypatch.setattr(graph_model, "run_graph_training", lambda _, graph, __: read.extend(os.listdir(graph)))
     graph_model.train_on_clicks(ring, str(tmp_path))
     assert read == ["nodes"] and not os.listdir(tmp_path) and _scratch_folders(spark) == before
+
+
+def test_a_large_graph_is_scored_in_passes_with_the_same_scores(ring, monkeypatch):
+    scenarios = [classifier.Scenario(MODEL, BENCHMARK_ATTACKS[place]) for place in (0, 3, -1)]
+    whole, receivers, send = to_frame(classifier.stored_scores(ring, scenarios, ["test"])), [], classifier.messages
+    monkeypatch.setattr(classifier, "NODES_PER_PASS", 1)
+    monkeypatch.setattr(classifier, "messages", lambda *given: receivers.append(given) or send(*given))
+    in_passes = to_frame(classifier.stored_scores(ring, scenarios, ["test"]))
+    both = whole.merge(in_passes, on=["click_id", "split", LABEL, "scenario"], validate="1:1")
+    assert len(receivers) == 3 * MODEL.hops and len(both) == len(whole) == len(in_passes) == 15
+    np.testing.assert_allclose(both["score_x"], both["score_y"], rtol=1e-12)
